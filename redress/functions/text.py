@@ -15,11 +15,9 @@ WORD_CHAR = r"[\p{L}\p{M}\p{Nd}_]"
 # Java looks behind by whole code points only if the pattern holds one beyond U+FFFF; U+10400 is
 # a letter, so it leaves the class unchanged.
 _PRECEDING_WORD_CHAR = WORD_CHAR.replace("_", "_\U00010400")
-WORD_START = f"(?<!{_PRECEDING_WORD_CHAR})(?={WORD_CHAR})"
-WORD_END = f"(?!{WORD_CHAR})(?<={_PRECEDING_WORD_CHAR})"
 
-# ASCII punctuation, except what amounts and placeholders are written with.
-_PUNCTUATION = r"[\p{Punct}&&[^$<>{}]]"
+# ASCII punctuation, except the $ < > { } that amounts and placeholders are written with.
+_PUNCTUATION = r"""[!"#%&'()*+,\-./:;=?@\[\\\]^_`|~]"""
 
 
 def is_blank(text: Column) -> Column:
@@ -105,13 +103,13 @@ def clean_redactions(text: Column, keep_tags: Collection[str] = ()) -> Column:
             return pattern
         tags = "|".join(map(re.escape, keep_tags))
         inside_tag = f"<(?=(?:{tags})>)[^<>]{{0,{max(map(len, keep_tags))}}}"
-        return f"(?={pattern})(?<!{inside_tag})(?:{pattern})"
+        return f"(?>{pattern})(?<!{inside_tag})"
 
     for pattern, replacement in (
         (r"[/\\\n\t]", ""),
-        (f"(?=[xX][xX]){WORD_START}{WORD_CHAR}+", ""),
+        (f"[xX][xX](?<!{_PRECEDING_WORD_CHAR}..){WORD_CHAR}*", ""),
         (f"{_PUNCTUATION}|[xX][xX]+", " "),
-        (f" {SPACE}+|[{SPACE}&&[^ ]]{SPACE}*", " "),
+        (f"{SPACE}(?:{SPACE}+|(?<! ))", " "),
     ):
         text = F.regexp_replace(text, unprotected(pattern), replacement)
     return F.trim(text)

@@ -11,9 +11,10 @@ import numpy as np
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redress.models.classifier import Classifier
 from redress.models.examples import cached, into_shards
 from redress.models.naive_bayes import Evidence, gather_evidence
 from redress.models.tfidf import Vocabulary
@@ -23,13 +24,11 @@ from redress.sources.files import read_document, write_document
 
 
 @dataclass(frozen=True, eq=False)
-class BoostedTrees:
+class BoostedTrees(Classifier):
     """One ensemble per label over the vocabulary's ``term_indices``; the widest margin wins."""
 
     KIND = "boosted_trees"
 
-    vocabulary: Vocabulary
-    labels: list[str]
     term_indices: list[int]
     ensembles: list[GBTClassificationModel]
 
@@ -53,11 +52,11 @@ class BoostedTrees:
         card = {"kind": self.KIND, "labels": self.labels, "term_indices": self.term_indices}
         write_document(spark, f"{path}/model.json", card)
 
-    def predict(self, rows: DataFrame, text: Column | str, name: str) -> DataFrame:
+    def classify(self, featured: DataFrame, name: str) -> DataFrame:
         """Add the winning label as ``name``, the earlier one on a tie; null without any label."""
         if not self.labels:
-            return rows.withColumn(name, F.lit(None).cast("string"))
-        scored = _with_chosen_terms(rows, text, self.vocabulary, self.term_indices)
+            return featured.withColumn(name, F.lit(None).cast("string"))
+        scored = _with_chosen_terms(featured, self.term_indices)
         standings = []
         for index, ensemble in enumerate(self.ensembles):
             margin = f"_margin_{index}"
@@ -70,7 +69,7 @@ class BoostedTrees:
             against = vector_to_array(margin)[0].alias("against")
             standings.append(F.struct(against, F.lit(index).alias("index")))
         winner = F.lit(self.labels)[F.array_min(F.array(*standings))["index"]]
-        return scored.select(*rows.columns, winner.alias(name))
+        return scored.select(*featured.columns, winner.alias(name))
 
 
 def fit_boosted_trees(
@@ -88,13 +87,13 @@ def fit_boosted_trees(
     MLlib bins every feature of every row, zeros included, so the trees only get to choose among
     the ``terms_per_label`` terms that are most typical of each label.
     """
-    evidence = dict(sorted(gather_evidence(rows, text, [label], vocabulary).items()))
+    evidence = dict(sorted(gather_evidence(vocabulary.with_features(rows, text), [label]).items()))
     labels = [key[0] for key in evidence]
     if not labels:
         return BoostedTrees(vocabulary, [], [], [])
     term_indices = _typical_terms(list(evidence.values()), terms_per_label)
     sharded = into_shards(rows, keys, sum(seen.n_rows for seen in evidence.values()))
-    featured = _with_chosen_terms(sharded, text, vocabulary, term_indices)
+    featured = _with_chosen_terms(vocabulary.with_features(sharded, text), term_indices)
 
     with cached(featured.select(label, "_chosen")) as examples:
 
@@ -124,8 +123,6 @@ def _typical_terms(evidence: Sequence[Evidence], per_label: int) -> list[int]:
     return np.unique(ranked[:, :per_label]).tolist()
 
 
-def _with_chosen_terms(
-    rows: DataFrame, text: Column | str, vocabulary: Vocabulary, term_indices: list[int]
-) -> DataFrame:
+def _with_chosen_terms(featured: DataFrame, term_indices: list[int]) -> DataFrame:
     slicer = VectorSlicer(inputCol="features", outputCol="_chosen", indices=term_indices)
-    return slicer.transform(vocabulary.with_features(rows, text))
+    return slicer.transform(featured)

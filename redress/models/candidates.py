@@ -5,14 +5,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from redress.models.boosted_trees import BoostedTrees, fit_boosted_trees
+from redress.models.classifier import Classifier
 from redress.models.linear import LinearClassifier
 from redress.models.logistic import fit_logistic
 from redress.models.naive_bayes import fit_naive_bayes
 from redress.models.tfidf import Vocabulary
 from redress.sources.files import read_document
 
-Classifier = LinearClassifier | BoostedTrees
-
 ALGORITHMS = {
     "boosted_trees": fit_boosted_trees,
     "logistic_regression": fit_logistic,

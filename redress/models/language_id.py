@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.kernels import SparseRows
+from redress.kernels.linear import SparseRows
 from redress.models.linear import LinearClassifier
 from redress.models.naive_bayes import Evidence, from_evidence, gather_evidence
 from redress.models.tfidf import Vocabulary, sparse_features
@@ -67,7 +67,7 @@ def learn_languages(
     )
     vocabulary = Vocabulary.fit(labeled, "text")
     in_folds = labeled.withColumn("fold", _fold_of(F.col("text"), folds))
-    evidence = gather_evidence(in_folds, "text", ["lang", "fold"], vocabulary)
+    evidence = gather_evidence(vocabulary.with_features(in_folds, "text"), ["lang", "fold"])
 
     def trained_without(left_out: int | None) -> LinearClassifier:
         parts = defaultdict(list)

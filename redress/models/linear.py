@@ -7,7 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.kernels import SparseRows, softmax, to_lists, to_matrix
+from redress.kernels.linear import SparseRows, softmax
+from redress.kernels.matrices import to_lists, to_matrix
+from redress.models.classifier import Classifier
 from redress.models.tfidf import Vocabulary, sparse_features
 from redress.session import run_concurrently
 from redress.sources.files import write_document
@@ -20,13 +22,11 @@ _CLASSES_SCHEMA = "class_index int, label string, bias double, weights array<dou
 
 
 @dataclass(frozen=True, eq=False)
-class LinearClassifier:
+class LinearClassifier(Classifier):
     """A label's score is its ``bias`` plus its column of ``weights`` times the TF-IDF features."""
 
     KIND = "linear"
 
-    vocabulary: Vocabulary
-    labels: list[str]
     weights: np.ndarray
     bias: np.ndarray
 
@@ -63,11 +63,11 @@ class LinearClassifier:
         rows = self._classes(spark).select("label", "bias", weights)
         return self.vocabulary.with_terms(rows).select("label", "term", "weight", "bias")
 
-    def predict(self, rows: DataFrame, text: Column | str, name: str) -> DataFrame:
+    def classify(self, featured: DataFrame, name: str) -> DataFrame:
         """Add the likeliest label as ``name`` and its ``probability``; null without any label."""
         if not self.labels:
             nothing = {name: F.lit(None).cast("string"), "probability": F.lit(None).cast("double")}
-            return rows.withColumns(nothing)
+            return featured.withColumns(nothing)
         weights, bias = self.weights, self.bias
 
         @F.arrow_udf("class_index int, probability double")
@@ -77,8 +77,7 @@ class LinearClassifier:
             probability = softmax(scores)[np.arange(len(best)), best]
             return pa.StructArray.from_arrays([best, probability], ["class_index", "probability"])
 
-        featured = self.vocabulary.with_features(rows, text)
-        decided = featured.select(*rows.columns, decide(sparse_features()).alias("_decision"))
+        decided = featured.withColumn("_decision", decide(sparse_features()))
         label = F.lit(self.labels)[F.col("_decision.class_index")]
         outputs = {name: label, "probability": F.col("_decision.probability")}
         return decided.withColumns(outputs).drop("_decision")

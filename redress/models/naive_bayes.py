@@ -26,15 +26,9 @@ class Evidence(NamedTuple):
     term_totals: np.ndarray
 
 
-def gather_evidence(
-    rows: DataFrame, text: str, by: Sequence[str], vocabulary: Vocabulary
-) -> dict[tuple, Evidence]:
-    """Count the rows and sum their features for each combination of the ``by`` columns."""
-    totals = (
-        vocabulary.with_features(rows, text)
-        .groupBy(*by)
-        .agg(F.count("*"), Summarizer.sum(F.col("features")))
-    )
+def gather_evidence(featured: DataFrame, by: Sequence[str]) -> dict[tuple, Evidence]:
+    """Count the rows and sum their ``features`` for each combination of the ``by`` columns."""
+    totals = featured.groupBy(*by).agg(F.count("*"), Summarizer.sum(F.col("features")))
     return {
         tuple(key): Evidence(n_rows, summed.toArray())
         for *key, n_rows, summed in collect_bounded(totals, MAX_CLASSES, "classes")
@@ -57,5 +51,5 @@ def fit_naive_bayes(
     rows: DataFrame, text: str, label: str, vocabulary: Vocabulary, smoothing: float = SMOOTHING
 ) -> LinearClassifier:
     """Fit on all rows; the labels are put in code point order."""
-    evidence = gather_evidence(rows, text, [label], vocabulary)
+    evidence = gather_evidence(vocabulary.with_features(rows, text), [label])
     return from_evidence(vocabulary, {key[0]: evidence[key] for key in sorted(evidence)}, smoothing)

@@ -2,14 +2,17 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.models.candidates import Classifier, load_classifier
+from redress.models.candidates import load_classifier
+from redress.models.classifier import Classifier
 from redress.models.linear import LinearClassifier
 from redress.models.naive_bayes import from_evidence, gather_evidence
-from redress.models.tfidf import Vocabulary
+from redress.models.tfidf import FEATURE_COLUMNS, Vocabulary
 from redress.operators.labels import TARGETS, listed_classes
 from redress.operators.partitioning import spread
 from redress.operators.sampling import one_row_per_language
@@ -27,19 +30,25 @@ class Router:
 
     @classmethod
     def fit(cls, labeled: DataFrame, catalog: DataFrame) -> "Router":
-        """Learn naive Bayes from both narratives of all complaints whose label the catalog lists."""
+        """Learn naive Bayes from both narratives of the complaints whose label the catalog lists.
 
-        def fit_target(target: str) -> LinearClassifier:
-            listed = listed_classes(catalog, target)
-            narratives = one_row_per_language(spread(labeled.where(labeled[target].isin(listed))))
-            vocabulary = Vocabulary.fit(narratives, "narrative")
-            found = gather_evidence(narratives, "narrative", [target], vocabulary)
-            if not found:
-                return LinearClassifier.uniform(vocabulary, listed)
-            in_catalog_order = {label: found[label,] for label in listed if (label,) in found}
-            return from_evidence(vocabulary, in_catalog_order, _SMOOTHING)
+        The targets share one vocabulary and one pass over the features.
+        """
+        listed = {target: listed_classes(catalog, target) for target in TARGETS}
+        is_listed = [F.col(target).isin(classes) for target, classes in listed.items()]
+        narratives = one_row_per_language(spread(labeled.where(reduce(or_, is_listed))))
+        vocabulary = Vocabulary.fit(narratives, "narrative")
+        featured = vocabulary.with_features(narratives, "narrative")
+        by_label = featured.unpivot("features", list(TARGETS), "target", "label")
+        found = gather_evidence(by_label, ["target", "label"])
 
-        return cls(dict(zip(TARGETS, map_concurrently(labeled.sparkSession, fit_target, TARGETS))))
+        def classifier(target: str) -> LinearClassifier:
+            seen = {name: found[target, name] for name in listed[target] if (target, name) in found}
+            if not seen:
+                return LinearClassifier.uniform(vocabulary, listed[target])
+            return from_evidence(vocabulary, seen, _SMOOTHING)
+
+        return cls({target: classifier(target) for target in TARGETS})
 
     @classmethod
     def load(cls, spark: SparkSession, paths: Mapping[str, str]) -> "Router":
@@ -55,9 +64,12 @@ class Router:
 
     def route(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``predicted_<target>`` for each target; null text gets null labels."""
+        routed, vocabulary, predictions = rows, None, []
         for target, classifier in self.classifiers.items():
+            if classifier.vocabulary != vocabulary:
+                vocabulary = classifier.vocabulary
+                routed = vocabulary.with_features(routed.drop(*FEATURE_COLUMNS), text)
             name = f"predicted_{target}"
-            predicted = classifier.predict(rows, text, name)
-            label = F.when(text.isNotNull(), F.col(name)).alias(name)
-            rows = predicted.select(*rows.columns, label)
-        return rows
+            routed = classifier.classify(routed, name)
+            predictions.append(F.when(text.isNotNull(), F.col(name)).alias(name))
+        return routed.select(*rows.columns, *predictions)

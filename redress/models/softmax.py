@@ -17,7 +17,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from redress.kernels import SoftmaxLearner, SparseRows, to_lists
+from redress.kernels.linear import SoftmaxLearner, SparseRows
+from redress.kernels.matrices import to_lists
 from redress.models.examples import cached, class_index, into_shards
 from redress.models.linear import LinearClassifier
 from redress.models.tfidf import Vocabulary, sparse_features

@@ -17,13 +17,14 @@ from redress.sources.parquet import write_parquet
 from redress.sources.schemas import DOUBLE, INT, LONG, STRING, schema_of
 
 MAX_TERMS = 5_000
+FEATURE_COLUMNS = ("term_counts", "features")
 
 VOCABULARY_SCHEMA = schema_of(
     term=STRING, term_index=INT, n_occurrences=LONG, n_documents=LONG, idf=DOUBLE
 )
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class Vocabulary:
     """The commonest terms of a corpus, in code point order, with their smoothed IDF."""
 
@@ -80,9 +81,8 @@ class Vocabulary:
     def with_features(self, rows: DataFrame, text: Column | str) -> DataFrame:
         """Add the sparse vectors ``term_counts`` and ``features``, which has length one or zero."""
         text = F.col(text) if isinstance(text, str) else text
-        return self._featurizer.transform(rows.withColumn("_terms", terms(text))).drop(
-            "_terms", "_weighted"
-        )
+        featured = self._featurizer.transform(rows.withColumn("_terms", terms(text)))
+        return featured.drop("_terms", "_weighted")
 
     def term_weights(self, rows: DataFrame, key: str, text: str) -> DataFrame:
         """The features in long form: one row per key and known term of its text."""
@@ -104,12 +104,16 @@ class Vocabulary:
 
     @cached_property
     def _featurizer(self) -> PipelineModel:
-        # MLlib refuses an empty vocabulary; the empty string stands in and matches no term.
-        known = self.entries["term"].to_pylist() or [""]
+        # ``CountVectorizerModel.from_vocabulary`` would send the terms to the JVM one call at a
+        # time. An empty vocabulary turns into the empty string, which matches no term.
+        jvm = SparkSession.active()._jvm
+        joined = " ".join(self.entries["term"].to_pylist())
+        known = jvm.java.util.regex.Pattern.compile(" ").split(joined)
+        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(known))
         idf = Vectors.dense(self.entries["idf"].to_pylist() or [1.0])
         return PipelineModel(
             [
-                CountVectorizerModel.from_vocabulary(known, "_terms", "term_counts"),
+                counter.setInputCol("_terms").setOutputCol("term_counts"),
                 ElementwiseProduct(scalingVec=idf, inputCol="term_counts", outputCol="_weighted"),
                 Normalizer(inputCol="_weighted", outputCol="features"),
             ]

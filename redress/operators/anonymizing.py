@@ -43,16 +43,14 @@ def masking_audit(
     """Per value of ``by`` and tag: replacements, complaints affected and their share."""
     abusive_words = lexicon.abusive_words(ENGLISH)
     found = abusive_words.with_hits(complaints, pieces(F.col("complaint")), "_abuse")
-    counted = pii.mask_and_count(
-        found.select(by, "complaint", F.size("_abuse").alias("n_abusive")), "complaint", rules
-    )
-    # Every complaint also gets an entry without a tag, which counts its group in the same pass.
-    extra = F.expr(f"""array(
-        named_struct('tag', '{ABUSE_TAG}', 'n_masked', bigint(n_abusive)),
-        named_struct('tag', string(NULL), 'n_masked', 1L))""")
+    # Every complaint also counts once under a null tag, which sizes its group in the same pass.
+    tags = F.lit([*pii.tags_of(rules), ABUSE_TAG, None])
+    personal = pii.mask_and_count(F.col("complaint"), rules)["per_tag"]
+    counts = F.concat(personal, F.array(F.size("_abuse"), F.lit(1)))
     totals = (
-        counted.select(by, F.inline(F.concat("replacements", extra)))
+        found.select(by, F.posexplode(counts).alias("tag_no", "n_masked"))
         .where(F.col("n_masked") > 0)
+        .withColumn("tag", tags[F.col("tag_no")])
         .groupBy(by, "tag")
         .agg(F.sum("n_masked").alias("n_masked"), F.count("*").alias("n_complaints"))
     )

@@ -1,12 +1,14 @@
 """Features, keywords and classifiers learned from the feature table, and whole training runs."""
 
-from dataclasses import astuple
+from dataclasses import asdict
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redress.models import language_id, softmax
-from redress.models.candidates import Candidate, Classifier, load_classifier
+from redress.models.candidates import Candidate, load_classifier
+from redress.models.classifier import Classifier
 from redress.models.router import Router
 from redress.models.tfidf import Vocabulary
 from redress.operators import labels, sampling
@@ -77,7 +79,7 @@ def training_loss_curve(
 ) -> DataFrame:
     """Training and validation loss of the bilingual product classifier after every epoch."""
     run = _train_by_epochs(_labeled(spark, data_dir), "product", epochs)
-    curve = spark.createDataFrame([astuple(epoch) for epoch in run.history], _CURVE_SCHEMA)
+    curve = spark.createDataFrame(pa.Table.from_pylist([*map(asdict, run.history)]), _CURVE_SCHEMA)
     return curve.withColumn("is_best", F.col("epoch") == run.best_epoch)
 
 
