@@ -60,24 +60,15 @@ def letter_words(text: Column) -> Column:
     return runs_of(F.lower(text), r"[\p{L}\p{M}]+")
 
 
-def tokens(text: Column) -> Column:
-    """Runs of word characters with their case kept; null text has none."""
-    return runs_of(F.coalesce(text, F.lit("")), f"{WORD_CHAR}+")
-
-
-def terms(text: Column) -> Column:
-    """Lowercased runs of two or more word characters; null text has none."""
-    return runs_of(F.lower(F.coalesce(text, F.lit(""))), f"{WORD_CHAR}{{2,}}")
-
-
 def leading_words(text: Column, limit: int) -> Column:
     """The first ``limit`` runs between white space, joined by single spaces."""
     return F.array_join(F.slice(runs_of(text, f"[^{SPACE}]+"), 1, limit), " ")
 
 
-def plain_ascii(text: Column) -> Column:
-    """Lowercase, then keep only ASCII letters, ASCII digits and white space."""
-    return F.regexp_replace(F.lower(text), f"[^a-z0-9 {SPACE}]+", "")
+def plain_ascii(text: Column, keep_tags: Collection[str] = ()) -> Column:
+    """Lowercase, then keep only ASCII letters and digits, white space and the ``<tag>``s given."""
+    others = _outside_tags(f"[^a-z0-9 {SPACE}]", [tag.lower() for tag in keep_tags])
+    return F.regexp_replace(F.lower(text), others, "")
 
 
 def is_mostly_devanagari(text: Column) -> Column:
@@ -97,19 +88,19 @@ def clean_redactions(text: Column, keep_tags: Collection[str] = ()) -> Column:
     with a mark goes entirely; a mark inside a word becomes a space. A ``<tag>`` placeholder of
     ``keep_tags`` stays intact.
     """
-
-    def unprotected(pattern: str) -> str:
-        if not keep_tags:
-            return pattern
-        tags = "|".join(map(re.escape, keep_tags))
-        inside_tag = f"<(?=(?:{tags})>)[^<>]{{0,{max(map(len, keep_tags))}}}"
-        return f"(?>{pattern})(?<!{inside_tag})"
-
     for pattern, replacement in (
         (r"[/\\\n\t]", ""),
         (f"[xX][xX](?<!{_PRECEDING_WORD_CHAR}..){WORD_CHAR}*", ""),
         (f"{_PUNCTUATION}|[xX][xX]+", " "),
         (f"{SPACE}(?:{SPACE}+|(?<! ))", " "),
     ):
-        text = F.regexp_replace(text, unprotected(pattern), replacement)
+        text = F.regexp_replace(text, _outside_tags(pattern, keep_tags), replacement)
     return F.trim(text)
+
+
+def _outside_tags(pattern: str, tags: Collection[str]) -> str:
+    """The pattern, except where its match ends within a ``<tag>`` placeholder."""
+    if not tags:
+        return pattern
+    names = "|".join(map(re.escape, tags))
+    return f"(?>{pattern})(?<!<(?=(?:{names})>)[^<>]{{0,{max(map(len, tags))}}}>?)"

@@ -22,7 +22,7 @@ class SparseRows(NamedTuple):
 
     @classmethod
     def of(cls, features: pa.StructArray) -> "SparseRows":
-        """Read an Arrow array of ``(indices, values)`` structs."""
+        """Read sparse MLlib vectors in their Arrow form."""
         indices = features.field("indices")
         return cls(
             len(features),
@@ -31,6 +31,23 @@ class SparseRows(NamedTuple):
             features.field("values").flatten().to_numpy(),
         )
 
+    def to_vectors(self, width: int) -> pa.StructArray:
+        """The Arrow form of sparse MLlib vectors with ``width`` elements."""
+        offsets = np.searchsorted(self.rows, np.arange(self.n_rows + 1)).astype(np.int32)
+        fields = {
+            "type": np.zeros(self.n_rows, np.int8),
+            "size": np.full(self.n_rows, width, np.int32),
+            "indices": pa.ListArray.from_arrays(offsets, self.columns.astype(np.int32)),
+            "values": pa.ListArray.from_arrays(offsets, self.values),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    def weighted(self, feature_weights: np.ndarray) -> "SparseRows":
+        """Each feature multiplied by its weight, and each row then scaled to length one."""
+        values = self.values * feature_weights[self.columns]
+        lengths = np.sqrt(np.bincount(self.rows, values**2))
+        return self._replace(values=values / lengths[self.rows])
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a dense matrix that has one row per feature."""
         outputs = [

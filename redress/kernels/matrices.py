@@ -17,6 +17,11 @@ def to_lists(matrix: np.ndarray, keep: np.ndarray | None = None) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, matrix[keep])
 
 
+def true_columns(marks: np.ndarray) -> pa.Array:
+    """For each row, the list of the columns in which it is true."""
+    return to_lists(np.broadcast_to(np.arange(marks.shape[1]), marks.shape), marks)
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length one; a zero row stays zero."""
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)

@@ -6,7 +6,7 @@ from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from redress.models.tfidf import FEATURE_COLUMNS, Vocabulary
+from redress.models.tfidf import Vocabulary
 
 
 @dataclass(frozen=True, eq=False)
@@ -28,4 +28,4 @@ class Classifier(ABC):
 
     def predict(self, rows: DataFrame, text: Column | str, name: str) -> DataFrame:
         """Like ``classify``, starting from text; null text counts as empty."""
-        return self.classify(self.vocabulary.with_features(rows, text), name).drop(*FEATURE_COLUMNS)
+        return self.classify(self.vocabulary.with_features(rows, text), name).drop("features")

@@ -49,7 +49,7 @@ class FairFit:
 def fit_fair(
     train: DataFrame, validation: DataFrame, text: str, label: str, constraint: FairnessConstraint
 ) -> FairFit:
-    """Train plainly, then under the constraint; keep the epoch that breaks it least on validation."""
+    """Train plainly, then under the constraint; keep the epoch that breaks it least."""
     model, examples = starting_point(train, validation, text, label, constraint.slice_columns)
     with cached(examples):
         for epoch in range(1, constraint.plain_epochs + 1):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from redress.kernels.linear import SparseRows
 from redress.models.linear import LinearClassifier
 from redress.models.naive_bayes import Evidence, from_evidence, gather_evidence
-from redress.models.tfidf import Vocabulary, sparse_features
+from redress.models.tfidf import Vocabulary
 
 FOLDS = 5
 _SMOOTHING = 0.01
@@ -50,7 +50,7 @@ class LanguageDetector:
 
         folded = rows.withColumn("_folded", _fold_case(F.col(text)))
         featured = self.classifiers[0].vocabulary.with_features(folded, "_folded")
-        language = detect(sparse_features(), _fold_of(F.col("_folded"), len(models)))
+        language = detect("features", _fold_of(F.col("_folded"), len(models)))
         return featured.select(*rows.columns, language.alias(name))
 
 

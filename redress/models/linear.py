@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from redress.kernels.linear import SparseRows, softmax
 from redress.kernels.matrices import to_lists, to_matrix
 from redress.models.classifier import Classifier
-from redress.models.tfidf import Vocabulary, sparse_features
+from redress.models.tfidf import Vocabulary
 from redress.session import run_concurrently
 from redress.sources.files import write_document
 from redress.sources.parquet import write_parquet
@@ -58,7 +58,7 @@ class LinearClassifier(Classifier):
         write_document(spark, f"{path}/model.json", {"kind": self.KIND, "labels": self.labels})
 
     def parameters(self, spark: SparkSession) -> DataFrame:
-        """One row per ``label`` and ``term`` with the term's ``weight`` and the label's ``bias``."""
+        """One row per ``label`` and ``term`` with its ``weight`` and the label's ``bias``."""
         weights = F.posexplode("weights").alias("term_index", "weight")
         rows = self._classes(spark).select("label", "bias", weights)
         return self.vocabulary.with_terms(rows).select("label", "term", "weight", "bias")
@@ -77,7 +77,7 @@ class LinearClassifier(Classifier):
             probability = softmax(scores)[np.arange(len(best)), best]
             return pa.StructArray.from_arrays([best, probability], ["class_index", "probability"])
 
-        decided = featured.withColumn("_decision", decide(sparse_features()))
+        decided = featured.withColumn("_decision", decide("features"))
         label = F.lit(self.labels)[F.col("_decision.class_index")]
         outputs = {name: label, "probability": F.col("_decision.probability")}
         return decided.withColumns(outputs).drop("_decision")

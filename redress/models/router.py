@@ -12,7 +12,7 @@ from redress.models.candidates import load_classifier
 from redress.models.classifier import Classifier
 from redress.models.linear import LinearClassifier
 from redress.models.naive_bayes import from_evidence, gather_evidence
-from redress.models.tfidf import FEATURE_COLUMNS, Vocabulary
+from redress.models.tfidf import Vocabulary
 from redress.operators.labels import TARGETS, listed_classes
 from redress.operators.partitioning import spread
 from redress.operators.sampling import one_row_per_language
@@ -68,7 +68,7 @@ class Router:
         for target, classifier in self.classifiers.items():
             if classifier.vocabulary != vocabulary:
                 vocabulary = classifier.vocabulary
-                routed = vocabulary.with_features(routed.drop(*FEATURE_COLUMNS), text)
+                routed = vocabulary.with_features(routed, text)
             name = f"predicted_{target}"
             routed = classifier.classify(routed, name)
             predictions.append(F.when(text.isNotNull(), F.col(name)).alias(name))

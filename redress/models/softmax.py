@@ -21,7 +21,7 @@ from redress.kernels.linear import SoftmaxLearner, SparseRows
 from redress.kernels.matrices import to_lists
 from redress.models.examples import cached, class_index, into_shards
 from redress.models.linear import LinearClassifier
-from redress.models.tfidf import Vocabulary, sparse_features
+from redress.models.tfidf import Vocabulary
 from redress.operators.labels import class_sizes
 from redress.operators.partitioning import spread
 from redress.session import run_concurrently
@@ -69,11 +69,10 @@ def starting_point(
     both = train.withColumn("is_training", F.lit(True)).unionByName(
         validation.withColumn("is_training", F.lit(False))
     )
-    known = both.withColumn("class_index", class_index(label, list(sizes))).where("class_index >= 0")
+    indexed = both.withColumn("class_index", class_index(label, list(sizes)))
+    known = indexed.where("class_index >= 0")
     featured = vocabulary.with_features(into_shards(known, EXAMPLE_KEYS, sum(sizes.values())), text)
-    examples = featured.select(
-        sparse_features().alias("features"), "class_index", "is_training", *keep
-    )
+    examples = featured.select("features", "class_index", "is_training", *keep)
     return LinearClassifier.uniform(vocabulary, list(sizes)), examples
 
 
@@ -119,7 +118,7 @@ def fit_by_epochs(
     epochs: int = EPOCHS,
     patience: int = PATIENCE,
 ) -> TrainingRun:
-    """Train for ``epochs``, or until ``patience`` epochs in a row bring no lower validation loss."""
+    """Train for ``epochs``, or until ``patience`` in a row bring no lower validation loss."""
     model, examples = starting_point(train, validation, text, label)
     with cached(examples):
         history = [_measure(model, examples, 0)]

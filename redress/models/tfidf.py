@@ -1,23 +1,28 @@
-"""TF-IDF features over a vocabulary of fixed size."""
+"""TF-IDF features over a vocabulary of fixed size.
 
+Terms are lowercased tokens of two or more characters. Tasks count them on Arrow batches, at about
+a tenth of the processor time that ``regexp_extract_all`` and MLlib's ``CountVectorizer`` need.
+The features are ordinary MLlib vectors.
+"""
+
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.functions.text import terms
+from redress.kernels.linear import SparseRows
+from redress.kernels.tokens import Tokens
 from redress.operators.lexicon import WordList
+from redress.operators.sequences import token_counts
 from redress.sources.parquet import write_parquet
-from redress.sources.schemas import DOUBLE, INT, LONG, STRING, schema_of
+from redress.sources.schemas import DOUBLE, INT, LONG, STRING, extended, schema_of
 
 MAX_TERMS = 5_000
-FEATURE_COLUMNS = ("term_counts", "features")
+MIN_TERM_LENGTH = 2
 
 VOCABULARY_SCHEMA = schema_of(
     term=STRING, term_index=INT, n_occurrences=LONG, n_documents=LONG, idf=DOUBLE
@@ -39,19 +44,8 @@ class Vocabulary:
         stop_words: WordList | None = None,
     ) -> "Vocabulary":
         """Keep the ``max_terms`` terms with most occurrences; a null text is an empty document."""
-        # Listing a document's distinct terms ahead of all its terms yields both counts in one pass.
-        counts = (
-            documents.select(terms(F.col(text)).alias("every"))
-            .select("every", F.array_distinct("every").alias("once"))
-            .select(F.size("once").alias("n_once"), F.concat("once", "every").alias("listed"))
-            .select("n_once", F.posexplode_outer("listed").alias("position", "term"))
-            .groupBy("term")
-            .agg(
-                F.expr("count_if(position >= n_once)").alias("n_occurrences"),
-                F.expr("count_if(position < n_once)").alias("n_documents"),
-            )
-            .where("n_occurrences > 0")
-        )
+        tokens = token_counts(documents, text, lowercase=True, min_length=MIN_TERM_LENGTH)
+        counts = tokens.withColumnRenamed("token", "term")
         if stop_words is not None:
             counts = counts.join(stop_words.entries, "term", "left_anti")
         commonest = counts.orderBy(F.desc("n_occurrences"), "term").limit(max_terms)
@@ -63,7 +57,8 @@ class Vocabulary:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
         """Read a vocabulary that ``save`` wrote."""
-        return cls(spark.read.schema(VOCABULARY_SCHEMA).parquet(path).toArrow().sort_by("term_index"))
+        stored = spark.read.schema(VOCABULARY_SCHEMA).parquet(path)
+        return cls(stored.toArrow().sort_by("term_index"))
 
     def save(self, spark: SparkSession, path: str) -> DataFrame:
         """Write the vocabulary as a Parquet table and return it as read back."""
@@ -79,48 +74,38 @@ class Vocabulary:
         return max(len(self.entries), 1)
 
     def with_features(self, rows: DataFrame, text: Column | str) -> DataFrame:
-        """Add the sparse vectors ``term_counts`` and ``features``, which has length one or zero."""
-        text = F.col(text) if isinstance(text, str) else text
-        featured = self._featurizer.transform(rows.withColumn("_terms", terms(text)))
-        return featured.drop("_terms", "_weighted")
+        """Add the sparse vector ``features``, of length one, or zero without any known term."""
+        count_terms, idf, width = self._counter(), self.entries["idf"].to_numpy(), self.width
+
+        @F.arrow_udf(VectorUDT())
+        def featurize(texts: pa.Array) -> pa.Array:
+            return count_terms(texts).weighted(idf).to_vectors(width)
+
+        # The flag has the vectors computed once, however many models go on to read them.
+        return rows.withColumn("features", featurize.asNondeterministic()(text))
 
     def term_weights(self, rows: DataFrame, key: str, text: str) -> DataFrame:
-        """The features in long form: one row per key and known term of its text."""
-        counts, features = F.unwrap_udt("term_counts"), F.unwrap_udt("features")
-        entries = F.arrays_zip(
-            counts["indices"].alias("term_index"),
-            counts["values"].alias("term_count"),
-            features["values"].alias("weight"),
-        )
-        exploded = self.with_features(rows, text).select(key, F.inline(entries))
-        return self.with_terms(exploded).select(
-            key, "term", F.col("term_count").cast("long"), "weight"
-        )
+        """The features in long form: ``term``, ``term_count`` and ``weight`` per key."""
+        count_terms, idf, terms = self._counter(), self.entries["idf"].to_numpy(), self._terms()
+        schema = extended(rows.select(key).schema, term=STRING, term_count=LONG, weight=DOUBLE)
+
+        def list_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts = count_terms(batch[text])
+                named = [batch[key].take(counts.rows), terms.take(counts.columns)]
+                numbers = [counts.values, counts.weighted(idf).values]
+                yield pa.record_batch(named + numbers, names=schema.names)
+
+        return rows.select(key, text).mapInArrow(list_weights, schema)
 
     def with_terms(self, rows: DataFrame) -> DataFrame:
         """Add the ``term`` of each row's ``term_index``."""
         names = self.table(rows.sparkSession).select("term_index", "term")
         return rows.join(F.broadcast(names), "term_index")
 
-    @cached_property
-    def _featurizer(self) -> PipelineModel:
-        # ``CountVectorizerModel.from_vocabulary`` would send the terms to the JVM one call at a
-        # time. An empty vocabulary turns into the empty string, which matches no term.
-        jvm = SparkSession.active()._jvm
-        joined = " ".join(self.entries["term"].to_pylist())
-        known = jvm.java.util.regex.Pattern.compile(" ").split(joined)
-        counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(known))
-        idf = Vectors.dense(self.entries["idf"].to_pylist() or [1.0])
-        return PipelineModel(
-            [
-                counter.setInputCol("_terms").setOutputCol("term_counts"),
-                ElementwiseProduct(scalingVec=idf, inputCol="term_counts", outputCol="_weighted"),
-                Normalizer(inputCol="_weighted", outputCol="features"),
-            ]
-        )
-
-
-def sparse_features() -> Column:
-    """The ``features`` vector as a struct of ``indices`` and ``values``, which Arrow can carry."""
-    vector = F.unwrap_udt("features")
-    return F.struct(vector["indices"].alias("indices"), vector["values"].alias("values"))
+    def _terms(self) -> pa.Array:
+        return self.entries["term"].combine_chunks()
+
+    def _counter(self) -> Callable[[pa.Array], SparseRows]:
+        terms = self._terms()
+        return lambda texts: Tokens.of(texts, lowercase=True).within(terms).counts()

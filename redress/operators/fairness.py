@@ -18,7 +18,7 @@ SLICE_ACCURACY_FLOOR = 0.8
 
 
 def slice_accuracy(rows: DataFrame, by: Sequence[str], floor: float) -> DataFrame:
-    """Rows, hits and accuracy of each slice, with an ``alert`` if it is strictly below ``floor``."""
+    """Rows, hits and accuracy of each slice, with an ``alert`` if it is below ``floor``."""
     return _judge(_tally(rows, by), floor)
 
 
@@ -103,4 +103,5 @@ def _tally(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _judge(tallies: DataFrame, floor: float) -> DataFrame:
     hits, n_rows = F.col("n_correct"), F.col("n_rows")
-    return tallies.withColumns({"accuracy": hits / n_rows, "alert": below_share(hits, n_rows, floor)})
+    alert = below_share(hits, n_rows, floor)
+    return tallies.withColumns({"accuracy": hits / n_rows, "alert": alert})

@@ -9,7 +9,9 @@ from pyspark.sql.types import BinaryType, StringType
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 10_000
 
-_SMALL_BYTES_PER_CORE = 32 << 20
+# Spark cuts no smaller splits than the first size, and a file's row groups may be the second.
+_MIN_SPLIT_BYTES = 4 << 20
+_ROW_GROUP_BYTES = 128 << 20
 _BYTES_PER_FIELD = 16
 
 
@@ -20,7 +22,10 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if estimated_bytes < cores * _SMALL_BYTES_PER_CORE else rows
+    has_few_splits = estimated_bytes < cores * _MIN_SPLIT_BYTES or (
+        estimated_bytes < cores * _ROW_GROUP_BYTES and 0 < len(rows.inputFiles()) < cores
+    )
+    return rows.repartition(cores) if has_few_splits else rows
 
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:

@@ -24,14 +24,15 @@ def assign_agents(log: DataFrame, agents: DataFrame, seed: int = SEED) -> DataFr
     complaints = log.select(
         "entity_id", language.alias("spoken_language"), "department", _content(log).alias("content")
     )
-    queue = with_draw_number(_with_pool(checkpoint(complaints.distinct())), ["content"], _POOL, seed)
+    waiting = _with_pool(checkpoint(complaints.distinct()))
+    queue = with_draw_number(waiting, ["content"], _POOL, seed)
 
     available = _with_pool(agents.where("availability")).select(*_POOL, "agent_id")
     seats = checkpoint(with_draw_number(available, ["agent_id"], _POOL, seed))
     pools = seats.where("draw_no = 1").select(*_POOL, F.col("group_rows").alias("pool_size"))
     seats = seats.select(*_POOL, (F.col("draw_no") - 1).alias("seat"), "agent_id")
 
-    # Without a pool the seat is the complaint's own number, which matches nothing and skews nothing.
+    # Without a pool the seat is the complaint's own number, as a null would be a hot key.
     seat = F.coalesce((F.col("draw_no") - 1) % F.col("pool_size"), "draw_no")
     return (
         queue.join(broadcast_if_small(pools), _POOL, "left")
@@ -50,7 +51,8 @@ def repair_ids(log: DataFrame) -> DataFrame:
     """
     columns = log.columns
     keepers = keep_first(log, ["entity_id"], n_rows=F.count("*"))
-    contested = keepers.where("n_rows > 1").select("entity_id", "n_rows", _content(log).alias("kept"))
+    kept = _content(log).alias("kept")
+    contested = keepers.where("n_rows > 1").select("entity_id", "n_rows", kept)
     displaced = (
         join_groups(log, checkpoint(contested), ["entity_id"], "n_rows")
         .where(_content(log) != F.col("kept"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from redress.functions.core import exact
 from redress.operators.language import ENGLISH, HINDI
 from redress.operators.numbering import with_draw_number, with_position
-from redress.operators.partitioning import broadcast_if_small, join_groups
+from redress.operators.partitioning import join_groups
 from redress.sources.workspace import checkpoint
 
 SEED = 42
@@ -44,7 +44,7 @@ def one_row_per_language(complaints: DataFrame) -> DataFrame:
 
 
 def drawn_per_label(complaints: DataFrame, label: str, seed: int = SEED) -> DataFrame:
-    """Shuffle each label's complaints: adds ``draw_no``, from 1, and their number ``label_rows``."""
+    """Shuffle each label's complaints: adds ``draw_no``, from 1 up to ``label_rows``."""
     drawn = with_draw_number(complaints, ["entity_id"], [label], seed)
     return drawn.withColumnRenamed("group_rows", "label_rows")
 
@@ -71,7 +71,7 @@ def oversample(complaints: DataFrame, label: str, seed: int = SEED) -> DataFrame
     largest = complaints.groupBy(label).count().agg(F.max("count")).first()[0] or 0
     drawn = drawn_per_label(complaints, label, seed)
     counted = drawn.withColumn("_copies", F.expr(f"({largest}L - draw_no) div label_rows + 1"))
-    # A rare label's few rows need very many copies, so they are made in runs dealt out to all tasks.
+    # A rare label's few rows need very many copies, so all tasks make them, in runs.
     runs = counted.withColumn("_run", F.expr(f"explode(sequence(1L, _copies, {_COPIES_PER_RUN}))"))
     partitions = int(complaints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     copy_no = F.expr(f"explode(sequence(_run, least(_run + {_COPIES_PER_RUN - 1}, _copies)))")
@@ -141,8 +141,3 @@ def train_and_validation(
     ids = positional_split(complaints.select("entity_id"), share).where("split = 'validation'")
     is_training = F.col("entity_id") < F.lit(ids.agg(F.min("entity_id")).first()[0])
     return complaints.where(is_training), complaints.where(~is_training)
-
-
-def keep_seen_labels(rows: DataFrame, train: DataFrame, label: str) -> DataFrame:
-    """Those of ``rows`` whose label occurs in training."""
-    return rows.join(broadcast_if_small(train.select(label).distinct()), label, "left_semi")

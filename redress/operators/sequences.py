@@ -1,26 +1,49 @@
-"""Encoding texts as fixed-length sequences of token ids."""
+"""Counting tokens, and encoding texts as fixed-length sequences of token ids."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from redress.functions.text import tokens
+from redress.kernels.matrices import to_lists, true_columns
+from redress.kernels.tokens import Tokens
 from redress.operators.numbering import with_position
-from redress.operators.partitioning import join_groups
+from redress.operators.partitioning import fits_broadcast, join_groups
+from redress.sources.workspace import checkpoint
 
 SEQUENCE_LENGTH = 128
 PADDING_ID = 0
 
+# The commonest tokens make up nearly all text, and tasks look them up without a shuffle.
+MAX_BROADCAST_TOKENS = 500_000
+
+
+def token_counts(
+    rows: DataFrame, text: str, lowercase: bool = False, min_length: int = 1
+) -> DataFrame:
+    """Every ``token`` of the whole texts with ``n_occurrences`` and ``n_documents``."""
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield Tokens.of(batch[text], lowercase, min_length).totals()
+
+    return (
+        rows.select(text)
+        .mapInArrow(count_batches, "token string, n_occurrences long, n_documents long")
+        .groupBy("token")
+        .agg(*(F.sum(name).alias(name) for name in ("n_occurrences", "n_documents")))
+    )
+
 
 def token_vocabulary(rows: DataFrame, text: str) -> DataFrame:
-    """Every ``token`` of the whole texts with ``n_occurrences`` and a ``token_id`` from 1.
+    """The ``token_counts`` with a ``token_id`` from 1, commoner tokens first.
 
-    Commoner tokens get lower ids. The vocabulary grows with the texts and stays distributed.
+    The vocabulary grows with the texts and stays distributed.
     """
-    occurrences = rows.select(F.explode(tokens(F.col(text))).alias("token"))
-    counted = occurrences.groupBy("token").agg(F.count("*").alias("n_occurrences"))
-    return with_position(counted, [F.desc("n_occurrences"), "token"], "token_id", PADDING_ID + 1)
+    commonest_first = [F.desc("n_occurrences"), "token"]
+    return with_position(token_counts(rows, text), commonest_first, "token_id", PADDING_ID + 1)
 
 
 def encode(
@@ -30,29 +53,56 @@ def encode(
     vocabulary: DataFrame,
     length: int = SEQUENCE_LENGTH,
 ) -> DataFrame:
-    """Per unique key: padded ``token_ids``, their ``attention_mask``, and ``n_tokens`` uncut.
+    """Replace the text by padded ``token_ids``, their ``attention_mask`` and ``n_tokens`` uncut.
 
-    A token that the vocabulary lacks gets the id after its last.
+    ``keys`` identify a row. A token that the ``vocabulary`` lacks gets the id after its last.
     """
-    unknown_id = vocabulary.count() + 1
-    placed = (
-        rows.select(*keys, tokens(F.col(text)).alias("tokens"))
-        .select(*keys, F.size("tokens").alias("n_tokens"), F.slice("tokens", 1, length).alias("kept"))
-        .select(*keys, "n_tokens", F.posexplode_outer("kept").alias("position", "token"))
-    )
-    # A text without tokens stays as one row, whose null key must not pile up in the join.
-    placed = placed.withColumn("token", F.coalesce("token", F.concat_ws(" ", F.lit(""), *keys)))
-    entry = F.struct("position", F.coalesce("token_id", F.lit(unknown_id)).alias("token_id"))
-    gathered = (
-        join_groups(placed, vocabulary, ["token"], "n_occurrences", "left")
-        .groupBy(*keys, "n_tokens")
-        .agg(F.collect_list(F.when(F.col("n_tokens") > 0, entry)).alias("entries"))
+    n_known = vocabulary.count()
+    ids = vocabulary.select("token", "token_id")
+    is_common = F.col("token_id") <= MAX_BROADCAST_TOKENS
+    common = ids.where(is_common & F.lit(fits_broadcast(ids.where(is_common)))).toArrow()
+    encoding = _look_up(rows, text, common, n_known + 1, length)
+    encoded = rows.withColumn(text, encoding).select(*rows.drop(text).columns, f"{text}.*")
+    if len(common) < n_known:
+        encoded = _join_rare_tokens(checkpoint(encoded), keys, ids)
+    return encoded.drop("pending")
+
+
+def _look_up(rows: DataFrame, text: str, common: pa.Table, unknown_id: int, length: int) -> Column:
+    """Encode by the common tokens; the others are listed as ``pending`` by their position."""
+    shared = rows.sparkSession.sparkContext.broadcast(dict(zip(*common.to_pydict().values())))
+
+    @F.arrow_udf(
+        "token_ids array<long>, attention_mask array<int>, n_tokens int, pending map<long, string>"
     )
-    used = F.size("entries")
-    padding = F.array_repeat(F.lit(PADDING_ID), length - used)
-    return gathered.select(
-        *keys,
-        F.concat(F.sort_array("entries")["token_id"], padding).alias("token_ids"),
-        F.concat(F.array_repeat(F.lit(1), used), padding).alias("attention_mask"),
-        "n_tokens",
+    def encode_batch(texts: pa.Array) -> pa.Array:
+        tokens = Tokens.of(texts)
+        codes, n_tokens = tokens.leading(length)
+        known = [shared.value.get(token, unknown_id) for token in tokens.spellings.to_pylist()]
+        token_ids = np.array([*known, PADDING_ID])[codes]
+        is_pending = token_ids == unknown_id
+        places = true_columns(is_pending)
+        pending = tokens.spellings.take(codes[is_pending])
+        fields = {
+            "token_ids": to_lists(token_ids),
+            "attention_mask": to_lists((codes >= 0).astype(np.int32)),
+            "n_tokens": n_tokens.astype(np.int32),
+            "pending": pa.MapArray.from_arrays(places.offsets, places.values, pending),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+    return encode_batch(text)
+
+
+def _join_rare_tokens(encoded: DataFrame, keys: Sequence[str], ids: DataFrame) -> DataFrame:
+    pending = encoded.select(*keys, F.explode("pending").alias("place", "token"))
+    # A token that was rare in the vocabulary's texts may still be common in these.
+    wanted = checkpoint(pending.groupBy("token").count().join(ids, "token", "left"))
+    found = (
+        join_groups(pending, wanted, ["token"], "count")
+        .groupBy(*keys)
+        .agg(F.map_from_entries(F.collect_list(F.struct("place", "token_id"))).alias("found"))
     )
+    patched = F.expr("transform(token_ids, (id, place) -> coalesce(found[place], id))")
+    joined = encoded.join(found, list(keys), "left").withColumn("token_ids", patched)
+    return joined.select(encoded.columns)

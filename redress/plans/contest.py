@@ -53,7 +53,7 @@ class Contest:
     deploy: bool = True
 
     def hold(self, run: StagedRun, registry: Registry) -> DataFrame:
-        """Run on the ``split`` stage's ``narrative`` and ``label``; return one row per candidate."""
+        """Compete on the run's finished ``split`` stage, and return one row per candidate."""
         spark = run.spark
         run.stage("vocabulary", partial(_fit_vocabulary, run))
         vocabulary = Vocabulary.load(spark, run.path("vocabulary"))

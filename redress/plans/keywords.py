@@ -34,7 +34,8 @@ def export_keywords(
 
     def export(target: str) -> None:
         own = keywords.where(F.col("target") == target).drop("target")
-        shortened = own.withColumn("importance_score", F.round("importance_score", EXPORTED_DECIMALS))
+        short_score = F.round("importance_score", EXPORTED_DECIMALS)
+        shortened = own.withColumn("importance_score", short_score)
         in_one_file = shortened.coalesce(1).sortWithinPartitions("label", "keyword_rank")
         write_csv(in_one_file, f"{output_dir}/{target}")
 

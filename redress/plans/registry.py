@@ -49,8 +49,9 @@ class Registry:
         entry = {"model_name": name, "model_path": path, "f1_score": f1_score}
         current = self.current(target) if table.commits() else None
         if current is None or any(current[column] != value for column, value in entry.items()):
-            version = len(table.commits()) + 1
-            table.append_record(target=target, model_version=version, registered_at=utc_now(), **entry)
+            entry |= {"model_version": len(table.commits()) + 1, "registered_at": utc_now()}
+            table.append_record(target=target, **entry)
 
     def _table(self, target: str) -> AppendOnlyTable:
-        return AppendOnlyTable(self.spark, f"{self.folder}/{quote(target, safe='')}", REGISTRY_SCHEMA)
+        path = f"{self.folder}/{quote(target, safe='')}"
+        return AppendOnlyTable(self.spark, path, REGISTRY_SCHEMA)

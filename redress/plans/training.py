@@ -58,7 +58,9 @@ class TrainingConfig:
     def contest(self) -> Contest:
         """The candidates, numbered from 1, competing on weighted F1."""
         named = {f"{n}-{entry.algorithm}": entry for n, entry in enumerate(self.candidates, 1)}
-        return Contest(self.target, named, "weighted", self.accuracy_floor, self.min_f1, self.deploy)
+        return Contest(
+            self.target, named, "weighted", self.accuracy_floor, self.min_f1, self.deploy
+        )
 
 
 DEFAULT_CONFIGS = tuple(TrainingConfig(target) for target in labels.TARGETS)

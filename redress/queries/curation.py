@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.operators import duplicates, labels, slicing, validation
+from redress.operators import duplicates, filtering, labels, slicing, validation
+from redress.operators.language import is_supported
 from redress.operators.lexicon import Lexicon
 from redress.operators.partitioning import spread
 from redress.plans import curation, translation
@@ -57,6 +58,16 @@ def filter_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/filtered")
 
 
+def join_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two filters run independently and joined, which adds each kept complaint's ``lang``."""
+    lexicon = Lexicon(read_table(spark, data_dir, "lexicon"))
+    validated = validate_complaints(spark, data_dir)
+    eligible = filtering.conform(validated.where(filtering.Eligibility().is_met()))
+    narratives = validated.select("complaint_id", "complaint")
+    tagged = filtering.with_complaint_language(narratives, lexicon)
+    return filtering.kept_by_both(eligible, tagged.where(is_supported(F.col("lang"))))
+
+
 def curation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows each step of the daily run leaves and removes."""
     lexicon = Lexicon(read_table(spark, data_dir, "lexicon"))

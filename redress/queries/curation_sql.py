@@ -51,6 +51,12 @@ relabeled AS (
 
 FILTERED_COMPLAINTS = f"WITH {_STAGES} FROM filtered"
 
+FILTERED_COMPLAINTS_WITH_LANGUAGE = f"""
+WITH {_STAGES}
+SELECT filtered.*, lang
+FROM filtered JOIN ({text.languages("filtered", "replace(complaint, chr(10), '')")})
+    ON judged = replace(complaint, chr(10), '')"""
+
 CURATED_COMPLAINTS = f"""
 WITH {_STAGES},
 cleaned AS (
@@ -59,7 +65,8 @@ cleaned AS (
     FROM relabeled),
 anonymous AS (
     SELECT cleaned.* REPLACE (masked AS complaint)
-    FROM cleaned JOIN ({text.masked_texts("cleaned", "complaint", "batch")}) ON original = complaint)
+    FROM cleaned JOIN ({text.masked_texts("cleaned", "complaint", "batch")})
+        ON original = complaint)
 SELECT anonymous.*, {text.ABUSE_FREE_COLUMNS} FROM anonymous, {text.ABUSE_LISTS}"""
 
 CURATED_COMPLAINTS_MASKED_FIRST = f"""

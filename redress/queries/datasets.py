@@ -71,10 +71,14 @@ def encode_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     narratives = sampling.one_row_per_language(spread(_labeled(spark, data_dir)))
     tokens = sequences.token_vocabulary(narratives, "narrative")
     vocabulary = write_parquet(tokens, f"{folder}/vocabulary")
-    encoded = sequences.encode(narratives, ["entity_id", "lang", "product"], "narrative", vocabulary)
     products = read_table(spark, data_dir, "label_catalog").where(F.col("target") == "product")
     numbers = broadcast_if_small(products.select(F.col("label").alias("product"), "label_index"))
-    return write_parquet(encoded.join(numbers, "product", "left").drop("product"), f"{folder}/encoded")
+    encoded = (
+        sequences.encode(narratives, ["entity_id", "lang"], "narrative", vocabulary)
+        .join(numbers, "product", "left")
+        .select("entity_id", "lang", "token_ids", "attention_mask", "n_tokens", "label_index")
+    )
+    return write_parquet(encoded, f"{folder}/encoded")
 
 
 def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,13 @@ from redress.queries.masking_sql import WORD_CHARS
 IN_TRAINING_YEARS = "year(feature_timestamp) BETWEEN 2018 AND 2020"
 
 _NARRATIVES = """(
-    SELECT *, unnest(['EN', 'HI']) AS lang, unnest([complaint_english, complaint_hindi]) AS narrative
+    SELECT *, unnest(['EN', 'HI']) AS lang,
+        unnest([complaint_english, complaint_hindi]) AS narrative
     FROM labeled_complaints)"""
 
 NARRATIVES_PER_LANGUAGE = f"""
-SELECT entity_id, lang, narrative, product, department FROM {_NARRATIVES} WHERE {IN_TRAINING_YEARS}"""
+SELECT entity_id, lang, narrative, product, department
+FROM {_NARRATIVES} WHERE {IN_TRAINING_YEARS}"""
 
 SPLIT_BY_POSITION = """
 SELECT entity_id, row_number() OVER (ORDER BY entity_id) - 1 AS row_position,

@@ -51,7 +51,8 @@ SELECT *, (sum(n_drifted) OVER (PARTITION BY lang ORDER BY request_day))::BIGINT
 FROM (
     SELECT received_at::DATE AS request_day, lang, count(*) AS n_requests,
         count(max_cosine_similarity) AS n_scored, count(*) FILTER (drift_detected) AS n_drifted,
-        n_drifted / nullif(n_scored, 0) AS drift_share, avg(max_cosine_similarity) AS mean_similarity
+        n_drifted / nullif(n_scored, 0) AS drift_share,
+        avg(max_cosine_similarity) AS mean_similarity
     FROM screened GROUP BY request_day, lang)"""
 
 THRESHOLD_CALIBRATION = f"""

@@ -66,7 +66,8 @@ BEST_MODELS = f"""
 SELECT target, model_name, weighted_f1 AS f1_score,
     count(*) OVER (PARTITION BY target) AS n_candidates, round(weighted_f1, 9) > 0.2 AS promoted
 FROM ({SCORES_PER_MODEL})
-QUALIFY row_number() OVER (PARTITION BY target ORDER BY round(weighted_f1, 9) DESC, model_name) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY target ORDER BY round(weighted_f1, 9) DESC, model_name) = 1"""
 
 ACCURACY_PER_LABEL = f"""
 WITH {_PER_LABEL}
@@ -109,4 +110,5 @@ swept AS (
         downward AS (PARTITION BY target, model_name, lang, label_index ORDER BY threshold DESC))
 FROM swept WHERE n_positive > 0
 QUALIFY row_number() OVER (
-    PARTITION BY target, model_name, lang, label_index ORDER BY f1_score DESC, threshold DESC) = 1"""
+    PARTITION BY target, model_name, lang, label_index
+    ORDER BY f1_score DESC, threshold DESC) = 1"""

@@ -36,10 +36,12 @@ def mask_pii_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each submitted text in the masked form that is classified and logged."""
-    lexicon = Lexicon(read_table(spark, data_dir, "lexicon"))
-    rules = pii.intake_rules(read_table(spark, data_dir, "pii_rules"))
-    tagged = intake.admit(_texts(spark, data_dir), lexicon).select("request_id", "lang", "text")
-    return intake.normalize(checkpoint(tagged), lexicon, rules).drop("text")
+    return _normalized(spark, data_dir, mask_first=False)
+
+
+def normalize_intake_masking_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same, with personal data masked in both languages and before punctuation goes."""
+    return _normalized(spark, data_dir, mask_first=True)
 
 
 def triage_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,6 +111,13 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(intake.without_redeliveries(parsed).where(F.col("text").isNotNull()))
 
 
+def _normalized(spark: SparkSession, data_dir: str, mask_first: bool) -> DataFrame:
+    lexicon = Lexicon(read_table(spark, data_dir, "lexicon"))
+    rules = pii.intake_rules(read_table(spark, data_dir, "pii_rules"))
+    tagged = intake.admit(_texts(spark, data_dir), lexicon).select("request_id", "lang", "text")
+    return intake.normalize(tagged, lexicon, rules, mask_first)
+
+
 def _screening_and_router(spark: SparkSession, data_dir: str) -> tuple[Screening, Router]:
     screening, router = run_concurrently(
         spark, lambda: Screening.load(spark, data_dir), lambda: saved_router(spark, data_dir)

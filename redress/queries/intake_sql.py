@@ -29,7 +29,8 @@ normalized AS (
     {text.ABUSE_LISTS}
     WHERE text IS NOT NULL)"""
 
-ADMISSION_VERDICTS = f"WITH {_ADMISSION} SELECT request_id, n_words, lang, error_code FROM admission"
+ADMISSION_VERDICTS = f"""
+WITH {_ADMISSION} SELECT request_id, n_words, lang, error_code FROM admission"""
 
 MASKED_SUBMISSIONS = f"""
 WITH parsed AS ({PARSED_REQUESTS})

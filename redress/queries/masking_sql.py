@@ -50,12 +50,13 @@ def cleaned(text: str) -> str:
 def masking_steps(source: str, text: str, profile: str) -> str:
     r"""Each distinct ``original`` text as ``masked`` after every rule, the last being ``is_final``.
 
-    DuckDB's ``\b`` knows only ASCII, so other word characters are fenced with underscores meanwhile.
+    DuckDB's ``\b`` knows only ASCII, so other word characters get a fence of underscores.
     """
     pronouns = r"\b(he|she|him|her|his|hers|himself|herself)\b"
     return rf"""
     WITH RECURSIVE rules AS (
-        SELECT row_number() OVER (ORDER BY rule_id NULLS LAST) AS step, tag, '(?i)' || regex AS regex
+        SELECT row_number() OVER (ORDER BY rule_id NULLS LAST) AS step,
+            tag, '(?i)' || regex AS regex
         FROM (FROM pii_rules UNION ALL SELECT NULL, 'intake', 'gender', '{pronouns}')
         WHERE profile = '{profile}'),
     steps(original, step, fenced, tag, n_masked) AS (
@@ -86,7 +87,7 @@ def masked_texts(source: str, text: str, profile: str) -> str:
 def without_pieces(text: str, listed: str, placeholder: str) -> str:
     """The text with each space-separated piece replaced that the list holds."""
     replace = f"lambda piece: if(list_contains({listed}, piece), '{placeholder}', piece)"
-    return f"list_aggregate(list_transform(string_split({text}, ' '), {replace}), 'string_agg', ' ')"
+    return f"array_to_string(list_transform(string_split({text}, ' '), {replace}), ' ')"
 
 
 def fuzzily_masked_texts(source: str, text: str) -> str:
@@ -136,9 +137,10 @@ def safely_anonymized(source: str) -> str:
     """The rows with both narratives masked, then cleaned around the placeholders."""
     both = f"(SELECT unnest([complaint, complaint_hindi]) AS narrative FROM {source})"
     shield = "lambda text, tag: replace(text, tag, replace(tag, '_', chr(1)))"
+    shielded = f"list_reduce(tags, {shield}, masked)"
     return f"""
     WITH safe AS (
-        SELECT original, replace({cleaned(f"list_reduce(tags, {shield}, masked)")}, chr(1), '_') AS text
+        SELECT original, replace({cleaned(shielded)}, chr(1), '_') AS text
         FROM ({masked_texts(both, "narrative", "batch")}),
             (SELECT list('<' || tag || '>') AS tags FROM pii_rules WHERE profile = 'batch'))
     SELECT source.* REPLACE (en.text AS complaint, hi.text AS complaint_hindi)
@@ -185,6 +187,6 @@ WITH found AS (
         len(list_filter(string_split(complaint, ' '), lambda piece: list_contains(english, piece)))
     FROM complaints, {ABUSE_LISTS})
 SELECT company, tag, sum(n_masked)::BIGINT AS n_masked, count(*) AS n_complaints,
-    count(*) / (SELECT count(*) FROM complaints c WHERE c.company IS NOT DISTINCT FROM found.company)
-        AS share
+    count(*) / (SELECT count(*) FROM complaints
+                WHERE complaints.company IS NOT DISTINCT FROM found.company) AS share
 FROM found WHERE n_masked > 0 GROUP BY company, tag"""

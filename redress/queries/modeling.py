@@ -66,12 +66,14 @@ def boosted_trees_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bilingual_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both narratives of the other years, scored by one department classifier for both languages."""
+    """Both narratives of the other years, scored by one bilingual department classifier."""
     period = _labeled(spark, data_dir).where(sampling.in_years())
     run = _train_by_epochs(period, "department", BILINGUAL_EPOCHS)
     unseen = sampling.one_row_per_language(_other_years(spark, data_dir))
     predicted = run.model.predict(unseen, "narrative", "predicted_department")
-    return predicted.select("entity_id", "lang", "department", "predicted_department", "probability")
+    return predicted.select(
+        "entity_id", "lang", "department", "predicted_department", "probability"
+    )
 
 
 def training_loss_curve(
@@ -169,7 +171,8 @@ def _predict_product(spark: SparkSession, data_dir: str, algorithm: str) -> Data
 
 def _train_by_epochs(complaints: DataFrame, target: str, epochs: int) -> softmax.TrainingRun:
     spark = complaints.sparkSession
-    train, validation = map(sampling.one_row_per_language, sampling.train_and_validation(complaints))
+    sides = sampling.train_and_validation(complaints)
+    train, validation = map(sampling.one_row_per_language, sides)
     run = softmax.fit_by_epochs(train, validation, "narrative", target, epochs)
     run.model.save(spark, new_folder(spark, f"{target}-classifier"))
     return run

@@ -28,8 +28,8 @@ def top_terms(label: str) -> str:
     """The ten terms of highest mean weight per ``label``, on top of ``tfidf_tables``."""
     return f"""
     SELECT label, (row_number() OVER (
-            PARTITION BY label ORDER BY round(importance_score, 9) DESC, term))::INT AS keyword_rank,
-        term AS keyword, importance_score
+            PARTITION BY label ORDER BY round(importance_score, 9) DESC, term
+        ))::INT AS keyword_rank, term AS keyword, importance_score
     FROM (
         SELECT label, term, sum(weight) / any_value(n_labeled) AS importance_score
         FROM weights JOIN (

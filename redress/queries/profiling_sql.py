@@ -10,8 +10,8 @@ SENT_DATE = """if(
 _CORRECTABLE = f"""
     ('resolved_before_received', date_resolved < date_received, date_resolved::VARCHAR),
     ('sent_before_received', {SENT_DATE} < date_received, date_sent_to_company),
-    ('disputed_in_progress', consumer_disputed = 'Yes' AND company_response_consumer = 'In progress',
-        company_response_consumer),
+    ('disputed_in_progress', consumer_disputed = 'Yes'
+        AND company_response_consumer = 'In progress', company_response_consumer),
     ('bad_zipcode', zipcode NOT SIMILAR TO '[0-9]{{5}}(-[0-9]{{4}})?', zipcode),
     ('bad_timely', timely_response NOT IN ('Yes', 'No'), timely_response),
     ('bad_disputed', consumer_disputed NOT IN ('Yes', 'No', 'N/A'), consumer_disputed),
@@ -37,7 +37,8 @@ FROM complaints, LATERAL (VALUES {_CORRECTABLE},
 ) checks(rule_name, broken, offending_value)
 GROUP BY rule_name
 UNION ALL
-SELECT 'repeated_id', count(*) - count(DISTINCT complaint_id) FROM complaints WHERE complaint_id > 0"""
+SELECT 'repeated_id', count(*) - count(DISTINCT complaint_id)
+FROM complaints WHERE complaint_id > 0"""
 
 REPEATED_TEXTS = """
 SELECT complaint, count(*) AS n_rows FROM complaints

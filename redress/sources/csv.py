@@ -8,12 +8,10 @@ from pyspark.sql.types import StructType
 # A file with line breaks inside values cannot be split, so its size bounds a reading task.
 ROWS_PER_FILE = 200_000
 
-# Quotes are doubled. Naming the line separator stops the parser from rewriting carriage returns.
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -21,17 +19,19 @@ _DIALECT = {
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Overwrite the folder. Null is an empty field, and the empty string is ``""``."""
-    rows.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(path)
+    writer = rows.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT)
+    writer.csv(path, lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a file or folder; a header or value that does not fit ``schema`` fails the read.
+    """Read what ``write_csv`` wrote; a header or value that does not fit ``schema`` is an error.
 
-    Without a schema, types are inferred in an extra pass.
+    Without a schema, as for files from elsewhere, types and line ends are inferred.
     """
     reader = spark.read.options(multiLine=True, mode="FAILFAST", **_DIALECT)
     # Empty fields are null whatever the marker is; one that no value equals keeps "" a string.
     reader = reader.option("nullValue", uuid.uuid4().hex)
     if schema is None:
         return reader.csv(path, inferSchema=True)
-    return reader.csv(path, schema=schema, enforceSchema=False)
+    # Naming the line end stops the parser from rewriting carriage returns inside values.
+    return reader.csv(path, schema=schema, enforceSchema=False, lineSep="\n")

@@ -14,6 +14,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a single file rather than a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isFile(location)
+
+
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
     """Create or replace a JSON document."""
     file_system, location = _locate(spark, path)

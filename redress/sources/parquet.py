@@ -6,15 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from redress.sources import schemas
+from redress.sources.files import is_file
+from redress.sources.stored import AppendOnlyTable
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a file or folder, failing at once if it is unreadable or lacks a declared column.
 
-    Spark alone would fill a missing column with nulls.
+    Spark alone would fill a missing column with nulls. Of a folder that an ``AppendOnlyTable``
+    wrote, only the committed versions are read.
     """
-    schemas.require_columns(spark.read.parquet(path).schema, schema, path)
-    return spark.read.schema(schema).parquet(path)
+    stored = spark.read.parquet(path).schema
+    schemas.require_columns(stored, schema, path)
+    if "version" in stored.names and (table := AppendOnlyTable(spark, path, schema)).commits():
+        return table.read()
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
@@ -27,10 +33,11 @@ def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 1000
 ) -> DataFrame:
     """Read a file, or the files that arrive in a folder, as a stream."""
-    # The file source takes a plain path for a folder, but lets a glob match a single file too.
-    parent, slash, name = re.sub(r"[][{}*?\\]", r"\\\g<0>", path.rstrip("/")).rpartition("/")
+    if is_file(spark, path):
+        # The file source takes a plain path for a folder, but lets a glob match a single file.
+        path = re.sub(r"[][{}*?\\]", r"\\\g<0>", path) + "{}"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    return reader.parquet(path).selectExpr(*schema.names)
 
 
 def table_path(data_dir: str, name: str) -> str:

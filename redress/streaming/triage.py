@@ -31,7 +31,7 @@ class LiveTriage(StreamingJob):
         return intake.without_redeliveries(stream)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the outcomes, then log from the stored copy, so that a replay decides nothing anew."""
+        """Store the outcomes and log from that copy, so that a replay decides nothing anew."""
         if not self._outcomes.has_batch(batch_id):
             self._outcomes.append(decide(batch, self._screening, self._router), batch_id)
         outcomes = self._outcomes.read_batch(batch_id)
