@@ -29,7 +29,7 @@ from redress.queries import (
 )
 from redress.session import build_session
 from redress.sources import schemas
-from redress.sources.parquet import read_parquet, stream_parquet
+from redress.sources.parquet import read_parquet, read_table, stream_parquet
 from redress.sources.stored import AppendOnlyTable
 from redress.streaming.ingest import ComplaintIngest
 from redress.streaming.job import StreamingJob
@@ -49,6 +49,7 @@ _OPTIONS = {
     "run-date": {"type": date.fromisoformat, "help": "latest possible receipt; default today"},
     "mask-first": {"action": "store_true", "help": "mask both languages before cleaning them"},
     "feature-table": {"help": "feature table to append the new complaints to"},
+    "carry-on": {"action": "store_true", "help": "start new tables as copies of those in --data"},
     "config": {"type": Path, "help": "JSON list with one training configuration per target"},
     "threshold": {"type": int, "default": RETRAIN_AFTER, "help": "drift records that count as due"},
     "since": {"type": datetime.fromisoformat, "help": "count only drift from this UTC time on"},
@@ -76,6 +77,8 @@ def _curate(spark: SparkSession, options: Options) -> None:
     curated = curate(spark, options.input, options.output, run_date, options.data, settings)
     if options.feature_table:
         target = AppendOnlyTable(spark, options.feature_table, schemas.LABELED_COMPLAINTS)
+        if options.carry_on:
+            target.seed(read_table(spark, options.data, "labeled_complaints"))
         publish_report(spark, options.output, "load", load_features(as_features(curated), target))
 
 
@@ -112,12 +115,16 @@ def _triage(spark: SparkSession, options: Options) -> None:
     """Triage a batch of requests with the registered models."""
     requests = read_parquet(spark, options.input, schemas.INTAKE_REQUESTS)
     logs = request_logs.both_logs(spark, options.output)
+    if options.carry_on:
+        request_logs.seed_from(spark, options.data, logs)
     triage(requests, *_screening_and_router(spark, options), logs, options.output)
 
 
 def _stream_triage(spark: SparkSession, options: Options) -> None:
     """Triage requests as their files arrive."""
     job = LiveTriage(spark, options.output, *_screening_and_router(spark, options))
+    if options.carry_on:
+        request_logs.seed_from(spark, options.data, job.logs)
     _follow(job, "intake_requests", options)
 
 
@@ -184,14 +191,14 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    add("curate", _curate, "input output data run-date mask-first feature-table")
+    add("curate", _curate, "input output data run-date mask-first feature-table carry-on")
     add("freeze-schema", _freeze_schema, "input output")
     add("check-schema", _check_schema, "input output schema")
     add("train", _train, "input output catalog registry config")
     add("train-baselines", _train_baselines, "input output registry")
     add("retrain", _retrain, "input output catalog registry config drift-log threshold since")
-    add("triage", _triage, "input output data registry mask-first")
-    add("stream-triage", _stream_triage, "input output data registry mask-first every")
+    add("triage", _triage, "input output data registry mask-first carry-on")
+    add("stream-triage", _stream_triage, "input output data registry mask-first carry-on every")
     add("stream-ingest", _stream_ingest, "input output run-date every")
     add("stream-drift", _stream_drift, "input output threshold every")
     add("stream-outcomes", _stream_outcomes, "input output every")

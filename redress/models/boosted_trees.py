@@ -20,7 +20,7 @@ from redress.models.naive_bayes import Evidence, gather_evidence
 from redress.models.tfidf import Vocabulary
 from redress.operators.sampling import SEED
 from redress.session import map_concurrently
-from redress.sources.files import read_document, write_document
+from redress.sources.files import claim, read_document, write_document
 
 
 @dataclass(frozen=True, eq=False)
@@ -45,7 +45,8 @@ class BoostedTrees(Classifier):
         """Write the vocabulary, the ensembles, and last ``model.json`` with the label list."""
 
         def save_ensemble(index: int) -> None:
-            self.ensembles[index].write().overwrite().save(f"{path}/ensembles/{index}")
+            folder = claim(spark, f"{path}/ensembles/{index}")
+            self.ensembles[index].write().overwrite().save(folder)
 
         self.vocabulary.save(spark, f"{path}/vocabulary")
         map_concurrently(spark, save_ensemble, range(len(self.ensembles)))

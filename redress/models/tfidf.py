@@ -18,6 +18,7 @@ from redress.kernels.linear import SparseRows
 from redress.kernels.tokens import Tokens
 from redress.operators.lexicon import WordList
 from redress.operators.sequences import token_counts
+from redress.session import run_concurrently
 from redress.sources.parquet import write_parquet
 from redress.sources.schemas import DOUBLE, INT, LONG, STRING, extended, schema_of
 
@@ -49,8 +50,9 @@ class Vocabulary:
         if stop_words is not None:
             counts = counts.join(stop_words.entries, "term", "left_anti")
         commonest = counts.orderBy(F.desc("n_occurrences"), "term").limit(max_terms)
-        kept = commonest.toArrow().sort_by("term")
-        idf = np.log((1 + documents.count()) / (1 + kept["n_documents"].to_numpy())) + 1
+        kept, n_rows = run_concurrently(documents.sparkSession, commonest.toArrow, documents.count)
+        kept = kept.sort_by("term")
+        idf = np.log((1 + n_rows) / (1 + kept["n_documents"].to_numpy())) + 1
         indexed = kept.add_column(1, "term_index", pa.array(range(len(kept)), pa.int32()))
         return cls(indexed.append_column("idf", pa.array(idf)))
 

@@ -43,14 +43,12 @@ class WordList:
         for term, lang in entries:
             langs_of[term].add(lang)
         for term, langs in langs_of.items():
-            terms_of[sql_strings(sorted(langs))].append(term)
-        cases = " ".join(
-            f"WHEN word IN ({sql_strings(terms)}) THEN array({langs})"
-            for langs, terms in terms_of.items()
-        )
+            terms_of[f"array({sql_strings(sorted(langs))})"].append(term)
+        usual, *others = sorted(terms_of, key=lambda langs: -len(terms_of[langs]))
+        exceptions = (f"if(word IN ({sql_strings(terms_of[o])}), {o}, NULL)" for o in others)
+        langs = f"coalesce({', '.join([*exceptions, usual])})"
         listed = f"filter(coalesce(_words, array()), word -> word IN ({sql_strings(langs_of)}))"
-        hit = f"named_struct('term', word, 'langs', CASE {cases} END)"
-        return F.expr(f"transform({listed}, word -> {hit})")
+        return F.expr(f"transform({listed}, word -> named_struct('term', word, 'langs', {langs}))")
 
     def _join_hits(self, rows: DataFrame, name: str) -> DataFrame:
         numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))

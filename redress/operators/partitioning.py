@@ -1,11 +1,15 @@
 """Building blocks that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
+from redress.sources.workspace import checkpoint
+
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 10_000
 
@@ -62,12 +66,24 @@ def join_groups(
     keys = list(keys)
     if fits_broadcast(groups):
         return rows.join(F.broadcast(groups), keys, how)
-    hot = groups.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS)
+    hot = checkpoint(groups.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS))
     hot_rows = rows.join(broadcast_if_small(hot), keys, "inner" if how == "left" else how)
     other_rows = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti")
     return hot_rows.unionByName(other_rows.join(groups, keys, how))
 
 
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per non-null ``key`` of a batch or a stream in which equal keys mean equal rows."""
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(np.unique(batch[key], return_index=True)[1])
+
+    # A batch query drops copies before its shuffle, but a stream would send them all to one task.
+    thinned = rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows
+    return thinned.dropDuplicates([key])
+
+
 def keep_first(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str] = (), **totals: Column
 ) -> DataFrame:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from redress.operators.partitioning import drop_copies
+
 # The event type behind each daily count.
 COUNTED_EVENTS = {
     "n_requests": "REQUEST-RECEIVED",
@@ -54,4 +56,4 @@ def _distinct_entries(logs: DataFrame) -> DataFrame:
     # An error's event type goes on with the exception text after a line feed.
     outcome = F.substring_index("event_type", "\n", 1).alias("outcome")
     entries = logs.select("log_id", "ts", outcome, F.zeroifnull("event_count").alias("n_events"))
-    return entries.dropDuplicates(["log_id"])
+    return drop_copies(entries, "log_id")

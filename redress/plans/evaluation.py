@@ -8,6 +8,7 @@ from redress.operators import metrics
 from redress.operators.partitioning import collect_bounded
 from redress.plans.registry import Registry
 from redress.session import map_concurrently
+from redress.sources.files import claim
 from redress.sources.parquet import write_parquet
 from redress.sources.schemas import DOUBLE, LONG, STRING, extended, schema_of
 
@@ -41,7 +42,7 @@ def write_metrics(predictions: DataFrame, path: str) -> DataFrame:
         per_class["n_true"].alias("rows_per_label"),
         *(per_class[f"{score}_score"].alias(f"{score}_per_label") for score in metrics.SCORES),
     )
-    records.write.mode("overwrite").json(path)
+    records.write.mode("overwrite").json(claim(predictions.sparkSession, path))
     return read_metrics(predictions.sparkSession, path)
 
 

@@ -1,5 +1,7 @@
 """The prediction log and the drift log, which give every request a new consecutive id."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,7 +9,9 @@ from pyspark.sql.types import StructType
 from redress.operators.intake import DRIFTED
 from redress.operators.language import ENGLISH, HINDI
 from redress.operators.numbering import with_position
+from redress.session import map_concurrently
 from redress.sources import schemas
+from redress.sources.parquet import read_table
 from redress.sources.stored import AppendOnlyTable
 
 # The id of the first row of an empty log.
@@ -47,9 +51,9 @@ class RequestLog:
         fresh = outcomes.where(self._accepts)
         if batch_id is None:
             fresh = self.table.missing(fresh, ["request_id"])
-        if fresh.isEmpty():
-            return 0
         numbered = with_position(fresh, ["received_at", "request_id"], "entity_id", self._next_id())
+        if numbered.isEmpty():
+            return 0
         texts = {
             column: F.when(F.col("lang") == lang, F.col("processed_text"))
             for lang, column in TEXT_COLUMNS.items()
@@ -77,3 +81,8 @@ def drift_log(spark: SparkSession, folder: str) -> RequestLog:
 def both_logs(spark: SparkSession, folder: str) -> dict[str, RequestLog]:
     """The two logs in ``folder``, by table name."""
     return {"prediction_log": prediction_log(spark, folder), "drift_log": drift_log(spark, folder)}
+
+
+def seed_from(spark: SparkSession, data_dir: str, logs: Mapping[str, RequestLog]) -> None:
+    """Start each log that does not exist yet as a copy of the data folder's table of its name."""
+    map_concurrently(spark, lambda name: logs[name].seed(read_table(spark, data_dir, name)), logs)

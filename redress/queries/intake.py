@@ -9,10 +9,10 @@ from redress.operators.labels import TARGETS
 from redress.operators.lexicon import Lexicon
 from redress.operators.partitioning import spread
 from redress.plans import request_logs, triage
-from redress.plans.request_logs import TEXT_COLUMNS, RequestLog
+from redress.plans.request_logs import TEXT_COLUMNS
 from redress.plans.triage import Screening
 from redress.queries.modeling import saved_router
-from redress.session import map_concurrently, run_concurrently
+from redress.session import run_concurrently
 from redress.sources import schemas
 from redress.sources.parquet import read_table, stream_table
 from redress.sources.workspace import checkpoint, new_folder
@@ -48,7 +48,7 @@ def triage_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole intake flow over a batch: every request ends with an error code or both labels."""
     folder = new_folder(spark, "triage")
     logs = request_logs.both_logs(spark, folder)
-    _seed(spark, data_dir, logs)
+    request_logs.seed_from(spark, data_dir, logs)
     screening, router = _screening_and_router(spark, data_dir)
     outcomes = triage.triage(_requests(spark, data_dir), screening, router, logs, folder)
     return outcomes.drop("received_at")
@@ -58,7 +58,7 @@ def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake flow over arriving files: each request's outcome and its one log entry, if any."""
     folder = new_folder(spark, "live-triage")
     job = LiveTriage(spark, folder, *_screening_and_router(spark, data_dir))
-    _seed(spark, data_dir, job.logs)
+    request_logs.seed_from(spark, data_dir, job.logs)
     return job.catch_up(stream_table(spark, data_dir, "intake_requests")).select(
         "request_id", "lang", "error_code", "processed_text", "logged_in", "entity_id", *TARGETS
     )
@@ -125,10 +125,6 @@ def _screening_and_router(spark: SparkSession, data_dir: str) -> tuple[Screening
     return screening, router
 
 
-def _seed(spark: SparkSession, data_dir: str, logs: dict[str, RequestLog]) -> None:
-    map_concurrently(spark, lambda name: logs[name].seed(read_table(spark, data_dir, name)), logs)
-
-
 def _append_twice(spark: SparkSession, data_dir: str, name: str, outcomes: DataFrame) -> DataFrame:
     log = request_logs.both_logs(spark, new_folder(spark, "logs"))[name]
     log.seed(read_table(spark, data_dir, name))

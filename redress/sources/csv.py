@@ -5,6 +5,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from redress.sources.files import claim
+
 # A file with line breaks inside values cannot be split, so its size bounds a reading task.
 ROWS_PER_FILE = 200_000
 
@@ -18,9 +20,9 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Overwrite the folder. Null is an empty field, and the empty string is ``""``."""
+    """Write or replace an export. Null is an empty field, and the empty string is ``""``."""
     writer = rows.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT)
-    writer.csv(path, lineSep="\n")
+    writer.csv(claim(rows.sparkSession, path), lineSep="\n")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Small JSON documents, such as reports and commit marks, on any file system Spark can reach."""
+"""Reports, commit marks and other small files, on any file system that Spark can reach."""
 
 import json
 from collections.abc import Sequence
 from contextlib import closing
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +21,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def claim(spark: SparkSession, path: str) -> str:
+    """Mark a new or empty folder as this library's output, and return its path.
+
+    Every write that replaces a folder asks here first, so a mistaken path is refused rather than
+    emptied. The mark lies beside the folder, where it outlasts a write that stops midway.
+    """
+    file_system, location = _locate(spark, path)
+    _, mark = _locate(spark, f"{path}/../.{location.getName()}.claim")
+    if not file_system.exists(mark):
+        if file_system.exists(location) and file_system.listStatusIterator(location).hasNext():
+            raise FileExistsError(f"{path} holds data that was not written by this library")
+        file_system.create(mark, True).close()
+    return path
+
+
 def write_document(spark: SparkSession, path: str, document: dict) -> None:
     """Create or replace a JSON document."""
     file_system, location = _locate(spark, path)
@@ -32,8 +48,13 @@ def read_document(spark: SparkSession, path: str) -> dict:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(path)
-    with closing(file_system.open(location)) as stream:
-        return json.loads(stream.readAllBytes())
+    try:
+        with closing(file_system.open(location)) as stream:
+            return json.loads(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise ValueError(f"{path} is damaged") from error
+        raise
 
 
 def find_document(spark: SparkSession, path: str) -> dict | None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from redress.sources import schemas
-from redress.sources.files import is_file
+from redress.sources.files import claim, is_file
 from redress.sources.stored import AppendOnlyTable
 
 
@@ -16,16 +16,18 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     Spark alone would fill a missing column with nulls. Of a folder that an ``AppendOnlyTable``
     wrote, only the committed versions are read.
     """
-    stored = spark.read.parquet(path).schema
-    schemas.require_columns(stored, schema, path)
-    if "version" in stored.names and (table := AppendOnlyTable(spark, path, schema)).commits():
+    stored = spark.read.parquet(path)
+    schemas.require_columns(stored.schema, schema, path)
+    if "version" in stored.columns and (table := AppendOnlyTable(spark, path, schema)).commits():
         return table.read()
-    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
+    if any(stored.schema[field.name].dataType != field.dataType for field in schema):
+        stored = spark.read.schema(schema).parquet(path)
+    return stored.selectExpr(*schema.names)
 
 
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite the folder with ``rows`` and return them as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    """Write ``rows``, replacing an earlier result in the folder, and return them as read back."""
+    rows.write.mode("overwrite").parquet(claim(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redress.sources.counters import Counters
-from redress.sources.files import find_document, write_document
+from redress.sources.files import claim, find_document, write_document
 from redress.sources.schemas import require_schema
 
 N_BUCKETS = 4096
@@ -64,9 +64,11 @@ class _VersionedTable:
         **totals: Column,
     ) -> int:
         version = len(self.commits())
-        counters = Counters()
+        if version == 0:
+            claim(self.spark, self.path)
+        folder, counters = claim(self.spark, self._folder(version)), Counters()
         watched = counters.watch(rows, n_rows=F.count("*"), **totals)
-        watched.write.mode("overwrite").partitionBy(*partition_by).parquet(self._folder(version))
+        watched.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
         mark = {"batch_id": batch_id, **counters.values()}
         write_document(self.spark, self._mark(version), mark)
         return mark["n_rows"]

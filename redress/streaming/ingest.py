@@ -25,6 +25,8 @@ class ComplaintIngest(StreamingJob):
     store, which would have to carry every narrative.
     """
 
+    is_stateful = False
+
     def __init__(self, spark: SparkSession, folder: str, run_date: date | None = None) -> None:
         """Without a ``run_date``, each batch is judged by the day on which it is processed."""
         super().__init__(spark, folder)

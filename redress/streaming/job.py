@@ -12,6 +12,7 @@ class StreamingJob(ABC):
     """Keeps tables in ``folder`` current. Its checkpoint lies there too, so a restart resumes."""
 
     output_mode = "append"
+    is_stateful = True
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -48,4 +49,4 @@ class StreamingJob(ABC):
 
     def _store_whole(self, batch: DataFrame, batch_id: int) -> None:
         # State is saved as the batch is computed, which must happen in full even for a replay.
-        self.store(checkpoint(batch), batch_id)
+        self.store(checkpoint(batch) if self.is_stateful else batch, batch_id)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from redress.operators import numbering, partitioning, slicing
-from redress.sources.parquet import read_table
+from redress.sources.parquet import read_table, stream_parquet
 from tests.helpers import assert_same_rows, column_of, frame, largest_partition_share
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -99,3 +99,16 @@ def test_ranges_from_separate_runs_cover_every_full_row_once(spark, odd_dir):
     tail = slicing.take_range(slicing.with_slices(complaints.repartition(5), 100), 300, 10_000)
     assert set(column_of(head, "slice_no")) == {0, 1, 2}
     assert_same_rows(head.union(tail).select(complaints.columns).collect(), complaints.collect())
+
+
+def test_a_stream_thins_out_copies_before_its_shuffle(spark, skewed, tmp_path):
+    keys = skewed.select("key").dropna()
+    keys.write.parquet(f"{tmp_path}/in")
+    distinct = partitioning.drop_copies(stream_parquet(spark, f"{tmp_path}/in", keys.schema), "key")
+    writer = distinct.writeStream.option("checkpointLocation", f"{tmp_path}/state")
+    query = writer.trigger(availableNow=True).start(f"{tmp_path}/out")
+    query.awaitTermination()
+
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").collect(), keys.distinct().collect())
+    dropped_after_shuffle = query.lastProgress.stateOperators[0].customMetrics
+    assert dropped_after_shuffle["numDroppedDuplicateRows"] < keys.where("key = 7").count() - 1

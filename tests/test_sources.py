@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from redress.sources import files, schemas, workspace
 from redress.sources.csv import read_csv, write_csv
-from redress.sources.parquet import read_parquet
+from redress.sources.parquet import read_parquet, write_parquet
 from redress.sources.schemas import LONG, STRING, SchemaMismatch, schema_of
 from redress.sources.stored import AppendOnlyTable, KeyedTable
 from tests.helpers import assert_same_rows, frame
@@ -55,10 +55,31 @@ def test_csv_without_a_schema_infers_types_and_line_ends(spark, tmp_path):
     assert read_csv(spark, str(tmp_path / "notes.csv")).collect() == [("a, b", 1), ("c", None)]
 
 
+@pytest.mark.parametrize(
+    "write",
+    [
+        write_parquet,
+        write_csv,
+        lambda rows, path: AppendOnlyTable(rows.sparkSession, path, NOTES).append(rows),
+    ],
+)
+def test_a_folder_of_other_data_is_never_written_to(spark, tmp_path, write):
+    notes(spark, (1, "precious")).write.parquet(f"{tmp_path}/theirs")
+    with pytest.raises(FileExistsError):
+        write(notes(spark, (2, "new")), f"{tmp_path}/theirs")
+    assert spark.read.parquet(f"{tmp_path}/theirs").collect() == [(1, "precious")]
+
+
+def test_an_earlier_result_is_replaced(spark, tmp_path):
+    write_parquet(notes(spark, (1, "old")), f"{tmp_path}/ours/")
+    assert write_parquet(notes(spark, (2, "new")), f"{tmp_path}/ours").collect() == [(2, "new")]
+
+
 def test_an_append_that_stopped_before_its_mark_is_invisible_and_replaced(spark, tmp_path):
     path = str(tmp_path / "table")
     AppendOnlyTable(spark, path, NOTES).seed(notes(spark, (1, "stored")))
-    notes(spark, (2, "never committed")).write.parquet(f"{path}/version=1")
+    AppendOnlyTable(spark, path, NOTES).append(notes(spark, (2, "never committed")))
+    # The mark is cut short on purpose, as if its writer had died.
     Path(path, "version=1", "_commit.json").write_text('{"batch_id": nu')
     assert read_parquet(spark, path, NOTES).collect() == [(1, "stored")]
 
