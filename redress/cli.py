@@ -11,9 +11,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from redress.models.router import Router
-from redress.operators.drift import RETRAIN_AFTER
+from redress.operators.drift import RETRAIN_AFTER, THRESHOLDS, calibrate
 from redress.plans import request_logs, schema_checks, training
 from redress.plans.curation import CurationSettings, as_features, curate, load_features
+from redress.plans.drift_baseline import build_baseline, load_baseline
 from redress.plans.registry import Registry
 from redress.plans.stages import publish_report
 from redress.plans.triage import Screening, triage
@@ -50,6 +51,8 @@ _OPTIONS = {
     "mask-first": {"action": "store_true", "help": "mask both languages before cleaning them"},
     "feature-table": {"help": "feature table to append the new complaints to"},
     "carry-on": {"action": "store_true", "help": "start new tables as copies of those in --data"},
+    "baseline": {"help": "folder from build-baseline, to embed and screen requests with"},
+    "drift-thresholds": {"type": json.loads, "default": THRESHOLDS, "help": "JSON, by language"},
     "config": {"type": Path, "help": "JSON list with one training configuration per target"},
     "threshold": {"type": int, "default": RETRAIN_AFTER, "help": "drift records that count as due"},
     "since": {"type": datetime.fromisoformat, "help": "count only drift from this UTC time on"},
@@ -111,6 +114,13 @@ def _retrain(spark: SparkSession, options: Options) -> None:
     ).show()
 
 
+def _build_baseline(spark: SparkSession, options: Options) -> None:
+    """Embed a feature table as a drift baseline, and suggest thresholds for it."""
+    build_baseline(read_parquet(spark, options.input, schemas.LABELED_COMPLAINTS), options.output)
+    baseline, _ = load_baseline(spark, options.output)
+    calibrate(baseline).show()
+
+
 def _triage(spark: SparkSession, options: Options) -> None:
     """Triage a batch of requests with the registered models."""
     requests = read_parquet(spark, options.input, schemas.INTAKE_REQUESTS)
@@ -171,7 +181,10 @@ def _configs(options: Options) -> Sequence[training.TrainingConfig]:
 
 def _screening_and_router(spark: SparkSession, options: Options) -> tuple[Screening, Router]:
     router = Router.load(spark, Registry(spark, options.registry).model_paths())
-    return Screening.load(spark, options.data, options.mask_first), router
+    chosen = {"thresholds": options.drift_thresholds, "mask_first": options.mask_first}
+    if options.baseline:
+        chosen["baseline"], chosen["encoders"] = load_baseline(spark, options.baseline)
+    return Screening.load(spark, options.data, **chosen), router
 
 
 def _follow(job: StreamingJob, table: str, options: Options) -> None:
@@ -197,8 +210,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("train", _train, "input output catalog registry config")
     add("train-baselines", _train_baselines, "input output registry")
     add("retrain", _retrain, "input output catalog registry config drift-log threshold since")
-    add("triage", _triage, "input output data registry mask-first carry-on")
-    add("stream-triage", _stream_triage, "input output data registry mask-first carry-on every")
+    add("build-baseline", _build_baseline, "input output")
+    triage_options = "input output data registry mask-first carry-on baseline drift-thresholds"
+    add("triage", _triage, triage_options)
+    add("stream-triage", _stream_triage, f"{triage_options} every")
     add("stream-ingest", _stream_ingest, "input output run-date every")
     add("stream-drift", _stream_drift, "input output threshold every")
     add("stream-outcomes", _stream_outcomes, "input output every")

@@ -18,6 +18,14 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def call_once(python_function: Callable[..., Column], *arguments: Column | str) -> Column:
+    """Call a costly user-defined function so that it runs once per row.
+
+    Spark copies a deterministic call into every later filter and Python function that reads it.
+    """
+    return python_function.asNondeterministic()(*arguments)
+
+
 def sql_strings(values: Iterable[str]) -> str:
     """Comma-separated SQL literals; a long list parses far faster than it builds as columns."""
     return ", ".join(f"'{value.translate(_SQL_ESCAPES)}'" for value in values)

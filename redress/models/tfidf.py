@@ -14,6 +14,7 @@ from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from redress.functions.core import call_once
 from redress.kernels.linear import SparseRows
 from redress.kernels.tokens import Tokens
 from redress.operators.lexicon import WordList
@@ -83,8 +84,7 @@ class Vocabulary:
         def featurize(texts: pa.Array) -> pa.Array:
             return count_terms(texts).weighted(idf).to_vectors(width)
 
-        # The flag has the vectors computed once, however many models go on to read them.
-        return rows.withColumn("features", featurize.asNondeterministic()(text))
+        return rows.withColumn("features", call_once(featurize, text))
 
     def term_weights(self, rows: DataFrame, key: str, text: str) -> DataFrame:
         """The features in long form: ``term``, ``term_count`` and ``weight`` per key."""
@@ -101,7 +101,7 @@ class Vocabulary:
         return rows.select(key, text).mapInArrow(list_weights, schema)
 
     def with_terms(self, rows: DataFrame) -> DataFrame:
-        """Add the ``term`` of each row's ``term_index``."""
+        """Add the ``term`` of each row's ``term_index``, from at most ``max_terms`` entries."""
         names = self.table(rows.sparkSession).select("term_index", "term")
         return rows.join(F.broadcast(names), "term_index")
 

@@ -41,6 +41,7 @@ def infer(rows: DataFrame) -> DataFrame:
     types = dict(rows.dtypes)
     # Sketches rule out free text first, so that only short lists of values are ever shuffled.
     columns = checkpoint(sketched_profile(rows))
+    # One row per column is fetched.
     narrow = columns.where(F.col("approx_distinct") <= 2 * MAX_DOMAIN_SIZE).collect()
     candidates = [row.column_name for row in narrow if types[row.column_name] == "string"]
 

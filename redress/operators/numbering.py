@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from redress.operators.partitioning import broadcast_if_small
 from redress.sources.workspace import checkpoint
 
 _SLABS_PER_PARTITION = 4
@@ -27,6 +28,7 @@ def with_position(
     )
     # Slab limits come from a sample, so they must be fixed before the rows are read twice.
     placed = checkpoint(ordered.drop("_source"))
+    # One row per shuffle partition is fetched.
     slabs = sorted(placed.groupBy("_slab").agg(F.count("*"), F.min(name)).collect())
     shifts = [0] * (slabs[-1]["_slab"] + 1 if slabs else 1)
     for slab, n_rows, first_serial in slabs:
@@ -43,44 +45,62 @@ def with_running_totals(
 
     ``order_by`` must be unique within a group.
     """
-    ranged = rows.repartitionByRange(*group, *order_by).withColumn("_slab", F.spark_partition_id())
-    return _accumulate(checkpoint(ranged), group, order_by, amounts)
+    ranged = rows.repartitionByRange(*group, *order_by)
+    slabbed = checkpoint(_with_slab(ranged, group, F.spark_partition_id()))
+    return _accumulate(slabbed, _slab_offsets(slabbed, group, amounts), order_by, amounts)
 
 
 def with_draw_number(
-    rows: DataFrame, keys: Sequence[str], group: Sequence[str], seed: int
+    rows: DataFrame,
+    keys: Sequence[str],
+    group: Sequence[str],
+    seed: int,
+    n_draws: int | None = None,
 ) -> DataFrame:
     """Shuffle each group: add ``draw_no``, counting from 1, and the group's size ``group_rows``.
 
     The order is that of a seeded hash of the unique ``keys``, so it is the same for any stored
     order, partitioning or retry. The hash's leading bits cut it into even slabs without a sample.
+    With ``n_draws`` only that many rows per group are returned, and later slabs are not shuffled.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slab_bits = (partitions * _SLABS_PER_PARTITION).bit_length()
     lot = F.xxhash64(F.lit(seed), *keys)
-    slabbed = rows.withColumns({"_slab": F.shiftright(lot, 64 - slab_bits), "_rows": F.lit(1)})
-    drawn = _accumulate(slabbed, group, [lot, *keys], ["_rows"]).drop("_rows")
-    return drawn.withColumnsRenamed({"running__rows": "draw_no", "total__rows": "group_rows"})
+    counted = rows.withColumn("draws", F.lit(1))
+    slabbed = _with_slab(counted, group, F.shiftright(lot, 64 - slab_bits))
+
+    offsets = _slab_offsets(slabbed, group, ["draws"])
+    if n_draws is not None:
+        offsets = broadcast_if_small(checkpoint(offsets.where(F.col("running_draws") < n_draws)))
+    drawn = (
+        _accumulate(slabbed, offsets, [lot, *keys], ["draws"])
+        .drop("draws")
+        .withColumnsRenamed({"running_draws": "draw_no", "total_draws": "group_rows"})
+    )
+    return drawn if n_draws is None else drawn.where(F.col("draw_no") <= n_draws)
 
 
-def _accumulate(
-    rows: DataFrame, group: Sequence[str], order_by: Sequence[Column | str], amounts: Sequence[str]
-) -> DataFrame:
+def _with_slab(rows: DataFrame, group: Sequence[str], slab_no: Column) -> DataFrame:
     # A struct key matches null group values, and lets the join and the window share one shuffle.
-    keyed = rows.withColumn("_key", F.struct(*group, "_slab")).drop("_slab")
-    subtotals = keyed.groupBy("_key").agg(*(F.sum(name).alias(name) for name in amounts))
-
-    all_slabs = Window.partitionBy(*(F.col("_key")[name] for name in group))
-    earlier_slabs = all_slabs.orderBy("_key._slab").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = subtotals.select(
-        "_key",
-        *(F.sum(name).over(earlier_slabs).alias(f"running_{name}") for name in amounts),
-        *(F.sum(name).over(all_slabs).alias(f"total_{name}") for name in amounts),
+    return rows.withColumn("_slab", F.struct(*group, slab_no.alias("slab_no")))
+
+
+def _slab_offsets(slabbed: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+    """Per slab, the sums before it and over its whole group; the windows see one row per slab."""
+    subtotals = slabbed.groupBy("_slab").agg(*(F.sum(name).alias(name) for name in amounts))
+    whole = Window.partitionBy(*(F.col("_slab")[name] for name in group))
+    earlier = whole.orderBy("_slab.slab_no").rowsBetween(Window.unboundedPreceding, -1)
+    return subtotals.select(
+        "_slab",
+        *(F.zeroifnull(F.sum(name).over(earlier)).alias(f"running_{name}") for name in amounts),
+        *(F.sum(name).over(whole).alias(f"total_{name}") for name in amounts),
     )
 
-    so_far = Window.partitionBy("_key").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        f"running_{name}": F.coalesce(f"running_{name}", F.lit(0)) + F.sum(name).over(so_far)
-        for name in amounts
-    }
-    return keyed.join(offsets, "_key").withColumns(running).drop("_key")
+
+def _accumulate(
+    slabbed: DataFrame, offsets: DataFrame, order_by: Sequence[Column | str], amounts: Sequence[str]
+) -> DataFrame:
+    in_slab = Window.partitionBy("_slab").orderBy(*order_by)
+    so_far = in_slab.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = {f"running_{n}": F.col(f"running_{n}") + F.sum(n).over(so_far) for n in amounts}
+    return slabbed.join(offsets, "_slab").withColumns(running).drop("_slab")

@@ -99,6 +99,7 @@ def yearly_trends(complaints: DataFrame) -> DataFrame:
             F.count_distinct(F.struct("issue")).alias("issue_count"),
         )
     )
+    # The window runs over one row per year.
     calendar = Window.partitionBy(F.col("receipt_year").isNull()).orderBy("receipt_year")
     changes, significant = {}, F.lit(False)
     for measure, limit in SIGNIFICANT_CHANGE.items():

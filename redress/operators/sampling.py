@@ -43,9 +43,11 @@ def one_row_per_language(complaints: DataFrame) -> DataFrame:
     return complaints.unpivot(others, narratives, "lang", "narrative")
 
 
-def drawn_per_label(complaints: DataFrame, label: str, seed: int = SEED) -> DataFrame:
-    """Shuffle each label's complaints: adds ``draw_no``, from 1 up to ``label_rows``."""
-    drawn = with_draw_number(complaints, ["entity_id"], [label], seed)
+def drawn_per_label(
+    complaints: DataFrame, label: str, seed: int = SEED, n_draws: int | None = None
+) -> DataFrame:
+    """Draw all or ``n_draws`` of each label's complaints: adds ``draw_no`` and ``label_rows``."""
+    drawn = with_draw_number(complaints, ["entity_id"], [label], seed, n_draws)
     return drawn.withColumnRenamed("group_rows", "label_rows")
 
 
@@ -59,8 +61,8 @@ def undersample(
     enough = min(min_rows, math.ceil(complaints.count() * exact(MIN_LABEL_SHARE)))
     sizes = complaints.groupBy(label).count().where(F.col("count") >= enough)
     quota = sizes.agg(F.min("count")).first()[0] or 0
-    drawn = drawn_per_label(complaints, label, seed).withColumn("quota", F.lit(quota).cast("long"))
-    return drawn.where("label_rows >= quota AND draw_no <= quota")
+    drawn = drawn_per_label(complaints, label, seed, quota).where(F.col("label_rows") >= quota)
+    return drawn.withColumn("quota", F.lit(quota).cast("long"))
 
 
 def oversample(complaints: DataFrame, label: str, seed: int = SEED) -> DataFrame:

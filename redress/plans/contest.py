@@ -61,11 +61,10 @@ class Contest:
         def enter(name: str) -> dict:
             return run.stage(f"candidates/{name}", partial(self._try, run, vocabulary, name))
 
+        results = map_concurrently(spark, enter, self.candidates)
         entries = [
             {"target": self.target, "candidate": number, "model_name": name, **scores}
-            for number, (name, scores) in enumerate(
-                zip(self.candidates, map_concurrently(spark, enter, self.candidates)), start=1
-            )
+            for number, (name, scores) in enumerate(zip(self.candidates, results), start=1)
         ]
         board = spark.createDataFrame(pa.Table.from_pylist(entries))
         best = metrics.best_candidates(board, "candidate", "f1_score", self.min_f1, self.deploy)
@@ -74,11 +73,10 @@ class Contest:
 
         run.stage("audit", partial(self._audit, run.read(f"candidates/{name}/predictions")))
         if winner.promoted:
-            model_path = run.path(f"candidates/{name}/model")
-            registry.register(self.target, name, winner.f1_score, model_path)
+            registry.register(self.target, name, winner.f1_score, _model_path(run, name))
 
         is_best = F.col("candidate") == winner.candidate
-        sizes = {name: F.lit(size).cast("long") for name, size in run.reports["split"].items()}
+        sizes = {side: F.lit(size).cast("long") for side, size in run.reports["split"].items()}
         return board.withColumns(
             {
                 "candidate": F.col("candidate").cast("int"),
@@ -89,7 +87,7 @@ class Contest:
         )
 
     def _try(self, run: StagedRun, vocabulary: Vocabulary, name: str, folder: str) -> dict:
-        """Fit one candidate; write its model, predictions, confusion matrix and metrics."""
+        """Fit and save one candidate, and write and assess its holdout predictions."""
         spark = run.spark
         train, holdout = (spread(run.read(f"split/{side}")) for side in SIDES)
         model = self.candidates[name].fit(train, "narrative", "label", vocabulary)
@@ -103,17 +101,23 @@ class Contest:
         )
         _, predictions = run_concurrently(
             spark,
-            lambda: model.save(spark, f"{folder}/model"),
+            lambda: model.save(spark, _model_path(run, name)),
             lambda: write_parquet(scored, f"{folder}/predictions"),
         )
-        labels = spark.createDataFrame(pa.table({"label": pa.array(model.labels, pa.string())}))
-        classes = labels.withColumns({"target": F.lit(self.target), "class": F.col("label")})
+        return self._assess(predictions, model.labels, folder)
+
+    def _assess(self, predictions: DataFrame, labels: list[str], folder: str) -> dict:
+        """Write the confusion matrix and the metrics record, and report the scores that compete."""
+        spark = predictions.sparkSession
+        named = spark.createDataFrame(pa.table({"label": pa.array(labels, pa.string())}))
+        classes = named.withColumns({"target": F.lit(self.target), "class": F.col("label")})
+
+        def write_confusion() -> None:
+            matrix = metrics.confusion_matrix(predictions, classes)
+            write_parquet(matrix, f"{folder}/confusion_matrix")
+
         _, record = run_concurrently(
-            spark,
-            lambda: write_parquet(
-                metrics.confusion_matrix(predictions, classes), f"{folder}/confusion_matrix"
-            ),
-            lambda: write_metrics(predictions, f"{folder}/metrics").first(),
+            spark, write_confusion, lambda: write_metrics(predictions, f"{folder}/metrics").first()
         )
         if record is None:
             return {**{f"{score}_score": 0.0 for score in metrics.SCORES}, "n_alerts": 0}
@@ -130,6 +134,11 @@ class Contest:
         return {"n_alerts": report.where("alert").count()}
 
 
+def _model_path(run: StagedRun, name: str) -> str:
+    """Named after the run's input and settings, so that no later run replaces a model in use."""
+    return run.path(f"candidates/{name}/model-{run.signature}")
+
+
 def _fit_vocabulary(run: StagedRun, path: str) -> dict:
     vocabulary = Vocabulary.fit(spread(run.read("split/train")), "narrative")
     vocabulary.save(run.spark, path)

@@ -37,7 +37,7 @@ class StagedRun:
         self.spark = spark
         self.folder = folder
         self.reports: dict[str, dict] = {}
-        self._signature = signature_of(spark, inputs, settings)
+        self.signature = signature_of(spark, inputs, settings)
 
     def __enter__(self) -> "StagedRun":
         return self
@@ -60,10 +60,10 @@ class StagedRun:
     def stage(self, name: str, work: Callable[[str], dict]) -> dict:
         """Call ``work`` with the stage's path, unless that is done, and return what it reported."""
         stored = find_document(self.spark, f"{self.folder}/reports/{name}.json") or {}
-        if stored.get("finished_on") != self._signature:
+        if stored.get("finished_on") != self.signature:
             # Output is about to be replaced, so an older report must stop vouching for it.
             write_document(self.spark, f"{self.folder}/reports/{name}.json", {})
-            stored = {"report": work(self.path(name)), "finished_on": self._signature}
+            stored = {"report": work(self.path(name)), "finished_on": self.signature}
             publish_report(self.spark, self.folder, name, stored)
         self.reports[name] = stored["report"]
         return stored["report"]

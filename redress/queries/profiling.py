@@ -1,5 +1,6 @@
 """Quality and profile reports on the raw export, in which repeated rows count."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from redress.functions.core import is_true
 from redress.operators import column_stats, duplicates, profiling, quality
 from redress.plans import schema_checks
+from redress.plans.schema_checks import CATEGORY_COLUMNS, CHECKED_COLUMNS
 from redress.queries.curation import RUN_DATE
 from redress.sources.parquet import read_table, stream_table, table_path
 from redress.sources.workspace import new_folder
@@ -85,7 +87,7 @@ def freeze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_schema_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How newer complaints depart from a schema frozen on older ones, strictly and leniently."""
-    schema_path = _freeze_on_older_complaints(spark, data_dir)
+    schema_path = _freeze_on_older_rows(spark, data_dir, CHECKED_COLUMNS)
     incoming = spark.read.parquet(table_path(data_dir, "complaints")).where(~_is_older())
     findings = schema_checks.check_delivery(incoming, schema_path, new_folder(spark, "anomalies"))
     return findings.drop("missing_column", "retyped_column")
@@ -93,8 +95,8 @@ def detect_schema_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_schema_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category values in arriving complaints that the frozen schema has never seen."""
-    schema_path = _freeze_on_older_complaints(spark, data_dir)
-    expected = schema_checks.load_expectations(spark, schema_path, schema_checks.CATEGORY_COLUMNS)
+    schema_path = _freeze_on_older_rows(spark, data_dir, CATEGORY_COLUMNS)
+    expected = schema_checks.load_expectations(spark, schema_path, CATEGORY_COLUMNS)
     watch = CategoryWatch(spark, new_folder(spark, "category-watch"), expected)
     return watch.catch_up(stream_table(spark, data_dir, "complaints"))
 
@@ -107,7 +109,7 @@ def _is_older() -> Column:
     return is_true(F.col("date_received") < SCHEMA_FROZEN_ON)
 
 
-def _freeze_on_older_complaints(spark: SparkSession, data_dir: str) -> str:
+def _freeze_on_older_rows(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> str:
     path = new_folder(spark, "schema")
-    schema_checks.freeze(_complaints(spark, data_dir).where(_is_older()), path)
+    schema_checks.freeze(_complaints(spark, data_dir).where(_is_older()).select(*columns), path)
     return path

@@ -48,5 +48,7 @@ class StreamingJob(ABC):
         return self.result()
 
     def _store_whole(self, batch: DataFrame, batch_id: int) -> None:
-        # State is saved as the batch is computed, which must happen in full even for a replay.
-        self.store(checkpoint(batch) if self.is_stateful else batch, batch_id)
+        if self.is_stateful:
+            # State is saved as the batch is computed, which must happen in full even for a replay.
+            batch = checkpoint(batch.coalesce(self.spark.sparkContext.defaultParallelism))
+        self.store(batch, batch_id)

@@ -3,6 +3,7 @@
 import math
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
@@ -58,9 +59,20 @@ def test_a_stopped_run_resumes_without_refitting(spark, odd_dir, tmp_path, monke
         assert sum(column_of(confusion, "n_rows")) == written.count() == row.n_holdout
         if row.is_best:
             assert spark.read.parquet(f"{tmp_path}/department/audit/alerts").count() == row.n_alerts
-            assert Registry(spark, paths.registry).model_paths(["department"]) == {
-                "department": f"{folder}/model"
-            }
+            (saved,) = Path(folder).glob("model-*")
+            assert Registry(spark, paths.registry).current("department").model_path == str(saved)
+
+
+def test_a_failed_candidate_never_replaces_the_model_in_service(spark, small_dir, tmp_path):
+    paths = paths_for(small_dir, tmp_path)
+
+    def weights_in_service_after(config):
+        training.train_routing(spark, paths, str(tmp_path), [config])
+        path = Registry(spark, paths.registry).model_paths(["department"])["department"]
+        return candidates.load_classifier(spark, path).weights.tolist()
+
+    first = weights_in_service_after(QUICK)
+    assert weights_in_service_after(replace(QUICK, seed=1, min_f1=1.0)) == first
 
 
 def test_the_first_of_equal_candidates_wins(spark, small_dir, tmp_path):
