@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 SPACE = r"\p{IsWhite_Space}"
 WORD_CHAR = r"[\p{L}\p{M}\p{Nd}_]"
+_DEVANAGARI = r"\p{InDevanagari}"
 
 # Java looks behind by whole code points only if the pattern holds one beyond U+FFFF; U+10400 is
 # a letter, so it leaves the class unchanged.
@@ -77,8 +78,9 @@ def is_mostly_devanagari(text: Column) -> Column:
     def count(characters: str) -> Column:
         return F.length(F.regexp_replace(text, f"[^{characters}]+", ""))
 
-    beyond_ascii = F.octet_length(text) > F.length(text)
-    return beyond_ascii & (count(r"\p{InDevanagari}") > count("A-Za-z"))
+    # Two cheap tests spare most English text the counting.
+    has_any = (F.octet_length(text) > F.length(text)) & text.rlike(_DEVANAGARI)
+    return has_any & (count(_DEVANAGARI) > count("A-Za-z"))
 
 
 def clean_redactions(text: Column, keep_tags: Collection[str] = ()) -> Column:

@@ -3,6 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +41,8 @@ class Router:
         vocabulary = Vocabulary.fit(narratives, "narrative")
         featured = vocabulary.with_features(narratives, "narrative")
         by_label = featured.unpivot("features", list(TARGETS), "target", "label")
-        found = gather_evidence(by_label, ["target", "label"])
+        wanted = by_label.where(F.col("label").isin(*chain.from_iterable(listed.values())))
+        found = gather_evidence(wanted, ["target", "label"])
 
         def classifier(target: str) -> LinearClassifier:
             seen = {name: found[target, name] for name in listed[target] if (target, name) in found}

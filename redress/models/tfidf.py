@@ -1,7 +1,7 @@
 """TF-IDF features over a vocabulary of fixed size.
 
 Terms are lowercased tokens of two or more characters. Tasks count them on Arrow batches, at about
-a tenth of the processor time that ``regexp_extract_all`` and MLlib's ``CountVectorizer`` need.
+a third of the processor time that ``regexp_extract_all`` and MLlib's ``CountVectorizer`` need.
 The features are ordinary MLlib vectors.
 """
 

@@ -1,9 +1,10 @@
 """Word lists, and finding their terms among the words of each row."""
 
 from collections import defaultdict
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from redress.functions.core import sql_strings
@@ -37,18 +38,7 @@ class WordList:
         entries = self.entries.take(MAX_INLINE_TERMS + 1)
         if len(entries) > MAX_INLINE_TERMS:
             return None
-        if not entries:
-            return F.expr(_NO_HITS)
-        langs_of, terms_of = defaultdict(set), defaultdict(list)
-        for term, lang in entries:
-            langs_of[term].add(lang)
-        for term, langs in langs_of.items():
-            terms_of[f"array({sql_strings(sorted(langs))})"].append(term)
-        usual, *others = sorted(terms_of, key=lambda langs: -len(terms_of[langs]))
-        exceptions = (f"if(word IN ({sql_strings(terms_of[o])}), {o}, NULL)" for o in others)
-        langs = f"coalesce({', '.join([*exceptions, usual])})"
-        listed = f"filter(coalesce(_words, array()), word -> word IN ({sql_strings(langs_of)}))"
-        return F.expr(f"transform({listed}, word -> named_struct('term', word, 'langs', {langs}))")
+        return F.expr(_hits_sql(entries) if entries else _NO_HITS)
 
     def _join_hits(self, rows: DataFrame, name: str) -> DataFrame:
         numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
@@ -66,6 +56,21 @@ class WordList:
         return joined.withColumn(name, F.coalesce(name, F.expr(_NO_HITS))).drop("_row")
 
 
+def _hits_sql(entries: Sequence[Row]) -> str:
+    """SQL that finds the entries' terms in ``_words``; Spark makes a hash set of each IN list."""
+    langs_of, terms_of = defaultdict(set), defaultdict(list)
+    for term, lang in entries:
+        langs_of[term].add(lang)
+    for term, langs in langs_of.items():
+        terms_of[f"array({sql_strings(sorted(langs))})"].append(term)
+
+    *tested, (last_langs, _) = sorted(terms_of.items(), key=lambda group: -len(group[1]))
+    choices = [f"if(word IN ({sql_strings(terms)}), {langs}, NULL)" for langs, terms in tested]
+    hit = f"named_struct('term', word, 'langs', coalesce({', '.join([*choices, last_langs])}))"
+    listed = f"filter(coalesce(_words, array()), word -> word IN ({sql_strings(langs_of)}))"
+    return f"transform({listed}, word -> {hit})"
+
+
 class Lexicon:
     """The ``lexicon`` table: stop words and abusive words by language."""
 

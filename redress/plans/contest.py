@@ -1,6 +1,6 @@
 """Fitting candidates on one stored split, and choosing, auditing and registering the best."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -18,23 +18,21 @@ from redress.plans.stages import StagedRun
 from redress.session import map_concurrently, run_concurrently
 from redress.sources.counters import Counters
 from redress.sources.parquet import write_parquet
-from redress.sources.workspace import checkpoint
+from redress.sources.schemas import LONG, STRING, schema_of
 
 SIDES = ("train", "holdout")
 
+EXAMPLE_SCHEMA = schema_of(
+    entity_id=LONG, lang=STRING, narrative=STRING, label=STRING, split=STRING
+)
 
-def write_split(examples: DataFrame, folder: str) -> dict:
-    """Write the ``train`` and the ``holdout`` rows to a folder each, and report their numbers."""
-    examples = checkpoint(examples)
 
-    def write_side(side: str) -> dict:
-        counters = Counters()
-        rows = counters.count(examples.where(F.col("split") == side), f"n_{side}")
-        write_parquet(rows, f"{folder}/{side}")
-        return counters.values()
-
-    train, holdout = map_concurrently(examples.sparkSession, write_side, SIDES)
-    return train | holdout
+def write_split(examples: DataFrame, folder: str) -> tuple[DataFrame, dict]:
+    """Write each ``split`` to a folder of its own; return the rows as read back, and the sizes."""
+    counters = Counters()
+    sizes = {f"n_{side}": F.count_if(F.col("split") == side) for side in SIDES}
+    stored = write_parquet(counters.watch(examples, **sizes), folder, partition_by=["split"])
+    return stored.select(examples.columns), counters.values()
 
 
 @dataclass(frozen=True)
@@ -52,9 +50,12 @@ class Contest:
     min_f1: float
     deploy: bool = True
 
-    def hold(self, run: StagedRun, registry: Registry) -> DataFrame:
-        """Compete on the run's finished ``split`` stage, and return one row per candidate."""
+    def hold(
+        self, run: StagedRun, make_examples: Callable[[], DataFrame], registry: Registry
+    ) -> DataFrame:
+        """Compete on examples of ``EXAMPLE_SCHEMA``, and return one row per candidate."""
         spark = run.spark
+        n_examples = run.stage("split", lambda path: write_split(make_examples(), path)[1])
         run.stage("vocabulary", partial(_fit_vocabulary, run))
         vocabulary = Vocabulary.load(spark, run.path("vocabulary"))
 
@@ -76,7 +77,7 @@ class Contest:
             registry.register(self.target, name, winner.f1_score, _model_path(run, name))
 
         is_best = F.col("candidate") == winner.candidate
-        sizes = {side: F.lit(size).cast("long") for side, size in run.reports["split"].items()}
+        sizes = {side: F.lit(size).cast("long") for side, size in n_examples.items()}
         return board.withColumns(
             {
                 "candidate": F.col("candidate").cast("int"),
@@ -89,7 +90,7 @@ class Contest:
     def _try(self, run: StagedRun, vocabulary: Vocabulary, name: str, folder: str) -> dict:
         """Fit and save one candidate, and write and assess its holdout predictions."""
         spark = run.spark
-        train, holdout = (spread(run.read(f"split/{side}")) for side in SIDES)
+        train, holdout = (_read_side(run, side) for side in SIDES)
         model = self.candidates[name].fit(train, "narrative", "label", vocabulary)
         scored = model.predict(holdout, "narrative", "predicted").select(
             F.lit(self.target).alias("target"),
@@ -134,12 +135,17 @@ class Contest:
         return {"n_alerts": report.where("alert").count()}
 
 
+def _read_side(run: StagedRun, side: str) -> DataFrame:
+    examples = run.spark.read.schema(EXAMPLE_SCHEMA).parquet(run.path("split"))
+    return spread(examples.where(F.col("split") == side))
+
+
 def _model_path(run: StagedRun, name: str) -> str:
     """Named after the run's input and settings, so that no later run replaces a model in use."""
     return run.path(f"candidates/{name}/model-{run.signature}")
 
 
 def _fit_vocabulary(run: StagedRun, path: str) -> dict:
-    vocabulary = Vocabulary.fit(spread(run.read("split/train")), "narrative")
+    vocabulary = Vocabulary.fit(_read_side(run, "train"), "narrative")
     vocabulary.save(run.spark, path)
     return {"n_terms": len(vocabulary.entries)}

@@ -53,5 +53,5 @@ class Registry:
             table.append_record(target=target, **entry)
 
     def _table(self, target: str) -> AppendOnlyTable:
-        path = f"{self.folder}/{quote(target, safe='')}"
+        path = f"{self.folder}/{quote(target, safe='')}-models"
         return AppendOnlyTable(self.spark, path, REGISTRY_SCHEMA)

@@ -38,18 +38,19 @@ class RequestLog:
     def seed(self, stored: DataFrame) -> None:
         """Start the log as a copy of an earlier one, unless it already exists."""
         copied = stored.withColumn("request_id", F.lit(None).cast("long"))
-        self.table.seed(copied, max_id=F.max("entity_id"))
+        self.table.seed(copied, **_commit_totals())
 
     def append(self, outcomes: DataFrame, batch_id: int | None = None) -> int:
         """Log the outcomes in order of arrival and return how many rows that added.
 
-        A batch job's requests are checked against the log. A stream has dropped its repeats
-        already and passes its ``batch_id``, so that it need not read the log at all.
+        Requests that the log already holds are left out. A stream has dropped its own repeats and
+        passes its ``batch_id``, so it need not read a log to which no batch job has added.
         """
         if self.table.has_batch(batch_id):
             return 0
         fresh = outcomes.where(self._accepts)
-        if batch_id is None:
+        by_batch_jobs = (m["n_requests"] for m in self.table.commits() if m["batch_id"] is None)
+        if batch_id is None or any(by_batch_jobs):
             fresh = self.table.missing(fresh, ["request_id"])
         numbered = with_position(fresh, ["received_at", "request_id"], "entity_id", self._next_id())
         if numbered.isEmpty():
@@ -59,13 +60,17 @@ class RequestLog:
             for lang, column in TEXT_COLUMNS.items()
         }
         rows = numbered.withColumns({**texts, "ts": F.col("received_at")}).to(self.table.schema)
-        return self.table.append(rows, batch_id, max_id=F.max("entity_id"))
+        return self.table.append(rows, batch_id, **_commit_totals())
 
     def _next_id(self) -> int:
         used = (mark["max_id"] for mark in self.table.commits() if mark["n_rows"])
         return max(used, default=FIRST_ENTITY_ID - 1) + 1
 
 
+def _commit_totals() -> dict[str, Column]:
+    return {"max_id": F.max("entity_id"), "n_requests": F.count("request_id")}
+
+
 def prediction_log(spark: SparkSession, folder: str) -> RequestLog:
     """The log of accepted requests in ``folder``."""
     accepts = F.col("error_code").isNull()

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from redress.functions.core import utc_now
 from redress.models.candidates import Candidate
 from redress.operators import drift, fairness, labels, metrics, sampling
 from redress.operators.language import ENGLISH
-from redress.plans.contest import Contest, write_split
+from redress.plans.contest import Contest
 from redress.plans.registry import Registry
 from redress.plans.stages import StagedRun, signature_of
 from redress.session import map_concurrently
@@ -106,13 +106,10 @@ def train_routing(
     catalog = read_parquet(spark, paths.catalog, schemas.LABEL_CATALOG)
 
     def train(config: TrainingConfig) -> DataFrame:
-        def prepare(path: str) -> dict:
-            return write_split(balanced_examples(labeled, catalog, config), path)
-
+        examples = partial(balanced_examples, labeled, catalog, config)
         folder = f"{output_dir}/{config.target}"
         with StagedRun(spark, folder, [paths.features, paths.catalog], config) as run:
-            run.stage("split", prepare)
-            return config.contest().hold(run, Registry(spark, paths.registry))
+            return config.contest().hold(run, examples, Registry(spark, paths.registry))
 
     return reduce(DataFrame.unionByName, map_concurrently(spark, train, configs))
 
@@ -133,14 +130,14 @@ def train_baselines(
     labeled = read_parquet(spark, features_path, schemas.LABELED_COMPLAINTS)
     contest = Contest(target, BASELINE_CANDIDATES, "macro", BASELINE_ACCURACY_FLOOR, min_f1=-1.0)
 
-    def prepare(path: str) -> dict:
-        examples = labeled.where(sampling.in_years(years)).select(
+    def examples() -> DataFrame:
+        english = labeled.where(sampling.in_years(years)).select(
             "entity_id",
             F.lit(ENGLISH).alias("lang"),
             F.col("complaint_english").alias("narrative"),
             F.col(target).alias("label"),
         )
-        return write_split(sampling.random_split(examples, "label").drop("n_train"), path)
+        return sampling.random_split(english, "label").drop("n_train")
 
     def log_training(_: str) -> dict:
         report = {"record_count": labeled.count()}
@@ -149,8 +146,7 @@ def train_baselines(
         return report
 
     with StagedRun(spark, output_dir, [features_path], (contest, years)) as run:
-        run.stage("split", prepare)
-        board = contest.hold(run, Registry(spark, registry_dir))
+        board = contest.hold(run, examples, Registry(spark, registry_dir))
         logged = run.stage("logged", log_training)
     return board.withColumn("record_count", F.lit(logged["record_count"]).cast("long"))
 

@@ -16,13 +16,12 @@ def prepare_training_data(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "training-data")
     labeled, catalog = _labeled(spark, data_dir), read_table(spark, data_dir, "label_catalog")
 
-    def prepare(config: training.TrainingConfig) -> None:
+    def prepare(config: training.TrainingConfig) -> DataFrame:
         examples = training.balanced_examples(labeled, catalog, config)
-        contest.write_split(examples, f"{folder}/{config.target}")
+        stored, _ = contest.write_split(examples, f"{folder}/{config.target}")
+        return stored
 
-    map_concurrently(spark, prepare, training.DEFAULT_CONFIGS)
-    paths = [f"{folder}/{target}/{side}" for target in labels.TARGETS for side in contest.SIDES]
-    return spark.read.parquet(*paths)
+    return DataFrame.union(*map_concurrently(spark, prepare, training.DEFAULT_CONFIGS))
 
 
 def unpivot_languages(spark: SparkSession, data_dir: str) -> DataFrame:

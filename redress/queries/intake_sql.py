@@ -3,6 +3,16 @@
 from redress.queries import masking_sql as text
 from redress.queries.drift_sql import PARSED_REQUESTS, THRESHOLD, best_matches
 
+
+def _processed_text(english: str) -> str:
+    return f"""regexp_replace(
+        CASE lang
+            WHEN 'EN' THEN {english}
+            WHEN 'HI' THEN {text.without_pieces("text", "hindi", "<abusive_data>")}
+            ELSE ''
+        END, '^[{text.SPACES}]+|[{text.SPACES}]+$', '', 'g')"""
+
+
 _ADMISSION = f"""
 parsed AS (SELECT * REPLACE (replace(text, chr(10), ' ') AS text) FROM ({PARSED_REQUESTS})),
 admission AS (
@@ -16,12 +26,7 @@ admission AS (
 _NORMALIZATION = f"""{_ADMISSION},
 polite AS ({text.fuzzily_masked_texts("(FROM admission WHERE lang = 'EN')", "text")}),
 normalized AS (
-    SELECT admission.*, regexp_replace(
-        CASE lang
-            WHEN 'EN' THEN anonymous.masked
-            WHEN 'HI' THEN {text.without_pieces("text", "hindi", "<abusive_data>")}
-            ELSE ''
-        END, '^[{text.SPACES}]+|[{text.SPACES}]+$', '', 'g') AS processed_text
+    SELECT admission.*, {_processed_text("anonymous.masked")} AS processed_text
     FROM admission
     LEFT JOIN polite ON polite.original = text
     LEFT JOIN ({text.masked_texts("polite", "masked", "intake")}) anonymous
@@ -40,6 +45,16 @@ FROM parsed JOIN ({text.masked_texts("parsed", "text", "intake")}) ON original =
 NORMALIZED_SUBMISSIONS = f"""
 WITH {_NORMALIZATION} SELECT request_id, lang, processed_text FROM normalized"""
 
+NORMALIZED_SUBMISSIONS_MASKED_FIRST = f"""
+WITH {_ADMISSION},
+anonymous AS (
+    SELECT request_id, lang, masked AS text
+    FROM admission JOIN ({text.masked_texts("admission", "text", "intake")}) ON original = text)
+SELECT request_id, lang, {_processed_text("masked")} AS processed_text
+FROM anonymous
+LEFT JOIN ({text.fuzzily_masked_texts("anonymous", "text", "intake")}) ON original = text,
+{text.ABUSE_LISTS}"""
+
 NEW_DRIFT_RECORDS = f"""
 WITH {_NORMALIZATION}
 SELECT request_id,

@@ -90,16 +90,23 @@ def without_pieces(text: str, listed: str, placeholder: str) -> str:
     return f"array_to_string(list_transform(string_split({text}, ' '), {replace}), ' ')"
 
 
-def fuzzily_masked_texts(source: str, text: str) -> str:
-    """Each distinct ``original`` text in plain form as ``masked``, scoring all word-term pairs."""
+def fuzzily_masked_texts(source: str, text: str, kept_profile: str = "") -> str:
+    """Each distinct ``original`` text in plain form as ``masked``, scoring all word-term pairs.
+
+    The placeholders of ``kept_profile`` stay as they are.
+    """
+    plain = f"""lambda part: if(list_contains(placeholders, part), part,
+        regexp_replace(part, '[^a-z0-9{SPACES}]', '', 'g'))"""
     return f"""
     WITH texts AS (
-        SELECT original, regexp_extract_all(
-            regexp_replace(lower(original), '[^a-z0-9{SPACES}]', '', 'g'),
-            '[a-z0-9]+|[^a-z0-9]+') AS parts
-        FROM (SELECT DISTINCT {text} AS original FROM {source})),
+        SELECT original, regexp_extract_all(array_to_string(list_transform(
+            regexp_extract_all(lower(original), '<[^<>]*>|<|[^<]+'), {plain}), ''),
+            '[^{SPACES}]+|[{SPACES}]+') AS parts
+        FROM (SELECT DISTINCT {text} AS original FROM {source}),
+            (SELECT list('<' || tag || '>') AS placeholders
+             FROM pii_rules WHERE profile = '{kept_profile}')),
     words AS (
-        SELECT word FROM (SELECT unnest(parts) AS word FROM texts) WHERE word SIMILAR TO '[a-z0-9]+'
+        SELECT unnest(parts) AS word FROM texts
         EXCEPT SELECT term FROM lexicon WHERE lang = 'EN' AND kind = 'stop'),
     terms AS (
         SELECT DISTINCT array_to_string(list_sort(regexp_extract_all(term, '[^{SPACES}]+')), ' ')

@@ -1,6 +1,7 @@
 """Parquet tables, read against a declared schema as a batch or as a stream of files."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,9 +26,9 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return stored.selectExpr(*schema.names)
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows``, replacing an earlier result in the folder, and return them as read back."""
-    rows.write.mode("overwrite").parquet(claim(rows.sparkSession, path))
+    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(claim(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

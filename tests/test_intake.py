@@ -49,6 +49,12 @@ def test_ids_follow_arrival_and_survive_a_stop_before_the_commit(spark, tmp_path
     assert column_of(logged, "entity_id") == list(range(9_641_756, 9_641_761))
 
 
+def test_a_stream_that_takes_over_from_batch_runs_logs_nothing_twice(spark, tmp_path):
+    log = request_logs.prediction_log(spark, str(tmp_path))
+    log.append(outcomes(spark, (1, 1)))
+    assert log.append(outcomes(spark, (1, 1), (2, 1)), batch_id=0) == 1
+
+
 def test_triage_agrees_with_its_steps_and_logs_each_request_once(spark, odd_dir, tmp_path):
     screening, router = triage.Screening.load(spark, odd_dir), modeling.saved_router(spark, odd_dir)
     logs = request_logs.both_logs(spark, str(tmp_path))

@@ -29,6 +29,16 @@ def test_positions_are_gapless_ordered_and_spread_over_tasks(skewed):
     assert largest_partition_share(numbered) < 0.25
 
 
+def test_positions_stay_fixed_when_shuffle_output_and_cached_blocks_are_lost(spark, skewed):
+    numbered = numbering.with_position(skewed, ["key"], "place")
+    before = numbered.collect()
+    context = spark.sparkContext._jsc
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_same_rows(numbered.select("*").collect(), before)
+
+
 def test_positions_of_no_rows(skewed):
     assert numbering.with_position(skewed.limit(0), ["key"], "place").collect() == []
 

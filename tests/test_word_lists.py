@@ -71,6 +71,7 @@ def test_near_misses_are_masked_but_stop_words_are_not(spark, lexicon, any_list_
         "grobbles\tgrabble  grobbles": ("<abusive_data>\tgrabble  <abusive_data>", 2),
         "grobbled snarf": ("grobbled snarf", 0),
         "awump wumpa": ("<abusive_data> wumpa", 1),
+        "grobble" * 200_000: ("grobble" * 200_000, 0),
         None: (None, 0),
     }
     masked = abuse.mask_similar(texts(spark, expected), F.col("text"), lexicon, "masked")
