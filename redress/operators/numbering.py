@@ -47,7 +47,7 @@ def with_running_totals(
     """
     ranged = rows.repartitionByRange(*group, *order_by)
     slabbed = checkpoint(_with_slab(ranged, group, F.spark_partition_id()))
-    return _accumulate(slabbed, _slab_offsets(slabbed, group, amounts), order_by, amounts)
+    return _accumulate(slabbed, _slab_offsets(slabbed, amounts), order_by, amounts)
 
 
 def with_draw_number(
@@ -69,7 +69,7 @@ def with_draw_number(
     counted = rows.withColumn("draws", F.lit(1))
     slabbed = _with_slab(counted, group, F.shiftright(lot, 64 - slab_bits))
 
-    offsets = _slab_offsets(slabbed, group, ["draws"])
+    offsets = _slab_offsets(slabbed, ["draws"])
     if n_draws is not None:
         offsets = broadcast_if_small(checkpoint(offsets.where(F.col("running_draws") < n_draws)))
     drawn = (
@@ -82,13 +82,14 @@ def with_draw_number(
 
 def _with_slab(rows: DataFrame, group: Sequence[str], slab_no: Column) -> DataFrame:
     # A struct key matches null group values, and lets the join and the window share one shuffle.
-    return rows.withColumn("_slab", F.struct(*group, slab_no.alias("slab_no")))
+    slab = F.struct(F.struct(*group).alias("group"), slab_no.alias("slab_no"))
+    return rows.withColumn("_slab", slab)
 
 
-def _slab_offsets(slabbed: DataFrame, group: Sequence[str], amounts: Sequence[str]) -> DataFrame:
+def _slab_offsets(slabbed: DataFrame, amounts: Sequence[str]) -> DataFrame:
     """Per slab, the sums before it and over its whole group; the windows see one row per slab."""
     subtotals = slabbed.groupBy("_slab").agg(*(F.sum(name).alias(name) for name in amounts))
-    whole = Window.partitionBy(*(F.col("_slab")[name] for name in group))
+    whole = Window.partitionBy("_slab.group")
     earlier = whole.orderBy("_slab.slab_no").rowsBetween(Window.unboundedPreceding, -1)
     return subtotals.select(
         "_slab",
