@@ -56,6 +56,7 @@ _OPTIONS = {
     "config": {"type": Path, "help": "JSON list with one training configuration per target"},
     "threshold": {"type": int, "default": RETRAIN_AFTER, "help": "drift records that count as due"},
     "since": {"type": datetime.fromisoformat, "help": "count only drift from this UTC time on"},
+    "remember-for": {"help": "forget ids after a time such as '30 days'; default never"},
     "every": {"help": "keep looking for files at an interval such as '1 minute'"},
 }
 
@@ -132,7 +133,8 @@ def _triage(spark: SparkSession, options: Options) -> None:
 
 def _stream_triage(spark: SparkSession, options: Options) -> None:
     """Triage requests as their files arrive."""
-    job = LiveTriage(spark, options.output, *_screening_and_router(spark, options))
+    screening, router = _screening_and_router(spark, options)
+    job = LiveTriage(spark, options.output, screening, router, options.remember_for)
     if options.carry_on:
         request_logs.seed_from(spark, options.data, job.logs)
     _follow(job, "intake_requests", options)
@@ -150,7 +152,7 @@ def _stream_drift(spark: SparkSession, options: Options) -> None:
 
 def _stream_outcomes(spark: SparkSession, options: Options) -> None:
     """Keep hourly outcome counts from the service log."""
-    _follow(OutcomeCounter(spark, options.output), "service_logs", options)
+    _follow(OutcomeCounter(spark, options.output, options.remember_for), "service_logs", options)
 
 
 def _stream_categories(spark: SparkSession, options: Options) -> None:
@@ -213,10 +215,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("build-baseline", _build_baseline, "input output")
     triage_options = "input output data registry mask-first carry-on baseline drift-thresholds"
     add("triage", _triage, triage_options)
-    add("stream-triage", _stream_triage, f"{triage_options} every")
+    add("stream-triage", _stream_triage, f"{triage_options} every remember-for")
     add("stream-ingest", _stream_ingest, "input output run-date every")
     add("stream-drift", _stream_drift, "input output threshold every")
-    add("stream-outcomes", _stream_outcomes, "input output every")
+    add("stream-outcomes", _stream_outcomes, "input output every remember-for")
     add("stream-categories", _stream_categories, "input output schema every")
     query = add("query", _query, "data")
     query.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")

@@ -72,16 +72,30 @@ def join_groups(
     return hot_rows.unionByName(other_rows.join(groups, keys, how))
 
 
-def drop_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per non-null ``key`` of a batch or a stream in which equal keys mean equal rows."""
+def drop_copies(rows: DataFrame, key: str, remember_for: str | None = None) -> DataFrame:
+    """One row per non-null ``key`` of a batch or a stream in which equal keys mean equal rows.
+
+    A stream remembers every key, unless ``remember_for``, such as ``30 days``, bounds its state.
+    That time runs from a key's first arrival, so no row is ever dropped for being late, but a copy
+    that arrives after it counts as new.
+    """
+    if not rows.isStreaming:
+        return rows.dropDuplicates([key])
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.take(np.unique(batch[key], return_index=True)[1])
 
     # A batch query drops copies before its shuffle, but a stream would send them all to one task.
-    thinned = rows.mapInArrow(thin_out, rows.schema) if rows.isStreaming else rows
-    return thinned.dropDuplicates([key])
+    thinned = rows.mapInArrow(thin_out, rows.schema)
+    if remember_for is None:
+        return thinned.dropDuplicates([key])
+    return (
+        thinned.withColumn("_arrived", F.current_timestamp())
+        .withWatermark("_arrived", remember_for)
+        .dropDuplicatesWithinWatermark([key])
+        .drop("_arrived")
+    )
 
 
 def keep_first(

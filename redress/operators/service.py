@@ -39,21 +39,21 @@ def daily_dashboard(logs: DataFrame) -> DataFrame:
     )
 
 
-def hourly_outcomes(logs: DataFrame) -> DataFrame:
+def hourly_outcomes(logs: DataFrame, remember_for: str | None = None) -> DataFrame:
     """``n_events`` per clock hour and outcome, as a batch or a stream.
 
-    There is no watermark, because entries arrive days late and must still count, once.
+    No hour is ever closed, because entries arrive days late and must still count.
     """
     return (
-        _distinct_entries(logs.where(F.col("event_type").isNotNull()))
+        _distinct_entries(logs.where(F.col("event_type").isNotNull()), remember_for)
         .groupBy(F.window("ts", "1 hour"), "outcome")
         .agg(F.sum("n_events").alias("n_events"))
         .select(F.col("window.start").alias("window_start"), "outcome", "n_events")
     )
 
 
-def _distinct_entries(logs: DataFrame) -> DataFrame:
+def _distinct_entries(logs: DataFrame, remember_for: str | None = None) -> DataFrame:
     # An error's event type goes on with the exception text after a line feed.
     outcome = F.substring_index("event_type", "\n", 1).alias("outcome")
     entries = logs.select("log_id", "ts", outcome, F.zeroifnull("event_count").alias("n_events"))
-    return drop_copies(entries, "log_id")
+    return drop_copies(entries, "log_id", remember_for)

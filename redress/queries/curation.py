@@ -18,6 +18,7 @@ from redress.sources.stored import AppendOnlyTable
 from redress.sources.workspace import new_folder
 from redress.streaming.ingest import ComplaintIngest
 
+# The queries judge receipt dates by a fixed day, so that their results do not change over time.
 RUN_DATE = date(2025, 1, 1)
 
 

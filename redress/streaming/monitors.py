@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from redress.operators import drift, frozen_schema, service
 from redress.session import run_concurrently
-from redress.sources.schemas import BOOLEAN, DATE, LONG, STRING, TIMESTAMP, schema_of
+from redress.sources.schemas import BOOLEAN, DATE, DRIFT_LOG, LONG, STRING, TIMESTAMP, schema_of
 from redress.sources.stored import AppendOnlyTable, KeyedTable
 from redress.streaming.job import StreamingJob
 
@@ -47,13 +47,10 @@ class DriftMonitor(StreamingJob):
         self.history.append(batch, batch_id)
 
     def result(self) -> DataFrame:
-        """The latest status, with zeros before the first batch. No value in it ever falls."""
-        counts = ("n_drift", "n_english", "n_hindi")
-        return self.history.read().agg(
-            *(F.zeroifnull(F.max(name)).alias(name) for name in counts),
-            F.max("latest_ts").alias("latest_ts"),
-            (F.count_if("retrain_due") > 0).alias("retrain_due"),
-        )
+        """The latest status, which before the first batch is that of an empty log."""
+        if commits := self.history.commits():
+            return self.history.read_batch(commits[-1]["batch_id"])
+        return self.transform(self.spark.createDataFrame([], DRIFT_LOG))
 
 
 class OutcomeCounter(StreamingJob):
@@ -61,14 +58,15 @@ class OutcomeCounter(StreamingJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, remember_for: str | None = None) -> None:
         super().__init__(spark, folder)
+        self._remember_for = remember_for
         keys, day = ["window_start", "outcome"], F.unix_date(F.col("window_start").cast("date"))
         self._counts = KeyedTable(spark, f"{folder}/hourly_counts", HOURLY_COUNT_SCHEMA, keys, day)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Count distinct entries per hour and outcome."""
-        return service.hourly_outcomes(stream)
+        return service.hourly_outcomes(stream, self._remember_for)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Replace the counts that changed."""

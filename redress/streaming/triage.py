@@ -18,17 +18,23 @@ class LiveTriage(StreamingJob):
     """Gives each request one outcome and at most one log entry, however often it is delivered."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, screening: Screening, router: Router
+        self,
+        spark: SparkSession,
+        folder: str,
+        screening: Screening,
+        router: Router,
+        remember_for: str | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.logs = both_logs(spark, folder)
         self._outcomes = AppendOnlyTable(spark, f"{folder}/outcomes", OUTCOME_SCHEMA)
         self._screening = screening
         self._router = router
+        self._remember_for = remember_for
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        """Drop redeliveries. They can come days later, so the ids seen never expire."""
-        return intake.without_redeliveries(stream)
+        """Drop redeliveries, which can come days later."""
+        return intake.without_redeliveries(stream, self._remember_for)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         """Store the outcomes and log from that copy, so that a replay decides nothing anew."""

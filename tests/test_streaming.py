@@ -1,7 +1,7 @@
 """Streams equal their batch results across batch boundaries, restarts and replays."""
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -103,6 +103,21 @@ def test_hourly_counts_take_late_entries_and_skip_redeliveries(spark, tmp_path,
     assert_matches_sql(job.result(), odd_dir, intake_sql.HOURLY_OUTCOMES)
 
 
+def test_bounded_memory_forgets_old_ids_but_drops_no_late_entry(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "service_logs")
+    counter = OutcomeCounter(spark, f"{tmp_path}/job", remember_for="1 millisecond")
+    for log_id, year in enumerate([2024, 2001, 2024]):
+        entry = {"log_id": log_id, "ts": datetime(year, 1, 1), "event_type": "A", "event_count": 1}
+        inbox.deliver([entry, entry])
+    query = counter.start(inbox.stream)
+    query.awaitTermination()
+
+    counts = {row.window_start.year: row.n_events for row in counter.result().collect()}
+    assert counts == {2024: 2, 2001: 1}
+    state = {step.operatorName: step.numRowsTotal for step in query.lastProgress.stateOperators}
+    assert state["dedupeWithinWatermark"] == 1
+
+
 def test_each_unexpected_value_raises_one_alert(spark, tmp_path, odd_dir):
     older = read_table(spark, odd_dir, "complaints").where("date_received < DATE '2023-01-01'")
     schema_checks.freeze(older, f"{tmp_path}/schema")
