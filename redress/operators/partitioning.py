@@ -59,17 +59,22 @@ def join_groups(
 ) -> DataFrame:
     """Join rows to a table with one row per key, whose ``size`` column counts the key's rows.
 
-    A small table is broadcast. Of a large one only the ``MAX_HOT_KEYS`` biggest groups are, so
-    every key left to the shuffle holds at most ``1 / MAX_HOT_KEYS`` of the rows. ``groups`` is
-    read several times and should be stored or checkpointed.
+    A small table is broadcast. Of a large one only the biggest groups are, as many as fit; if that
+    is ``n``, every key left to the shuffle holds at most ``1 / n`` of the rows. ``groups`` is read
+    several times and should be stored or checkpointed.
     """
     keys = list(keys)
     if fits_broadcast(groups):
         return rows.join(F.broadcast(groups), keys, how)
-    hot = checkpoint(groups.orderBy(F.desc(size), *keys).limit(MAX_HOT_KEYS))
-    hot_rows = rows.join(broadcast_if_small(hot), keys, "inner" if how == "left" else how)
-    other_rows = rows.join(F.broadcast(hot.select(keys)), keys, "left_anti")
-    return hot_rows.unionByName(other_rows.join(groups, keys, how))
+    large = groups.where(F.col(size) * MAX_HOT_KEYS >= groups.select(F.sum(size)).scalar())
+    hot = F.broadcast(_biggest_that_fit(large.orderBy(F.desc(size), *keys), MAX_HOT_KEYS))
+    hot_rows = rows.join(hot, keys, "inner" if how == "left" else how)
+    return hot_rows.unionByName(rows.join(hot, keys, "left_anti").join(groups, keys, how))
+
+
+def _biggest_that_fit(ranked: DataFrame, n_groups: int) -> DataFrame:
+    leading = checkpoint(ranked.limit(n_groups))
+    return leading if fits_broadcast(leading) else _biggest_that_fit(ranked, n_groups // 10)
 
 
 def drop_copies(rows: DataFrame, key: str, remember_for: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from redress.functions.core import utc_now
 from redress.operators.labels import TARGETS
+from redress.sources.files import absolute
 from redress.sources.schemas import DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from redress.sources.stored import AppendOnlyTable
 
@@ -46,7 +47,8 @@ class Registry:
     def register(self, target: str, name: str, f1_score: float, path: str | None = None) -> None:
         """Put a model in service, unless it already is; outside models have no ``path``."""
         table = self._table(target)
-        entry = {"model_name": name, "model_path": path, "f1_score": f1_score}
+        model_path = absolute(self.spark, path) if path else None
+        entry = {"model_name": name, "model_path": model_path, "f1_score": f1_score}
         current = self.current(target) if table.commits() else None
         if current is None or any(current[column] != value for column, value in entry.items()):
             entry |= {"model_version": len(table.commits()) + 1, "registered_at": utc_now()}

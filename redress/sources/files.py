@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system, so that it means the same from any working directory."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def claim(spark: SparkSession, path: str) -> str:
     """Mark a new or empty folder as this library's output, and return its path.
 

@@ -81,6 +81,19 @@ def test_eligibility_needs_six_pieces_twice_and_a_day_in_the_period(spark):
     assert column_of(rows.where(filtering.Eligibility().is_met()), "complaint_id") == [0, 1]
 
 
+@pytest.mark.parametrize("max_inline_terms", [0, 100])
+def test_filtering_reports_rows_after_each_filter(
+    spark, lexicon, tmp_path, monkeypatch, max_inline_terms
+):
+    monkeypatch.setattr("redress.operators.lexicon.MAX_INLINE_TERMS", max_inline_terms)
+    texts = ["the " * 6, "शिकायत " * 6, "une " * 6, "the end"]
+    shared = {"complaint_hindi": SIX_PIECES, "date_received": date(2020, 1, 1)}
+    rows = complaints(spark, *({**shared, "complaint": text} for text in texts))
+    report = curation.write_filtered(rows, f"{tmp_path}/filtered", lexicon)
+    assert report == {"rows_in": 4, "rows_eligible": 3, "rows_out": 2}
+    assert sorted(column_of(spark.read.parquet(f"{tmp_path}/filtered"), "complaint")) == texts[:2]
+
+
 def test_joining_filter_results_keeps_shared_ids_and_left_values(spark):
     left = complaints(spark, *({"complaint_id": n, "state": "left"} for n in (1, 2, 3)))
     right = complaints(spark, *({"complaint_id": n, "issue": "right"} for n in (2, 3, 4)))

@@ -76,7 +76,6 @@ def test_keep_first_orders_by_code_point_with_nulls_last(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_joining_a_large_table_keeps_hot_keys_out_of_the_shuffle(skewed, monkeypatch, how):
     monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", 500)
-    monkeypatch.setattr(partitioning, "MAX_HOT_KEYS", 3)
     groups = skewed.groupBy("key").count().where("key < 800")
     joined = partitioning.join_groups(skewed, groups, ["key"], "count", how)
     assert not partitioning.fits_broadcast(groups)

@@ -60,7 +60,8 @@ def test_a_stopped_run_resumes_without_refitting(spark, odd_dir, tmp_path, monke
         if row.is_best:
             assert spark.read.parquet(f"{tmp_path}/department/audit/alerts").count() == row.n_alerts
             (saved,) = Path(folder).glob("model-*")
-            assert Registry(spark, paths.registry).current("department").model_path == str(saved)
+            in_service = Registry(spark, paths.registry).current("department")
+            assert in_service.model_path == f"file:{saved}"
 
 
 def test_a_failed_candidate_never_replaces_the_model_in_service(spark, small_dir, tmp_path):
