@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from redress.sources.workspace import checkpoint
 
@@ -41,14 +41,23 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether a flat table is within ``MAX_BROADCAST_BYTES``."""
-    row_bytes = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
-    for field in rows.schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            row_bytes += F.coalesce(F.octet_length(field.name), F.lit(0))
+    """Measure whether a table is within ``MAX_BROADCAST_BYTES``."""
+    row_bytes = _bytes_of(F.struct("*"), rows.schema)
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_BYTES_PER_FIELD).cast("long")
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.zeroifnull(F.octet_length(value))
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot * 0)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, slot, lambda n, item: n + _bytes_of(item, kind.elementType))
+        return F.coalesce(total, slot)
+    return slot
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a join side for broadcast if it measures small; otherwise the join shuffles it."""
     return F.broadcast(rows) if fits_broadcast(rows) else rows
