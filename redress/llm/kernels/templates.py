@@ -101,7 +101,8 @@ def main_text(elements: list[Element], blocks: list[Block], shared: Template | N
         fixed = set(shared.fixed)
         blocks = [b for b in blocks if role_within(b.element.role, f" {b.text}") not in fixed]
     chosen = _read_slot(elements, blocks, shared) if shared else []
-    if sum(map(_prose, chosen)) <= RECORD_WEIGHT * sum(map(_prose, blocks)):
+    has_best_slot = chosen and any(element.role == shared.slots[0] for element in elements)
+    if not has_best_slot and sum(map(_prose, chosen)) <= RECORD_WEIGHT * sum(map(_prose, blocks)):
         own = [t._replace(repeats=t.count > 1) for t in tokens_of(elements, blocks) if t.tag]
         chosen = _read_slot(elements, blocks, nest(own))
     return "\n\n".join(block.text for block in chosen)
