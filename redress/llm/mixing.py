@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -25,6 +25,7 @@ Weights = Mapping[str | None, float]
 
 # The flow is solved in one process, on one number per pattern.
 MAX_PATTERNS = 1_000_000
+BORDER_DOCUMENTS = 32
 
 _PLAN = """
     sources array<string>, source_sizes array<long>, targets array<double>,
@@ -133,24 +134,48 @@ def _select(docs: DataFrame, recipe: Recipe, key: str, text: str, source: str) -
     ordered = with_running_totals(sized, ["sources"], ["lot", "serial"], ["size"])
     planned = join_groups(checkpoint(ordered), _plan_patterns(sized, recipe), ["sources"], "n_rows")
 
-    # Documents in seeded order fill the last, partial pass while they fit. Of the later ones, that
-    # which best closes the gap is added, unless it would overshoot by more than the gap.
+    # Documents in seeded order fill the last, partial pass. Those around its end are taken or left,
+    # largest first, so as to fill it as exactly as whole documents can.
     remainder = F.zeroifnull(F.try_mod("flow", "capacity"))
-    fits = F.col("running_size") <= remainder
-    gaps = planned.groupBy("sources", "n_rows").agg(
-        F.min(remainder - F.when(fits, F.col("running_size")).otherwise(0)).alias("gap")
+    end = F.col("running_size")
+    room = remainder - (end - F.col("size"))
+    by_nearness = Window.partitionBy("sources").orderBy(F.greatest(-room, remainder - end), end)
+    borders = (
+        planned.where((F.col("size") > 0) & (remainder > 0))
+        .withColumn("nearness", F.row_number().over(by_nearness))
+        .where(F.col("nearness") <= BORDER_DOCUMENTS)
+        .groupBy("sources", F.col("n_rows").alias("n_members"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("size", end, "serial")), False).alias("border"),
+            F.max(room).alias("room"),
+        )
+        .select("sources", "n_members", F.col("border.serial").alias("open"), _best_fill())
     )
-    miss = F.abs(F.col("size") - F.col("gap"))
-    closers = (
-        join_groups(planned.where(~fits).drop("n_rows"), checkpoint(gaps), ["sources"], "n_rows")
-        .where(miss < F.col("gap"))
-        .groupBy("sources", F.col("n_rows").alias("n_candidates"))
-        .agg(F.min(F.struct(miss, "lot", "serial"))["serial"].alias("closer"))
-    )
-    is_extra = fits | F.col("serial").eqNullSafe(F.col("closer"))
+    is_extra = F.when(
+        F.array_contains("open", F.col("serial")), F.array_contains("fill", F.col("serial"))
+    ).otherwise(end <= remainder)
     copies = F.when(F.col("size") > 0, F.expr("flow div capacity") + is_extra.cast("int"))
-    closed = join_groups(planned, checkpoint(closers), ["sources"], "n_candidates", "left")
-    return closed.withColumn("copies", F.zeroifnull(copies).cast("int"))
+    decided = join_groups(planned, checkpoint(borders), ["sources"], "n_members", "left")
+    return decided.withColumn("copies", F.zeroifnull(copies).cast("int"))
+
+
+def _best_fill() -> Column:
+    """The ``border`` documents that fit the ``room`` in turn, and one more if that comes closer."""
+
+    def state(room: Column, taken: Column) -> Column:
+        return F.struct(room.alias("room"), taken.alias("taken"))
+
+    def offer(so_far: Column, document: Column, slack: int = 1) -> Column:
+        room, taken = so_far["room"], so_far["taken"]
+        more = state(room - document["size"], F.array_append(taken, document["serial"]))
+        return F.when(document["size"] <= slack * room, more).otherwise(so_far)
+
+    def round_off(filled: Column) -> Column:
+        left = F.filter("border", lambda d: ~F.array_contains(filled["taken"], d["serial"]))
+        return offer(filled, F.try_element_at(left, F.lit(-1)), slack=2)["taken"]
+
+    empty = state(F.col("room"), F.array().cast("array<long>"))
+    return F.aggregate("border", empty, lambda so_far, d: offer(so_far, d), round_off).alias("fill")
 
 
 def _plan_patterns(sized: DataFrame, recipe: Recipe) -> DataFrame:
