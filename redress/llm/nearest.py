@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from redress.functions.core import let
 from redress.llm.kernels.arrays import run_bounds, scramble
 from redress.llm.kernels.pstable import HashTables, Ranking, to_matrix
 from redress.llm.tables import store
@@ -255,8 +256,12 @@ def _search(entries: DataFrame, probes: DataFrame, dimension: int, k: int) -> Da
 
 def _merge(lists: DataFrame, k: int, n_salts: int) -> DataFrame:
     """The ``k`` best distinct matches per query, merged in ``n_salts`` parts first if above 1."""
-    matches = F.array_distinct(F.flatten(F.collect_list("nearest")))
-    best = F.slice(F.sort_array(matches), 1, k).alias("nearest")
+
+    def without_repeats(ranked: Column) -> Column:
+        return F.filter(ranked, lambda match, i: ~match["id"].eqNullSafe(F.get(ranked, i - 1)["id"]))
+
+    matches = let(F.sort_array(F.flatten(F.collect_list("nearest"))), without_repeats)
+    best = F.slice(matches, 1, k).alias("nearest")
     if n_salts > 1:
         lists = lists.groupBy("query_id", F.pmod(F.hash("nearest"), F.lit(n_salts))).agg(best)
     return lists.groupBy("query_id").agg(best)
