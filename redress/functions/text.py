@@ -16,6 +16,9 @@ _DEVANAGARI = r"\p{InDevanagari}"
 # Java looks behind by whole code points only if the pattern holds one beyond U+FFFF; U+10400 is
 # a letter, so it leaves the class unchanged.
 _PRECEDING_WORD_CHAR = WORD_CHAR.replace("_", "_\U00010400")
+WORD_EDGE = (
+    f"(?:(?<!{_PRECEDING_WORD_CHAR})(?={WORD_CHAR})|(?<={_PRECEDING_WORD_CHAR})(?!{WORD_CHAR}))"
+)
 
 # ASCII punctuation, except the $ < > { } that amounts and placeholders are written with.
 _PUNCTUATION = r"""[!"#%&'()*+,\-./:;=?@\[\\\]^_`|~]"""
@@ -72,6 +75,13 @@ def plain_ascii(text: Column, keep_tags: Collection[str] = ()) -> Column:
     return F.regexp_replace(F.lower(text), others, "")
 
 
+def ascii_digits(text: Column) -> Column:
+    """Write Devanagari digits as ASCII ones."""
+    for value, digit in enumerate("०१२३४५६७८९"):
+        text = F.replace(text, F.lit(digit), F.lit(str(value)))
+    return text
+
+
 def is_mostly_devanagari(text: Column) -> Column:
     """Whether Devanagari characters outnumber ASCII letters."""
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from redress.functions.text import clean_redactions, pieces
+from redress.functions.text import ascii_digits, clean_redactions, pieces
 from redress.operators import pii
 from redress.operators.abuse import ABUSE_TAG
 from redress.operators.language import ENGLISH
@@ -37,6 +37,16 @@ def mask_then_clean(complaints: DataFrame, rules: Sequence[pii.MaskingRule]) ->
     return complaints.withColumns({name: anonymize(F.col(name)) for name in NARRATIVES})
 
 
+def mask_clean_and_mask(complaints: DataFrame, rules: Sequence[pii.MaskingRule]) -> DataFrame:
+    """Like ``mask_then_clean``, for digits of both scripts, and masking again after the cleaning.
+
+    Cleaning joins what slashes and line feeds kept apart, and so can bring a number to light.
+    """
+    readable = complaints.withColumns({name: ascii_digits(F.col(name)) for name in NARRATIVES})
+    again = {name: pii.mask_again(F.col(name), rules) for name in NARRATIVES}
+    return mask_then_clean(readable, rules).withColumns(again)
+
+
 def masking_audit(
     complaints: DataFrame, rules: Sequence[pii.MaskingRule], lexicon: Lexicon, by: str = "company"
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Telling languages apart by script and function words."""
 
+from typing import Protocol
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,17 @@ HINDI = "HI"
 SUPPORTED_LANGUAGES = (ENGLISH, HINDI)
 
 
+class Detector(Protocol):
+    """A learned model that names the language of a text."""
+
+    def tag(self, rows: DataFrame, text: Column, name: str) -> DataFrame:
+        """Add each row's upper-case language code, or null, as ``name``."""
+
+
+# What decides a text's language: the stop words of a lexicon, or a learned detector.
+LanguageJudge = Lexicon | Detector
+
+
 def is_supported(lang: Column) -> Column:
     """Whether complaints in this language can be routed; false for null."""
     return is_true(lang.isin(*SUPPORTED_LANGUAGES))
@@ -22,11 +35,14 @@ def script_language(text: Column) -> Column:
     return F.when(is_mostly_devanagari(text), HINDI).when(text.isNotNull(), ENGLISH)
 
 
-def with_language(rows: DataFrame, text: Column, lexicon: Lexicon) -> DataFrame:
+def with_language(rows: DataFrame, text: Column, judge: LanguageJudge) -> DataFrame:
     """Add ``lang``: Hindi for mostly Devanagari text, else the language with most stop words in it.
 
-    The alphabetically first language wins a tie, and text without any stop word gets null.
+    The alphabetically first language wins a tie, and text without any stop word gets null. A
+    detector replaces that whole rule.
     """
+    if not isinstance(judge, Lexicon):
+        return judge.tag(rows, text, "lang")
 
     def most_voted(votes: Column) -> Column:
         def standing(lang: Column) -> Column:
@@ -34,7 +50,7 @@ def with_language(rows: DataFrame, text: Column, lexicon: Lexicon) -> DataFrame:
 
         return F.array_min(F.transform(F.array_distinct(votes), standing))["lang"]
 
-    found = lexicon.stop_words().with_hits(rows, letter_words(text), "_stop_words")
+    found = judge.stop_words().with_hits(rows, letter_words(text), "_stop_words")
     by_words = let(F.flatten("_stop_words.langs"), most_voted)
     lang = F.when(is_mostly_devanagari(text), HINDI).otherwise(by_words)
     return found.withColumn("lang", lang).drop("_stop_words")

@@ -12,6 +12,8 @@ from redress.sources.workspace import checkpoint
 
 MAX_BROADCAST_BYTES = 64 << 20
 MAX_HOT_KEYS = 10_000
+# Short rows that configure a job, such as rules or slices, fill about a broadcast at this number.
+MAX_SETTING_ROWS = 1_000_000
 
 # Spark cuts no smaller splits than the first size, and a file's row groups may be the second.
 _MIN_SPLIT_BYTES = 4 << 20

@@ -70,7 +70,7 @@ anonymous AS (
 SELECT anonymous.*, {text.ABUSE_FREE_COLUMNS} FROM anonymous, {text.ABUSE_LISTS}"""
 
 CURATED_COMPLAINTS_MASKED_FIRST = f"""
-WITH {_STAGES}, anonymous AS ({text.safely_anonymized("relabeled")})
+WITH {_STAGES}, anonymous AS ({text.anonymized_twice("relabeled")})
 SELECT anonymous.*, {text.ABUSE_FREE_COLUMNS} FROM anonymous, {text.ABUSE_LISTS}"""
 
 ROWS_PER_STAGE = f"""

@@ -45,15 +45,25 @@ FROM parsed JOIN ({text.masked_texts("parsed", "text", "intake")}) ON original =
 NORMALIZED_SUBMISSIONS = f"""
 WITH {_NORMALIZATION} SELECT request_id, lang, processed_text FROM normalized"""
 
-NORMALIZED_SUBMISSIONS_MASKED_FIRST = f"""
+NORMALIZED_SUBMISSIONS_MASKED_FIRST = rf"""
 WITH {_ADMISSION},
-anonymous AS (
+readable AS (SELECT request_id, lang, {text.with_ascii_digits("text")} AS text FROM admission),
+anonymous AS MATERIALIZED (
     SELECT request_id, lang, masked AS text
-    FROM admission JOIN ({text.masked_texts("admission", "text", "intake")}) ON original = text)
-SELECT request_id, lang, {_processed_text("masked")} AS processed_text
-FROM anonymous
-LEFT JOIN ({text.fuzzily_masked_texts("anonymous", "text", "intake")}) ON original = text,
-{text.ABUSE_LISTS}"""
+    FROM readable JOIN ({text.masked_texts("readable", "text", "intake")}) ON original = text),
+cleaned AS MATERIALIZED (
+    SELECT request_id, lang, CASE lang
+        WHEN 'EN' THEN masked
+        WHEN 'HI' THEN regexp_replace(regexp_replace(
+            {text.without_pieces("text", "hindi", "<abusive_data>")},
+            '([0-9])_+', '\1 ', 'g'), '_+([0-9])', ' \1', 'g')
+        ELSE '' END AS text
+    FROM anonymous
+    LEFT JOIN ({text.fuzzily_masked_texts("anonymous", "text", "intake")}) ON original = text,
+    {text.ABUSE_LISTS})
+SELECT request_id, lang,
+    regexp_replace(masked, '^[{text.SPACES}]+|[{text.SPACES}]+$', '', 'g') AS processed_text
+FROM cleaned JOIN ({text.masked_texts("cleaned", "text", "intake")}) ON original = text"""
 
 NEW_DRIFT_RECORDS = f"""
 WITH {_NORMALIZATION}

@@ -156,6 +156,26 @@ def safely_anonymized(source: str) -> str:
     LEFT JOIN safe hi ON hi.original = complaint_hindi"""
 
 
+def with_ascii_digits(text: str) -> str:
+    """The text with its Devanagari digits written as ASCII ones."""
+    return f"translate({text}, '०१२३४५६७८९', '0123456789')"
+
+
+def anonymized_twice(source: str) -> str:
+    """The rows ``safely_anonymized`` for digits of both scripts, and then masked once more."""
+    names = ("complaint", "complaint_hindi")
+    readable = ", ".join(f"{with_ascii_digits(name)} AS {name}" for name in names)
+    once = safely_anonymized(f"(SELECT * REPLACE ({readable}) FROM {source})")
+    both = "(SELECT unnest([complaint, complaint_hindi]) AS narrative FROM once)"
+    return f"""
+    WITH once AS MATERIALIZED ({once}),
+    again AS ({masked_texts(both, "narrative", "batch")})
+    SELECT once.* REPLACE (en.masked AS complaint, hi.masked AS complaint_hindi)
+    FROM once
+    LEFT JOIN again en ON en.original = complaint
+    LEFT JOIN again hi ON hi.original = complaint_hindi"""
+
+
 LANGUAGE_TAGS = f"""
 SELECT complaint_id, lang, coalesce(lang IN ('EN', 'HI'), false) AS is_supported
 FROM complaints
