@@ -1,10 +1,12 @@
-"""Scoring and updating a linear model on a batch of sparse feature vectors."""
+"""Scores and gradients of a linear model on a batch of sparse feature vectors."""
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+_GRID = 2.0**20
+
 
 def softmax(scores: np.ndarray) -> np.ndarray:
     """Each row of scores as probabilities."""
@@ -12,6 +14,11 @@ def softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
+def summable(values: np.ndarray) -> np.ndarray:
+    """Round to a binary grid on which sums are exact, and so the same in any order."""
+    return np.round(values * _GRID) / _GRID
+
+
 class SparseRows(NamedTuple):
     """A batch of sparse feature vectors, as the row, column and value of every entry."""
 
@@ -31,6 +38,12 @@ class SparseRows(NamedTuple):
             features.field("values").flatten().to_numpy(),
         )
 
+    @classmethod
+    def of_matrix(cls, matrix: np.ndarray) -> "SparseRows":
+        """The entries of a dense matrix that are not zero."""
+        rows, columns = matrix.nonzero()
+        return cls(len(matrix), rows, columns, matrix[rows, columns])
+
     def to_vectors(self, width: int) -> pa.StructArray:
         """The Arrow form of sparse MLlib vectors with ``width`` elements."""
         offsets = np.searchsorted(self.rows, np.arange(self.n_rows + 1)).astype(np.int32)
@@ -56,29 +69,7 @@ class SparseRows(NamedTuple):
         ]
         return np.stack(outputs, axis=1).astype(np.float64)
 
-    def compact(self) -> tuple[np.ndarray, np.ndarray]:
-        """The features that occur, and the batch as a dense matrix over just those."""
-        used, columns = np.unique(self.columns, return_inverse=True)
-        dense = np.zeros((self.n_rows, len(used)))
-        dense[self.rows, columns] = self.values
-        return used, dense
-
-
-class SoftmaxLearner:
-    """AdaGrad steps on the cross-entropy of a linear model whose last weight row is the bias."""
-
-    def __init__(self, weights: np.ndarray, step_size: float) -> None:
-        self.weights = weights.copy()
-        self._step_size = step_size
-        self._squared_gradients = np.full(weights.shape, 0.1)
-
-    def step(self, batch: SparseRows, classes: np.ndarray, importance: np.ndarray) -> None:
-        """Update the weights of the features in one small batch of examples."""
-        used, dense = batch.compact()
-        used = np.append(used, len(self.weights) - 1)
-        dense = np.column_stack([dense, np.ones(batch.n_rows)])
-        errors = softmax(dense @ self.weights[used])
-        errors[np.arange(batch.n_rows), classes] -= 1.0
-        gradient = dense.T @ (errors * importance[:, None])
-        self._squared_gradients[used] += gradient**2
-        self.weights[used] -= self._step_size * gradient / np.sqrt(self._squared_gradients[used])
+    def transposed_times(self, matrix: np.ndarray, width: int) -> np.ndarray:
+        """Per column of a matrix with one row per row here, its ``summable`` sum by feature."""
+        terms = (summable(self.values * column[self.rows]) for column in matrix.T)
+        return np.stack([np.bincount(self.columns, term, width) for term in terms]).astype(float)

@@ -1,5 +1,6 @@
 """Cutting a batch of texts into tokens: runs of letters, marks, digits and underscores."""
 
+import zlib
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +43,16 @@ class Tokens(NamedTuple):
         codes = pc.index_in(self.spellings, vocabulary).fill_null(-1).to_numpy()[self.codes]
         return Tokens(self.n_rows, self.rows[codes >= 0], codes[codes >= 0], vocabulary)
 
+    def hashed(self, n_buckets: int) -> "Tokens":
+        """Every token coded by a hash of its spelling, which needs no vocabulary."""
+        hashes = [zlib.crc32(spelling.encode()) for spelling in self.spellings.to_pylist()]
+        codes = (np.array(hashes, np.int64) % n_buckets)[self.codes]
+        return Tokens(self.n_rows, self.rows, codes, pa.nulls(n_buckets))
+
+    def lots(self, n_lots: int) -> np.ndarray:
+        """Deal the rows out by their ``hashed`` codes; rows of the same tokens stay together."""
+        return np.bincount(self.rows, self.codes, self.n_rows).astype(np.int64) % n_lots
+
     def counts(self) -> SparseRows:
         """How often each spelling occurs in each row."""
         width = max(len(self.spellings), 1)

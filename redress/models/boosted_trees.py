@@ -1,76 +1,57 @@
-"""Multiclass gradient-boosted trees on TF-IDF features.
+"""Multiclass gradient-boosted trees on all TF-IDF features.
 
-MLlib boosts two classes at a time, so there is one ensemble per label. Its ``OneVsRest`` wrapper
-scores through row-at-a-time Python functions; chaining the ensembles keeps scoring in the JVM.
+MLlib's trees bin every feature of every row, zeros included, and boost two classes at a time. Here
+one aggregation per level sums sparse gradient histograms for the trees of all labels at once (Chen
+and Guestrin, 2016), so the cost follows the words in the texts and not the size of the vocabulary.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.feature import VectorSlicer
+import pyarrow as pa
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.models.classifier import Classifier
-from redress.models.examples import cached, into_shards
-from redress.models.naive_bayes import Evidence, gather_evidence
+from redress.kernels.linear import SparseRows, softmax
+from redress.kernels.trees import Trees, best_split, histogram_width, histograms
+from redress.models.classifier import Classifier, Scorer
+from redress.models.examples import cached, class_index, into_shards
 from redress.models.tfidf import Vocabulary
-from redress.operators.sampling import SEED
-from redress.session import map_concurrently
-from redress.sources.files import claim, read_document, write_document
+from redress.operators.labels import class_sizes
+from redress.sources.files import read_document, write_document
+from redress.sources.schemas import LONG, schema_of
 
 
 @dataclass(frozen=True, eq=False)
 class BoostedTrees(Classifier):
-    """One ensemble per label over the vocabulary's ``term_indices``; the widest margin wins."""
+    """Each of the ``stages`` has one tree per label; a label's score is the sum of its trees."""
 
     KIND = "boosted_trees"
 
-    term_indices: list[int]
-    ensembles: list[GBTClassificationModel]
+    stages: list[Trees]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BoostedTrees":
         """Read a model that ``save`` wrote."""
         card = read_document(spark, f"{path}/model.json")
-        folders = [f"{path}/ensembles/{index}" for index in range(len(card["labels"]))]
-        ensembles = map_concurrently(spark, GBTClassificationModel.load, folders)
-        vocabulary = Vocabulary.load(spark, f"{path}/vocabulary")
-        return cls(vocabulary, card["labels"], card["term_indices"], ensembles)
+        stages = [Trees(*map(np.array, stage)) for stage in card["stages"]]
+        return cls(Vocabulary.load(spark, f"{path}/vocabulary"), card["labels"], stages)
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write the vocabulary, the ensembles, and last ``model.json`` with the label list."""
-
-        def save_ensemble(index: int) -> None:
-            folder = claim(spark, f"{path}/ensembles/{index}")
-            self.ensembles[index].write().overwrite().save(folder)
-
+        """Write the vocabulary, and last ``model.json`` with the label list and the trees."""
         self.vocabulary.save(spark, f"{path}/vocabulary")
-        map_concurrently(spark, save_ensemble, range(len(self.ensembles)))
-        card = {"kind": self.KIND, "labels": self.labels, "term_indices": self.term_indices}
+        stages = [[part.tolist() for part in stage] for stage in self.stages]
+        card = {"kind": self.KIND, "labels": self.labels, "stages": stages}
         write_document(spark, f"{path}/model.json", card)
 
-    def classify(self, featured: DataFrame, name: str) -> DataFrame:
-        """Add the winning label as ``name``, the earlier one on a tie; null without any label."""
-        if not self.labels:
-            return featured.withColumn(name, F.lit(None).cast("string"))
-        scored = _with_chosen_terms(featured, self.term_indices)
-        standings = []
-        for index, ensemble in enumerate(self.ensembles):
-            margin = f"_margin_{index}"
-            outputs = {
-                ensemble.rawPredictionCol: margin,
-                ensemble.probabilityCol: "",
-                ensemble.predictionCol: "",
-            }
-            scored = ensemble.transform(scored, outputs)
-            against = vector_to_array(margin)[0].alias("against")
-            standings.append(F.struct(against, F.lit(index).alias("index")))
-        winner = F.lit(self.labels)[F.array_min(F.array(*standings))["index"]]
-        return scored.select(*featured.columns, winner.alias(name))
+    def scorer(self) -> Scorer:
+        """Sums the outputs of each label's trees."""
+        stages = self.stages
+        return lambda batch: sum(stage.outputs(batch) for stage in stages)
 
 
 def fit_boosted_trees(
@@ -80,50 +61,50 @@ def fit_boosted_trees(
     vocabulary: Vocabulary,
     n_trees: int = 6,
     depth: int = 4,
-    terms_per_label: int = 25,
+    step_size: float = 0.5,
+    penalty: float = 1.0,
     keys: Sequence[str] = ("entity_id",),
 ) -> BoostedTrees:
-    """Fit all labels' ensembles side by side; the labels are put in code point order.
-
-    MLlib bins every feature of every row, zeros included, so the trees only get to choose among
-    the ``terms_per_label`` terms that are most typical of each label.
-    """
-    evidence = dict(sorted(gather_evidence(vocabulary.with_features(rows, text), [label]).items()))
-    labels = [key[0] for key in evidence]
-    if not labels:
-        return BoostedTrees(vocabulary, [], [], [])
-    term_indices = _typical_terms(list(evidence.values()), terms_per_label)
-    sharded = into_shards(rows, keys, sum(seen.n_rows for seen in evidence.values()))
-    featured = _with_chosen_terms(vocabulary.with_features(sharded, text), term_indices)
-
-    with cached(featured.select(label, "_chosen")) as examples:
-
-        def fit_ensemble(name: str) -> GBTClassificationModel:
-            booster = GBTClassifier(
-                featuresCol="_chosen",
-                maxIter=n_trees,
-                maxDepth=depth,
-                maxBins=8,
-                stepSize=0.3,
-                seed=SEED,
-            )
-            is_label = (F.col(label) == name).cast("double").alias("label")
-            return booster.fit(examples.select("_chosen", is_label))
-
-        ensembles = map_concurrently(rows.sparkSession, fit_ensemble, labels)
-    return BoostedTrees(vocabulary, labels, term_indices, ensembles)
-
-
-def _typical_terms(evidence: Sequence[Evidence], per_label: int) -> list[int]:
-    """The terms whose weight in some label most exceeds its due, by the Pearson residual."""
-    observed = np.vstack([seen.term_totals for seen in evidence])
-    sizes = np.array([seen.n_rows for seen in evidence])
-    expected = np.outer(sizes / sizes.sum(), observed.sum(axis=0))
-    residuals = (observed - expected) / np.sqrt(expected + 1.0)
-    ranked = np.argsort(-residuals.round(6), axis=1, kind="stable")
-    return np.unique(ranked[:, :per_label]).tolist()
-
-
-def _with_chosen_terms(featured: DataFrame, term_indices: list[int]) -> DataFrame:
-    slicer = VectorSlicer(inputCol="features", outputCol="_chosen", indices=term_indices)
-    return slicer.transform(featured)
+    """Fit ``n_trees`` per label on all rows and features; labels are put in code point order."""
+    sizes = class_sizes(rows, label)
+    labels, stages = list(sizes), [Trees.seedlings(np.zeros(len(sizes)))]
+    featured = vocabulary.with_features(into_shards(rows, keys, sum(sizes.values())), text)
+    with cached(featured.select("features", class_index(label, labels))) as examples:
+        for _ in range(n_trees if len(labels) > 1 else 0):
+            so_far, growing = BoostedTrees(vocabulary, labels, stages), stages[0]
+            for _ in range(depth):
+                growing = _deepen(growing, so_far, examples, penalty)
+            stages = [*stages, growing._replace(leaves=step_size * growing.leaves)]
+    return BoostedTrees(vocabulary, labels, stages)
+
+
+def _deepen(growing: Trees, model: BoostedTrees, examples: DataFrame, penalty: float) -> Trees:
+    """Split every leaf of the ``growing`` trees where that best corrects the ``model``."""
+    score, width = model.scorer(), model.vocabulary.width
+    n_labels, n_leaves = growing.leaves.shape
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, classes = SparseRows.of(batch[0]), batch[1].to_numpy()
+            chances, leaves = softmax(score(features)), growing.leaf_numbers(features)
+            for index, (chance, leaf) in enumerate(zip(chances.T, leaves.T)):
+                slopes = chance - (classes == index), chance * (1 - chance)
+                sums = histograms(features, width, leaf, n_leaves, *slopes)
+                numbers = index * n_leaves + np.arange(n_leaves)
+                vectors = sums.to_vectors(histogram_width(width))
+                yield pa.record_batch({"leaf": numbers, "sums": vectors})
+
+    @F.arrow_udf("array<double>")
+    def choose(sums: pa.Array) -> pa.Array:
+        splits = [best_split(leaf.values.to_numpy(), penalty) for leaf in sums]
+        return pa.array(splits, pa.list_(pa.float64()))
+
+    per_leaf = (
+        examples.mapInArrow(tally, schema_of(leaf=LONG, sums=VectorUDT()))
+        .groupBy("leaf")
+        .agg(Summarizer.sum(F.col("sums")).alias("sums"))
+        .select("leaf", choose(vector_to_array("sums")))
+    )
+    splits = np.array([split for _, split in sorted(per_leaf.collect())]).reshape(n_labels, -1, 4)
+    leaves = splits[..., 2:].reshape(n_labels, -1)
+    return growing.deepened(splits[..., 0].astype(int), splits[..., 1], leaves)

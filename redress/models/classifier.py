@@ -1,13 +1,25 @@
 """What every text classifier offers."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from redress.functions.core import call_once
+from redress.kernels.linear import SparseRows, softmax
 from redress.models.tfidf import Vocabulary
 
+# Scores that agree to this many decimals tie, and the earlier label wins.
+TIE_DECIMALS = 9
+
+# From a batch of features to a score per row and label. Tasks run it, so it holds only plain data.
+Scorer = Callable[[SparseRows], np.ndarray]
+
 
 @dataclass(frozen=True, eq=False)
 class Classifier(ABC):
@@ -23,9 +35,45 @@ class Classifier(ABC):
         """Write the model to a folder, ending with a ``model.json`` that names its ``kind``."""
 
     @abstractmethod
-    def classify(self, featured: DataFrame, name: str) -> DataFrame:
-        """Add the best label for ``features`` as ``name``: the earlier on a tie, null if none."""
+    def scorer(self) -> Scorer:
+        """The function that gives each label's log odds."""
 
     def predict(self, rows: DataFrame, text: Column | str, name: str) -> DataFrame:
-        """Like ``classify``, starting from text; null text counts as empty."""
-        return self.classify(self.vocabulary.with_features(rows, text), name).drop("features")
+        """Add the likeliest label as ``name``, and its ``probability``; both null without labels.
+
+        The earlier label wins a tie, and null text counts as empty.
+        """
+        decided = rows.withColumn("_decision", decide([self], text)["0"])
+        outputs = {name: F.col("_decision.label"), "probability": F.col("_decision.probability")}
+        return decided.withColumns(outputs).drop("_decision")
+
+
+def decide(classifiers: Sequence[Classifier], text: Column | str) -> Column:
+    """A struct whose field ``n`` holds the ``label`` and ``probability`` of classifier ``n``.
+
+    One call goes from the text to all labels, and equal vocabularies share their features.
+    """
+    vocabularies = [classifier.vocabulary for classifier in classifiers]
+    steps = [(vocabularies.index(c.vocabulary), c.scorer(), c.labels) for c in classifiers]
+    featurizers = {number: vocabularies[number].featurizer() for number, _, _ in steps}
+    names = [str(number) for number in range(len(steps))]
+
+    def choose(features: SparseRows, score: Scorer, labels: list[str]) -> pa.Array:
+        if not labels:
+            return pa.nulls(
+                features.n_rows, pa.struct({"label": "string", "probability": "double"})
+            )
+        scores = score(features)
+        best = scores.round(TIE_DECIMALS).argmax(axis=1)
+        chosen = pa.array(labels, pa.string()).take(best), softmax(scores)[range(len(best)), best]
+        return pa.StructArray.from_arrays(chosen, ["label", "probability"])
+
+    @F.arrow_udf(
+        ", ".join(f"`{name}` struct<label: string, probability: double>" for name in names)
+    )
+    def decide_all(texts: pa.Array) -> pa.Array:
+        features = {number: featurize(texts) for number, featurize in featurizers.items()}
+        choices = [choose(features[number], score, labels) for number, score, labels in steps]
+        return pa.StructArray.from_arrays(choices, names)
+
+    return call_once(decide_all, text)

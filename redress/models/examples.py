@@ -23,7 +23,8 @@ def class_index(label: str, labels: Sequence[str]) -> Column:
 def into_shards(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     """Deal about ``n_rows`` rows out to even shards, each in an order that looks random.
 
-    Both follow from a hash of the unique ``keys``, so a lost shard is rebuilt exactly.
+    Both follow from a hash of the unique ``keys``, so a lost shard is rebuilt exactly. Learners sum
+    over all shards, so their number affects only the speed.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     n_shards = max(min(cores, n_rows // MIN_ROWS_PER_SHARD), math.ceil(n_rows / MAX_ROWS_PER_SHARD))

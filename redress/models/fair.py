@@ -10,16 +10,15 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redress.models.examples import cached
 from redress.models.linear import LinearClassifier
 from redress.models.softmax import starting_point, train_epoch
-from redress.operators.fairness import accuracy_per_value
-from redress.operators.partitioning import collect_bounded
-
-MAX_SLICES = 2_000
+from redress.operators.partitioning import MAX_SETTING_ROWS, collect_bounded
 
 Slice = tuple[str, str]
 
@@ -30,7 +29,6 @@ class FairnessConstraint:
 
     slice_columns: Sequence[str] = ("product", "department", "lang")
     tolerance: float = 0.03
-    min_slice_rows: int = 10
     plain_epochs: int = 2
     constrained_epochs: int = 5
     step_size: float = 4.0
@@ -73,18 +71,27 @@ def fit_fair(
 def _shortfalls(
     model: LinearClassifier, examples: DataFrame, constraint: FairnessConstraint
 ) -> dict[Slice, float]:
-    """How far each large enough slice of the validation rows is below its allowed accuracy."""
+    """How far each slice, however small, is below its allowed accuracy on the validation rows.
+
+    A slice without a validation row is judged on its training rows.
+    """
     is_correct = model.judge(F.col("features"), F.col("class_index"))["is_correct"]
-    judged = examples.where(~F.col("is_training")).withColumn("accuracy", is_correct)
-    measured = accuracy_per_value(judged, constraint.slice_columns, ["accuracy"])
-    slices = collect_bounded(measured, MAX_SLICES, "slices")
+    judged = examples.select(
+        "is_training", is_correct.alias("is_correct"), *constraint.slice_columns
+    )
+    is_validation, hit = ~F.col("is_training"), F.col("is_correct").cast("int")
+    measured = (
+        judged.unpivot(["is_training", "is_correct"], None, "slice_column", "slice_value")
+        .groupBy("slice_column", "slice_value")
+        .agg(
+            F.count_if(is_validation).alias("n_rows"),
+            F.coalesce(F.avg(F.when(is_validation, hit)), F.avg(hit)).alias("accuracy"),
+        )
+    )
+    slices = collect_bounded(measured, MAX_SETTING_ROWS, "slices")
     n_correct = math.fsum(row.accuracy * row.n_rows for row in slices)
     allowed = n_correct / max(sum(row.n_rows for row in slices), 1) - constraint.tolerance
-    return {
-        (row.slice_column, row.slice_value): allowed - row.accuracy
-        for row in slices
-        if row.n_rows >= constraint.min_slice_rows
-    }
+    return {(row.slice_column, row.slice_value): allowed - row.accuracy for row in slices}
 
 
 def _violation(shortfalls: dict[Slice, float]) -> float:
@@ -104,8 +111,15 @@ def _reweigh(
 def _weight(weights: dict[Slice, float]) -> Column | None:
     if not weights:
         return None
-    raised = [
-        F.when(F.col(column).eqNullSafe(value), weight)
-        for (column, value), weight in weights.items()
-    ]
-    return F.greatest(F.lit(1.0), *raised)
+    columns = sorted({column for column, _ in weights})
+
+    @F.arrow_udf("double")
+    def heaviest(slices: pa.Array) -> pa.Array:
+        found = np.ones(len(slices))
+        for column in columns:
+            values = slices.field(column).dictionary_encode(null_encoding="encode")
+            known = [weights.get((column, value), 1.0) for value in values.dictionary.to_pylist()]
+            found = np.maximum(found, np.take(known, values.indices))
+        return pa.array(found)
+
+    return heaviest(F.struct(*columns))

@@ -1,57 +1,71 @@
-"""A language detector learned from labeled text: naive Bayes over the commonest words."""
+"""A language detector learned from labeled text: naive Bayes over all words, hashed into buckets.
+
+Every language has its own word frequencies and the same prior, so a large one cannot crowd out a
+small one. The model's size is bounded by the buckets, however much text it is learned from.
+"""
 
-from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.kernels.linear import SparseRows
-from redress.models.linear import LinearClassifier
-from redress.models.naive_bayes import Evidence, from_evidence, gather_evidence
-from redress.models.tfidf import Vocabulary
+from redress.functions.core import call_once
+from redress.kernels.tokens import Tokens
+from redress.sources.parquet import write_parquet
 
 FOLDS = 5
-_SMOOTHING = 0.01
+WORD_BUCKETS = 1 << 18
+
+_COUNT_SCHEMA = "lang string, fold int, bucket int, n long"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False, repr=False)
 class LanguageDetector:
-    """One classifier for every text, or one per fold that has seen no text of its fold."""
+    """Word ``counts`` per language. With ``folds``, a text is judged without its own fold's."""
 
-    classifiers: list[LinearClassifier]
+    counts: pa.Table
+    folds: int = 0
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LanguageDetector":
         """Read a detector that ``save`` wrote."""
-        return cls([LinearClassifier.load(spark, path)])
+        return cls(spark.read.schema(_COUNT_SCHEMA).parquet(f"{path}/word_counts").toArrow())
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Write a detector that consists of a single classifier."""
-        (classifier,) = self.classifiers
-        classifier.save(spark, path)
+        """Write the counts of all folds."""
+        write_parquet(spark.createDataFrame(self.counts, _COUNT_SCHEMA), f"{path}/word_counts")
 
-    def tag(self, rows: DataFrame, text: str, name: str = "predicted_lang") -> DataFrame:
-        """Add the upper-case language code; null if the text holds no known word."""
-        models = [(model.weights, model.bias, model.labels) for model in self.classifiers]
+    def tag(self, rows: DataFrame, text: Column | str, name: str = "predicted_lang") -> DataFrame:
+        """Add the upper-case language code; null if the text is null or holds no known word."""
+        codes = pc.unique(self.counts["lang"]).sort()
+        models = [self._evidence(codes, left_out) for left_out in range(self.folds) or [-1]]
 
         @F.arrow_udf("string")
-        def detect(features: pa.Array, folds: pa.Array) -> pa.Array:
-            batch, codes = SparseRows.of(features), np.full(len(features), None)
-            has_evidence = np.bincount(batch.rows, minlength=batch.n_rows) > 0
-            for fold, (weights, bias, labels) in enumerate(models):
-                own = np.flatnonzero(has_evidence & (folds.to_numpy() == fold))
-                if labels and len(own):
-                    scores = SparseRows.of(features.take(own)).times(weights) + bias
-                    codes[own] = np.array(labels, dtype=object)[scores.argmax(axis=1)]
-            return pa.array(codes, pa.string())
-
-        folded = rows.withColumn("_folded", _fold_case(F.col(text)))
-        featured = self.classifiers[0].vocabulary.with_features(folded, "_folded")
-        language = detect("features", _fold_of(F.col("_folded"), len(models)))
-        return featured.select(*rows.columns, language.alias(name))
+        def detect(texts: pa.Array) -> pa.Array:
+            tokens = Tokens.of(texts).hashed(WORD_BUCKETS)
+            words, folds = tokens.counts(), tokens.lots(len(models))
+            scores = np.zeros((len(texts), len(codes) + 1))
+            for fold, model in enumerate(models):
+                (own,) = (folds[words.rows] == fold).nonzero()
+                found = model.take(words.columns[own])
+                word, (lang, weight) = own[found.value_parent_indices()], found.flatten().flatten()
+                np.add.at(scores, (words.rows[word], lang), words.values[word] * weight.to_numpy())
+            return codes.take(pa.array(scores.argmax(axis=1), mask=~scores.any(axis=1)))
+
+        return rows.withColumn(name, call_once(detect, _words_only(text)))
+
+    def _evidence(self, codes: pa.Array, left_out: int) -> pa.ListArray:
+        """Per bucket, the languages that use it, with its log odds there against a random word."""
+        kept = self.counts.filter(pc.field("fold") != left_out)
+        pooled = kept.group_by(["bucket", "lang"]).aggregate([("n", "sum")]).sort_by("bucket")
+        lang, n = pc.index_in(pooled["lang"], codes).to_numpy(), pooled["n_sum"].to_numpy()
+        weight = np.log1p(WORD_BUCKETS * n / np.bincount(lang, n)[lang]).astype(np.float32)
+        offsets = np.searchsorted(pooled["bucket"].to_numpy(), np.arange(WORD_BUCKETS + 1))
+        entries = pa.StructArray.from_arrays([lang, weight], ["lang", "weight"])
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), entries)
 
 
 def learn_languages(
@@ -62,29 +76,29 @@ def learn_languages(
     The second judges each text by a model trained without its fold, copies of the text included.
     Both come from the same aggregation.
     """
-    labeled = documents.dropna(subset=[text, lang]).select(
-        _fold_case(F.col(text)).alias("text"), F.upper(lang).alias("lang")
-    )
-    vocabulary = Vocabulary.fit(labeled, "text")
-    in_folds = labeled.withColumn("fold", _fold_of(F.col("text"), folds))
-    evidence = gather_evidence(vocabulary.with_features(in_folds, "text"), ["lang", "fold"])
-
-    def trained_without(left_out: int | None) -> LinearClassifier:
-        parts = defaultdict(list)
-        for (code, fold), seen in sorted(evidence.items()):
-            if fold != left_out:
-                parts[code].append(seen)
-        pooled = {code: Evidence(*map(sum, zip(*seen))) for code, seen in parts.items()}
-        return from_evidence(vocabulary, pooled, _SMOOTHING)
 
-    held_out = LanguageDetector([trained_without(fold) for fold in range(folds)])
-    return LanguageDetector([trained_without(None)]), held_out
-
-
-def _fold_case(text: Column) -> Column:
-    # Going through upper case also merges spellings such as "ß" and "SS".
-    return F.lower(F.upper(text))
+    def count(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+        tokens = Tokens.of(batch["text"]).hashed(WORD_BUCKETS)
+        words = tokens.counts()
+        columns = {
+            "lang": batch["lang"].take(words.rows),
+            "fold": tokens.lots(folds)[words.rows].astype(np.int32),
+            "bucket": words.columns.astype(np.int32),
+        }
+        grouped = pa.table({**columns, "n": words.values}).group_by(list(columns))
+        return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
+
+    counts = (
+        documents.dropna(subset=[text, lang])
+        .select(_words_only(text).alias("text"), F.upper(lang).alias("lang"))
+        .mapInArrow(lambda batches: (part for b in batches for part in count(b)), _COUNT_SCHEMA)
+        .groupBy("lang", "fold", "bucket")
+        .agg(F.sum("n").alias("n"))
+        .toArrow()
+    )
+    return LanguageDetector(counts), LanguageDetector(counts, folds)
 
 
-def _fold_of(text: Column, folds: int) -> Column:
-    return F.pmod(F.xxhash64(text), F.lit(folds))
+def _words_only(text: Column | str) -> Column:
+    # Numbers belong to no language. Going through upper case merges spellings such as "ß" and "SS".
+    return F.lower(F.upper(F.regexp_replace(text, "[0-9]+", " ")))

@@ -7,17 +7,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from redress.kernels.linear import SparseRows, softmax
+from redress.kernels.linear import SparseRows
 from redress.kernels.matrices import to_lists, to_matrix
-from redress.models.classifier import Classifier
+from redress.models.classifier import TIE_DECIMALS, Classifier, Scorer
 from redress.models.tfidf import Vocabulary
 from redress.session import run_concurrently
 from redress.sources.files import write_document
 from redress.sources.parquet import write_parquet
 
-# Scores that agree to this many decimals tie, and the earlier label wins.
-TIE_DECIMALS = 9
-
 _CLASSES_SCHEMA = "class_index int, label string, bias double, weights array<double>"
 
 
@@ -44,43 +41,23 @@ class LinearClassifier(Classifier):
             lambda: Vocabulary.load(spark, f"{path}/vocabulary"),
             spark.read.schema(_CLASSES_SCHEMA).parquet(f"{path}/classes").toArrow,
         )
-        classes = classes.sort_by("class_index")
+        return cls.of_classes(vocabulary, classes)
+
+    @classmethod
+    def of_classes(cls, vocabulary: Vocabulary, classes: pa.Table) -> "LinearClassifier":
+        """The model with a ``label``, ``bias`` and ``weights`` per row, by index and then label."""
+        classes = classes.sort_by([("class_index", "ascending"), ("label", "ascending")])
         weights = to_matrix(classes["weights"], vocabulary.width).T
         return cls(vocabulary, classes["label"].to_pylist(), weights, classes["bias"].to_numpy())
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the vocabulary, the labels with their weights, and last ``model.json``."""
-        run_concurrently(
-            spark,
-            lambda: self.vocabulary.save(spark, f"{path}/vocabulary"),
-            lambda: write_parquet(self._classes(spark).coalesce(1), f"{path}/classes"),
-        )
-        write_document(spark, f"{path}/model.json", {"kind": self.KIND, "labels": self.labels})
-
-    def parameters(self, spark: SparkSession) -> DataFrame:
-        """One row per ``label`` and ``term`` with its ``weight`` and the label's ``bias``."""
-        weights = F.posexplode("weights").alias("term_index", "weight")
-        rows = self._classes(spark).select("label", "bias", weights)
-        return self.vocabulary.with_terms(rows).select("label", "term", "weight", "bias")
-
-    def classify(self, featured: DataFrame, name: str) -> DataFrame:
-        """Add the likeliest label as ``name`` and its ``probability``; null without any label."""
-        if not self.labels:
-            nothing = {name: F.lit(None).cast("string"), "probability": F.lit(None).cast("double")}
-            return featured.withColumns(nothing)
-        weights, bias = self.weights, self.bias
-
-        @F.arrow_udf("class_index int, probability double")
-        def decide(features: pa.Array) -> pa.Array:
-            scores = SparseRows.of(features).times(weights) + bias
-            best = scores.round(TIE_DECIMALS).argmax(axis=1).astype(np.int32)
-            probability = softmax(scores)[np.arange(len(best)), best]
-            return pa.StructArray.from_arrays([best, probability], ["class_index", "probability"])
+        save_classes(self._classes(spark).coalesce(1), self.vocabulary, path)
 
-        decided = featured.withColumn("_decision", decide("features"))
-        label = F.lit(self.labels)[F.col("_decision.class_index")]
-        outputs = {name: label, "probability": F.col("_decision.probability")}
-        return decided.withColumns(outputs).drop("_decision")
+    def scorer(self) -> Scorer:
+        """Multiplies the features by the weights and adds the bias."""
+        weights, bias = self.weights, self.bias
+        return lambda batch: batch.times(weights) + bias
 
     def judge(self, features: Column, class_index: Column) -> Column:
         """A struct of the ``loss`` on an example of known class, and whether it ``is_correct``."""
@@ -103,3 +80,19 @@ class LinearClassifier(Classifier):
             "weights": to_lists(self.weights.T),
         }
         return spark.createDataFrame(pa.table(columns), _CLASSES_SCHEMA)
+
+
+def save_classes(classes: DataFrame, vocabulary: Vocabulary, path: str) -> DataFrame:
+    """Save a linear model from its table of classes, which may be of any size.
+
+    Returns the saved parameters: a ``weight`` per ``label`` and ``term``, and the label's ``bias``.
+    """
+    spark = classes.sparkSession
+    _, saved = run_concurrently(
+        spark,
+        lambda: vocabulary.save(spark, f"{path}/vocabulary"),
+        lambda: write_parquet(classes, f"{path}/classes"),
+    )
+    write_document(spark, f"{path}/model.json", {"kind": LinearClassifier.KIND})
+    rows = saved.select("label", "bias", F.posexplode("weights").alias("term_index", "weight"))
+    return vocabulary.with_terms(rows).select("label", "term", "weight", "bias")

@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from redress.functions.core import let
 from redress.models.linear import LinearClassifier
 from redress.models.tfidf import Vocabulary
 from redress.operators.labels import MAX_CLASSES
@@ -47,6 +49,24 @@ def from_evidence(
     return LinearClassifier(vocabulary, list(evidence), log_likelihood, np.log(sizes / sizes.sum()))
 
 
+def naive_bayes_classes(
+    rows: DataFrame, text: str, label: str, vocabulary: Vocabulary, smoothing: float = SMOOTHING
+) -> DataFrame:
+    """The parameters as a table of any number of classes, in the form of ``save_classes``."""
+    summed = vector_to_array(Summarizer.sum(F.col("features")))
+    totals = (
+        vocabulary.with_features(rows, text)
+        .groupBy(F.col(label).alias("label"))
+        .agg(F.count("*").alias("n_rows"), summed.alias("sums"))
+    )
+    mass = F.aggregate("sums", F.lit(smoothing * vocabulary.width), lambda total, x: total + x)
+    weights = let(mass, lambda whole: F.transform("sums", lambda x: F.log((x + smoothing) / whole)))
+    bias = F.log(F.col("n_rows") / rows.count())
+    return totals.select(
+        F.lit(0).alias("class_index"), "label", bias.alias("bias"), weights.alias("weights")
+    )
+
+
 def fit_naive_bayes(
     rows: DataFrame, text: str, label: str, vocabulary: Vocabulary, smoothing: float = SMOOTHING
 ) -> LinearClassifier:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redress.models.candidates import load_classifier
-from redress.models.classifier import Classifier
+from redress.models.classifier import Classifier, decide
 from redress.models.linear import LinearClassifier
 from redress.models.naive_bayes import from_evidence, gather_evidence
 from redress.models.tfidf import Vocabulary
@@ -66,12 +66,11 @@ class Router:
 
     def route(self, rows: DataFrame, text: Column) -> DataFrame:
         """Add ``predicted_<target>`` for each target; null text gets null labels."""
-        routed, vocabulary, predictions = rows, None, []
-        for target, classifier in self.classifiers.items():
-            if classifier.vocabulary != vocabulary:
-                vocabulary = classifier.vocabulary
-                routed = vocabulary.with_features(routed, text)
-            name = f"predicted_{target}"
-            routed = classifier.classify(routed, name)
-            predictions.append(F.when(text.isNotNull(), F.col(name)).alias(name))
-        return routed.select(*rows.columns, *predictions)
+        if not self.classifiers:
+            return rows
+        decided = rows.withColumn("_decisions", decide(list(self.classifiers.values()), text))
+        predictions = {
+            f"predicted_{target}": F.when(text.isNotNull(), F.col(f"_decisions.`{number}`.label"))
+            for number, target in enumerate(self.classifiers)
+        }
+        return decided.withColumns(predictions).drop("_decisions")

@@ -1,9 +1,8 @@
 """Softmax regression trained epoch by epoch, with validation after each.
 
-In an epoch every shard runs mini-batch gradient descent over its own examples, starting from the
-current weights, and Spark averages the results (McDonald et al., "Distributed Training Strategies
-for the Structured Perceptron", 2010). A few passes suffice where full-batch solvers need dozens,
-and unlike MLlib's estimators it can stop, be validated and carry on.
+A hash of its key puts every example in one of a few mini-batches. For each, Spark sums the gradient
+over all its examples and the weights take one step. The sums are exact, so the model is the same on
+any number of cores. Unlike MLlib's estimators, training can stop, be validated and carry on.
 """
 
 import math
@@ -17,7 +16,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from redress.kernels.linear import SoftmaxLearner, SparseRows
+from redress.kernels.linear import SparseRows, softmax, summable
 from redress.kernels.matrices import to_lists
 from redress.models.examples import cached, class_index, into_shards
 from redress.models.linear import LinearClassifier
@@ -28,8 +27,8 @@ from redress.session import run_concurrently
 
 EPOCHS = 2
 PATIENCE = 3
-STEP_SIZE = 0.5
-BATCH_ROWS = 32
+STEP_SIZE = 2.0
+BATCHES_PER_EPOCH = 4
 
 EXAMPLE_KEYS = ("entity_id", "lang")
 
@@ -72,7 +71,8 @@ def starting_point(
     indexed = both.withColumn("class_index", class_index(label, list(sizes)))
     known = indexed.where("class_index >= 0")
     featured = vocabulary.with_features(into_shards(known, EXAMPLE_KEYS, sum(sizes.values())), text)
-    examples = featured.select("features", "class_index", "is_training", *keep)
+    batch_no = F.pmod(F.xxhash64(*EXAMPLE_KEYS), F.lit(BATCHES_PER_EPOCH)).alias("batch_no")
+    examples = featured.select("features", "class_index", "is_training", batch_no, *keep)
     return LinearClassifier.uniform(vocabulary, list(sizes)), examples
 
 
@@ -80,34 +80,41 @@ def train_epoch(
     model: LinearClassifier, examples: DataFrame, epoch: int, importance: Column | None = None
 ) -> LinearClassifier:
     """The model after one more pass over the training examples, each weighted by ``importance``."""
-    start = np.vstack([model.weights, model.bias])
-    step_size = STEP_SIZE / math.sqrt(epoch)
+    importance = F.lit(1.0) if importance is None else importance
+    for batch_no in range(BATCHES_PER_EPOCH):
+        chosen = examples.where(F.col("is_training") & (F.col("batch_no") == batch_no))
+        weighted = chosen.select("features", "class_index", importance.alias("importance"))
+        model = _step(model, weighted, STEP_SIZE / math.sqrt(epoch))
+    return model
 
-    def learn_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        learner, n_rows = SoftmaxLearner(start, step_size), 0
-        for batch in batches:
-            n_rows += len(batch)
-            for offset in range(0, len(batch), BATCH_ROWS):
-                features, classes, weights = batch.slice(offset, BATCH_ROWS).columns
-                learner.step(SparseRows.of(features), classes.to_numpy(), weights.to_numpy())
-        if n_rows:
-            classes = np.arange(start.shape[1])
-            columns = [classes, np.full(len(classes), n_rows), to_lists(learner.weights.T)]
-            yield pa.record_batch(columns, names=["class_index", "n_rows", "weights"])
 
-    importance = F.lit(1.0) if importance is None else importance
-    averaged = (
-        examples.where("is_training")
-        .select("features", "class_index", importance.alias("importance"))
-        .mapInArrow(learn_shard, "class_index long, n_rows long, weights array<double>")
-        .groupBy("class_index")
-        .agg(Summarizer.mean(array_to_vector("weights"), F.col("n_rows").cast("double")))
+def _step(model: LinearClassifier, examples: DataFrame, step_size: float) -> LinearClassifier:
+    """Move each weight against its gradient per unit of its feature, so rare terms learn too."""
+    score, width = model.scorer(), model.vocabulary.width
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = SparseRows.of(batch["features"])
+            classes, importance = batch["class_index"].to_numpy(), batch["importance"].to_numpy()
+            errors = softmax(score(features))
+            errors[np.arange(len(batch)), classes] -= 1.0
+            # The column of ones sums the features themselves; the bias is a feature that all have.
+            amounts = np.column_stack([errors, np.ones(len(batch))]) * importance[:, None]
+            by_term = features.transposed_times(amounts, width)
+            sums = np.column_stack([by_term, summable(amounts).sum(axis=0)])
+            yield pa.record_batch({"line": np.arange(len(sums)), "sums": to_lists(sums)})
+
+    lines = (
+        examples.mapInArrow(sum_up, "line long, sums array<double>")
+        .groupBy("line")
+        .agg(Summarizer.sum(array_to_vector("sums")))
+        .collect()
     )
-    by_class = dict(averaged.collect())
-    if not by_class:
+    if not lines:
         return model
-    learned = np.column_stack([by_class[index].toArray() for index in range(len(by_class))])
-    return replace(model, weights=learned[:-1], bias=learned[-1])
+    *gradients, mass = (summable(sums.toArray()) for _, sums in sorted(lines))
+    change = step_size * np.column_stack(gradients) / (mass[:, None] + 1)
+    return replace(model, weights=model.weights - change[:-1], bias=model.bias - change[-1])
 
 
 def fit_by_epochs(

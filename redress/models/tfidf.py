@@ -76,13 +76,18 @@ class Vocabulary:
         """The length of a feature vector, which is one even without any term."""
         return max(len(self.entries), 1)
 
+    def featurizer(self) -> Callable[[pa.Array], SparseRows]:
+        """The function by which a task turns a batch of texts into their features."""
+        count_terms, idf = self._counter(), self.entries["idf"].to_numpy()
+        return lambda texts: count_terms(texts).weighted(idf)
+
     def with_features(self, rows: DataFrame, text: Column | str) -> DataFrame:
         """Add the sparse vector ``features``, of length one, or zero without any known term."""
-        count_terms, idf, width = self._counter(), self.entries["idf"].to_numpy(), self.width
+        features_of, width = self.featurizer(), self.width
 
         @F.arrow_udf(VectorUDT())
         def featurize(texts: pa.Array) -> pa.Array:
-            return count_terms(texts).weighted(idf).to_vectors(width)
+            return features_of(texts).to_vectors(width)
 
         return rows.withColumn("features", call_once(featurize, text))
 

@@ -10,8 +10,8 @@ from redress.operators.partitioning import broadcast_if_small, collect_bounded,
 TARGETS = ("product", "department")
 CATCH_ALL_PRODUCT = "other financial service"
 
-# A classifier holds one weight per term and class, so its classes must be few.
-MAX_CLASSES = 1_000
+# A task that scores holds one weight per term and class: 400 MB for this many classes.
+MAX_CLASSES = 10_000
 
 
 def require_target(target: str) -> None:

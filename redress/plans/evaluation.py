@@ -5,15 +5,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from redress.operators import metrics
-from redress.operators.partitioning import collect_bounded
+from redress.operators.partitioning import MAX_SETTING_ROWS, collect_bounded
 from redress.plans.registry import Registry
 from redress.session import map_concurrently
 from redress.sources.files import claim
 from redress.sources.parquet import write_parquet
 from redress.sources.schemas import DOUBLE, LONG, STRING, extended, schema_of
 
-MAX_TARGETS = 1_000
-
 SUMMARY_SCHEMA = schema_of(
     target=STRING,
     model_name=STRING,
@@ -69,6 +67,6 @@ def promote(
     map_concurrently(
         records.sparkSession,
         lambda winner: registry.register(winner.target, winner.model_name, winner.f1_score),
-        collect_bounded(winners.where("promoted"), MAX_TARGETS, "targets"),
+        collect_bounded(winners.where("promoted"), MAX_SETTING_ROWS, "targets"),
     )
     return winners

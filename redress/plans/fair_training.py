@@ -36,8 +36,9 @@ def train_fair(
     publish_report(spark, output_dir, "slice_weights", weights)
 
     models = {"unconstrained_accuracy": fit.unconstrained, "constrained_accuracy": fit.constrained}
-    judged = fit.constrained.vocabulary.with_features(spread(holdout), "narrative")
+    judged = spread(holdout)
     for name, model in models.items():
-        judged = model.classify(judged, name).withColumn(name, F.col(name) == F.col(target))
+        judged = model.predict(judged, "narrative", name)
+        judged = judged.withColumn(name, F.col(name) == F.col(target))
     slices = fairness.accuracy_per_value(judged, constraint.slice_columns, list(models))
     return slices.select(F.lit(target).alias("target"), "*")
