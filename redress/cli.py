@@ -5,19 +5,23 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from redress.models.language_id import LanguageDetector
 from redress.models.router import Router
-from redress.operators.drift import RETRAIN_AFTER, THRESHOLDS, calibrate
+from redress.operators.drift import RETRAIN_AFTER
 from redress.plans import request_logs, schema_checks, training
 from redress.plans.curation import CurationSettings, as_features, curate, load_features
-from redress.plans.drift_baseline import build_baseline, load_baseline
+from redress.plans.drift_baseline import SCREENING_DIMENSIONS, build_baseline, load_baseline
+from redress.plans.language_screening import learn_detector
 from redress.plans.registry import Registry
+from redress.plans.routing import route_export
 from redress.plans.stages import publish_report
-from redress.plans.triage import Screening, triage
+from redress.plans.triage import Screening, triage, write_dashboard
 from redress.queries import (
     curation,
     datasets,
@@ -30,8 +34,8 @@ from redress.queries import (
 )
 from redress.session import build_session
 from redress.sources import schemas
+from redress.sources.features import feature_table
 from redress.sources.parquet import read_parquet, read_table, stream_parquet
-from redress.sources.stored import AppendOnlyTable
 from redress.streaming.ingest import ComplaintIngest
 from redress.streaming.job import StreamingJob
 from redress.streaming.monitors import CategoryWatch, DriftMonitor, OutcomeCounter
@@ -52,7 +56,8 @@ _OPTIONS = {
     "feature-table": {"help": "feature table to append the new complaints to"},
     "carry-on": {"action": "store_true", "help": "start new tables as copies of those in --data"},
     "baseline": {"help": "folder from build-baseline, to embed and screen requests with"},
-    "drift-thresholds": {"type": json.loads, "default": THRESHOLDS, "help": "JSON, by language"},
+    "drift-thresholds": {"type": json.loads, "help": "JSON, by language; default the baseline's"},
+    "detector": {"help": "folder from learn-languages, to replace the stop-word rule"},
     "config": {"type": Path, "help": "JSON list with one training configuration per target"},
     "threshold": {"type": int, "default": RETRAIN_AFTER, "help": "drift records that count as due"},
     "since": {"type": datetime.fromisoformat, "help": "count only drift from this UTC time on"},
@@ -76,11 +81,11 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def _curate(spark: SparkSession, options: Options) -> None:
     """Curate a raw export, and optionally load it into the feature table."""
-    settings = CurationSettings(mask_first=options.mask_first)
+    settings = CurationSettings(mask_first=options.mask_first, detector=options.detector)
     run_date = options.run_date or date.today()
     curated = curate(spark, options.input, options.output, run_date, options.data, settings)
     if options.feature_table:
-        target = AppendOnlyTable(spark, options.feature_table, schemas.LABELED_COMPLAINTS)
+        target = feature_table(spark, options.feature_table)
         if options.carry_on:
             target.seed(read_table(spark, options.data, "labeled_complaints"))
         publish_report(spark, options.output, "load", load_features(as_features(curated), target))
@@ -116,25 +121,37 @@ def _retrain(spark: SparkSession, options: Options) -> None:
 
 
 def _build_baseline(spark: SparkSession, options: Options) -> None:
-    """Embed a feature table as a drift baseline, and suggest thresholds for it."""
-    build_baseline(read_parquet(spark, options.input, schemas.LABELED_COMPLAINTS), options.output)
-    baseline, _ = load_baseline(spark, options.output)
-    calibrate(baseline).show()
+    """Embed a feature table as a drift baseline, with thresholds to suit it."""
+    labeled = read_parquet(spark, options.input, schemas.LABELED_COMPLAINTS)
+    build_baseline(labeled, options.output, dimensions=SCREENING_DIMENSIONS)
+
+
+def _learn_languages(spark: SparkSession, options: Options) -> None:
+    """Learn a language detector from the documents and the feature table of a data folder."""
+    tables = (read_table(spark, options.data, name) for name in ("documents", "labeled_complaints"))
+    learn_detector(*tables, options.output)
+
+
+def _route(spark: SparkSession, options: Options) -> None:
+    """Label a raw export with the registered models."""
+    route_export(spark, options.registry, options.input, options.output)
 
 
 def _triage(spark: SparkSession, options: Options) -> None:
     """Triage a batch of requests with the registered models."""
     requests = read_parquet(spark, options.input, schemas.INTAKE_REQUESTS)
-    logs = request_logs.both_logs(spark, options.output)
+    logs = request_logs.all_logs(spark, options.output)
     if options.carry_on:
         request_logs.seed_from(spark, options.data, logs)
     triage(requests, *_screening_and_router(spark, options), logs, options.output)
+    write_dashboard(logs["service_logs"], options.output)
 
 
 def _stream_triage(spark: SparkSession, options: Options) -> None:
     """Triage requests as their files arrive."""
     screening, router = _screening_and_router(spark, options)
-    job = LiveTriage(spark, options.output, screening, router, options.remember_for)
+    quick = replace(screening, exact_scores=False)
+    job = LiveTriage(spark, options.output, quick, router, options.remember_for, with_events=True)
     if options.carry_on:
         request_logs.seed_from(spark, options.data, job.logs)
     _follow(job, "intake_requests", options)
@@ -183,9 +200,13 @@ def _configs(options: Options) -> Sequence[training.TrainingConfig]:
 
 def _screening_and_router(spark: SparkSession, options: Options) -> tuple[Screening, Router]:
     router = Router.load(spark, Registry(spark, options.registry).model_paths())
-    chosen = {"thresholds": options.drift_thresholds, "mask_first": options.mask_first}
+    chosen = {"mask_first": options.mask_first}
     if options.baseline:
-        chosen["baseline"], chosen["encoders"] = load_baseline(spark, options.baseline)
+        chosen |= load_baseline(spark, options.baseline)._asdict()
+    if options.drift_thresholds:
+        chosen["thresholds"] = options.drift_thresholds
+    if options.detector:
+        chosen["detector"] = LanguageDetector.load(spark, options.detector)
     return Screening.load(spark, options.data, **chosen), router
 
 
@@ -206,14 +227,17 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{option}", **_OPTIONS[option])
         return command
 
-    add("curate", _curate, "input output data run-date mask-first feature-table carry-on")
+    add("curate", _curate, "input output data run-date mask-first detector feature-table carry-on")
+    add("learn-languages", _learn_languages, "data output")
     add("freeze-schema", _freeze_schema, "input output")
     add("check-schema", _check_schema, "input output schema")
     add("train", _train, "input output catalog registry config")
     add("train-baselines", _train_baselines, "input output registry")
     add("retrain", _retrain, "input output catalog registry config drift-log threshold since")
     add("build-baseline", _build_baseline, "input output")
-    triage_options = "input output data registry mask-first carry-on baseline drift-thresholds"
+    add("route", _route, "input output registry")
+    screening_options = "mask-first detector baseline drift-thresholds"
+    triage_options = f"input output data registry carry-on {screening_options}"
     add("triage", _triage, triage_options)
     add("stream-triage", _stream_triage, f"{triage_options} every remember-for")
     add("stream-ingest", _stream_ingest, "input output run-date every")

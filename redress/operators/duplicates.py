@@ -9,9 +9,13 @@ from redress.sources.workspace import checkpoint
 
 
 def repeated_texts(complaints: DataFrame) -> DataFrame:
-    """Each exact ``complaint`` that several rows hold, with their number ``n_rows``."""
-    texts = complaints.where(F.col("complaint").isNotNull())
-    return texts.groupBy("complaint").agg(F.count("*").alias("n_rows")).where("n_rows > 1")
+    """Each exact ``complaint`` that several rows hold, with their number ``n_rows``.
+
+    Digests are counted first, so only the repeated texts are shuffled.
+    """
+    repeated = checkpoint(copies_per_text(complaints).where("n_rows > 1"))
+    texts = join_groups(_with_digest(complaints), repeated, ["text_digest"], "n_rows")
+    return texts.select("complaint", "n_rows").distinct()
 
 
 def copies_per_text(complaints: DataFrame) -> DataFrame:
@@ -30,7 +34,8 @@ def first_per_text(complaints: DataFrame) -> DataFrame:
     """Lowercase ``complaint`` and keep the lowest id per product and text."""
     lowered = complaints.withColumn("complaint", F.lower("complaint"))
     order_by = ["complaint_id", "department", "complaint_hindi"]
-    return keep_first(lowered, ["product", "complaint"], order_by)
+    keyed = lowered.withColumn("text_digest", digest(F.col("complaint")))
+    return keep_first(keyed, ["product", "text_digest"], order_by).drop("text_digest")
 
 
 def drop_incomplete(complaints: DataFrame) -> DataFrame:

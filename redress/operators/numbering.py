@@ -4,7 +4,7 @@ The order is cut into slabs of similar size. Each slab is numbered by its own ta
 totals of the slabs before it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,13 +55,14 @@ def with_draw_number(
     keys: Sequence[str],
     group: Sequence[str],
     seed: int,
-    n_draws: int | None = None,
+    n_draws: Callable[[DataFrame], int] | None = None,
 ) -> DataFrame:
     """Shuffle each group: add ``draw_no``, counting from 1, and the group's size ``group_rows``.
 
     The order is that of a seeded hash of the unique ``keys``, so it is the same for any stored
     order, partitioning or retry. The hash's leading bits cut it into even slabs without a sample.
-    With ``n_draws`` only that many rows per group are returned, and later slabs are not shuffled.
+    ``n_draws`` may set a ``quota`` from the table of all groups' ``group_rows``, at no further
+    pass. Only that many rows per group are then returned, and later slabs are not shuffled.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slab_bits = (partitions * _SLABS_PER_PARTITION).bit_length()
@@ -71,13 +72,16 @@ def with_draw_number(
 
     offsets = _slab_offsets(slabbed, ["draws"])
     if n_draws is not None:
-        offsets = broadcast_if_small(checkpoint(offsets.where(F.col("running_draws") < n_draws)))
+        offsets = checkpoint(offsets)
+        quota = n_draws(offsets.where("running_draws = 0").selectExpr("total_draws AS group_rows"))
+        limited = offsets.withColumn("quota", F.lit(quota).cast("long"))
+        offsets = broadcast_if_small(limited.where("running_draws < quota"))
     drawn = (
         _accumulate(slabbed, offsets, [lot, *keys], ["draws"])
         .drop("draws")
         .withColumnsRenamed({"running_draws": "draw_no", "total_draws": "group_rows"})
     )
-    return drawn if n_draws is None else drawn.where(F.col("draw_no") <= n_draws)
+    return drawn if n_draws is None else drawn.where("draw_no <= quota")
 
 
 def _with_slab(rows: DataFrame, group: Sequence[str], slab_no: Column) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from redress.functions.core import as_rows, below_share, exceeds_share, is_true
+from redress.functions.text import digest
 from redress.operators.duplicates import copies_per_text
 from redress.operators.language import ENGLISH, HINDI
 from redress.operators.quality import resolved_before_received
+from redress.sources.workspace import checkpoint
 
 CLASS_COLUMNS = ("product", "department", "issue")
 MINORITY_SHARE = 0.01
@@ -131,13 +133,17 @@ def profile(complaints: DataFrame) -> DataFrame:
 
     ``warning`` marks rare classes, years of significant change and repeated narratives.
     """
-    total = F.lit(complaints.count())
-    classes = _class_shares(complaints, CLASS_COLUMNS, total, MINORITY_SHARE).drop("share")
-    years = yearly_trends(complaints).select(
+    # The narratives are read once; all reports come from what that leaves.
+    text = digest(F.col("complaint")).alias("text_digest")
+    facts = checkpoint(complaints.select("complaint_id", "date_received", *CLASS_COLUMNS, text))
+    total = F.lit(facts.count())
+    classes = _class_shares(facts, CLASS_COLUMNS, total, MINORITY_SHARE).drop("share")
+    years = yearly_trends(facts).select(
         F.lit("year"), F.col("receipt_year").cast("string"), "n_rows", "is_significant"
     )
     texts = (
-        copies_per_text(complaints)
+        facts.groupBy("text_digest")
+        .agg(F.count("*").alias("n_rows"))
         .groupBy((F.col("n_rows") > 1).alias("repeated"))
         .agg(F.sum("n_rows").alias("n_rows"))
         .select(F.lit("text"), F.expr("if(repeated, 'repeated', 'single')"), "n_rows", "repeated")

@@ -43,11 +43,9 @@ def one_row_per_language(complaints: DataFrame) -> DataFrame:
     return complaints.unpivot(others, narratives, "lang", "narrative")
 
 
-def drawn_per_label(
-    complaints: DataFrame, label: str, seed: int = SEED, n_draws: int | None = None
-) -> DataFrame:
-    """Draw all or ``n_draws`` of each label's complaints: adds ``draw_no`` and ``label_rows``."""
-    drawn = with_draw_number(complaints, ["entity_id"], [label], seed, n_draws)
+def drawn_per_label(complaints: DataFrame, label: str, seed: int = SEED) -> DataFrame:
+    """Shuffle each label's complaints: adds ``draw_no`` and ``label_rows``."""
+    drawn = with_draw_number(complaints, ["entity_id"], [label], seed)
     return drawn.withColumnRenamed("group_rows", "label_rows")
 
 
@@ -58,11 +56,14 @@ def undersample(
 
     Adds ``draw_no``, ``label_rows`` and ``quota``, the number drawn per label.
     """
-    enough = min(min_rows, math.ceil(complaints.count() * exact(MIN_LABEL_SHARE)))
-    sizes = complaints.groupBy(label).count().where(F.col("count") >= enough)
-    quota = sizes.agg(F.min("count")).first()[0] or 0
-    drawn = drawn_per_label(complaints, label, seed, quota).where(F.col("label_rows") >= quota)
-    return drawn.withColumn("quota", F.lit(quota).cast("long"))
+
+    def quota_for(labels: DataFrame) -> int:
+        total = labels.agg(F.sum("group_rows")).first()[0] or 0
+        enough = min(min_rows, math.ceil(total * exact(MIN_LABEL_SHARE)))
+        return labels.where(F.col("group_rows") >= enough).agg(F.min("group_rows")).first()[0] or 0
+
+    drawn = with_draw_number(complaints, ["entity_id"], [label], seed, quota_for)
+    return drawn.withColumnRenamed("group_rows", "label_rows").where("label_rows >= quota")
 
 
 def oversample(complaints: DataFrame, label: str, seed: int = SEED) -> DataFrame:

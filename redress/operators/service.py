@@ -1,8 +1,10 @@
-"""Counts and success rates from the intake service's log."""
+"""The intake service's events, and the counts and success rates made of them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from redress.operators.intake import DRIFTED, MALFORMED, NOT_ADMITTED
+from redress.operators.language import is_supported
 from redress.operators.partitioning import drop_copies
 
 # The event type behind each daily count.
@@ -20,6 +22,35 @@ RATED_EVENTS = {
 }
 
 
+def triage_events(outcomes: DataFrame) -> DataFrame:
+    """The events of each well-formed request, ordered by ``event_no``; none holds its text."""
+    code, score = F.col("error_code"), F.col("max_cosine_similarity")
+    is_refused, is_accepted = code.eqNullSafe(NOT_ADMITTED), code.isNull()
+    rules = [
+        ("REQUEST-RECEIVED", "INFO", F.lit(True)),
+        ("Language-UNRECOGNISED", "WARNING", ~is_supported(F.col("lang"))),
+        ("VALIDATION-ERROR", "WARNING", is_refused),
+        ("DRIFT-DETECTED", "WARNING", code == DRIFTED),
+        ("DRIFT-DETECTION-FAILED", "ERROR", ~is_refused & score.isNull()),
+        *((success, "INFO", is_accepted) for success, _ in RATED_EVENTS.values()),
+    ]
+    event_types, severities, conditions = map(list, zip(*rules))
+    event_no = F.col("event_no")
+    return (
+        outcomes.where(~code.eqNullSafe(MALFORMED))
+        .select("*", F.posexplode(F.array(*conditions)).alias("event_no", "applies"))
+        .where("applies")
+        .select(
+            *("request_id", "received_at", event_no, F.lit(1).cast("long").alias("event_count")),
+            F.lit(event_types)[event_no].alias("event_type"),
+            F.lit(severities)[event_no].alias("severity"),
+            F.when(event_no == 1, F.col("lang")).alias("lang"),
+            F.when(event_no == 0, score).alias("max_cosine_similarity"),
+            F.when(event_no == 0, F.col("most_similar_ref_id")).alias("most_similar_ref_id"),
+        )
+    )
+
+
 def daily_dashboard(logs: DataFrame) -> DataFrame:
     """One row per day with any entry; a rate without calls is null."""
 

@@ -74,7 +74,8 @@ class Contest:
 
         run.stage("audit", partial(self._audit, run.read(f"candidates/{name}/predictions")))
         if winner.promoted:
-            registry.register(self.target, name, winner.f1_score, _model_path(run, name))
+            path = _model_path(run, name)
+            registry.register(self.target, name, winner.f1_score, path, winner.candidate)
 
         is_best = F.col("candidate") == winner.candidate
         sizes = {side: F.lit(size).cast("long") for side, size in n_examples.items()}

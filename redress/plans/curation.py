@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from redress.functions.core import as_rows, is_true
 from redress.functions.text import digest
+from redress.models.language_id import LanguageDetector
 from redress.operators import (
     abuse,
     anonymizing,
@@ -20,7 +21,7 @@ from redress.operators import (
     validation,
 )
 from redress.operators.filtering import Eligibility
-from redress.operators.language import is_supported
+from redress.operators.language import LanguageJudge, is_supported
 from redress.operators.lexicon import Lexicon
 from redress.operators.partitioning import keep_first, spread
 from redress.plans.stages import StagedRun
@@ -35,10 +36,14 @@ RULE_TABLES = ("lexicon", "pii_rules", "label_catalog")
 
 @dataclass(frozen=True)
 class CurationSettings:
-    """With ``mask_first``, personal data is masked in both languages and before cleaning."""
+    """With ``mask_first``, personal data is masked in both languages, before and after cleaning.
+
+    ``detector`` is the folder of a saved language detector, to replace the stop-word rule.
+    """
 
     eligibility: Eligibility = field(default_factory=Eligibility)
     mask_first: bool = False
+    detector: str | None = None
 
 
 def curate(
@@ -53,12 +58,14 @@ def curate(
 
     ``rules_dir`` holds the ``RULE_TABLES``. The ``validated``, ``filtered`` and ``curated`` tables
     and the ``quality`` and ``profile`` reports each get a folder in ``output_dir``. A failed stage
-    stops the run, and the next call picks up from there.
+    stops the run, and the next call picks up from there. ``curated`` is published as a new version,
+    so the last good one stays readable through ``read_parquet`` whatever happens to a rerun.
     """
     raw = read_parquet(spark, input_path, schemas.COMPLAINTS)
     lexicon_table, rule_table, catalog = (read_table(spark, rules_dir, t) for t in RULE_TABLES)
     lexicon, rules = Lexicon(lexicon_table), pii.batch_rules(rule_table)
     inputs = [input_path, *(table_path(rules_dir, name) for name in RULE_TABLES)]
+    inputs += filter(None, [settings.detector])
 
     with StagedRun(spark, output_dir, inputs, (run_date, settings)) as run:
 
@@ -70,7 +77,10 @@ def curate(
             return {"warnings": report.where("warning").count()}
 
         def filter_rows(path: str) -> dict:
-            return write_filtered(run.read("validated"), path, lexicon, settings.eligibility)
+            judge = LanguageDetector.load(
+                spark, settings.detector
+            ) if settings.detector else lexicon
+            return write_filtered(run.read("validated"), path, judge, settings.eligibility)
 
         def clean_rows(path: str) -> dict:
             filtered = run.read("filtered")
@@ -146,12 +156,12 @@ def write_profile(conformed: DataFrame, path: str) -> DataFrame:
 
 
 def write_filtered(
-    validated: DataFrame, path: str, lexicon: Lexicon, eligibility: Eligibility = Eligibility()
+    validated: DataFrame, path: str, judge: LanguageJudge, eligibility: Eligibility = Eligibility()
 ) -> dict:
     """Overwrite the filtered table; report the rows before and after each of the two filters."""
     counters = Counters()
     eligible = counters.count(spread(validated.where(eligibility.is_met())), "rows_eligible")
-    supported = filtering.keep_supported_languages(eligible, lexicon)
+    supported = filtering.keep_supported_languages(eligible, judge)
     write_parquet(counters.count(filtering.conform(supported), "rows_out"), path)
     return {"rows_in": validated.count(), **counters.values()}
 
@@ -168,11 +178,10 @@ def write_curated(
     # Rows are dropped before the text work, which costs far more than everything else.
     distinct = duplicates.drop_incomplete(duplicates.first_per_text(filtered))
     relabeled = labels.standardize(spread(distinct), catalog)
-    anonymize = anonymizing.mask_then_clean if mask_first else anonymizing.clean_then_mask
+    anonymize = anonymizing.mask_clean_and_mask if mask_first else anonymizing.clean_then_mask
     curated = abuse.mask_narratives(anonymize(relabeled, rules), lexicon)
-    counters = Counters()
-    write_parquet(counters.count(curated, "rows_out"), path)
-    return counters.values()
+    table = AppendOnlyTable(curated.sparkSession, path, curated.schema)
+    return {"rows_out": table.replace(curated)}
 
 
 def funnel(

@@ -16,6 +16,7 @@ REGISTRY_SCHEMA = schema_of(
     target=STRING,
     model_version=INT,
     model_name=STRING,
+    candidate=INT,
     model_path=STRING,
     f1_score=DOUBLE,
     registered_at=TIMESTAMP,
@@ -44,15 +45,22 @@ class Registry:
             raise LookupError(f"{self.folder} lists no model for {', '.join(unserved)}")
         return {target: entry.model_path for target, entry in entries.items()}
 
-    def register(self, target: str, name: str, f1_score: float, path: str | None = None) -> None:
+    def register(
+        self,
+        target: str,
+        name: str,
+        f1_score: float,
+        path: str | None = None,
+        candidate: int | None = None,
+    ) -> None:
         """Put a model in service, unless it already is; outside models have no ``path``."""
         table = self._table(target)
         model_path = absolute(self.spark, path) if path else None
         entry = {"model_name": name, "model_path": model_path, "f1_score": f1_score}
-        current = self.current(target) if table.commits() else None
+        current = self.current(target) if table.n_versions() else None
         if current is None or any(current[column] != value for column, value in entry.items()):
-            entry |= {"model_version": len(table.commits()) + 1, "registered_at": utc_now()}
-            table.append_record(target=target, **entry)
+            entry |= {"model_version": table.n_versions() + 1, "registered_at": utc_now()}
+            table.append_record(target=target, candidate=candidate, **entry)
 
     def _table(self, target: str) -> AppendOnlyTable:
         path = f"{self.folder}/{quote(target, safe='')}-models"

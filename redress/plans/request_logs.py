@@ -1,6 +1,6 @@
-"""The prediction log and the drift log, which give every request a new consecutive id."""
+"""The prediction, drift and service logs, which give every new entry a consecutive id."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from redress.operators.intake import DRIFTED
 from redress.operators.language import ENGLISH, HINDI
 from redress.operators.numbering import with_position
+from redress.operators.service import triage_events
 from redress.session import map_concurrently
 from redress.sources import schemas
 from redress.sources.parquet import read_table
@@ -19,17 +20,30 @@ FIRST_ENTITY_ID = 9_641_756
 
 TEXT_COLUMNS = {ENGLISH: "abuse_free_complaint", HINDI: "abuse_free_complaint_hindi"}
 
+SERVICE_EVENTS = schemas.extended(
+    schemas.SERVICE_LOGS, max_cosine_similarity=schemas.DOUBLE, most_similar_ref_id=schemas.LONG
+)
+
 
 class RequestLog:
-    """A stored log of the triage outcomes that ``accepts`` selects, each with its ``request_id``.
+    """A stored log of the entries that ``entries_of`` makes of triage outcomes.
 
-    An append commits its rows together with their highest id. One that stops midway leaves
-    neither behind, so no id is skipped or used twice.
+    The schema's first column is the id, and every new entry also gets its ``request_id``. An append
+    commits its rows together with their highest id. One that stops midway leaves neither behind,
+    so no id is skipped or used twice.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, accepts: Column) -> None:
-        self.table = AppendOnlyTable(spark, path, schemas.extended(schema, request_id=schemas.LONG))
-        self._accepts = accepts
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        entries_of: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        stored = schemas.extended(schema, request_id=schemas.LONG)
+        self.table = AppendOnlyTable(spark, path, stored, span="request_id")
+        self._id = schema.names[0]
+        self._entries_of = entries_of
 
     def read(self) -> DataFrame:
         """All rows; ``request_id`` is null on those that the log was seeded with."""
@@ -37,57 +51,73 @@ class RequestLog:
 
     def seed(self, stored: DataFrame) -> None:
         """Start the log as a copy of an earlier one, unless it already exists."""
-        copied = stored.withColumn("request_id", F.lit(None).cast("long"))
-        self.table.seed(copied, **_commit_totals())
+        self.table.seed(stored.to(self.table.schema), max_id=F.max(self._id))
 
     def append(self, outcomes: DataFrame, batch_id: int | None = None) -> int:
         """Log the outcomes in order of arrival and return how many rows that added.
 
-        Requests that the log already holds are left out. A stream has dropped its own repeats and
-        passes its ``batch_id``, so it need not read a log to which no batch job has added.
+        Requests that the log already holds are left out; only the folders whose request ids
+        overlap the new ones are read to find them. A stream has dropped its own repeats and passes
+        its ``batch_id``, so it looks only for ids as low as those that a batch job has logged.
         """
         if self.table.has_batch(batch_id):
             return 0
-        fresh = outcomes.where(self._accepts)
-        by_batch_jobs = (m["n_requests"] for m in self.table.commits() if m["batch_id"] is None)
-        if batch_id is None or any(by_batch_jobs):
+        totals, fresh = self.table.latest()["totals"], self._entries_of(outcomes)
+        peaks = {"max_id": F.max(self._id)}
+        if batch_id is None:
             fresh = self.table.missing(fresh, ["request_id"])
-        numbered = with_position(fresh, ["received_at", "request_id"], "entity_id", self._next_id())
+            peaks["max_batch_request"] = F.max("request_id")
+        elif "max_batch_request" in totals:
+            is_later = F.col("request_id") > totals["max_batch_request"]
+            earlier = self.table.missing(fresh.where(~is_later), ["request_id"])
+            fresh = fresh.where(is_later).unionByName(earlier)
+
+        order = [
+            name for name in ("received_at", "request_id", "event_no") if name in fresh.columns
+        ]
+        first_id = totals.get("max_id", FIRST_ENTITY_ID - 1) + 1
+        numbered = with_position(fresh, order, self._id, first_id)
         if numbered.isEmpty():
             return 0
-        texts = {
-            column: F.when(F.col("lang") == lang, F.col("processed_text"))
-            for lang, column in TEXT_COLUMNS.items()
-        }
-        rows = numbered.withColumns({**texts, "ts": F.col("received_at")}).to(self.table.schema)
-        return self.table.append(rows, batch_id, **_commit_totals())
-
-    def _next_id(self) -> int:
-        used = (mark["max_id"] for mark in self.table.commits() if mark["n_rows"])
-        return max(used, default=FIRST_ENTITY_ID - 1) + 1
+        rows = numbered.withColumn("ts", F.col("received_at")).to(self.table.schema)
+        return self.table.append(rows, batch_id, **peaks)
 
 
-def _commit_totals() -> dict[str, Column]:
-    return {"max_id": F.max("entity_id"), "n_requests": F.count("request_id")}
+def _texts_where(accepts: Column) -> Callable[[DataFrame], DataFrame]:
+    texts = {
+        column: F.when(F.col("lang") == lang, F.col("processed_text"))
+        for lang, column in TEXT_COLUMNS.items()
+    }
+    return lambda outcomes: outcomes.where(accepts).withColumns(texts).drop("processed_text")
 
 
 def prediction_log(spark: SparkSession, folder: str) -> RequestLog:
     """The log of accepted requests in ``folder``."""
-    accepts = F.col("error_code").isNull()
-    return RequestLog(spark, f"{folder}/prediction_log", schemas.PREDICTION_LOG, accepts)
+    accepted = _texts_where(F.col("error_code").isNull())
+    return RequestLog(spark, f"{folder}/prediction_log", schemas.PREDICTION_LOG, accepted)
 
 
 def drift_log(spark: SparkSession, folder: str) -> RequestLog:
     """The log of drifted requests in ``folder``."""
-    accepts = F.col("error_code") == DRIFTED
-    return RequestLog(spark, f"{folder}/drift_log", schemas.DRIFT_LOG, accepts)
+    drifted = _texts_where(F.col("error_code") == DRIFTED)
+    return RequestLog(spark, f"{folder}/drift_log", schemas.DRIFT_LOG, drifted)
+
+
+def service_log(spark: SparkSession, folder: str) -> RequestLog:
+    """The log of service events in ``folder``, which the dashboards read."""
+    return RequestLog(spark, f"{folder}/service_logs", SERVICE_EVENTS, triage_events)
 
 
 def both_logs(spark: SparkSession, folder: str) -> dict[str, RequestLog]:
-    """The two logs in ``folder``, by table name."""
+    """The two logs of texts in ``folder``, by table name."""
     return {"prediction_log": prediction_log(spark, folder), "drift_log": drift_log(spark, folder)}
 
 
+def all_logs(spark: SparkSession, folder: str) -> dict[str, RequestLog]:
+    """The two logs of texts and the service log in ``folder``, by table name."""
+    return {**both_logs(spark, folder), "service_logs": service_log(spark, folder)}
+
+
 def seed_from(spark: SparkSession, data_dir: str, logs: Mapping[str, RequestLog]) -> None:
     """Start each log that does not exist yet as a copy of the data folder's table of its name."""
     map_concurrently(spark, lambda name: logs[name].seed(read_table(spark, data_dir, name)), logs)

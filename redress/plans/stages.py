@@ -8,6 +8,7 @@ from types import TracebackType
 from pyspark.sql import DataFrame, SparkSession
 
 from redress.sources.files import find_document, fingerprint, write_document
+from redress.sources.stored import read_stored
 
 logger = logging.getLogger(__name__)
 
@@ -54,8 +55,9 @@ class StagedRun:
         return f"{self.folder}/{name}"
 
     def read(self, name: str) -> DataFrame:
-        """The Parquet table that a stage wrote."""
-        return self.spark.read.parquet(self.path(name))
+        """The table that a stage wrote or published."""
+        published = read_stored(self.spark, self.path(name))
+        return self.spark.read.parquet(self.path(name)) if published is None else published
 
     def stage(self, name: str, work: Callable[[str], dict]) -> dict:
         """Call ``work`` with the stage's path, unless that is done, and return what it reported."""

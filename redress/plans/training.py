@@ -18,6 +18,7 @@ from redress.plans.registry import Registry
 from redress.plans.stages import StagedRun, signature_of
 from redress.session import map_concurrently
 from redress.sources import schemas
+from redress.sources.features import read_features
 from redress.sources.parquet import read_parquet
 from redress.sources.stored import AppendOnlyTable
 
@@ -102,10 +103,10 @@ def train_routing(
 
     Returns one row per target and candidate. A second call refits only what had not finished.
     """
-    labeled = read_parquet(spark, paths.features, schemas.LABELED_COMPLAINTS)
     catalog = read_parquet(spark, paths.catalog, schemas.LABEL_CATALOG)
 
     def train(config: TrainingConfig) -> DataFrame:
+        labeled = read_features(spark, paths.features, config.years)
         examples = partial(balanced_examples, labeled, catalog, config)
         folder = f"{output_dir}/{config.target}"
         with StagedRun(spark, folder, [paths.features, paths.catalog], config) as run:
@@ -131,7 +132,8 @@ def train_baselines(
     contest = Contest(target, BASELINE_CANDIDATES, "macro", BASELINE_ACCURACY_FLOOR, min_f1=-1.0)
 
     def examples() -> DataFrame:
-        english = labeled.where(sampling.in_years(years)).select(
+        period = read_features(spark, features_path, years).where(sampling.in_years(years))
+        english = period.select(
             "entity_id",
             F.lit(ENGLISH).alias("lang"),
             F.col("complaint_english").alias("narrative"),

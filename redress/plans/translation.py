@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from redress.functions.text import digest, is_missing, leading_words
 from redress.operators.partitioning import fits_broadcast, join_groups
 from redress.sources.csv import read_csv, write_csv
+from redress.sources.parquet import write_parquet
 from redress.sources.schemas import STRING, schema_of
 from redress.sources.stored import AppendOnlyTable
-from redress.sources.workspace import checkpoint
+from redress.sources.workspace import checkpoint, new_folder
 
 # Each task calls this once, to load a function from English texts to their Hindi translations.
 TranslatorLoader = Callable[[], Callable[[list[str]], list[str]]]
@@ -87,6 +88,12 @@ def _translate(
     pending = checkpoint(sources)
     n_commits = math.ceil(pending.count() / texts_per_commit)
     cores = sources.sparkSession.sparkContext.defaultParallelism
+    if n_commits > 1:
+        portioned = pending.withColumn("portion", F.pmod(F.xxhash64("source"), F.lit(n_commits)))
+        folder = new_folder(sources.sparkSession, "pending-translations")
+        pending = write_parquet(portioned.repartition("portion"), folder, ["portion"])
     for portion in range(n_commits):
-        texts = pending.where(F.pmod(F.xxhash64("source"), F.lit(n_commits)) == portion)
-        memory.append(texts.repartition(cores).withColumn("translation", translate("source")))
+        texts = pending.where(F.col("portion") == portion) if n_commits > 1 else pending
+        memory.append(
+            texts.repartition(cores).select("source", translate("source").alias("translation"))
+        )

@@ -9,12 +9,13 @@ from redress.operators import duplicates, filtering, labels, slicing, validation
 from redress.operators.language import is_supported
 from redress.operators.lexicon import Lexicon
 from redress.operators.partitioning import spread
-from redress.plans import curation, translation
+from redress.plans import curation, language_screening, translation
 from redress.plans.stages import publish_report
+from redress.session import run_concurrently
 from redress.sources import schemas
 from redress.sources.csv import read_csv, write_csv
+from redress.sources.features import feature_table
 from redress.sources.parquet import read_table, stream_table, table_path
-from redress.sources.stored import AppendOnlyTable
 from redress.sources.workspace import new_folder
 from redress.streaming.ingest import ComplaintIngest
 
@@ -69,6 +70,21 @@ def join_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return filtering.kept_by_both(eligible, tagged.where(is_supported(F.col("lang"))))
 
 
+def screen_with_learned_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which complaints and requests a learned detector keeps, beside the stop-word rule."""
+    folder = new_folder(spark, "language-screening")
+    names = ("documents", "labeled_complaints", "intake_requests", "lexicon")
+    documents, labeled, requests, lexicon = (read_table(spark, data_dir, name) for name in names)
+    _, validated = run_concurrently(
+        spark,
+        lambda: language_screening.learn_detector(documents, labeled, f"{folder}/detector"),
+        lambda: _validate(spark, data_dir, folder),
+    )
+    return language_screening.screen(
+        validated, requests, Lexicon(lexicon), f"{folder}/detector", folder
+    )
+
+
 def curation_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows each step of the daily run leaves and removes."""
     lexicon = Lexicon(read_table(spark, data_dir, "lexicon"))
@@ -79,7 +95,7 @@ def load_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the feature table after loading the curated complaints, twice over."""
     folder = new_folder(spark, "features")
     stored = read_table(spark, data_dir, "labeled_complaints")
-    target = AppendOnlyTable(spark, f"{folder}/features", schemas.LABELED_COMPLAINTS)
+    target = feature_table(spark, f"{folder}/features")
     target.seed(stored)
     offered = curation.as_features(curate_complaints(spark, data_dir))
     for attempt in ("first_load", "second_load"):

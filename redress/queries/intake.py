@@ -51,13 +51,27 @@ def triage_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     request_logs.seed_from(spark, data_dir, logs)
     screening, router = _screening_and_router(spark, data_dir)
     outcomes = triage.triage(_requests(spark, data_dir), screening, router, logs, folder)
-    return outcomes.drop("received_at")
+    return outcomes.drop("received_at", "most_similar_ref_id")
+
+
+def triage_service_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events that triaging a batch adds to a copy of the service log, for the dashboards."""
+    folder = new_folder(spark, "triage")
+    logs = request_logs.all_logs(spark, folder)
+    request_logs.seed_from(spark, data_dir, logs)
+    triage.triage(_requests(spark, data_dir), *_screening_and_router(spark, data_dir), logs, folder)
+    triage.write_dashboard(logs["service_logs"], folder)
+    added = logs["service_logs"].read().dropna(subset=["request_id"])
+    return added.select(
+        *("request_id", "event_type", "log_id", "ts", "severity", "lang", "event_count"),
+        *("max_cosine_similarity", "most_similar_ref_id"),
+    )
 
 
 def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intake flow over arriving files: each request's outcome and its one log entry, if any."""
     folder = new_folder(spark, "live-triage")
-    job = LiveTriage(spark, folder, *_screening_and_router(spark, data_dir))
+    job = LiveTriage(spark, folder, *_screening_and_router(spark, data_dir, exact_scores=False))
     request_logs.seed_from(spark, data_dir, job.logs)
     return job.catch_up(stream_table(spark, data_dir, "intake_requests")).select(
         "request_id", "lang", "error_code", "processed_text", "logged_in", "entity_id", *TARGETS
@@ -67,7 +81,7 @@ def stream_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the prediction log after appending the accepted requests, twice over."""
     requests = intake.without_redeliveries(_requests(spark, data_dir))
-    outcomes = triage.decide(requests, *_screening_and_router(spark, data_dir))
+    outcomes = triage.decide(requests, *_screening_and_router(spark, data_dir, exact_scores=False))
     logged = _append_twice(spark, data_dir, "prediction_log", outcomes)
     return logged.select("entity_id", "request_id", *TEXT_COLUMNS.values(), *TARGETS)
 
@@ -75,7 +89,7 @@ def append_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_drift_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that appending the drifted requests, twice over, adds to a copy of the drift log."""
     requests = intake.without_redeliveries(_requests(spark, data_dir))
-    outcomes = Screening.load(spark, data_dir).apply(requests)
+    outcomes = Screening.load(spark, data_dir, exact_scores=False).apply(requests)
     logged = _append_twice(spark, data_dir, "drift_log", outcomes)
     return logged.dropna(subset=["request_id"]).select("request_id", *schemas.DRIFT_LOG.names)
 
@@ -118,9 +132,13 @@ def _normalized(spark: SparkSession, data_dir: str, mask_first: bool) -> DataFra
     return intake.normalize(tagged, lexicon, rules, mask_first)
 
 
-def _screening_and_router(spark: SparkSession, data_dir: str) -> tuple[Screening, Router]:
+def _screening_and_router(
+    spark: SparkSession, data_dir: str, exact_scores: bool = True
+) -> tuple[Screening, Router]:
     screening, router = run_concurrently(
-        spark, lambda: Screening.load(spark, data_dir), lambda: saved_router(spark, data_dir)
+        spark,
+        lambda: Screening.load(spark, data_dir, exact_scores=exact_scores),
+        lambda: saved_router(spark, data_dir),
     )
     return screening, router
 

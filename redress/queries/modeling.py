@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 from redress.models import language_id, softmax
 from redress.models.candidates import Candidate, load_classifier
 from redress.models.classifier import Classifier
+from redress.models.linear import save_classes
+from redress.models.naive_bayes import naive_bayes_classes
 from redress.models.router import Router
 from redress.models.tfidf import Vocabulary
 from redress.operators import labels, sampling
 from redress.operators.lexicon import Lexicon
 from redress.operators.partitioning import spread
-from redress.plans import fair_training, keywords, training
+from redress.plans import fair_training, keywords, routing, training
 from redress.session import map_concurrently
+from redress.sources.features import read_features
 from redress.sources.parquet import read_table, table_path
 from redress.sources.workspace import new_folder
 
@@ -49,7 +52,10 @@ def extract_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_bayes_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the naive Bayes product classifier learns from the training years."""
-    parameters = _saved_product_model(spark, data_dir, "naive_bayes").parameters(spark)
+    rows = _training_years(spark, data_dir)
+    vocabulary = Vocabulary.fit(rows, ENGLISH_TEXT)
+    classes = naive_bayes_classes(rows, ENGLISH_TEXT, "product", vocabulary)
+    parameters = save_classes(classes, vocabulary, new_folder(spark, "naive_bayes"))
     return parameters.toDF("product", "term", "log_likelihood", "log_prior")
 
 
@@ -108,6 +114,15 @@ def train_routing_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return board.select("target", "candidate", *_SCORE_COLUMNS, "promoted", "n_alerts")
 
 
+def route_with_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw narrative, labeled by the models that a training run promoted to the registry."""
+    folder = new_folder(spark, "routing-models")
+    paths, export = _training_paths(data_dir, folder), table_path(data_dir, "complaints")
+    training.train_routing(spark, paths, folder)
+    routed = routing.route_export(spark, paths.registry, export, f"{folder}/routing")
+    return routed.drop(*(f"{target}_model_version" for target in labels.TARGETS))
+
+
 def train_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted trees against naive Bayes on English narratives, compared by macro F1."""
     folder = new_folder(spark, "baseline-models")
@@ -145,7 +160,8 @@ def _labeled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_years(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(_labeled(spark, data_dir).where(sampling.in_years()))
+    path = table_path(data_dir, "labeled_complaints")
+    return spread(read_features(spark, path, sampling.TRAINING_YEARS).where(sampling.in_years()))
 
 
 def _other_years(spark: SparkSession, data_dir: str) -> DataFrame:

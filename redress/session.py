@@ -12,6 +12,14 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
 
+# Streams remember every id they have seen, which outgrows the heap.
+STATE_STORE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # No result depends on these settings; they only make the jobs cheaper to run.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,11 +30,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Jobs of many stages would otherwise compile the same generated classes again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams remember every id they have seen, which outgrows the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

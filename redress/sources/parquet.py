@@ -1,29 +1,38 @@
 """Parquet tables, read against a declared schema as a batch or as a stream of files."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from redress.sources import schemas
 from redress.sources.files import claim, is_file
-from redress.sources.stored import AppendOnlyTable
+from redress.sources.stored import read_stored
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet(
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    partitions: Mapping[str, tuple[int, int]] | None = None,
+) -> DataFrame:
     """Read a file or folder, failing at once if it is unreadable or lacks a declared column.
 
-    Spark alone would fill a missing column with nulls. Of a folder that an ``AppendOnlyTable``
-    wrote, only the committed versions are read.
+    Spark alone would fill a missing column with nulls. Of a stored table, the current committed
+    rows are read. Where the table has a column named in ``partitions``, only the folders from its
+    first to its last value are opened.
     """
-    stored = spark.read.parquet(path)
-    schemas.require_columns(stored.schema, schema, path)
-    if "version" in stored.columns and (table := AppendOnlyTable(spark, path, schema)).commits():
-        return table.read()
-    if any(stored.schema[field.name].dataType != field.dataType for field in schema):
-        stored = spark.read.schema(schema).parquet(path)
-    return stored.selectExpr(*schema.names)
+    rows = read_stored(spark, path)
+    if rows is None:
+        rows = spark.read.parquet(path)
+        schemas.require_columns(rows.schema, schema, path)
+        if any(rows.schema[field.name].dataType != field.dataType for field in schema):
+            rows = spark.read.schema(schema).parquet(path)
+    schemas.require_columns(rows.schema, schema, path)
+    for name in (partitions or {}).keys() & rows.columns:
+        rows = rows.where(rows[name].between(*partitions[name]))
+    return rows.selectExpr(*schema.names)
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

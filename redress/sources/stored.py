@@ -1,105 +1,193 @@
-"""Parquet sinks whose changes appear whole or not at all.
+"""Parquet sinks whose changes appear whole or not at all, at a cost that follows the change.
 
-Each change is written to the next ``version=N`` folder and counts once its commit mark is there.
-Readers ignore an unmarked folder and the next attempt overwrites it, so a stopped job can simply
-be started again. Nothing is renamed or removed, which also suits object stores. A table must have
-one writer at a time.
+Each change is written to a folder of its own and counts once the commit mark in ``version=N`` is
+there, so a stopped job can simply be started again. A mark lists all folders in use, so only the
+last one is read. Now and then the newest folders are copied into one, which keeps that list short.
+No committed folder is renamed or removed. A table must have one writer at a time.
 """
 
-from collections.abc import Iterable, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redress.sources.counters import Counters
-from redress.sources.files import claim, find_document, write_document
-from redress.sources.schemas import require_schema
+from redress.sources.files import claim, find_document, is_file, write_document
+from redress.sources.schemas import BOOLEAN, LONG, extended, require_schema
 
-N_BUCKETS = 4096
+# The newest folders are merged once this many of them hold twice the rows of the oldest among them.
+FOLDERS_PER_MERGE = 8
 
 
 class _VersionedTable:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    """``span`` names a whole-number column whose range is kept per folder, to skip folders by."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, span: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._commits: list[dict] = []
-
-    def commits(self) -> list[dict]:
-        """The commit mark of every version so far, oldest first."""
-        while (mark := find_document(self.spark, self._mark(len(self._commits)))) is not None:
-            self._commits.append(mark)
-        return self._commits
+        self.keys: list[str] = []
+        self._span = span
+        self._stored_schema = schema
+        self._partitions: Mapping[str, str] = {}
+        self._mark = {"version": -1, "batch_id": None, "totals": {}, "parts": []}
+
+    def latest(self) -> dict:
+        """The last commit mark, found by doubling and halving steps; versions start at 0."""
+        step, is_doubling = 1, True
+        while step:
+            mark = find_document(self.spark, _mark_path(self.path, self._mark["version"] + step))
+            self._mark = mark or self._mark
+            is_doubling = is_doubling and mark is not None
+            step = step * 2 if is_doubling else step // 2
+        return self._mark
+
+    def n_versions(self) -> int:
+        """How many changes have been committed."""
+        return self.latest()["version"] + 1
 
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this micro-batch of a stream is already stored."""
-        return batch_id is not None and any(c["batch_id"] == batch_id for c in self.commits())
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+        last = self.latest()["batch_id"]
+        return batch_id is not None and last is not None and batch_id <= last
 
-    def _mark(self, version: int) -> str:
-        return f"{self._folder(version)}/_commit.json"
+    def superseded_folders(self, since_version: int = 0) -> list[str]:
+        """Folders whose Parquet files the table no longer reads, for a retention job to expire."""
+        versions = range(since_version, self.n_versions())
+        marks = (find_document(self.spark, _mark_path(self.path, version)) for version in versions)
+        written = {part["folder"] for mark in marks for part in mark["parts"]}
+        in_use = {part["folder"] for part in self._mark["parts"]}
+        return [f"{self.path}/{folder}" for folder in sorted(written - in_use)]
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         require_schema(rows.schema, self.schema, f"the data offered to {self.path}")
         return rows.select(self.schema.names)
 
     def _record(self, values: dict) -> DataFrame:
-        cells = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in self.schema]
+        fields = self._stored_schema
+        cells = [F.lit(values.get(f.name)).cast(f.dataType).alias(f.name) for f in fields]
         return self.spark.range(1, numPartitions=1).select(cells)
 
-    def _read(self, folders: Iterable[str]) -> DataFrame:
-        paths = list(folders)
+    def _read(self, parts: Iterable[dict]) -> DataFrame:
+        paths = [f"{self.path}/{part['folder']}" for part in parts]
+        reader = self.spark.read.schema(self._stored_schema)
         if not paths:
             return self._record({}).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _commit(
-        self,
-        rows: DataFrame,
-        batch_id: int | None,
-        partition_by: Sequence[str] = (),
-        **totals: Column,
-    ) -> int:
-        version = len(self.commits())
-        if version == 0:
+        if self._partitions:
+            return reduce(DataFrame.unionByName, map(reader.parquet, paths))
+        return reader.parquet(*paths)
+
+    def _parts_around(self, rows: DataFrame) -> list[dict]:
+        """The folders that can hold a value of the ``span`` column that ``rows`` have."""
+        parts = self.latest()["parts"]
+        if self._span not in rows.columns:
+            return parts
+        parts = [part for part in parts if part.get("low", 0) is not None]
+        if not parts:
+            return []
+        low, high = rows.agg(F.min(self._span), F.max(self._span)).first()
+        if low is None:
+            return []
+        return [p for p in parts if p.get("low", high) <= high and p.get("high", low) >= low]
+
+    def _merge_parts(self, parts: list[dict]) -> DataFrame:
+        return self._read(parts)
+
+    def _compacted_parts(self) -> list[dict]:
+        """The folders in use, after merging the newest if they are many and of like size."""
+        parts = self._mark["parts"]
+        for first in range(len(parts) - FOLDERS_PER_MERGE + 1):
+            if 2 * parts[first]["n_rows"] <= sum(part["n_rows"] for part in parts[first:]):
+                merged = self._merge_parts(parts[first:]).hint("rebalance")
+                return [*parts[:first], self._write(merged, f"_merged/{uuid.uuid4().hex}")]
+        return parts
+
+    def _write(self, rows: DataFrame, folder: str, mode: str = "error", **totals: Column) -> dict:
+        counters, totals = Counters(), {"n_rows": F.count("*"), **totals}
+        if self._span:
+            totals |= {"low": F.min(self._span), "high": F.max(self._span)}
+        placed = rows.withColumns({name: F.expr(sql) for name, sql in self._partitions.items()})
+        writer = counters.watch(placed, **totals).write.mode(mode).partitionBy(*self._partitions)
+        writer.parquet(f"{self.path}/{folder}")
+        return {"folder": folder, **counters.values()}
+
+    def _next_version(self) -> int:
+        if not self.n_versions():
             claim(self.spark, self.path)
-        folder, counters = claim(self.spark, self._folder(version)), Counters()
-        watched = counters.watch(rows, n_rows=F.count("*"), **totals)
-        watched.write.mode("overwrite").partitionBy(*partition_by).parquet(folder)
-        mark = {"batch_id": batch_id, **counters.values()}
-        write_document(self.spark, self._mark(version), mark)
-        return mark["n_rows"]
+        return self._mark["version"] + 1
+
+    def _commit(self, parts: list[dict], batch_id: int | None, totals: dict) -> None:
+        mark = {
+            "version": self._mark["version"] + 1,
+            "batch_id": self._mark["batch_id"] if batch_id is None else batch_id,
+            "totals": totals,
+            "parts": [part for part in parts if part["n_rows"]],
+            "keys": self.keys,
+            "partitions": dict(self._partitions),
+            "schema": self.schema.jsonValue(),
+        }
+        write_document(self.spark, _mark_path(self.path, mark["version"]), mark)
 
 
 class AppendOnlyTable(_VersionedTable):
-    """A table that only grows; stored rows are never rewritten."""
+    """A table that grows, or is replaced as a whole; a stored row never changes.
+
+    ``partitions`` maps the name of each folder level to the SQL that computes it from a row.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        span: str | None = None,
+        partitions: Mapping[str, str] | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, span)
+        self._partitions = partitions or {}
 
     def read(self) -> DataFrame:
         """All committed rows."""
-        marks = enumerate(self.commits())
-        return self._read(self._folder(version) for version, mark in marks if mark["n_rows"])
+        return self.read_with_partitions().select(self.schema.names)
+
+    def read_with_partitions(self) -> DataFrame:
+        """All committed rows with their partition columns, on which a filter skips folders."""
+        return self._read(self.latest()["parts"])
 
-    def read_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one micro-batch added."""
-        marks = enumerate(self.commits())
-        return self._read(self._folder(v) for v, mark in marks if mark["batch_id"] == batch_id)
+    def read_last(self) -> DataFrame:
+        """The rows that the last change added."""
+        mark = self.latest()
+        return self._read(p for p in mark["parts"] if p["folder"] == f"version={mark['version']}")
 
-    def seed(self, rows: DataFrame, **totals: Column) -> None:
+    def seed(self, rows: DataFrame, **peaks: Column) -> None:
         """Start the table as a copy of ``rows``, unless it already exists."""
-        if not self.commits():
-            self.append(rows, **totals)
+        if not self.n_versions():
+            self.append(rows, **peaks)
 
-    def append(self, rows: DataFrame, batch_id: int | None = None, **totals: Column) -> int:
+    def append(self, rows: DataFrame, batch_id: int | None = None, **peaks: Column) -> int:
         """Add ``rows`` and return their number; a replayed ``batch_id`` adds nothing.
 
-        ``totals`` are aggregates over the new rows, kept in the commit mark.
+        ``peaks`` are aggregates over the new rows; the mark's ``totals`` keep the highest so far.
         """
         if self.has_batch(batch_id):
             return 0
-        return self._commit(self._conform(rows), batch_id, **totals)
+        added = self._write_version(rows, **peaks)
+        totals = dict(self._mark["totals"])
+        for name in (name for name in peaks if added[name] is not None):
+            totals[name] = max(added[name], totals.get(name, added[name]))
+        self._commit([*self._compacted_parts(), added], batch_id, totals)
+        return added["n_rows"]
+
+    def replace(self, rows: DataFrame) -> int:
+        """Publish ``rows`` as the whole table; until that is done, readers see the old ones."""
+        added = self._write_version(rows)
+        self._commit([added], None, {})
+        return added["n_rows"]
 
     def append_record(self, **values: object) -> None:
         """Add a single row, given as a literal or an expression per column."""
@@ -107,14 +195,22 @@ class AppendOnlyTable(_VersionedTable):
 
     def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose key the table lacks."""
-        return rows.join(self.read().select(*keys).dropna(), list(keys), "left_anti")
+        parts = self._parts_around(rows.select(*keys))
+        if not parts:
+            return rows
+        return rows.join(self._read(parts).select(*keys).dropna(), list(keys), "left_anti")
+
+    def _write_version(self, rows: DataFrame, **totals: Column) -> dict:
+        rows, folder = self._conform(rows), f"version={self._next_version()}"
+        claim(self.spark, f"{self.path}/{folder}")
+        return self._write(rows, folder, "overwrite", **totals)
 
 
 class KeyedTable(_VersionedTable):
     """A table with one row per non-null key, in which rows can be replaced and removed.
 
-    ``locality`` is a whole number, computed from the key, that rows changing together tend to
-    share. It picks one of ``N_BUCKETS`` folders, and a merge rewrites only the ones it touches.
+    A change stores only the rows and removals that it brings, and reading takes the last word on
+    each key. The changes lie in hidden folders, since a plain Parquet reader would misread them.
     """
 
     def __init__(
@@ -123,62 +219,63 @@ class KeyedTable(_VersionedTable):
         path: str,
         schema: StructType,
         keys: Sequence[str],
-        locality: Column,
+        span: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, span)
         self.keys = list(keys)
-        self._bucket = F.pmod(locality, F.lit(N_BUCKETS))
+        self._stored_schema = extended(schema, _version=LONG, _removed=BOOLEAN)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._read(self._current_folders().values())
+        return self._current(self._merge_parts(self.latest()["parts"]))
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows of the given keys, reading only their buckets."""
-        return self._read_buckets(self._buckets_of(keys)).join(keys, self.keys, "left_semi")
+        """The current rows of the given keys, from the folders whose range they touch."""
+        stored = self._read(self._parts_around(keys)).join(keys, self.keys, "left_semi")
+        return self._current(self._last_words(stored))
 
     def merge(self, rows: DataFrame, batch_id: int, keys: DataFrame | None = None) -> None:
         """Insert or replace ``rows``; a replayed ``batch_id`` changes nothing.
 
         ``keys`` may name more keys than ``rows`` holds; the others are removed.
         """
-        keys = rows if keys is None else keys
-        touched = [] if self.has_batch(batch_id) else self._buckets_of(keys)
-        if not touched:
+        if self.has_batch(batch_id):
             return
-        unchanged = self._read_buckets(touched).join(keys, self.keys, "left_anti")
-        merged = unchanged.unionByName(self._conform(rows)).withColumn("bucket", self._bucket)
-        self._commit(
-            merged.repartitionByRange("bucket", *self.keys),
-            batch_id,
-            partition_by=["bucket"],
-            touched=F.lit(touched),
-            filled=F.collect_set("bucket"),
-        )
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that later merges have replaced, for a retention job to expire."""
-        written = (
-            self._bucket_folder(version, bucket)
-            for version, mark in enumerate(self.commits())
-            for bucket in mark["filled"]
-        )
-        return sorted(set(written) - set(self._current_folders().values()))
-
-    def _bucket_folder(self, version: int, bucket: int) -> str:
-        return f"{self._folder(version)}/bucket={bucket}"
-
-    def _current_folders(self) -> dict[int, str]:
-        folders: dict[int, str] = {}
-        for version, mark in enumerate(self.commits()):
-            for bucket in mark["touched"]:
-                folders.pop(bucket, None)
-            folders |= {bucket: self._bucket_folder(version, bucket) for bucket in mark["filled"]}
-        return folders
-
-    def _buckets_of(self, keys: DataFrame) -> list[int]:
-        return keys.agg(F.collect_set(self._bucket)).first()[0]
-
-    def _read_buckets(self, buckets: Iterable[int]) -> DataFrame:
-        folders = self._current_folders()
-        return self._read(folders[bucket] for bucket in buckets if bucket in folders)
+        change = self._conform(rows).withColumn("_removed", F.lit(False))
+        if keys is not None:
+            gone = keys.select(*self.keys, F.lit(True).alias("_removed"))
+            change = change.unionByName(gone.join(rows, self.keys, "left_anti"), True)
+        change = change.withColumn("_version", F.lit(self._next_version()).cast("long"))
+        added = self._write(change, f"_changes/{uuid.uuid4().hex}")
+        self._commit([*self._compacted_parts(), added], batch_id, {})
+
+    def _merge_parts(self, parts: list[dict]) -> DataFrame:
+        """The last word on each key. The oldest folder is the largest, and is only filtered."""
+        oldest, newer = self._read(parts[:1]), self._read(parts[1:])
+        if len(parts) < 2:
+            return oldest
+        return oldest.join(newer, self.keys, "left_anti").unionByName(self._last_words(newer))
+
+    def _last_words(self, changes: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*changes.columns), "_version").alias("last")
+        return changes.groupBy(self.keys).agg(last).select("last.*")
+
+    def _current(self, last_words: DataFrame) -> DataFrame:
+        return last_words.where(~F.col("_removed")).select(self.schema.names)
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current rows of the stored table of either kind in ``path``; None if there is none."""
+    first = None if is_file(spark, path) else find_document(spark, _mark_path(path, 0))
+    if first is None:
+        return None
+    mark = _VersionedTable(spark, path, StructType()).latest()
+    schema = StructType.fromJson(mark["schema"])
+    if mark["keys"]:
+        return KeyedTable(spark, path, schema, mark["keys"]).read()
+    table = AppendOnlyTable(spark, path, schema, partitions=mark["partitions"])
+    return table.read_with_partitions()
+
+
+def _mark_path(path: str, version: int) -> str:
+    return f"{path}/version={version}/_commit.json"

@@ -13,9 +13,6 @@ from redress.sources.stored import KeyedTable
 from redress.sources.workspace import checkpoint
 from redress.streaming.job import StreamingJob
 
-# Ids rise with time, so a day's export falls into few blocks of this many ids.
-IDS_PER_BLOCK = 1 << 22
-
 
 class ComplaintIngest(StreamingJob):
     """Merges arriving complaints so that the table equals validating all of them at once.
@@ -51,5 +48,5 @@ class ComplaintIngest(StreamingJob):
         return self._validated.read()
 
     def _table(self, name: str, schema: StructType) -> KeyedTable:
-        block = F.expr(f"complaint_id div {IDS_PER_BLOCK}")
-        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, ["complaint_id"], block)
+        key = "complaint_id"
+        return KeyedTable(self.spark, f"{self.folder}/{name}", schema, [key], span=key)

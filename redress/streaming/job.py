@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from redress.session import STATE_STORE_SETTINGS
 from redress.sources.workspace import checkpoint
 
 
@@ -31,16 +32,28 @@ class StreamingJob(ABC):
         """What the job has stored so far."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for new files at an interval such as ``1 minute``, or else stop once caught up."""
+        """Look for new files at an interval such as ``1 minute``, or else stop once caught up.
+
+        State is kept in RocksDB, unless the session has chosen a store of its own.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self._store_whole)
             .trigger(**trigger)
-            .start()
         )
+        # A query copies the settings as it starts, so the caller's session is left as it was.
+        settings = stream.sparkSession.conf
+        lent = STATE_STORE_SETTINGS.keys() - settings.getAll.keys()
+        try:
+            for name in lent:
+                settings.set(name, STATE_STORE_SETTINGS[name])
+            return writer.start()
+        finally:
+            for name in lent:
+                settings.unset(name)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all files that have arrived and return the ``result``."""

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from redress.operators import drift, frozen_schema, service
 from redress.session import run_concurrently
@@ -48,21 +47,21 @@ class DriftMonitor(StreamingJob):
 
     def result(self) -> DataFrame:
         """The latest status, which before the first batch is that of an empty log."""
-        if commits := self.history.commits():
-            return self.history.read_batch(commits[-1]["batch_id"])
+        if self.history.n_versions():
+            return self.history.read_last()
         return self.transform(self.spark.createDataFrame([], DRIFT_LOG))
 
 
 class OutcomeCounter(StreamingJob):
-    """Keeps the service's hourly outcome counts, rewriting only the days that a batch touches."""
+    """Keeps the service's hourly outcome counts, writing only those that a batch changes."""
 
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str, remember_for: str | None = None) -> None:
         super().__init__(spark, folder)
         self._remember_for = remember_for
-        keys, day = ["window_start", "outcome"], F.unix_date(F.col("window_start").cast("date"))
-        self._counts = KeyedTable(spark, f"{folder}/hourly_counts", HOURLY_COUNT_SCHEMA, keys, day)
+        keys = ["window_start", "outcome"]
+        self._counts = KeyedTable(spark, f"{folder}/hourly_counts", HOURLY_COUNT_SCHEMA, keys)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """Count distinct entries per hour and outcome."""
@@ -88,7 +87,7 @@ class CategoryWatch(StreamingJob):
         super().__init__(spark, folder)
         keys, schema = ["column_name", "unexpected_value"], UNEXPECTED_VALUE_SCHEMA
         self.alerts = AppendOnlyTable(spark, f"{folder}/alerts", schema)
-        self._values = KeyedTable(spark, f"{folder}/values", schema, keys, F.hash("column_name"))
+        self._values = KeyedTable(spark, f"{folder}/values", schema, keys)
         self._expected = expected
 
     def transform(self, stream: DataFrame) -> DataFrame:

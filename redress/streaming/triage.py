@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from redress.models.router import Router
 from redress.operators import intake
-from redress.plans.request_logs import both_logs
+from redress.plans.request_logs import all_logs, both_logs
 from redress.plans.triage import OUTCOME_SCHEMA, Screening, decide
 from redress.session import map_concurrently
 from redress.sources.stored import AppendOnlyTable
@@ -24,9 +24,11 @@ class LiveTriage(StreamingJob):
         screening: Screening,
         router: Router,
         remember_for: str | None = None,
+        with_events: bool = False,
     ) -> None:
+        """``with_events`` adds the service log to the two logs of texts."""
         super().__init__(spark, folder)
-        self.logs = both_logs(spark, folder)
+        self.logs = (all_logs if with_events else both_logs)(spark, folder)
         self._outcomes = AppendOnlyTable(spark, f"{folder}/outcomes", OUTCOME_SCHEMA)
         self._screening = screening
         self._router = router
@@ -40,13 +42,13 @@ class LiveTriage(StreamingJob):
         """Store the outcomes and log from that copy, so that a replay decides nothing anew."""
         if not self._outcomes.has_batch(batch_id):
             self._outcomes.append(decide(batch, self._screening, self._router), batch_id)
-        outcomes = self._outcomes.read_batch(batch_id)
+        outcomes = self._outcomes.read_last()
         map_concurrently(self.spark, lambda log: log.append(outcomes, batch_id), self.logs.values())
 
     def result(self) -> DataFrame:
         """Every outcome, with the log that it is ``logged_in`` and its ``entity_id`` there."""
         entries = (
             log.read().select("request_id", F.lit(name).alias("logged_in"), "entity_id")
-            for name, log in self.logs.items()
+            for name, log in both_logs(self.spark, self.folder).items()
         )
         return self._outcomes.read().join(reduce(DataFrame.union, entries), "request_id", "left")
