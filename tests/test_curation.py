@@ -6,13 +6,14 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from redress.operators import duplicates, filtering, labels, quality, validation
 from redress.plans import curation, translation
 from redress.plans.stages import StagedRun
 from redress.queries import curation_sql
 from redress.sources import schemas
-from redress.sources.parquet import read_table
+from redress.sources.parquet import read_parquet, read_table
 from redress.sources.stored import AppendOnlyTable
 from tests.helpers import assert_matches_sql, column_of, table_of
 
@@ -147,6 +148,26 @@ def test_a_failed_run_publishes_nothing_and_resumes(spark, small_dir, tmp_path,
     assert outcome["stages"]["curated"]["rows_out"] == curated.count()
 
 
+def test_a_rerun_that_fails_while_writing_keeps_the_curated_table(
+    spark, small_dir, tmp_path, monkeypatch
+):
+    def run(run_date):
+        export = f"{small_dir}/complaints.parquet"
+        return curation.curate(spark, export, str(tmp_path), run_date, small_dir)
+
+    def failing(rows, _):
+        return rows.withColumn(
+            "state", F.when(rows.complaint_id % 9 == 0, F.raise_error("disk gone")).otherwise("x")
+        )
+
+    schema = run(TODAY).schema
+    monkeypatch.setattr(curation.abuse, "mask_narratives", failing)
+    with pytest.raises(Exception, match="disk gone"):
+        run(date(2020, 1, 1))
+    still_there = read_parquet(spark, f"{tmp_path}/curated", schema)
+    assert_matches_sql(still_there, small_dir, curation_sql.CURATED_COMPLAINTS)
+
+
 def test_a_stage_is_redone_for_other_input_or_settings(spark, small_dir, tmp_path):
     export, calls = tmp_path / "export.parquet", []
 

@@ -12,7 +12,7 @@ from redress.models.tfidf import Vocabulary
 from redress.operators import intake, routing, sampling
 from redress.plans import request_logs, triage
 from redress.queries import intake as queries
-from redress.queries import intake_sql, modeling
+from redress.queries import drift_sql, intake_sql, modeling
 from redress.sources import stored
 from redress.sources.parquet import read_table
 from tests.helpers import assert_same_rows, column_of, frame, records_of, run_sql
@@ -21,7 +21,9 @@ from tests.helpers import assert_same_rows, column_of, frame, records_of, run_sq
 def outcomes(spark, *requests):
     """Accepted English requests, each given as its id and the day it arrived."""
     ddl = ", ".join(field.simpleString().replace(":", " ") for field in triage.OUTCOME_SCHEMA)
-    rows = [(n, datetime(2024, 10, day), "EN", None, "text", 0.9, "p", "d") for n, day in requests]
+    rows = [
+        (n, datetime(2024, 10, day), "EN", None, "text", 0.9, 7, "p", "d") for n, day in requests
+    ]
     return frame(spark, ddl, rows)
 
 
@@ -85,6 +87,44 @@ def test_triage_agrees_with_its_steps_and_logs_each_request_once(spark, odd_dir,
     assert sum(report["outcomes"].values()) == len(rows)
 
 
+def test_the_dashboard_over_emitted_events_equals_the_triage_counts(spark, odd_dir, tmp_path):
+    screening, router = triage.Screening.load(spark, odd_dir), modeling.saved_router(spark, odd_dir)
+    log = request_logs.service_log(spark, str(tmp_path))
+    requests = read_table(spark, odd_dir, "intake_requests")
+    decided = triage.triage(requests, screening, router, {"service_logs": log}, str(tmp_path))
+    assert log.append(decided) == 0
+
+    counts = json.loads((tmp_path / "reports/triage.json").read_text())["outcomes"]
+    dashboard = triage.write_dashboard(log, str(tmp_path)).toPandas()
+    assert dashboard.n_requests.sum() == sum(counts.values()) - counts["malformed"]
+    assert dashboard.n_invalid.sum() == counts["not_admitted"] > 0
+    assert dashboard.n_drifted.sum() == counts["drifted"] > 0
+    assert set(dashboard.product_success_rate.dropna()) == {1.0}
+
+
+def test_each_request_logs_the_events_of_its_outcome(spark, odd_dir):
+    matches = {row[:2]: row[2:] for row in run_sql(odd_dir, drift_sql.DRIFT_VERDICTS)[1]}
+    expected = []
+    for key, _, lang, code in run_sql(odd_dir, intake_sql.ADMISSION_VERDICTS)[1]:
+        score, match, has_drifted = (None, None, False) if code else matches[key, lang]
+        applies = {
+            ("REQUEST-RECEIVED", "INFO", None, score, match): True,
+            ("Language-UNRECOGNISED", "WARNING", lang, None, None): lang not in ("EN", "HI"),
+            ("VALIDATION-ERROR", "WARNING", None, None, None): code,
+            ("DRIFT-DETECTED", "WARNING", None, None, None): has_drifted,
+            ("DRIFT-DETECTION-FAILED", "ERROR", None, None, None): not code and score is None,
+            ("PRODUCT-PREDICTION-SUCCESS", "INFO", None, None, None): not (code or has_drifted),
+            ("DEPARTMENT-PREDICTION-SUCCESS", "INFO", None, None, None): not (code or has_drifted),
+        }
+        expected += [(key, *event) for event in applies if applies[event] and code != 422]
+
+    events = queries.triage_service_events(spark, odd_dir)
+    assert_same_rows(events.drop("log_id", "ts", "event_count").collect(), expected)
+    ids = column_of(events, "log_id")
+    assert len(set(ids)) == len(ids)
+    assert min(ids) > max(entry["log_id"] for entry in records_of(odd_dir, "service_logs"))
+
+
 def test_triage_mostly_agrees_with_the_english_baseline(spark, medium_dir):
     train = read_table(spark, medium_dir, "labeled_complaints").where(sampling.in_years())
     vocabulary = Vocabulary.fit(train, "complaint_english")
@@ -94,6 +134,9 @@ def test_triage_mostly_agrees_with_the_english_baseline(spark, medium_dir):
     compared = baseline.predict(accepted, "processed_text", "second_opinion")
     assert compared.select(F.expr("avg(int(product = second_opinion))")).first()[0] > 0.5
 
+    streamed = queries.stream_triage(spark, medium_dir).drop("logged_in", "entity_id")
+    assert_same_rows(streamed.collect(), triaged.select(streamed.columns).collect())
+
 
 def test_appending_predictions_leaves_stored_rows_alone(spark, odd_dir):
     earlier = records_of(odd_dir, "prediction_log")

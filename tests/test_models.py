@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,16 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import functions as F
 
 from redress.kernels.tokens import Tokens
-from redress.models import language_id, softmax
+from redress.models import fair, language_id, softmax
 from redress.models.candidates import ALGORITHMS, Candidate, load_classifier
 from redress.models.encoders import ExternalEncoder, ProjectionEncoder
 from redress.models.naive_bayes import fit_naive_bayes
 from redress.models.router import Router
 from redress.models.tfidf import Vocabulary
+from redress.operators import sampling
 from redress.operators.lexicon import Lexicon
 from redress.plans import drift_baseline, keywords
-from redress.queries import curation, modeling, modeling_sql
+from redress.queries import curation, drift, modeling, modeling_sql
 from redress.sources.csv import read_csv, write_csv
 from redress.sources.parquet import read_table
 from tests.helpers import assert_matches_sql, column_of, frame, records_of, table_of
@@ -107,6 +109,7 @@ def test_the_router_knows_only_listed_labels_and_ties_go_to_the_lowest_index(spa
     router = Router.fit(labeled, table_of(spark, "label_catalog", entries))
     routed = router.route(frame(spark, "text string", [("same words",), (None,)]), F.col("text"))
     assert routed.collect() == [("same words", "zeta", "unused"), (None, None, None)]
+    assert routed._jdf.queryExecution().sparkPlan().toString().count("ArrowEvalPython") == 1
 
 
 def test_training_stops_early_and_keeps_the_best_epoch(spark):
@@ -135,6 +138,59 @@ def test_boosted_trees_beat_the_commonest_product_on_unseen_years(spark, medium_
     assert lead_over_commonest([(row.product, row.predicted_product) for row in rows]) >= 0.15
 
 
+def test_trees_can_use_a_term_that_is_far_from_the_most_typical(spark):
+    # Sixty words mark most rows of either label; the others differ in one faint word alone.
+    loud = {label: " ".join(f"{label}{n}" for n in range(60)) for label in ("aa", "bb")}
+    filler = " ".join(f"same{n}" for n in range(200))
+    texts = [(loud[label], label) for label in loud] * 40 + [
+        (f"{filler} faint", "aa"), (filler, "bb")
+    ] * 8
+    rows = frame(spark, EXAMPLE_DDL, [(n, "EN", *row) for n, row in enumerate(texts)])
+    candidate = Candidate("boosted_trees", {"n_trees": 2, "depth": 3})
+    model = candidate.fit(rows, "narrative", "label", Vocabulary.fit(rows, "narrative"))
+    assert model.predict(rows, "narrative", "guess").where("guess != label").isEmpty()
+
+
+def test_the_number_of_shards_changes_no_model(spark, small_dir, monkeypatch):
+    labeled = read_table(spark, small_dir, "labeled_complaints")
+    train, validation = map(sampling.one_row_per_language, sampling.train_and_validation(labeled))
+    trees, fitted = Candidate("boosted_trees", {"n_trees": 2, "depth": 2}), []
+    for rows_per_shard in (10**6, 40):
+        monkeypatch.setattr("redress.models.examples.MAX_ROWS_PER_SHARD", rows_per_shard)
+        linear = softmax.fit_by_epochs(train, validation, "narrative", "product", epochs=1).model
+        forest = trees.fit(train, "narrative", "product", linear.vocabulary)
+        fitted.append([linear.weights, linear.bias, *forest.stages[-1]])
+    assert fitted[0][0].any() and all(map(np.array_equal, *fitted))
+
+
+def test_naive_bayes_weights_for_very_many_products(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("redress.models.naive_bayes.MAX_CLASSES", 10)
+    same = {"feature_timestamp": datetime(2019, 1, 1), "complaint_english": "late fee"}
+    rows = [{**same, "entity_id": n, "product": f"p{n}"} for n in range(1_250)]
+    table_of(spark, "labeled_complaints", rows).write.parquet(
+        f"{tmp_path}/labeled_complaints.parquet"
+    )
+    found = modeling.naive_bayes_weights(spark, str(tmp_path)).toPandas()
+    assert len(found) == 2_500
+    np.testing.assert_allclose(
+        found[["log_likelihood", "log_prior"]], [np.log([0.5, 0.0008])] * 2_500
+    )
+
+
+def test_a_slice_of_one_row_is_not_exempt_from_the_constraint(spark):
+    lone = frame(spark, EXAMPLE_DDL, [(999, "EN", TOPICS["cards"] + " lien", "rare")])
+    constraint = fair.FairnessConstraint(("label",), plain_epochs=1, constrained_epochs=2)
+    fit = fair.fit_fair(
+        examples(spark).union(lone), examples(spark), "narrative", "label", constraint
+    )
+    before, after = (
+        m.predict(lone, "narrative", "guess").first() for m in (fit.unconstrained, fit.constrained)
+    )
+    assert (
+        before.guess, after.guess
+    ) == ("cards", "rare") and ("label", "rare") in fit.slice_weights
+
+
 def test_a_classifier_trained_in_shards_serves_both_languages(spark, medium_dir, monkeypatch):
     monkeypatch.setattr("redress.models.examples.MIN_ROWS_PER_SHARD", 200)
     rows = modeling.bilingual_classifier(spark, medium_dir).collect()
@@ -184,9 +240,25 @@ def test_no_document_is_tagged_with_the_help_of_its_own_label(spark, tmp_path):
     assert column_of(tagged, "predicted_lang") == ["IT", "DE", None, None]
 
 
+def test_the_learned_detector_keeps_what_the_rule_keeps_and_little_else(spark, large_dir):
+    rows = curation.screen_with_learned_language(spark, large_dir).toPandas()
+    assert not rows.duplicated(["source", "record_id"]).any()
+    assert rows.kept.equals(rows.passes_other_rules & rows.lang.isin(["EN", "HI"]))
+    groups = [
+        g for g in rows[rows.passes_other_rules].groupby(["source", "rule_lang"]) if len(g[1]) >= 20
+    ]
+    assert len(groups) >= 6
+    for (source, by_rule), own in groups:
+        if by_rule in ("EN", "HI"):
+            assert (own.lang == by_rule).mean() >= 0.95, (source, by_rule)
+        else:
+            assert own.kept.mean() <= 0.15, (source, by_rule)
+
+
 def test_baseline_vectors_are_unit_length_topical_and_repeatable(spark, odd_dir, tmp_path):
     labeled = read_table(spark, odd_dir, "labeled_complaints")
     baseline = drift_baseline.build_baseline(labeled, str(tmp_path))
+    assert sorted(drift.embed_complaints(spark, odd_dir).collect()) == sorted(baseline.collect())
     for lang, text in (("EN", "complaint_english"), ("HI", "complaint_hindi")):
         own = baseline.where(F.col("lang") == lang).join(labeled, "entity_id")
         rows = own.orderBy("entity_id").toPandas()

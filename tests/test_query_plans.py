@@ -2,10 +2,15 @@
 
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from redress.operators import partitioning
+from redress.operators import partitioning, sampling
+from redress.operators.profiling import profile
 from redress.queries import curation, datasets, evaluation, intake, masking, profiling
+from redress.sources.features import feature_table, read_features
+from redress.sources.parquet import read_table
 
 
 def plan_of(rows) -> str:
@@ -61,3 +66,37 @@ def test_copies_are_reduced_before_the_shuffle(spark, small_dir, large_inputs, q
 
 def test_the_funnel_tokenizes_each_narrative_once(spark, small_dir):
     assert plan_of(curation.curation_funnel(spark, small_dir)).count("regexp_extract_all") == 1
+
+
+@pytest.mark.parametrize(
+    ("table", "column", "job", "n_scans"),
+    [
+        ("complaints", "complaint", profile, 1),
+        ("labeled_complaints", "product", lambda rows: sampling.undersample(rows, "product"), 2),
+    ],
+)
+def test_a_job_reads_its_input_no_more_often_than_it_must(
+    spark, small_dir, table, column, job, n_scans
+):
+    n_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("string")
+    def counted(values: pa.Array) -> pa.Array:
+        n_read.add(len(values))
+        return values
+
+    rows = read_table(spark, small_dir, table)
+    assert job(rows.withColumn(column, counted.asNondeterministic()(column))).collect()
+    assert n_read.value == n_scans * rows.count()
+
+
+def test_training_opens_only_the_folders_of_its_years(spark, small_dir, tmp_path):
+    labeled = read_table(spark, small_dir, "labeled_complaints")
+    table = feature_table(spark, str(tmp_path))
+    for half in (0, 1):
+        table.append(labeled.where(F.col("entity_id") % 2 == half))
+    period = read_features(spark, str(tmp_path), (2018, 2020))
+    assert len(
+        re.findall(r"PartitionFilters: \[[^]]*feature_year#\d+ >= 2018", plan_of(period))
+    ) == 2
+    assert sorted(period.collect()) == sorted(labeled.where(sampling.in_years()).collect())

@@ -11,8 +11,8 @@ from pyspark.errors import StreamingQueryException
 from redress.operators import intake
 from redress.plans import schema_checks, triage
 from redress.queries import curation_sql, drift_sql, intake_sql, modeling, profiling_sql
-from redress.sources.parquet import read_table, stream_parquet
-from redress.sources.schemas import TABLES
+from redress.sources.parquet import read_parquet, read_table, stream_parquet
+from redress.sources.schemas import TABLES, VALIDATED_COMPLAINTS
 from redress.streaming.ingest import ComplaintIngest
 from redress.streaming.job import StreamingJob
 from redress.streaming.monitors import CategoryWatch, DriftMonitor, OutcomeCounter
@@ -63,6 +63,8 @@ def test_ingest_equals_validating_everything(spark, tmp_path, odd_dir):
         spark, tmp_path, odd_dir, "complaints", lambda out: ComplaintIngest(spark, out, TODAY)
     )
     assert_matches_sql(job.result(), odd_dir, curation_sql.VALIDATED_COMPLAINTS)
+    as_table = read_parquet(spark, f"{job.folder}/validated", VALIDATED_COMPLAINTS)
+    assert_same_rows(as_table.collect(), job.result().collect())
 
 
 def test_a_winning_version_with_impossible_dates_removes_its_id_for_good(spark, tmp_path):
@@ -116,6 +118,8 @@ def test_bounded_memory_forgets_old_ids_but_drops_no_late_entry(spark, tmp_path)
     assert counts == {2024: 2, 2001: 1}
     state = {step.operatorName: step.numRowsTotal for step in query.lastProgress.stateOperators}
     assert state["dedupeWithinWatermark"] == 1
+    assert "rocksdbSstFileSize" in query.lastProgress.stateOperators[0].customMetrics
+    assert "spark.sql.streaming.stateStore.providerClass" not in spark.conf.getAll
 
 
 def test_each_unexpected_value_raises_one_alert(spark, tmp_path, odd_dir):

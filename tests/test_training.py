@@ -1,6 +1,7 @@
 """Whole training runs, the registry and promotion."""
 
 import math
+from collections import Counter
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -11,10 +12,11 @@ from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from redress.models import candidates
 from redress.models.candidates import Candidate
 from redress.operators import metrics
-from redress.plans import evaluation, training
+from redress.plans import evaluation, routing, training
 from redress.plans.registry import Registry
 from redress.plans.training import TrainingConfig, TrainingPaths
 from redress.queries import modeling
+from redress.sources.files import read_document
 from redress.sources.parquet import read_parquet, table_path
 from tests.helpers import column_of, frame, records_of, table_of
 
@@ -118,6 +120,46 @@ def test_the_baseline_run_registers_its_winner_and_logs_itself(spark, medium_dir
     assert column_of(log, "record_count") == [len(labeled)]
 
 
+def test_the_named_training_queries_return_their_boards(spark, small_dir):
+    retrained = modeling.retrain_on_drift(spark, small_dir).collect()
+    n_drift = len(records_of(small_dir, "drift_log"))
+    assert sorted(row[:3] for row in retrained) == [
+        (t, n_drift, True) for t in ("department", "product")
+    ]
+    assert all(row.promoted == (row.best_f1 > 0.2) for row in retrained)
+    board = modeling.train_baseline_models(spark, small_dir).collect()
+    assert sorted(row.is_best for row in board) == [False, True]
+
+
+def test_routing_serves_only_what_was_promoted(spark, small_dir, tmp_path):
+    paths = paths_for(small_dir, tmp_path)
+
+    def routed_after(config):
+        training.train_routing(spark, paths, f"{tmp_path}/models", [config])
+        export = table_path(small_dir, "complaints")
+        return routing.route_export(spark, paths.registry, export, f"{tmp_path}/out").toPandas()
+
+    first, kept = routed_after(QUICK), routed_after(replace(QUICK, seed=1, min_f1=1.0))
+    renewed = routed_after(replace(QUICK, seed=1, min_f1=-1.0))
+    assert [set(r.department_model_version) for r in (first, kept, renewed)] == [{1}, {1}, {2}]
+    labels = [r.predicted_department.value_counts().to_dict() for r in (first, kept, renewed)]
+    assert labels[0] == labels[1] != labels[2]
+    assert first.predicted_product.isna().all() and first.product_candidate.isna().all()
+    assert read_document(
+        spark, f"{tmp_path}/out/reports/routing.json"
+    )["without_model"] == ["product"]
+
+
+def test_the_registered_models_label_every_narrative(spark, medium_dir):
+    routed = modeling.route_with_registered_models(spark, medium_dir).collect()
+    export = records_of(medium_dir, "complaints")
+    truth = {row["complaint_id"]: (row["department"] or "").lower() for row in export}
+    assert len(routed) == len(export)
+    assert all((row.predicted_product is not None) == row.has_text for row in routed)
+    n_right = sum(row.predicted_department == truth[row.complaint_id] for row in routed)
+    assert n_right > max(Counter(truth.values()).values()) + 0.15 * len(routed)
+
+
 def test_an_unknown_algorithm_is_refused():
     with pytest.raises(ValueError, match="algorithm must be"):
         TrainingConfig.from_dict({"target": "product", "candidates": [{"algorithm": "guessing"}]})
