@@ -64,6 +64,7 @@ class Element:
     parent: "Element | None" = None
     is_chrome: bool = False
     is_declared_main: bool = False
+    is_anonymous: bool = False
 
 
 @dataclass(slots=True)
@@ -124,7 +125,8 @@ class _Reader:
             while (inner := self._stack[-1][1].tag) == "p" or inner in ENDS_OPEN.get(tag, ()):
                 self.close(inner)
             _, parent, is_hidden = self._stack[-1]
-            element = Element(tag, role_within(parent.role, name), parent, is_chrome, is_main)
+            role, is_anonymous = role_within(parent.role, name), name in ("div", "td", "article")
+            element = Element(tag, role, parent, is_chrome, is_main, is_anonymous)
             self._elements.append(element)
             self._stack.append((tag, element, is_hidden))
         elif attributes.endswith("/") and tag != "a":
@@ -147,16 +149,24 @@ class _Reader:
 
     def finish(self) -> tuple[list[Element], list[Block]]:
         self._end_block()
-        # What wraps the main part or the headed article is no chrome, whatever it is called.
-        wrappers = {e for e in self._elements if e.tag == "main"}
+        headlines = [element for element in self._elements if element.tag == "h1"]
+        # What wraps the main part or a headed article is no chrome, whatever it is called. Nor is a
+        # form around a headline, for some sites put the whole page in one.
+        wrappers = {element for element in self._elements if element.tag == "main"}
+        wrappers.update(filter(_is_article_top, (headline.parent for headline in headlines)))
+        headed = set(headlines)
         for element in reversed(self._elements[1:]):
-            if element in wrappers:
+            if element in wrappers or (element.tag == "form" and element in headed):
                 element.is_chrome = False
-                wrappers.add(element.parent)
-            elif element.tag == "h1" and _heads_an_article(element.parent):
-                wrappers.add(element.parent)
+            for around in (wrappers, headed):
+                if element in around:
+                    around.add(element.parent)
+
         for element in self._elements[1:]:
             element.is_chrome |= element.parent.is_chrome
+        for headline in headlines:
+            headline.parent.is_declared_main |= not headline.is_chrome
+        for element in self._elements[1:]:
             element.is_declared_main |= element.parent.is_declared_main
         return self._elements, self._blocks
 
@@ -168,7 +178,7 @@ class _Reader:
             self._parts, self._linked = [], 0
 
 
-def _heads_an_article(parent: Element) -> bool:
+def _is_article_top(parent: Element) -> bool:
     return parent.tag == "article" or (parent.tag == "header" and parent.parent.tag == "article")
 
 

@@ -118,19 +118,36 @@ def _read_slot(elements: list[Element], blocks: list[Block], template: Template)
     filled = [element for element in elements if element.role in rank and held[element]]
     if not filled:
         return []
-    around = region = min(filled, key=lambda element: (rank[element.role], -held[element]))
+    around = best = min(filled, key=lambda element: (rank[element.role], -held[element]))
     while around and around.tag != "article":
         around = around.parent
-
-    # Per element of the region, or of the article around it: whether it lies in a record.
-    in_record, records = {around or region: False}, set(template.records)
+    # Containers of one name are parts of one text, and so are those that serve as paragraphs.
+    # Other nameless ones share their role by accident.
+    is_paragraph = best.tag == "div" and all(element.parent is not best for element in elements)
+    is_whole = around or (best.is_anonymous and not is_paragraph)
+    regions = [around or best] if is_whole else [e for e in filled if e.role == best.role]
+
+    # Per element of the regions: whether it lies in a record.
+    in_record, records = dict.fromkeys(regions, False), set(template.records)
     for element in elements:
         if element.parent in in_record:
             in_record[element] = in_record[element.parent] or element.role in records
-    chosen = _without_menus([block for block in blocks if block.element in in_record])
+    inside = [i for i, block in enumerate(blocks) if block.element in in_record]
+    chosen = _without_menus([blocks[i] for i in inside])
     body = [i for i, b in enumerate(chosen) if b.element.tag == "p" and not in_record[b.element]]
     end = body[-1] if len(body) > 1 else len(chosen)
-    return chosen[:end] + [block for block in chosen[end:] if not in_record[block.element]]
+    chosen[end:] = [block for block in chosen[end:] if not in_record[block.element]]
+    has_headline = any(block.element.tag == "h1" for block in chosen)
+    return chosen if has_headline else _last_headline(blocks[: inside[0]]) + chosen
+
+
+def _last_headline(blocks: list[Block]) -> list[Block]:
+    """The last unlinked top heading, with the paragraphs that follow it in its container."""
+    found = [i for i, block in enumerate(blocks) if block.element.tag == "h1" and block.unlinked]
+    if not found:
+        return []
+    parent, later = blocks[found[-1]].element.parent, blocks[found[-1] :]
+    return [b for b in later if b.element.parent is parent and b.element.tag in PROSE_TAGS]
 
 
 def _without_menus(blocks: list[Block]) -> list[Block]:

@@ -4,6 +4,8 @@ import html
 import random
 import re
 
+import pytest
+
 from redress.llm import queries
 from redress.llm.html_extraction import deduce_templates, extract_articles
 from tests.helpers import assert_same_rows, column_of, frame, records_of
@@ -46,6 +48,23 @@ def test_the_template_alone_separates_the_article_from_the_rest(spark, any_limit
     assert extracted(spark, pages) == ["\n\n".join(blocks) for blocks in articles]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a><h1>{0}</h1><p>{1}<div class=b><p>{2}<p>{3}</div></div><div class=c>{4}</div>",
+        "<form><h1>{0}</h1><div class=part><p>{1}</div><div class=c>{4}</div><div class=part><p>{2}<p>{3}",
+        "<table><tr><td><a>{4}</a><td><h1>{0}</h1>{1}<br><br>{2}<br> <br>{3}<td>{4}</table>",
+        "<div><p>{4}</div><div><h1>{0}</h1><div>{1}</div><div>{2}</div><div>{3}</div></div>",
+    ],
+    ids=["headline outside", "two parts", "table", "nameless"],
+)
+def test_other_layouts(spark, layout):
+    dice = random.Random(2)
+    articles = [[prose(dice, 4), *(prose(dice) for _ in range(3))] for _ in range(5)]
+    pages = [("http://site/", layout.format(*blocks, prose(dice, 12))) for blocks in articles]
+    assert extracted(spark, pages) == ["\n\n".join(blocks) for blocks in articles]
+
+
 def test_a_class_whose_order_varies_is_not_part_of_a_template(spark):
     dice, rows = random.Random(1), []
     for host, step in (("steady", 0), ("shuffled", 2)):
