@@ -18,7 +18,7 @@ from redress.llm.components import connected_components
 from redress.llm.kernels import minhash
 from redress.llm.kernels.arrays import as_lists, as_matrix, portions, share_a_column, unite
 from redress.llm.tables import store, text_or_empty, unwrap, wrap
-from redress.llm.tiling import Tile, compare_in_tiles, plan_tiles
+from redress.llm.tiling import Comparison, Tile, compare_in_tiles, find_cores, gather
 from redress.operators.partitioning import broadcast_if_small, join_groups, spread
 from redress.sources.workspace import checkpoint
 
@@ -61,7 +61,7 @@ def link_similar(
     names a class only if it has no other. Other columns are ignored; no rows give no rows.
     """
     signed = _sign(docs, rule, key, text)
-    classes = _classes_of_linked_texts(docs, signed, rule, key, text)
+    classes = _classes_of_linked_texts(docs, signed, rule, key, text, count_links=True)
     return join_groups(signed.select("key", "digest"), classes, ["digest"], "copies", "left").select(
         F.col("key").alias(key),
         F.coalesce("leader.key", "key").alias("class_id"),
@@ -78,7 +78,7 @@ def keep_one_per_class(
     Null keys come last. Of rows that tie in key and text, the least by its other columns stays.
     """
     signed = _sign(docs, rule, key, text)
-    classes = _classes_of_linked_texts(docs, signed, rule, key, text)
+    classes = _classes_of_linked_texts(docs, signed, rule, key, text, count_links=False)
     linked = join_groups(signed.select("key", "digest"), classes, ["digest"], "copies")
     verdicts = linked.groupBy(_identity(F.col("key"), F.col("digest")).alias("identity")).agg(
         F.count("*").alias("n_rows"), F.min("leader").alias("leader")
@@ -130,9 +130,12 @@ def _sign(docs: DataFrame, rule: JaccardRule, key: str, text: str) -> DataFrame:
 
 
 def _classes_of_linked_texts(
-    docs: DataFrame, signed: DataFrame, rule: JaccardRule, key: str, text: str
+    docs: DataFrame, signed: DataFrame, rule: JaccardRule, key: str, text: str, count_links: bool
 ) -> DataFrame:
-    """Per ``digest`` with a link: ``copies``, ``n_links``, ``class_size`` and class ``leader``."""
+    """Per ``digest`` with a link: ``copies``, ``n_links``, ``class_size`` and class ``leader``.
+
+    Without ``count_links``, ``n_links`` may be too high, and large classes take far less work.
+    """
     per_text = signed.where("bands IS NOT NULL").groupBy("digest").agg(
         F.count("*").alias("copies"),
         F.min("key").alias("key"),
@@ -143,16 +146,18 @@ def _classes_of_linked_texts(
     texts = store(per_text.withColumn("item", F.monotonically_increasing_id()), "distinct-texts")
     texts = texts.withColumn("identity", _identity(F.col("key"), F.col("digest")))
 
-    plan = plan_tiles(texts.select("item", "n_bytes", F.explode("bands").alias("bucket")))
-    wanted = checkpoint(texts.join(plan, "item", "left_semi").drop("key", "digest", "n_bytes"))
+    items = gather(texts.select("item", "n_bytes", F.explode("bands").alias("bucket")))
+    wanted = checkpoint(texts.join(items, "item", "left_semi").drop("key", "digest", "n_bytes"))
     identity = _identity(docs[key], _digest(docs[text])).alias("identity")
-    contents = (
-        docs.select(identity, docs[text].alias("text"))
-        .join(broadcast_if_small(wanted), "identity")
-        .drop("identity")
-        .dropDuplicates(["item"])
-    )
-    verified = checkpoint(_verify(plan, contents, rule))
+    fetched = docs.select(identity, docs[text].alias("text")).join(broadcast_if_small(wanted), "identity")
+    contents = store(fetched.drop("identity").dropDuplicates(["item"]), "candidate-texts")
+
+    # Jaccard distance obeys the triangle inequality, so two texts within half the allowed distance
+    # of their hub are surely linked. Where only classes matter, any link to the hub will do.
+    core_threshold = (1 + rule.threshold) / 2 if count_links else rule.threshold
+    items = find_cores(items, contents, _comparison(rule.ngram_words, core_threshold))
+    compared = compare_in_tiles(items, contents, _comparison(rule.ngram_words, rule.threshold))
+    verified = checkpoint(compared.unionByName(_links_within_cores(items, wanted)))
 
     links = verified.groupBy("item").agg(F.sum("links").alias("links"))
     linked = checkpoint(
@@ -175,17 +180,26 @@ def _classes_of_linked_texts(
     )
 
 
-def _verify(plan: DataFrame, contents: DataFrame, rule: JaccardRule) -> DataFrame:
-    """Per linked ``item`` and tile: the rows that it ``links`` to there, and a ``root`` in reach."""
+def _links_within_cores(items: DataFrame, texts: DataFrame) -> DataFrame:
+    """Every text of a core is linked to all rows of the core's other texts."""
+    members = items.where("core IS NOT NULL").select("item", F.col("core").alias("root"))
+    weighed = checkpoint(texts.select("item", "copies").join(broadcast_if_small(members), "item"))
+    cores = checkpoint(weighed.groupBy("root").agg(F.sum("copies").alias("n_rows")))
+    sized = join_groups(weighed, cores, ["root"], "n_rows")
+    return sized.selectExpr("item", "root", "n_rows - copies AS links")
+
+
+def _comparison(ngram_words: int, threshold: float) -> Comparison:
+    """Links texts that share a band and reach the threshold on their full n-gram sets."""
 
     def compare(batch: pa.RecordBatch, tiles: Iterator[Tile]) -> pa.RecordBatch:
         items, copies = batch["item"].to_numpy(), batch["copies"].to_numpy()
         bands = as_matrix(batch["bands"])
         roots, links = items.copy(), np.zeros_like(items)
         for tile, left, right in tiles:
-            grams, bounds = minhash.hash_ngrams(batch["text"][tile], rule.ngram_words)
+            grams, bounds = minhash.hash_ngrams(batch["text"][tile], ngram_words)
             shared, either = minhash.overlaps(grams, bounds, left, right)
-            is_link = shared / either >= rule.threshold
+            is_link = shared / either >= threshold
             # Pairs that merely sit in one tile stay out, or results would depend on the tiling.
             is_link &= share_a_column(bands[tile][left], bands[tile][right])
             if left is right:
@@ -196,4 +210,4 @@ def _verify(plan: DataFrame, contents: DataFrame, rule: JaccardRule) -> DataFram
             roots[tile] = items[tile][unite(np.arange(len(bounds) - 1), left[rows], right[columns])]
         return pa.record_batch({"item": items, "root": roots, "links": links}).filter(links > 0)
 
-    return compare_in_tiles(plan, contents, compare, "item long, root long, links long")
+    return compare

@@ -91,7 +91,15 @@ def within_edits(first: str, second: str, limit: int) -> bool:
     for _ in ("start", "end"):
         shared = _common_prefix(first, second)
         first, second = first[shared:][::-1], second[shared:][::-1]
-    return max(len(first), len(second)) <= limit or edit_distance(first, second) <= limit
+    return _word_by_word(first, second) <= limit or edit_distance(first, second) <= limit
+
+
+def _word_by_word(first: str, second: str) -> int:
+    """The edits of a cheap alignment that is often good enough: replacing the words that differ."""
+    words, others = first.split(" "), second.split(" ")
+    if len(words) != len(others):
+        return max(len(first), len(second))
+    return sum(max(len(word), len(other)) for word, other in zip(words, others) if word != other)
 
 
 def _common_prefix(first: str, second: str) -> int:

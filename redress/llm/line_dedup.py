@@ -20,7 +20,7 @@ from redress.llm.components import connected_components
 from redress.llm.kernels import simhash
 from redress.llm.kernels.arrays import as_lists, portions, share_a_column, stretches, whole_groups
 from redress.llm.tables import store, unwrap, wrap
-from redress.llm.tiling import Tile, compare_in_tiles, plan_tiles
+from redress.llm.tiling import Comparison, Tile, compare_in_tiles, find_cores, gather
 from redress.operators.partitioning import broadcast_if_small, join_groups, spread
 from redress.sources.workspace import checkpoint
 
@@ -68,14 +68,17 @@ def dedupe_lines(
     lines = store(_sign_lines(spread(texts), rule), "line-signatures")
     lines = lines.withColumn("place", F.struct("document", "line_no"))
 
-    plan = plan_tiles(_close_in_a_block(lines, rule))
+    items = gather(_close_in_a_block(lines, rule))
     places = lines.select("item", "place")
     per_line = places.groupBy("item").agg(F.min("place").alias("first"), F.count("*").alias("uses"))
-    planned = plan.select("item", F.lit(True).alias("is_candidate"))
-    doubtful = checkpoint(per_line.join(planned, "item", "left").where("uses > 1 OR is_candidate"))
-    matches = _verify(plan, _fetch_lines(texts, doubtful.where("is_candidate")), rule)
-
-    survivors = _first_of_each_group(doubtful, connected_components(matches))
+    candidates = items.select("item", F.lit(True).alias("is_candidate"))
+    doubtful = checkpoint(per_line.join(candidates, "item", "left").where("uses > 1 OR is_candidate"))
+    contents = store(_fetch_lines(texts, doubtful.where("is_candidate")), "candidate-lines")
+
+    items = find_cores(items, contents, _comparison(rule))
+    matches = compare_in_tiles(items, contents, _comparison(rule)).select("item", "root")
+    groups = connected_components(matches.union(items.select("item", "core").dropna()))
+    survivors = _first_of_each_group(doubtful, groups)
     cuts = checkpoint(
         join_groups(places, survivors, ["item"], "uses")
         .where(F.col("place") != F.col("survivor"))
@@ -176,8 +179,8 @@ def _fetch_lines(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     return holders.select(F.inline(let(_split(F.col("text")), pick))).dropDuplicates(["item"])
 
 
-def _verify(plan: DataFrame, contents: DataFrame, rule: LineRule) -> DataFrame:
-    """Edges that connect all matching lines; a pair that is connected already is not compared."""
+def _comparison(rule: LineRule) -> Comparison:
+    """Connects all matching lines; a pair that is connected already is not compared."""
     edits, per_length = (1 - exact(rule.similarity)).as_integer_ratio()
 
     def is_match(first: str, second: str) -> bool:
@@ -189,21 +192,22 @@ def _verify(plan: DataFrame, contents: DataFrame, rule: LineRule) -> DataFrame:
         signed = [simhash.sign(folded[p], rule.n_blocks, rule.block_bits) for p in portions(folded)]
         _, items, sketches, blocks = map(np.concatenate, zip(*signed))
         forms = [simhash.normal_form(line) for line in folded.to_pylist()]
-        roots = items.copy()
+        roots = np.arange(len(items))
         for tile, left, right in tiles:
             sketch, form, root = sketches[tile].view(np.uint64), forms[tile], roots[tile]
             is_close = np.bitwise_count(sketch[left, None] ^ sketch[right]) <= rule.sketch_bits
             is_close &= share_a_column(blocks[tile][left], blocks[tile][right])
-            if left is right:
-                is_close &= left[:, None] < right
-            for line, is_partner in zip(left, is_close):
-                partners = right[is_partner]
+            is_close &= left[:, None] < right
+            for row in is_close.any(axis=1).nonzero()[0]:
+                line, partners = left[row], right[is_close[row]]
                 for other in partners[root[partners] != root[line]]:
-                    if root[other] != root[line] and is_match(form[line], form[other]):
-                        root[root == root[other]] = root[line]
-        return pa.record_batch({"item": items, "root": roots}).filter(items != roots)
+                    low, high = sorted((root[line], root[other]))
+                    if low != high and is_match(form[line], form[other]):
+                        root[root == high] = low
+        links = np.bincount(roots)[roots] - 1
+        return pa.record_batch({"item": items, "root": items[roots], "links": links}).filter(links > 0)
 
-    return compare_in_tiles(plan, contents, compare, "item long, root long")
+    return compare
 
 
 def _first_of_each_group(lines: DataFrame, components: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -131,7 +131,8 @@ def _select(docs: DataFrame, recipe: Recipe, key: str, text: str, source: str) -
         F.monotonically_increasing_id().alias("serial"),
     )
     sized = store(sized, "document-sizes")
-    ordered = with_running_totals(sized, ["sources"], ["lot", "serial"], ["size"])
+    placed = sized.withColumn("places", (F.col("size") > 0).cast("int"))
+    ordered = with_running_totals(placed, ["sources"], ["lot", "serial"], ["size", "places"])
     planned = join_groups(checkpoint(ordered), _plan_patterns(sized, recipe), ["sources"], "n_rows")
 
     # Documents in seeded order fill the last, partial pass. Those around its end are taken or left,
@@ -139,12 +140,13 @@ def _select(docs: DataFrame, recipe: Recipe, key: str, text: str, source: str) -
     remainder = F.zeroifnull(F.try_mod("flow", "capacity"))
     end = F.col("running_size")
     room = remainder - (end - F.col("size"))
-    by_nearness = Window.partitionBy("sources").orderBy(F.greatest(-room, remainder - end), end)
+    n_whole = F.count_if((end <= remainder) & (F.col("size") > 0)).alias("n_whole")
+    cuts = planned.where(remainder > 0).groupBy("sources", F.col("n_rows").alias("n_members"))
+    is_near = F.abs(F.col("running_places") - F.col("n_whole") - 0.5) < BORDER_DOCUMENTS / 2
     borders = (
-        planned.where((F.col("size") > 0) & (remainder > 0))
-        .withColumn("nearness", F.row_number().over(by_nearness))
-        .where(F.col("nearness") <= BORDER_DOCUMENTS)
-        .groupBy("sources", F.col("n_rows").alias("n_members"))
+        join_groups(planned, checkpoint(cuts.agg(n_whole)), ["sources"], "n_members")
+        .where(is_near & (F.col("size") > 0))
+        .groupBy("sources", "n_members")
         .agg(
             F.sort_array(F.collect_list(F.struct("size", end, "serial")), False).alias("border"),
             F.max(room).alias("room"),

@@ -2,12 +2,13 @@
 
 The packing is planned on the histogram of piece lengths alone, by shortest-pack-first histogram
 packing (Krell et al., 2021), so its cost depends on the sequence length and not on the corpus. The
-pieces of each length are then ranked, and the rank tells which place of which pattern they fill.
+pieces are then ranked by length, and the rank tells which place of which pattern they fill.
 """
 
 import heapq
 import os
 from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from redress.llm.kernels.arrays import bounds_of, portions, stretches
 from redress.llm.kernels.subwords import Encoder, token_widths
 from redress.llm.tables import store, text_or_empty, unwrap, wrap
-from redress.operators.numbering import with_draw_number
+from redress.operators.numbering import with_position
 from redress.operators.partitioning import broadcast_if_small, spread
 
 SEQUENCE_TOKENS = 1024
@@ -124,9 +125,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, seed: int = 42) ->
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length between 1 and {capacity}")
 
-    places = _places(pieces.sparkSession, plan_patterns(histogram, capacity))
-    ranked = with_draw_number(rows, ["row"], ["length"], seed)
-    nth = F.col("draw_no") - 1 - F.col("first_rank")
+    places = _places(pieces.sparkSession, histogram, capacity)
+    ranked = with_position(rows, ["length", F.xxhash64(F.lit(seed), "row")], "rank")
+    nth = F.col("rank") - F.col("first_rank")
     placed = (
         ranked.join(broadcast_if_small(places), "length")
         .where((nth >= 0) & (nth < F.col("n_ranks")))
@@ -137,14 +138,16 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, seed: int = 42) ->
     return unwrap(placed, {"sequence_id": sequence_id, "offset": offset})
 
 
-def _places(spark: SparkSession, patterns: list[tuple[Pattern, int]]) -> DataFrame:
+def _places(spark: SparkSession, histogram: Mapping[int, int], capacity: int) -> DataFrame:
     """One row per length of a pattern: the ranks that fill it, and where the first of them goes."""
     names = ("length", "first_rank", "n_ranks", "repeats", "first_sequence", "first_offset")
-    places, next_rank, first_sequence = [], {}, 0
-    for pattern, n_packs in patterns:
+    lengths = sorted(histogram)
+    next_rank = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=0)))
+    places, first_sequence = [], 0
+    for pattern, n_packs in plan_patterns(histogram, capacity):
         offset = 0
         for length, repeats in pattern:
-            rank = next_rank.get(length, 0)
+            rank = next_rank[length]
             places.append((length, rank, n_packs * repeats, repeats, first_sequence, offset))
             next_rank[length] = rank + n_packs * repeats
             offset += length * repeats

@@ -1,9 +1,13 @@
 """Bringing together the items that share a hash bucket, without listing their pairs.
 
-Every item gets one *cell*, mostly the same as its likely partners; a crowd is dealt over as many
-cells as it needs. Two cells that meet in some bucket form a *tile*, and so does a cell with itself.
-Two items that share any number of buckets therefore meet in exactly one tile, an item travels only
-to tiles where it has a partner, and a task holds two cells at a time however large a bucket is.
+Every item follows a *hub*, the most central item of its largest bucket, and the followers of a hub
+are dealt over as many *cells* as they need. Two cells that meet in some bucket form a *tile*, and so
+does a cell with itself. Two items that share any number of buckets therefore meet in exactly one
+tile, an item travels only to tiles where it has a partner, and a task holds two cells at a time.
+
+A crowd of near copies would still need tiles in proportion to its square. Its items are therefore
+first compared with their hub alone. Those that match form a *core*, within which nothing more is
+compared, so such a crowd costs one comparison per item.
 """
 
 import math
@@ -16,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redress.llm.kernels.arrays import run_bounds, whole_groups
-from redress.operators.partitioning import join_groups
+from redress.operators.partitioning import broadcast_if_small, join_groups
 from redress.sources.workspace import checkpoint
 
 CELL_BYTES = 4 << 20
@@ -24,83 +28,118 @@ CELL_ITEMS = 2048
 # A crowd is cut finer than memory demands, down to this, until it has a tile for every task.
 SMALLEST_CELL_ITEMS = 64
 
+# A slice of a batch, with the positions of its left and its right items in that slice. The left
+# ones come first; where a cell meets itself, both are the same array.
 Tile = tuple[slice, np.ndarray, np.ndarray]
 
+# From a batch and its tiles to rows of ``MATCH_SCHEMA``, one for each item that matches in a tile:
+# the first item of the tile that it is connected with, and the weight of its matches there.
+Comparison = Callable[[pa.RecordBatch, Iterator[Tile]], pa.RecordBatch]
+MATCH_SCHEMA = "item long, root long, links long"
 
-def plan_tiles(members: DataFrame) -> DataFrame:
-    """For each ``item`` that shares a bucket: its ``cell`` and the ``partner_cells`` it must meet.
+
+def gather(members: DataFrame) -> DataFrame:
+    """Each ``item`` that shares a bucket, with those ``buckets``, its ``hub`` and that hub's ``n_cells``.
 
     ``members`` has one row per ``item`` and ``bucket``, with the item's ``n_bytes``.
     """
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("crowd"), F.min("item").alias("hub"))
-    crowds = checkpoint(sizes.where("crowd > 1"))
-    sharing = join_groups(members, crowds, ["bucket"], "crowd")
-    items = checkpoint(
-        sharing.groupBy("item").agg(
-            F.max(F.struct("crowd", "hub"))["hub"].alias("hub"),
+    crowd = F.count("*").alias("crowd")
+    shared = checkpoint(members.groupBy("bucket").agg(crowd).where("crowd > 1"))
+    per_item = join_groups(members, shared, ["bucket"], "crowd").groupBy("item")
+    sharing = checkpoint(
+        per_item.agg(
+            F.sum("crowd").alias("centrality"),
+            F.max(F.struct("crowd", "bucket"))["bucket"].alias("bucket"),
             F.max("n_bytes").alias("n_bytes"),
             F.collect_list("bucket").alias("buckets"),
         )
     )
-    placed = _with_cell(items).select("item", "cell", F.explode("buckets").alias("bucket"))
-    met = placed.groupBy("bucket").agg(
-        F.collect_set("cell").alias("cells"), F.count("*").alias("crowd")
-    )
-    spanning = checkpoint(met.where(F.size("cells") > 1))
-    cells = F.coalesce("cells", F.array("cell"))
-    return checkpoint(
-        join_groups(placed, spanning, ["bucket"], "crowd", "left")
-        .groupBy("item", "cell")
-        .agg(F.array_distinct(F.flatten(F.collect_list(cells))).alias("partner_cells"))
+    hubs = (
+        sharing.withColumn("bucket", F.explode("buckets"))
+        .groupBy("bucket")
+        .agg(F.max(F.struct("centrality", "item"))["item"].alias("hub"), crowd)
     )
+    following = join_groups(sharing, checkpoint(hubs), ["bucket"], "crowd")
 
-
-def _with_cell(items: DataFrame) -> DataFrame:
-    """Items whose largest buckets have the same least item share that hub's cells."""
-    n_tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for_memory = F.sum(F.greatest(F.col("n_bytes") / CELL_BYTES, F.lit(1 / CELL_ITEMS)))
     for_balance = F.least(F.count("*") / SMALLEST_CELL_ITEMS, F.lit(math.isqrt(2 * n_tasks)))
-    hubs = items.groupBy("hub").agg(
-        F.ceil(F.greatest(for_memory, for_balance)).alias("n_cells"), F.count("*").alias("n_items")
-    )
-    sized = join_groups(items, checkpoint(hubs.where("n_cells > 1")), ["hub"], "n_items", "left")
-    part = F.pmod(F.xxhash64("item"), F.coalesce("n_cells", F.lit(1)))
-    return sized.withColumn("cell", F.xxhash64("hub", part))
+    n_cells = F.ceil(F.greatest(for_memory, for_balance)).alias("n_cells")
+    crowds = checkpoint(following.groupBy("hub").agg(n_cells, crowd).where("n_cells > 1"))
+    items = join_groups(following.select("item", "buckets", "hub"), crowds, ["hub"], "crowd", "left")
+    return checkpoint(items.drop("crowd").fillna({"n_cells": 1}))
 
 
-def compare_in_tiles(
-    plan: DataFrame,
-    contents: DataFrame,
-    compare: Callable[[pa.RecordBatch, Iterator[Tile]], pa.RecordBatch],
-    schema: str,
-) -> DataFrame:
-    """Send each ``item``'s one row of ``contents`` to its tiles, and compare them there.
+def find_cores(items: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
+    """Add ``core`` to gathered items: the hub if the item is of a crowd and matches it, else null.
 
-    ``compare`` gets a batch and its tiles. A tile is a slice of the batch with the positions of its
-    left and right items in that slice; where a cell meets itself, both are the same array.
+    ``contents`` has one row per ``item``, with whatever ``compare`` needs.
     """
-    cell, partner = F.col("cell"), F.col("partner")
-    dealt = (
-        contents.join(plan, "item")
-        .withColumn("partner", F.explode("partner_cells"))
+    crowds = items.where("n_cells > 1")
+    if crowds.isEmpty():
+        return items.withColumn("core", F.lit(None).cast("long"))
+    followers = _with_cell(crowds).selectExpr("item", "cell AS tile", "true AS is_right")
+    hubs = _with_cell(crowds).selectExpr("hub", "cell", "false").distinct()
+    matches = _compare(broadcast_if_small(followers.union(hubs)), contents, compare)
+    settled = checkpoint(matches.selectExpr("item", "root AS hub", "root AS core").distinct())
+    return items.join(broadcast_if_small(settled), ["item", "hub"], "left")
+
+
+def plan_tiles(items: DataFrame) -> DataFrame:
+    """Each ``item``, from ``find_cores``, with every ``tile`` that it goes to and its side there."""
+    placed = _with_cell(items, "core").select(
+        "item", "cell", F.struct("core").alias("origin"), F.explode("buckets").alias("bucket")
+    )
+    per_bucket = placed.groupBy("bucket").agg(
+        F.collect_set(F.struct("cell", "origin.core")).alias("cells"),
+        F.collect_set("origin").alias("origins"),
+        F.count("*").alias("crowd"),
+    )
+    core, cell, partner = F.col("origin.core"), F.col("cell"), F.col("partner")
+    outside_own_core = F.filter("cells", lambda other: F.coalesce(other["core"] != core, F.lit(True)))
+    spanning = checkpoint(
+        per_bucket.where(F.size("cells") > 1)
+        .withColumn("origin", F.explode("origins"))
+        .select("bucket", "origin", "crowd", outside_own_core["cell"].alias("partners"))
+    )
+    partners = F.coalesce("partners", F.when(core.isNull(), F.array(cell)))
+    return (
+        join_groups(placed, spanning, ["bucket", "origin"], "crowd", "left")
+        .groupBy("item", "cell")
+        .agg(F.array_distinct(F.flatten(F.collect_list(partners))).alias("partners"))
+        .withColumn("partner", F.explode("partners"))
         .select(
-            *contents.columns,
+            "item",
             F.xxhash64(F.least(cell, partner), F.greatest(cell, partner)).alias("tile"),
-            (cell > partner).alias("is_right"),
+            F.when(cell != partner, cell > partner).alias("is_right"),
         )
     )
 
+
+def compare_in_tiles(items: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
+    """The matches of all items, from ``find_cores``, that share a bucket but not a core."""
+    return _compare(plan_tiles(items), contents, compare)
+
+
+def _with_cell(items: DataFrame, *apart_by: str) -> DataFrame:
+    part = F.pmod(F.xxhash64("item"), "n_cells")
+    return items.withColumn("cell", F.xxhash64("hub", part, *apart_by))
+
+
+def _compare(plan: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
     def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             yield compare(batch, _tiles_of(batch))
 
-    return dealt.repartition("tile").sortWithinPartitions("tile").mapInArrow(compare_batches, schema)
+    dealt = contents.join(plan, "item").repartition("tile").sortWithinPartitions("tile", "is_right")
+    return dealt.mapInArrow(compare_batches, MATCH_SCHEMA)
 
 
 def _tiles_of(batch: pa.RecordBatch) -> Iterator[Tile]:
-    is_right = batch["is_right"].to_numpy(zero_copy_only=False)
+    sides = batch["is_right"].to_pylist()
     for start, stop in pairwise(run_bounds(batch["tile"].to_numpy()).tolist()):
-        sides = is_right[start:stop]
-        (left,), (right,) = (~sides).nonzero(), sides.nonzero()
-        if stop - start > 1 and len(left):
-            yield slice(start, stop), left, right if len(right) else left
+        positions, n_left = np.arange(stop - start), sides[start:stop].count(False)
+        if sides[start] is None and len(positions) > 1:
+            yield slice(start, stop), positions, positions
+        elif 0 < n_left < len(positions):
+            yield slice(start, stop), positions[:n_left], positions[n_left:]

@@ -1,16 +1,17 @@
 """Connected components and the tiling of buckets."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from redress.llm.components import connected_components
 from redress.llm.kernels.arrays import whole_groups
-from redress.llm.tiling import plan_tiles
-from tests.helpers import frame
+from redress.llm.tiling import gather, plan_tiles
+from tests.helpers import column_of, frame
 from tests.llm.corpus import least_connected
 
 
@@ -27,18 +28,36 @@ def test_components_of_a_chain_a_hub_and_loose_pairs(spark, edges_per_task):
     assert sorted(found.collect()) == sorted(expected.items())
 
 
-def test_a_crowd_is_cut_into_cells_and_every_two_of_a_bucket_meet(spark, tiny_limits):
-    dice = random.Random(1)
-    buckets = [range(100), *(dice.sample(range(300), dice.randint(1, 4)) for _ in range(120))]
+def gathered(spark, buckets):
     members = [(item, number, 10) for number, items in enumerate(buckets) for item in items]
-    rows = plan_tiles(frame(spark, "item long, bucket long, n_bytes int", members)).collect()
-    plan = {row.item: row for row in rows}
-
-    assert set(plan) == {item for items in buckets if len(items) > 1 for item in items}
-    assert max(Counter(row.cell for row in rows).values()) <= 20
-    for first, second in (pair for items in buckets for pair in combinations(items, 2)):
-        assert plan[first].cell in plan[second].partner_cells
-        assert plan[second].cell in plan[first].partner_cells
+    return gather(frame(spark, "item long, bucket long, n_bytes int", members))
+
+
+def meetings(items) -> tuple[Counter, int]:
+    """How often each two items face each other in a tile, and the size of the largest tile."""
+    tiles = defaultdict(list)
+    for item, tile, side in sorted(plan_tiles(items).collect()):
+        tiles[tile].append((item, side))
+    pairs = (pair for tile in tiles.values() for pair in combinations(tile, 2))
+    facing = Counter((a, b) for (a, side), (b, other) in pairs if side is None or side != other)
+    return facing, max(map(len, tiles.values()), default=0)
+
+
+def test_a_crowd_is_cut_into_tiles_in_which_every_two_of_a_bucket_meet_once(spark, tiny_limits):
+    dice = random.Random(1)
+    buckets = [range(100), *(sorted(dice.sample(range(300), dice.randint(1, 4))) for _ in range(120))]
+    facing, largest = meetings(gathered(spark, buckets).withColumn("core", F.lit(None).cast("long")))
+    assert {facing[pair] for items in buckets for pair in combinations(items, 2)} == {1}
+    assert largest <= 40
+
+
+def test_near_copies_follow_one_hub_and_their_core_meets_only_outsiders(spark, tiny_limits):
+    dice = random.Random(2)
+    buckets = [[50, *(n for n in range(200) if n != 50 and dice.random() < 0.6)] for _ in range(20)]
+    items = gathered(spark, buckets)
+    assert set(column_of(items, "hub")) == {50}
+    facing, _ = meetings(items.withColumn("core", F.when(items.item > 0, items.hub)))
+    assert facing == {(0, n): 1 for n in range(1, 200)}
 
 
 def test_batches_are_recut_between_groups():

@@ -66,7 +66,7 @@ def by_all_pairs(texts: list[str], pairs_of=candidate_pairs) -> list[tuple]:
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.text("abé", max_size=14), st.text("abé", max_size=14), st.integers(0, 6))
+@given(st.text("abé ", max_size=14), st.text("abé ", max_size=14), st.integers(0, 6))
 def test_the_edit_distance_equals_the_textbook_table(first, second, limit):
     assert simhash.edit_distance(first, second) == levenshtein(first, second)
     assert simhash.within_edits(first, second, limit) == (levenshtein(first, second) <= limit)
