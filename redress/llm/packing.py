@@ -116,8 +116,9 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, seed: int = 42) ->
     """Give every row a ``sequence_id`` and an ``offset`` there, both gapless from 0.
 
     ``length`` must lie between 1 and ``capacity``. Pieces of one length are ranked by a seeded hash
-    of all their columns, so reruns agree; repeated rows each get a place of their own. Other columns
-    pass through, except those named like the two results. No rows give no rows.
+    of all their columns, so reruns agree. Repeated rows each get a place of their own, in different
+    sequences while their pattern has enough. Other columns pass through, except those named like
+    the two results. No rows give no rows.
     """
     rows = store(wrap(pieces, length=pieces["length"]), "pieces")
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -133,14 +134,15 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, seed: int = 42) ->
         .where((nth >= 0) & (nth < F.col("n_ranks")))
         .withColumn("nth", nth)
     )
-    sequence_id = F.expr("first_sequence + nth div repeats")
-    offset = F.expr("first_offset + nth % repeats * length")
+    # Copies have neighbouring ranks, so the ranks are dealt out to the sequences in turn.
+    sequence_id = F.expr("first_sequence + nth % n_packs")
+    offset = F.expr("first_offset + nth div n_packs * length")
     return unwrap(placed, {"sequence_id": sequence_id, "offset": offset})
 
 
 def _places(spark: SparkSession, histogram: Mapping[int, int], capacity: int) -> DataFrame:
     """One row per length of a pattern: the ranks that fill it, and where the first of them goes."""
-    names = ("length", "first_rank", "n_ranks", "repeats", "first_sequence", "first_offset")
+    names = ("length", "first_rank", "n_ranks", "n_packs", "first_sequence", "first_offset")
     lengths = sorted(histogram)
     next_rank = dict(zip(lengths, accumulate(map(histogram.get, lengths), initial=0)))
     places, first_sequence = [], 0
@@ -148,7 +150,7 @@ def _places(spark: SparkSession, histogram: Mapping[int, int], capacity: int) ->
         offset = 0
         for length, repeats in pattern:
             rank = next_rank[length]
-            places.append((length, rank, n_packs * repeats, repeats, first_sequence, offset))
+            places.append((length, rank, n_packs * repeats, n_packs, first_sequence, offset))
             next_rank[length] = rank + n_packs * repeats
             offset += length * repeats
         first_sequence += n_packs

@@ -96,6 +96,14 @@ def test_odd_rows_survive_a_round_trip_through_the_sequences(spark, tokenizer, m
     assert packed.select("sequence_id", "offset").distinct().count() == packed.count()
 
 
+def test_the_copies_of_a_document_do_not_share_a_sequence(spark):
+    pieces = frame(spark, "doc_id long, length long", [(n, 2) for n in range(20)] * 3)
+    packed = pack(pieces, 8).collect()
+    assert len({(row.sequence_id, row.doc_id) for row in packed}) == 60
+    places = [(sequence_id, offset) for sequence_id in range(15) for offset in (0, 2, 4, 6)]
+    assert sorted((row.sequence_id, row.offset) for row in packed) == places
+
+
 def test_a_piece_that_cannot_fit_is_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
         pack(frame(spark, "length long", [(9,), (None,), (8,)]), 8)
