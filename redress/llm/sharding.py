@@ -80,8 +80,11 @@ def assign_shards(
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write each shard as one Parquet file in slot order, under ``shard=N`` in a new folder."""
-    in_order = sharded.repartition("shard").sortWithinPartitions("shard", "slot")
+    """Write each shard under ``shard=N`` in a new folder; its files, by name, are in slot order.
+
+    All tasks share the writing, however few shards there are.
+    """
+    in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(path)
 
 

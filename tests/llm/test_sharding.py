@@ -52,12 +52,20 @@ def test_odd_rows_survive_a_round_trip_through_the_files(spark, tmp_path):
     assert sharded.columns == [*docs.columns, "shard"]
 
     write_shards(sharded, f"{tmp_path}/shards")
-    files = [file for n in range(24) for file in tmp_path.glob(f"shards/shard={n}/*.parquet")]
+    files = [file for n in range(24) for file in sorted(tmp_path.glob(f"shards/shard={n}/part-*"))]
     stored = [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
     assert [(row["doc_id"], row["text"]) for row in stored] == rows
     assert {row["size"] for row in stored} == {"theirs"}
 
 
+def test_one_large_shard_is_written_by_many_tasks_in_slot_order(spark, tmp_path, many_partitions):
+    sharded = spark.range(1_000).selectExpr("0 AS shard", "id * 7 % 1000 AS slot")
+    write_shards(sharded, f"{tmp_path}/shards")
+    files = sorted(tmp_path.glob("shards/shard=0/part-*"))
+    slots = [slot for file in files for slot in pq.ParquetFile(file).read()["slot"].to_pylist()]
+    assert len(files) == 8 and slots == list(range(1_000))
+
+
 def test_no_rows_give_no_rows(spark):
     doc_id = F.col("doc_id")
     assert assign_shards(documents(spark, []), 4, doc_id, doc_id, doc_id).collect() == []
