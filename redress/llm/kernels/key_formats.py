@@ -2,6 +2,7 @@
 
 import base64
 import json
+import re
 
 # DER tags, and the tags with which each private-key structure begins.
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE, _CONSTRUCTED = 0x02, 0x04, 0x06, 0x30, 0x20
@@ -14,6 +15,14 @@ _MAX_DEPTH = 16
 _PASSWORD_SCHEMES = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# The tag and the versions of an OpenPGP secret-key packet (RFC 9580).
+_SECRET_KEY_PACKET, _OPENPGP_VERSIONS = 5, range(3, 7)
+
+# A key inside source code or JSON has its line breaks escaped.
+_LINE_BREAK = re.compile(r"[\r\n]|(?<!\\)\\++[rn]")
+_CHECKSUM_LINE = re.compile(r"=[A-Za-z0-9+/]{4}")
+_LEAST_KEY_BYTES = 48
+
 # Signature sizes in bytes of the token algorithms that fix one (RFC 7518).
 _SIGNATURE_BYTES = {
     "none": 0,
@@ -47,13 +56,25 @@ def from_hex(encoded: str) -> bytes:
         return b""
 
 
+def is_armoured_key(body: str) -> bool:
+    """Whether the text between a BEGIN and an END line is a private key, encrypted or not."""
+    lines = [line.strip() for line in _LINE_BREAK.split(body)]
+    headers = dict(line.split(":", 1) for line in lines if ":" in line)
+    digits = (line for line in lines if ":" not in line and not _CHECKSUM_LINE.fullmatch(line))
+    data = from_base64(re.sub(r"[\s\\]", "", "".join(digits)))
+    # Under this header the key is ciphertext, in whole blocks of the size of the initial vector.
+    if vector := from_hex(headers.get("DEK-Info", "").partition(",")[2]):
+        return len(data) >= _LEAST_KEY_BYTES and len(data) % len(vector) == 0
+    return is_private_key(data)
+
+
 def is_private_key(data: bytes) -> bool:
-    """Whether the bytes are one whole PKCS #1, PKCS #8, SEC 1, DSA or OpenSSH private key."""
+    """Whether the bytes are one whole PKCS #1, PKCS #8, SEC 1, DSA, OpenSSH or OpenPGP key."""
     try:
         if data.startswith(_OPENSSH_MAGIC):
             return _is_openssh_key(memoryview(data)[len(_OPENSSH_MAGIC) :])
         if data[0] != _SEQUENCE:
-            return False
+            return _is_openpgp_key(memoryview(data))
         ((_, fields),) = _elements(memoryview(data), _MAX_DEPTH)
         return _is_der_key(fields)
     except (ValueError, IndexError):
@@ -105,6 +126,33 @@ def _is_openssh_key(data: memoryview) -> bool:
     return n_keys > 0 and not data
 
 
+def _is_openpgp_key(data: memoryview) -> bool:
+    """A secret-key packet, and further packets whose lengths fill the rest exactly."""
+    tag, key, rest = _next_packet(data)
+    if tag != _SECRET_KEY_PACKET or key[0] not in _OPENPGP_VERSIONS or not rest:
+        return False
+    while rest:
+        _, _, rest = _next_packet(rest)
+    return True
+
+
+def _next_packet(data: memoryview) -> tuple[int, memoryview, memoryview]:
+    """The tag and body of an OpenPGP packet in the old or the new framing, and what follows it."""
+    framing, tag = divmod(data[0], 0x40)
+    if framing == 0b10:
+        tag, start = tag >> 2, 1 + (1 << (tag & 0b11))
+        length = int.from_bytes(data[1:start])
+    elif data[1] < 192:
+        start, length = 2, data[1]
+    elif data[1] < 255:
+        start, length = 3, (data[1] - 192) * 256 + data[2] + 192
+    else:
+        start, length = 6, int.from_bytes(data[2:6])
+    if framing < 0b10 or start + length > len(data):
+        raise ValueError("not an OpenPGP packet")
+    return tag, data[start : start + length], data[start + length :]
+
+
 def is_signed_token(header: str, payload: str, signature: str) -> bool:
     """Whether the parts form a JSON web signature whose size suits its header's algorithm."""
     try:

@@ -26,8 +26,9 @@ def der(tag: int, *parts: bytes) -> bytes:
     return bytes([tag]) + length + body
 
 
-def pem(label: str, data: bytes) -> str:
-    return f"-----BEGIN {label}-----\n{encodebytes(data).decode()}-----END {label}-----"
+def pem(label: str, data: bytes, headers: str = "", checksum: str = "") -> str:
+    body = f"{headers}{encodebytes(data).decode()}{checksum}"
+    return f"-----BEGIN {label}-----\n{body}-----END {label}-----"
 
 
 def token(header: bytes, signature_bytes: int) -> str:
@@ -45,6 +46,10 @@ WRAPPED_KEY = der(0x30, der(2, b"\0"), ALGORITHM, der(4, der(4, b"\x55" * 32)))
 CURVE_KEY = der(0x30, der(2, b"\1"), der(4, b"\xee" * 32), der(0xA0, der(6, b"\x2b\x81")))
 PUBLIC_KEY = der(0x30, ALGORITHM, der(3, b"\x55" * 33))
 SSH_KEY = b"openssh-key-v1\0" + fields(b"none", b"none", b"") + (1).to_bytes(4) + fields(b"p", b"s")
+PGP_USER = b"\xb4\x06nobody"
+OLD_PGP_KEY = b"\x95\x01\x01\x04" + b"\x55" * 256 + PGP_USER
+NEW_PGP_KEY = b"\xc5\xc0\x08\x06" + b"\x55" * 199 + b"\xcd\x01x\xc2\xff" + fields(b"signature")
+CIPHER_HEADERS = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'AB' * 16}\n\n"
 
 
 def findings(spark, texts: list[str]) -> list[list[tuple[str, str]]]:
@@ -57,6 +62,9 @@ def test_structures_that_parse_are_reported_where_they_stand(spark):
         ("private_key", pem("RSA PRIVATE KEY", RSA_KEY)),
         ("private_key", pem("PRIVATE KEY", WRAPPED_KEY).replace("\n", "\\n")),
         ("private_key", pem("OPENSSH PRIVATE KEY", SSH_KEY)),
+        ("private_key", pem("RSA PRIVATE KEY", b"\x55" * 320, CIPHER_HEADERS)),
+        ("private_key", pem("PGP PRIVATE KEY BLOCK", OLD_PGP_KEY, "Comment: a-b\n\n", "=AbCd\n")),
+        ("private_key", pem("PGP PRIVATE KEY BLOCK", NEW_PGP_KEY)),
         ("private_key", b64encode(WRAPPED_KEY).decode()),
         ("private_key", CURVE_KEY.hex().upper()),
         ("signed_token", token(b'{"alg":"HS256","typ":"JWT"}', 32)),
@@ -74,6 +82,10 @@ def test_lookalikes_that_do_not_parse_are_not_reported(spark):
         pem("RSA PRIVATE KEY", RSA_KEY.replace(b"\x02\x28", b"\x02\x29", 1)),
         pem("OPENSSH PRIVATE KEY", SSH_KEY + b"more"),
         pem("PUBLIC KEY", PUBLIC_KEY),
+        pem("RSA PRIVATE KEY", b"\x55" * 321, CIPHER_HEADERS),
+        pem("PGP PRIVATE KEY BLOCK", OLD_PGP_KEY[:-1]),
+        pem("PGP PUBLIC KEY BLOCK", b"\x99" + OLD_PGP_KEY[1:]),
+        pem("PRIVATE KEY", b"", "paste your key here" + "\\" * 200_000),
         token(b'{"alg":"HS256"}', 31),
         token(b'{"typ":"JWT","x":1}', 32),
         token(b'{"alg": not json', 32),
@@ -95,9 +107,13 @@ def test_plain_patterns_match_leftmost_and_then_drop_short_matches(spark):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.sampled_from([RSA_KEY, WRAPPED_KEY, CURVE_KEY, SSH_KEY]), st.integers(0, 45), st.binary())
+@given(
+    st.sampled_from([RSA_KEY, WRAPPED_KEY, CURVE_KEY, SSH_KEY, OLD_PGP_KEY, NEW_PGP_KEY]),
+    st.integers(0, 45),
+    st.binary(),
+)
 def test_damaged_keys_never_break_the_parser(key, at, noise):
-    assert not is_private_key(key[:at])
+    assert is_private_key(key[:at]) == (at >= len(key))
     assert is_private_key(key[:at] + noise + key[at + len(noise) :]) in (True, False)
 
 
