@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from redress.functions.core import exact
+from redress.functions.core import exact, is_true
 from redress.llm.quota_flow import capped_targets, cheapest_flow
 from redress.llm.tables import store, text_or_empty, unwrap, wrap
 from redress.operators.numbering import with_running_totals
@@ -27,6 +27,7 @@ Weights = Mapping[str | None, float]
 MAX_PATTERNS = 1_000_000
 BORDER_DOCUMENTS = 32
 
+_WORD = r"[^\x20\x09-\x0D]+"
 _PLAN = """
     sources array<string>, source_sizes array<long>, targets array<double>,
     n_rows long, capacity long, flow long, flow_ends array<long>
@@ -55,7 +56,7 @@ class Recipe:
 
 def word_count(text: Column | str) -> Column:
     """The number of runs between ASCII white space; 0 for null."""
-    return F.regexp_count(text_or_empty(text), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
+    return F.regexp_count(text_or_empty(text), F.lit(_WORD)).cast("long")
 
 
 def plan_mix(
@@ -98,16 +99,30 @@ def mix(
 ) -> DataFrame:
     """The mix itself: each row unchanged, as many times as ``plan_mix`` takes it.
 
-    Rows equal in key, text and sources cannot be told apart, and each gets their rounded mean.
+    Rows equal in key, text and sources cannot be told apart, and each gets their rounded mean. The
+    texts are not shuffled, for a row's copies follow from its lot and one rule per pattern.
     """
-    selected = _select(docs, recipe, key, text, source)
-    counts = selected.groupBy(F.struct("key", "lot").alias("identity")).agg(
-        F.round(F.avg("copies")).cast("int").alias("copies"), F.count("*").alias("n_rows")
+    rules = checkpoint(_as_rules(_select(docs, recipe, key, text, source)))
+    worded = docs.where(docs[text].rlike(_WORD))
+    rows = wrap(worded, sources=_sources(docs, source), lot=_lot(docs, recipe, key, text, source))
+    is_extra = is_true(F.col("lot") < F.col("first_open")) | F.array_contains("fill", F.col("lot"))
+    copies = F.array_repeat(F.lit(0), F.col("passes") + is_extra.cast("int"))
+    return unwrap(join_groups(rows, rules, ["sources"], "n_rows").select("row", F.explode(copies)))
+
+
+def _as_rules(selected: DataFrame) -> DataFrame:
+    """Per pattern: whole ``passes``, and one more for lots below ``first_open`` or in ``fill``."""
+    passes = F.expr("flow div capacity").cast("int").alias("passes")
+    lots = selected.where(F.col("size") > 0).groupBy("sources", "n_rows", passes, "lot")
+    verdicts = lots.agg(
+        F.round(F.avg("copies")).alias("copies"),
+        F.bool_or(F.array_contains("open", F.col("serial"))).alias("is_open"),
+    )
+    open_lot = F.when(F.col("is_open"), F.col("lot"))
+    return verdicts.groupBy("sources", "n_rows", "passes").agg(
+        F.min(open_lot).alias("first_open"),
+        F.collect_list(F.when(F.col("copies") > F.col("passes"), open_lot)).alias("fill"),
     )
-    lot = _lot(docs, recipe, key, text, source).alias("lot")
-    rows = wrap(docs, identity=F.struct(docs[key].alias("key"), lot))
-    counted = join_groups(rows, checkpoint(counts.where("copies > 0")), ["identity"], "n_rows")
-    return unwrap(counted.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))))
 
 
 def _sources(docs: DataFrame, source: str) -> Column:

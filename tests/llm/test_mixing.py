@@ -78,6 +78,14 @@ def test_the_selection_follows_the_seed_and_not_the_partitioning(spark, tiny_lim
     assert planned != {row.doc_id: row.copies for row in plan_mix(docs, Recipe(seed=1)).collect()}
 
 
+def test_the_texts_are_not_shuffled_even_if_no_list_of_them_fits_a_broadcast(spark, tiny_limits):
+    docs = frame(spark, SOURCED_DDL, [(n, "word " * (n % 7 + 1), "ab"[n % 2]) for n in range(300)])
+    mixed = mix(docs)
+    assert "Exchange hashpartitioning" not in mixed._jdf.queryExecution().executedPlan().toString()
+    words = Counter(row.source for row in mixed.collect() for _ in row.text.split())
+    assert words == {"a": 399, "b": 798}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " \t\x0b", "a"), (3, "x\xa0y z", "Z"), (None, "no id", None)]
     rows += [(4, "same", "é"), (4, "same", "é"), (5, "w " * 500_000, "b")]
