@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redress.llm.components import connected_components
+from redress.llm.findings import join_findings
 from redress.llm.kernels import minhash
 from redress.llm.kernels.arrays import as_lists, as_matrix, portions, share_a_column, unite
 from redress.llm.tables import store, text_or_empty, unwrap, wrap
@@ -87,11 +88,11 @@ def keep_one_per_class(
     surplus = checkpoint(verdicts.select("identity", leads).where(~leads | (verdicts.n_rows > 1)))
 
     rows = wrap(docs, identity=_identity(docs[key], _digest(docs[text])))
-    kept = rows.join(broadcast_if_small(surplus), "identity", "left_anti").select("row")
+    kept = join_findings(rows, surplus, "identity", "left_anti").select("row")
     repeated = surplus.where("leads")
     if repeated.isEmpty():
         return unwrap(kept)
-    tied = rows.join(broadcast_if_small(repeated), "identity", "left_semi").groupBy("identity")
+    tied = join_findings(rows, repeated, "identity", "left_semi").groupBy("identity")
     least = tied.agg(F.min_by("row", F.to_json("row")).alias("row"))
     return unwrap(kept.unionByName(least.select("row")))
 
@@ -149,7 +150,7 @@ def _classes_of_linked_texts(
     items = gather(texts.select("item", "n_bytes", F.explode("bands").alias("bucket")))
     wanted = checkpoint(texts.join(items, "item", "left_semi").drop("key", "digest", "n_bytes"))
     identity = _identity(docs[key], _digest(docs[text])).alias("identity")
-    fetched = docs.select(identity, docs[text].alias("text")).join(broadcast_if_small(wanted), "identity")
+    fetched = join_findings(docs.select(identity, docs[text].alias("text")), wanted, "identity")
     contents = store(fetched.drop("identity").dropDuplicates(["item"]), "candidate-texts")
 
     # Jaccard distance obeys the triangle inequality, so two texts within half the allowed distance

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from redress.functions.core import exact, let
 from redress.llm.components import connected_components
+from redress.llm.findings import join_findings
 from redress.llm.kernels import simhash
 from redress.llm.kernels.arrays import as_lists, portions, share_a_column, stretches, whole_groups
 from redress.llm.tables import store, unwrap, wrap
@@ -85,7 +86,7 @@ def dedupe_lines(
         .groupBy("place.document")
         .agg(F.collect_set("place.line_no").alias("cuts"))
     )
-    rows = wrap(docs, document=document).join(broadcast_if_small(cuts), "document", "left")
+    rows = join_findings(wrap(docs, document=document), cuts, "document", "left")
     n_cuts = F.coalesce(F.array_size("cuts"), F.lit(0)).cast("long")
     remaining = _without_lines(F.col("row")[text], F.col("cuts"))
     return unwrap(rows, {text: remaining, "n_lines_removed": n_cuts})
@@ -175,7 +176,7 @@ def _fetch_lines(texts: DataFrame, candidates: DataFrame) -> DataFrame:
             "wanted", lambda w: F.struct(w["item"].alias("item"), lines[w["line_no"]].alias("line"))
         )
 
-    holders = texts.join(broadcast_if_small(checkpoint(wanted)), "document")
+    holders = join_findings(texts, checkpoint(wanted), "document")
     return holders.select(F.inline(let(_split(F.col("text")), pick))).dropDuplicates(["item"])
 
 
