@@ -15,11 +15,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from redress.functions.core import let
 from redress.llm.kernels.arrays import run_bounds, scramble
 from redress.llm.kernels.pstable import HashTables, Ranking, to_matrix
-from redress.llm.tables import store
+from redress.llm.tables import as_vector, store
 from redress.operators.partitioning import broadcast_if_small, join_groups
 from redress.sources.workspace import checkpoint
 
@@ -103,9 +104,7 @@ def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     def is_finite(x: Column) -> Column:
         return x.isNotNull() & (F.abs(x) < math.inf)
 
-    named = rows.select(
-        rows[key].cast("long").alias("id"), rows[vector].cast("array<double>").alias("vector")
-    )
+    named = rows.select(rows[key].cast("long").alias("id"), as_vector(rows, vector).alias("vector"))
     is_usable = F.forall("vector", is_finite) & F.exists("vector", lambda x: x != 0)
     usable = named.where(F.col("id").isNotNull() & is_usable)
     return usable.groupBy("id").agg(F.min("vector").alias("vector"))
@@ -204,7 +203,8 @@ def _deal(vectors: DataFrame, buckets_of, dimension: int, n_cells: int) -> DataF
         for batch in batches:
             yield from (deal_slab(batch[start : start + 128]) for start in range(0, len(batch), 128))
 
-    return vectors.mapInArrow(deal, "id long, vector array<double>, cell long, buckets array<long>")
+    schema = StructType([*vectors.schema, *StructType.fromDDL("cell long, buckets array<long>")])
+    return vectors.mapInArrow(deal, schema)
 
 
 def _search(entries: DataFrame, probes: DataFrame, dimension: int, k: int) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from redress.sources.parquet import table_path
 from redress.sources.workspace import new_folder
@@ -17,9 +17,21 @@ TABLES = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the tables above from a data folder."""
+    """Read one of the tables above from a data folder; vectors keep their stored precision."""
     stored = spark.read.parquet(table_path(data_dir, name))
-    return stored.select(*(stored[f.name].cast(f.dataType) for f in StructType.fromDDL(TABLES[name])))
+
+    def conformed(field: StructField) -> Column:
+        if isinstance(field.dataType, ArrayType):
+            return as_vector(stored, field.name)
+        return stored[field.name].cast(field.dataType)
+
+    return stored.select(*map(conformed, StructType.fromDDL(TABLES[name])))
+
+
+def as_vector(rows: DataFrame, column: str) -> Column:
+    """The column as an array of doubles, or of floats, at half the size, if it holds floats."""
+    kind = rows.select(rows[column]).dtypes[0][1]
+    return rows[column].cast(kind if kind == "array<float>" else "array<double>")
 
 
 def store(rows: DataFrame, purpose: str) -> DataFrame:

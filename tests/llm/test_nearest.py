@@ -70,6 +70,12 @@ def test_odd_rows_and_fewer_candidates_than_asked_for(spark):
     assert sorted(found.drop("sampled_recall").collect()) == ranked
 
 
+def test_doubles_are_not_rounded_even_for_queries_of_floats(spark):
+    rows = frame(spark, "vec_id long, embedding array<double>", [(1, [1.0]), (2, [1 + 1e-12])])
+    found = nearest_neighbours(rows, frame(spark, VECTOR_DDL, [(0, [1.0])]))
+    assert sorted(found.drop("sampled_recall").collect()) == [(0, 1, 2, 1 + 1e-12), (0, 2, 1, 1.0)]
+
+
 @pytest.mark.parametrize(("n_rows", "n_queries"), [(0, 1), (1, 0)])
 def test_no_rows_or_no_queries_give_no_rows(spark, n_rows, n_queries):
     rows, queries = (frame(spark, VECTOR_DDL, [(n, [1.0])] * n) for n in (n_rows, n_queries))
