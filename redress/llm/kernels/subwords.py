@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from redress.llm.kernels.arrays import bounds_of, stretches, text_bytes
+from redress.llm.kernels.memory import release_freed
 
 # The memory of words starts afresh once it holds this many ids.
 MAX_REMEMBERED_IDS = 2_000_000
@@ -47,6 +48,8 @@ class Encoder:
 
     def __init__(self, definition: str, widths: np.ndarray | None) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
+        # Parsing the definition leaves many freed temporaries behind.
+        release_freed()
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._widths = widths

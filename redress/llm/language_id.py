@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from redress.functions.core import call_once
 from redress.llm.kernels.arrays import portions, stretches
 from redress.llm.kernels.letter_grams import count_grams, spell, to_number, to_text
+from redress.llm.kernels.memory import releasing
 from redress.llm.tables import unwrap, wrap
 from redress.operators.partitioning import collect_bounded, spread
 
@@ -43,6 +44,7 @@ def learn_profiles(
     are ignored. No rows give no profiles.
     """
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for language in batch["lang"].unique():

@@ -20,6 +20,7 @@ from redress.llm.components import connected_components
 from redress.llm.findings import join_findings
 from redress.llm.kernels import simhash
 from redress.llm.kernels.arrays import as_lists, portions, share_a_column, stretches, whole_groups
+from redress.llm.kernels.memory import releasing
 from redress.llm.tables import store, unwrap, wrap
 from redress.llm.tiling import Comparison, Tile, compare_in_tiles, find_cores, gather
 from redress.operators.partitioning import broadcast_if_small, join_groups, spread
@@ -115,6 +116,7 @@ def _sign_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
                 }
             )
 
+    @releasing
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in portions(batch["text"]):
@@ -135,6 +137,7 @@ def _close_in_a_block(lines: DataFrame, rule: LineRule) -> DataFrame:
         .select("item", "sketch", "n_bytes", F.explode("blocks").alias("bucket"))
     )
 
+    @releasing
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket"):
             items, sketches = batch["item"].to_numpy(), batch["sketch"].to_numpy()

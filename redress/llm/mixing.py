@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -28,10 +29,17 @@ MAX_PATTERNS = 1_000_000
 BORDER_DOCUMENTS = 32
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_PLAN = """
-    sources array<string>, source_sizes array<long>, targets array<double>,
-    n_rows long, capacity long, flow long, flow_ends array<long>
-"""
+_PLAN = pa.struct(
+    {
+        "sources": pa.list_(pa.string()),
+        "source_sizes": pa.list_(pa.int64()),
+        "targets": pa.list_(pa.float64()),
+        "n_rows": pa.int64(),
+        "capacity": pa.int64(),
+        "flow": pa.int64(),
+        "flow_ends": pa.list_(pa.int64()),
+    }
+)
 
 
 def cycling_weights(sources: Sequence[str | None]) -> Weights:
@@ -222,4 +230,6 @@ def _plan_patterns(sized: DataFrame, recipe: Recipe) -> DataFrame:
         flows = [drawn[source].get(tuple(sources), 0) for source in sources]
         described = [sizes[s] for s in sources], [float(targets[s]) for s in sources]
         plans.append((sources, *described, n_rows, words, sum(flows), list(accumulate(flows))))
-    return checkpoint(sized.sparkSession.createDataFrame(plans, _PLAN))
+    # Unlike a list, an Arrow table is read without starting a second pool of Python workers.
+    table = pa.Table.from_struct_array(pa.array(plans, _PLAN))
+    return checkpoint(sized.sparkSession.createDataFrame(table))

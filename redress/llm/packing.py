@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redress.llm.kernels.arrays import bounds_of, portions, stretches
+from redress.llm.kernels.memory import releasing
 from redress.llm.kernels.subwords import Encoder, token_widths
 from redress.llm.tables import store, text_or_empty, unwrap, wrap
 from redress.operators.numbering import with_position
@@ -29,7 +30,6 @@ Pattern = tuple[tuple[int, int], ...]
 
 _PIECE = "start long, length long, doc_tokens long, ids binary"
 _ID_BYTES = 4
-_PORTION_BYTES = 2 << 20
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -69,13 +69,14 @@ def cut_pieces(
         columns = [batch["key"].take(owners), starts, lengths, doc_tokens[owners], packed]
         return pa.record_batch(columns, ["key", "start", "length", "doc_tokens", "ids"])
 
+    @releasing
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder = None
         for batch in batches:
             encoder = encoder or Encoder(definition, widths)
-            for part in portions(batch["text"], _PORTION_BYTES):
+            for part in portions(batch["text"]):
                 yield cut(batch[part], encoder)
 
     texts = spread(docs.select(docs[key].alias("key"), text_or_empty(docs[text]).alias("text")))

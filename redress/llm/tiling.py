@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from redress.llm.kernels.arrays import run_bounds, whole_groups
+from redress.llm.kernels.memory import releasing
 from redress.operators.partitioning import broadcast_if_small, join_groups
 from redress.sources.workspace import checkpoint
 
@@ -127,6 +128,7 @@ def _with_cell(items: DataFrame, *apart_by: str) -> DataFrame:
 
 
 def _compare(plan: DataFrame, contents: DataFrame, compare: Comparison) -> DataFrame:
+    @releasing
     def compare_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
             yield compare(batch, _tiles_of(batch))
