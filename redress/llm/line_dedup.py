@@ -1,8 +1,8 @@
 """Removing lines that repeat across a corpus, exactly or with small changes.
 
-Lines are normalised, and equal ones are reduced to one 64-bit digest. The distinct lines meet on
-the blocks of their SimHash, and only those that are still close by their signatures have their text
-fetched and compared. Each group of lines that matches connect keeps its first occurrence.
+Lines are normalised, and equal ones are reduced to one 64-bit digest. All distinct lines whose
+lengths allow a match then meet, unless the caller asks for the approximate search by SimHash. Each
+group of lines that matches connect keeps its first occurrence.
 """
 
 from collections.abc import Iterator
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from redress.functions.core import exact, let
 from redress.llm.components import connected_components
+from redress.llm.edit_join import connect_similar
 from redress.llm.findings import join_findings
 from redress.llm.kernels import simhash
 from redress.llm.kernels.arrays import as_lists, portions, share_a_column, stretches, whole_groups
@@ -29,24 +30,27 @@ from redress.sources.workspace import checkpoint
 # Buckets above this size skip the screen in one task and go whole to the tiles, which split them.
 CROWDED_BUCKET = 32_768
 _SIGHTINGS_OF_A_CROWD = 32
-_SIGNATURE = "line_no int, n_bytes int, item long, sketch long, blocks array<long>"
+_SIGNATURE = "line_no int, n_bytes int, item long, sketch long, blocks array<long>, form string"
 
 
 @dataclass(frozen=True)
 class LineRule:
     """When two lines match.
 
-    Their SimHashes must agree in one of ``n_blocks`` blocks, which is certain if they differ in
-    fewer bits than that and likely well beyond. They must also differ in at most ``sketch_bits`` of
-    64 further bits, and ``1 - edits / longer length`` of their normal forms must reach
-    ``similarity``. Chance meetings per line grow as ``lines / 2 ** block_bits``: beyond a billion
-    distinct lines take 32 blocks of 32 bits, which find as many matches.
+    ``1 - edits / longer length`` of their normal forms must reach ``similarity``. Every such pair
+    counts, at a cost that grows with the square of the number of distinct lines.
+
+    An ``approximate`` search is far cheaper, and misses most pairs that are near the threshold.
+    Only it uses the other fields: the lines' SimHashes must also agree in one of ``n_blocks`` blocks
+    and differ in at most ``sketch_bits`` of 64 further bits. Chance meetings per line grow as
+    ``lines / 2 ** block_bits``: beyond a billion distinct lines take 32 blocks of 32 bits.
     """
 
     similarity: float = 0.8
     n_blocks: int = 12
     block_bits: int = 21
     sketch_bits: int = 12
+    approximate: bool = False
 
 
 def dedupe_lines(
@@ -70,16 +74,15 @@ def dedupe_lines(
     lines = store(_sign_lines(spread(texts), rule), "line-signatures")
     lines = lines.withColumn("place", F.struct("document", "line_no"))
 
-    items = gather(_close_in_a_block(lines, rule))
     places = lines.select("item", "place")
     per_line = places.groupBy("item").agg(F.min("place").alias("first"), F.count("*").alias("uses"))
-    candidates = items.select("item", F.lit(True).alias("is_candidate"))
-    doubtful = checkpoint(per_line.join(candidates, "item", "left").where("uses > 1 OR is_candidate"))
-    contents = store(_fetch_lines(texts, doubtful.where("is_candidate")), "candidate-lines")
-
-    items = find_cores(items, contents, _comparison(rule))
-    matches = compare_in_tiles(items, contents, _comparison(rule)).select("item", "root")
-    groups = connected_components(matches.union(items.select("item", "core").dropna()))
+    if rule.approximate:
+        items = gather(_close_in_a_block(lines, rule))
+        doubtful = _repeated_or_among(per_line, items)
+        groups = connected_components(_match_in_buckets(texts, items, doubtful, rule))
+    else:
+        groups = connected_components(connect_similar(lines, rule.similarity))
+        doubtful = _repeated_or_among(per_line, groups)
     survivors = _first_of_each_group(doubtful, groups)
     cuts = checkpoint(
         join_groups(places, survivors, ["item"], "uses")
@@ -93,8 +96,33 @@ def dedupe_lines(
     return unwrap(rows, {text: remaining, "n_lines_removed": n_cuts})
 
 
+def _repeated_or_among(per_line: DataFrame, items: DataFrame) -> DataFrame:
+    """The distinct lines that may lose an occurrence; ``is_candidate`` marks those of ``items``."""
+    candidates = items.select("item", F.lit(True).alias("is_candidate"))
+    return checkpoint(per_line.join(candidates, "item", "left").where("uses > 1 OR is_candidate"))
+
+
+def _match_in_buckets(
+    texts: DataFrame, items: DataFrame, doubtful: DataFrame, rule: LineRule
+) -> DataFrame:
+    """Edges between the gathered ``items`` that share a bucket and match."""
+    contents = store(_fetch_lines(texts, doubtful.where("is_candidate")), "candidate-lines")
+    items = find_cores(items, contents, _comparison(rule))
+    matches = compare_in_tiles(items, contents, _comparison(rule)).select("item", "root")
+    return matches.union(items.select("item", "core").dropna())
+
+
 def _sign_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
-    """One row per line that has words, with its digest as ``item`` and its signature."""
+    """One row per line that has words, with its digest as ``item`` and its signature.
+
+    The exact search gets the line's normal ``form`` in place of blocks.
+    """
+    n_blocks = rule.n_blocks if rule.approximate else 0
+
+    def forms(folded: pa.Array) -> pa.Array:
+        if rule.approximate:
+            return pa.nulls(len(folded), pa.string())
+        return pa.array(map(simhash.normal_form, folded.to_pylist()), pa.string())
 
     def sign_portion(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         split = pc.split_pattern(simhash.fold(batch["text"].fill_null("")), "\n")
@@ -102,9 +130,7 @@ def _sign_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
         owners = np.repeat(np.arange(len(batch)), n_lines)
         line_nos = stretches(np.zeros_like(n_lines), n_lines).astype(np.int32)
         for part in portions(lines, 2 << 20):
-            worded, items, sketches, blocks = simhash.sign(
-                lines[part], rule.n_blocks, rule.block_bits
-            )
+            worded, items, sketches, blocks = simhash.sign(lines[part], n_blocks, rule.block_bits)
             yield pa.record_batch(
                 {
                     "document": batch["document"].take(owners[part][worded]),
@@ -112,7 +138,8 @@ def _sign_lines(texts: DataFrame, rule: LineRule) -> DataFrame:
                     "n_bytes": pc.binary_length(lines[part]).take(worded).cast(pa.int32()),
                     "item": items,
                     "sketch": sketches,
-                    "blocks": as_lists(blocks * rule.n_blocks + np.arange(rule.n_blocks)),
+                    "blocks": as_lists(blocks * n_blocks + np.arange(n_blocks)),
+                    "form": forms(lines[part].take(worded)),
                 }
             )
 

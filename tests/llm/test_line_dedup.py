@@ -1,8 +1,10 @@
 """Fuzzy line deduplication, against comparing every pair of lines."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -10,8 +12,8 @@ import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from redress.llm import line_dedup, queries
-from redress.llm.kernels import simhash
+from redress.llm import edit_join, line_dedup, queries
+from redress.llm.kernels import edit_bounds, simhash
 from redress.llm.line_dedup import LineRule, dedupe_lines
 from tests.helpers import assert_same_rows, frame, records_of
 from tests.llm.corpus import (
@@ -24,6 +26,7 @@ from tests.llm.corpus import (
 )
 
 RULE = LineRule()
+APPROXIMATE = LineRule(approximate=True)
 
 
 def levenshtein(first: str, second: str) -> int:
@@ -46,7 +49,37 @@ def candidate_pairs(forms: list[str]) -> list[tuple[int, int]]:
     return [tuple(pair) for pair in np.argwhere(np.triu(meet, 1)).tolist()]
 
 
-def by_all_pairs(texts: list[str], pairs_of=candidate_pairs) -> list[tuple]:
+def matching_pairs(forms: list[str]) -> list[tuple[int, int]]:
+    # DuckDB counts edits in bytes, so each character is given a byte of its own.
+    single_bytes = {ord(letter): n for n, letter in enumerate(set("".join(forms)), 1)}
+    assert len(single_bytes) < 128
+    table = pa.table({"n": range(len(forms)), "form": [f.translate(single_bytes) for f in forms]})
+    query = """
+        SELECT a.n, b.n FROM forms a JOIN forms b ON a.n < b.n
+        WHERE CASE WHEN 5 * least(len(a.form), len(b.form)) >= 4 * greatest(len(a.form), len(b.form))
+            THEN 5 * levenshtein(a.form, b.form) <= greatest(len(a.form), len(b.form)) END
+    """
+    return duckdb.from_arrow(table).query("forms", query).fetchall()
+
+
+def equal_after_deletions(forms: list[str]) -> set[tuple[int, int]]:
+    """All pairs of short forms with enough characters in the same order to be able to match."""
+    holders: dict[str, list[int]] = {}
+    for n, form in enumerate(forms):
+        lengths = {longer - longer // 5 for longer in range(len(form), len(form) * 5 // 4 + 1)}
+        for rest in {"".join(kept) for length in lengths for kept in combinations(form, length)}:
+            holders.setdefault(rest, []).append(n)
+    return {pair for numbers in holders.values() for pair in combinations(numbers, 2)}
+
+
+def with_typos(dice: random.Random, line: str, n_typos: int) -> str:
+    letters = list(line)
+    for place in dice.sample(range(len(line)), n_typos):
+        letters[place] = dice.choice(["", "é", letters[place] + "é"])
+    return "".join(letters)
+
+
+def by_all_pairs(texts: list[str], pairs_of=matching_pairs) -> list[tuple]:
     lines = [line for text in texts for line in text.split("\n")]
     forms = [form for form in dict.fromkeys(map(normalised, lines)) if form]
     matches = [
@@ -86,6 +119,7 @@ def test_the_result_equals_comparing_all_pairs(spark, request, monkeypatch, is_c
     if is_crowded:
         request.getfixturevalue("tiny_limits")
         monkeypatch.setattr(line_dedup, "CROWDED_BUCKET", 6)
+        monkeypatch.setattr(edit_join, "CELL_ITEMS", 6)
     dice = random.Random(1)
     hot, drifting = made_up_words(dice, 45), made_up_words(dice, 35)
     lines = [with_replacements(dice, hot, dice.randint(0, 2)) for _ in range(60)]
@@ -96,13 +130,49 @@ def test_the_result_equals_comparing_all_pairs(spark, request, monkeypatch, is_c
     lines = [" ".join(words) for words in dice.sample(lines, len(lines))]
     texts = ["\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)]
     assert_same_rows(dedupe_lines(documents(spark, texts)).collect(), by_all_pairs(texts))
+    found = dedupe_lines(documents(spark, texts), APPROXIMATE)
+    assert_same_rows(found.collect(), by_all_pairs(texts, candidate_pairs))
+
+
+def test_lines_at_the_threshold_are_cut_wherever_their_edits_lie(spark):
+    dice, texts = random.Random(4), []
+    for n_words in (2, 5, 12, 30, 60, 150):
+        lines = [" ".join(made_up_words(dice, n_words)) for _ in range(4)]
+        texts += [
+            *lines,
+            with_typos(dice, lines[0], len(lines[0]) // 5),
+            "".join("é" if n % 5 == 4 else letter for n, letter in enumerate(lines[1])),
+            "é" * (len(lines[2]) // 4) + lines[2],
+            "é" * (len(lines[3]) // 4 + 1) + lines[3],
+        ]
+    expected = by_all_pairs(texts, lambda forms: combinations(range(len(forms)), 2))
+    assert sum(n_removed for _, _, n_removed in expected) == 18
+    assert_same_rows(dedupe_lines(documents(spark, texts)).collect(), expected)
+
+
+@pytest.mark.parametrize("length", [1, 5, 11, 40, 180, 500])
+def test_the_bounds_reject_no_match(monkeypatch, length):
+    monkeypatch.setattr(edit_bounds, "_SLAB_TEXTS", 50)
+    monkeypatch.setattr(edit_bounds, "_FEW_PAIRS", 0)
+    dice, texts = random.Random(length), []
+    for n in range(60):
+        line = "".join(dice.choices("abcdefgh", k=length + dice.randint(0, length // 8)))
+        n_edits = len(line) // 5 + (length > 1) * dice.randint(0, 2)
+        shifted = "é" * (n_edits // 2) + line[: len(line) - n_edits // 2]
+        texts += [line, (with_typos(dice, line, n_edits), shifted, line[n_edits:])[n % 3]]
+    dice.shuffle(texts)
+    matches = matching_pairs(texts)
+    for n_left, pairs in (120, matches), (45, [(a, b) for a, b in matches if a < 45 <= b]):
+        roots = edit_bounds.connect(texts, n_left, Fraction(1, 5))
+        assert dict(enumerate(roots.tolist())) == least_connected(range(120), pairs)
 
 
 def test_short_blocks_find_every_pair_that_the_edit_test_accepts(spark):
     dice = random.Random(2)
     originals = [made_up_words(dice, 12) for _ in range(10)]
     texts = [" ".join(with_replacements(dice, words, n)) for words in originals for n in (0, 1, 2)]
-    found = dedupe_lines(documents(spark, texts), LineRule(n_blocks=32, block_bits=3, sketch_bits=64))
+    rule = LineRule(n_blocks=32, block_bits=3, sketch_bits=64, approximate=True)
+    found = dedupe_lines(documents(spark, texts), rule)
     expected = by_all_pairs(texts, lambda forms: combinations(range(len(forms)), 2))
     assert_same_rows(found.collect(), expected)
 
@@ -112,9 +182,14 @@ def test_the_given_documents_equal_comparing_all_pairs(spark, small_dir):
     assert_same_rows(queries.dedupe_lines(spark, small_dir).collect(), by_all_pairs(texts))
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("rule", [RULE, APPROXIMATE])
+def test_odd_rows(spark, rule):
     words = made_up_words(random.Random(3), 100_000)
     long_line, many_lines = " ".join(words), "\n".join(f"{n} {words[n]}" for n in range(30_000))
+    distinct_lines, n_alike = many_lines, 0
+    if not rule.approximate:
+        # Some of the numbered lines match by chance.
+        ((_, distinct_lines, n_alike),) = by_all_pairs([many_lines], equal_after_deletions)
     cases = [
         (1, None, None, 0),
         (2, "", "", 0),
@@ -122,11 +197,11 @@ def test_odd_rows(spark):
         (4, "read more", "", 1),
         *[(5, "twice\ntwice", "twice", 1)] * 2,
         (None, "twice\nno id", "no id", 1),
-        (6, f"{long_line}\n{many_lines}", f"{long_line}\n{many_lines}", 0),
+        (6, f"{long_line}\n{many_lines}", f"{long_line}\n{distinct_lines}", n_alike),
         (7, f"{many_lines}\n{long_line} end\nown", "own", 30_001),
     ]
     docs = with_clashing_columns(frame(spark, DOCUMENT_DDL, [case[:2] for case in cases]))
-    cut = dedupe_lines(docs)
+    cut = dedupe_lines(docs, rule)
     assert cut.columns == [*docs.columns, "n_lines_removed"]
     expected = [(doc_id, text, n_removed, "theirs") for doc_id, _, text, n_removed in cases]
     assert_same_rows(cut.select("doc_id", "text", "n_lines_removed", "cuts").collect(), expected)
