@@ -4,6 +4,7 @@ A profile lists the most frequent letter n-grams of a language or a document, mo
 A document's distance from a language adds up how far each of its n-grams is out of place there.
 """
 
+import json
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,14 @@ UNDETERMINED = "und"
 PROFILE_SIZE = 400
 # More labels than there are languages in the world mean that the wrong column was named.
 MAX_LANGUAGES = 10_000
+# This rejects little more than foreign scripts; ``learn_thresholds`` gives sharper limits.
 MIN_SCORE = 0.15
+# A text must be nearer to the usual score of its language and length than to no likeness at all.
+SHARE_OF_MEDIAN = 0.5
+_LENGTH_CLASSES = 32
+
+# Per language, the least score of a text of 1, 2 to 3, 4 to 7, ... characters.
+Thresholds = Mapping[str, Sequence[float]]
 
 
 @dataclass(frozen=True)
@@ -119,16 +127,56 @@ def predict_language(
     return judged.select("key", "verdict.*").toDF(key, "lang_pred", "score")
 
 
+def learn_thresholds(
+    docs: DataFrame, profiles: Profiles, text: str = "text", lang: str = "lang"
+) -> Thresholds:
+    """Thresholds from the scores of all texts that ``profiles`` assign to their labelled language.
+
+    They follow the median, which a minority of labelled junk cannot pull down to its own level. A
+    length without examples borrows from the nearest with some. None is below ``MIN_SCORE``.
+    """
+    labelled = docs.select(docs[lang].cast("string").alias("label"), docs[text].alias("text"))
+    judged = spread(labelled.dropna()).select(
+        "label", _length_class("text").alias("length"), identify("text", profiles).alias("verdict")
+    )
+    # Rounding bounds the number of distinct scores that a median must hold.
+    medians = (
+        judged.where(F.col("verdict.lang") == F.col("label"))
+        .groupBy("label", "length")
+        .agg(F.median(F.round("verdict.score", 3)))
+    )
+    usual = {language: {} for language in profiles.ranked}
+    for label, length, median in collect_bounded(medians, MAX_LANGUAGES * _LENGTH_CLASSES, "scores"):
+        usual[label][length] = median
+
+    def threshold(known: Mapping[int, float], length: int) -> float:
+        nearest = min(known, key=lambda other: (abs(other - length), known[other]), default=None)
+        return max(MIN_SCORE, SHARE_OF_MEDIAN * known.get(nearest, 0))
+
+    return {name: [threshold(usual[name], n) for n in range(_LENGTH_CLASSES)] for name in usual}
+
+
+def _length_class(text: Column | str) -> Column:
+    return F.length(F.bin(F.length(text))) - 1
+
+
 def keep_recognised(
-    docs: DataFrame, profiles: Profiles, min_score: float = MIN_SCORE, text: str = "text"
+    docs: DataFrame,
+    profiles: Profiles,
+    min_score: float | Thresholds = MIN_SCORE,
+    text: str = "text",
 ) -> DataFrame:
     """The rows, unchanged, whose text has a letter and scores at least ``min_score``.
 
+    That is one number for all texts, or what ``learn_thresholds`` gives for the same profiles.
     Without any profile there is nothing to judge by, and every text with a letter stays.
     """
     if not profiles.ranked:
         return docs.where(docs[text].rlike(r"\p{L}"))
     rows = spread(docs)
-    judged = wrap(rows, verdict=identify(rows[text], profiles))
+    judged = wrap(rows, verdict=identify(rows[text], profiles), length=_length_class(rows[text]))
     score, lang = F.col("verdict.score"), F.col("verdict.lang")
+    if isinstance(min_score, Mapping):
+        table = F.from_json(F.lit(json.dumps(dict(min_score))), "map<string, array<double>>")
+        min_score = F.get(F.try_element_at(table, lang), "length")
     return unwrap(judged.where((lang != UNDETERMINED) & (score >= min_score)))
