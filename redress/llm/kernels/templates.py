@@ -1,7 +1,7 @@
 """A page as tokens, a host's valid classes nested into a template, and a page read through it."""
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 from redress.llm.kernels.markup import CONTAINER_TAGS, PROSE_TAGS, Block, Element, role_within
@@ -92,7 +92,7 @@ def nest(tokens: Collection[Token]) -> Template:
 
 
 def main_text(elements: list[Element], blocks: list[Block], shared: Template | None) -> str:
-    """The blocks of the page's best slot, without fixed text, chrome, menus and trailing records.
+    """The blocks of the page's article, without fixed text, chrome, menus and trailing records.
 
     A page that its host's template does not explain is read by a template made of itself alone.
     """
@@ -133,6 +133,10 @@ def _read_slot(elements: list[Element], blocks: list[Block], template: Template)
         if element.parent in in_record:
             in_record[element] = in_record[element.parent] or element.role in records
     inside = [i for i, block in enumerate(blocks) if block.element in in_record]
+    if not around:
+        parts = _other_parts(elements, blocks, inside, best, records)
+        in_record = dict.fromkeys(parts, False) | in_record
+        inside = [i for i, block in enumerate(blocks) if block.element in in_record]
     chosen = _without_menus([blocks[i] for i in inside])
     body = [i for i, b in enumerate(chosen) if b.element.tag == "p" and not in_record[b.element]]
     end = body[-1] if len(body) > 1 else len(chosen)
@@ -141,6 +145,49 @@ def _read_slot(elements: list[Element], blocks: list[Block], template: Template)
     return chosen if has_headline else _last_headline(blocks[: inside[0]]) + chosen
 
 
+def _other_parts(
+    elements: list[Element], blocks: list[Block], inside: list[int], best: Element, records: set[int]
+) -> set[Element]:
+    """The elements, outside records, of the parts in the container of the headline and ``best``.
+
+    ``inside`` numbers the blocks of the best slot. A container with nothing but bare text is a
+    mere box beside the text, unless it leads from the headline to the slot or lies in ``<main>``.
+    Boxes that repeat after the slot are records, even if every page has equally many.
+    """
+    headlines = [i for i, block in enumerate(blocks) if block.element.tag == "h1" and block.unlinked]
+    own = set(inside).intersection(headlines)
+    headline = min(own) if own else max((i for i in headlines if i < inside[0]), default=None)
+    ancestors = set(_upwards(best))
+    start = best if headline is None else blocks[headline].element
+    holder = next(element for element in _upwards(start) if element in ancestors)
+    if holder is best and best.parent and best.parent.tag == "main":
+        holder = best.parent
+
+    part_of = {holder: holder}
+    for element in elements:
+        if element.parent in part_of and element.role not in records and element.tag != "article":
+            is_part = element.tag in CONTAINER_TAGS and element.parent in ancestors
+            part_of[element] = element if is_part else part_of[element.parent]
+    is_main = any(element.tag == "main" for element in _upwards(holder))
+    lead = range(inside[0] if headline is None else headline, inside[0])
+    n_divs = Counter(element.role for element in part_of if element.tag == "div")
+    parts = {
+        part_of[block.element]
+        for i, block in enumerate(blocks)
+        if block.element in part_of
+        and block.unlinked > MIN_UNLINKED_SHARE * len(block.text)
+        and (is_main or i in lead or block.element.tag not in CONTAINER_TAGS)
+        and (i <= inside[-1] or n_divs[part_of[block.element].role] < 2)
+    }
+    return {element for element, part in part_of.items() if part in parts}
+
+
+def _upwards(element: Element | None) -> Iterator[Element]:
+    while element:
+        yield element
+        element = element.parent
+
+
 def _last_headline(blocks: list[Block]) -> list[Block]:
     """The last unlinked top heading, with the paragraphs that follow it in its container."""
     found = [i for i, block in enumerate(blocks) if block.element.tag == "h1" and block.unlinked]

@@ -55,8 +55,12 @@ def test_the_template_alone_separates_the_article_from_the_rest(spark, any_limit
         "<form><h1>{0}</h1><div class=part><p>{1}</div><div class=c>{4}</div><div class=part><p>{2}<p>{3}",
         "<table><tr><td><a>{4}</a><td><h1>{0}</h1>{1}<br><br>{2}<br> <br>{3}<td>{4}</table>",
         "<div><p>{4}</div><div><h1>{0}</h1><div>{1}</div><div>{2}</div><div>{3}</div></div>",
+        "<main><h1>{0}</h1><div class=lead><p>{1}</div><div class=body><p>{2}<p>{3}</div></main><p>{4}",
+        "<div class=a><div class=t><h1>{0}</h1></div><div class=b><p>{1}<p>{2}</div>"
+        "<section><p>{3}</section><div class=r><p>{4}</div><div class=r><p>{4}</div></div>",
+        "<div class=a><h1>{0}</h1><div class=l>{1}</div><div class=b><p>{2}<p>{3}</div></div>{4}",
     ],
-    ids=["headline outside", "two parts", "table", "nameless"],
+    ids=["headline outside", "two parts", "table", "nameless", "lead", "ending", "bare lead"],
 )
 def test_other_layouts(spark, layout):
     dice = random.Random(2)
