@@ -114,22 +114,35 @@ def mix(
     worded = docs.where(docs[text].rlike(_WORD))
     rows = wrap(worded, sources=_sources(docs, source), lot=_lot(docs, recipe, key, text, source))
     is_extra = is_true(F.col("lot") < F.col("first_open")) | F.array_contains("fill", F.col("lot"))
+    # The first test spares most texts the counting of their words.
+    is_extra |= is_true(F.col("lot") < F.array_max(F.map_values("last_lots"))) & is_true(
+        F.col("lot") < F.try_element_at("last_lots", word_count(F.col("row")[text]))
+    )
     copies = F.array_repeat(F.lit(0), F.col("passes") + is_extra.cast("int"))
     return unwrap(join_groups(rows, rules, ["sources"], "n_rows").select("row", F.explode(copies)))
 
 
 def _as_rules(selected: DataFrame) -> DataFrame:
-    """Per pattern: whole ``passes``, and one more for lots below ``first_open`` or in ``fill``."""
+    """Per pattern: whole ``passes``, and one more for lots below ``first_open`` or in ``fill``.
+
+    A lot below the entry of ``last_lots`` for its document's size gets one more too.
+    """
+    is_last = F.col("lot") == F.try_element_at("top_up", F.col("size"))["lot"]
     passes = F.expr("flow div capacity").cast("int").alias("passes")
     lots = selected.where(F.col("size") > 0).groupBy("sources", "n_rows", passes, "lot")
     verdicts = lots.agg(
         F.round(F.avg("copies")).alias("copies"),
         F.bool_or(F.array_contains("open", F.col("serial"))).alias("is_open"),
+        F.max(F.when(is_last, F.col("size"))).alias("last_of"),
     )
+    ends_size = F.col("last_of").isNotNull()
+    is_listed = (F.col("is_open") | ends_size) & (F.col("copies") > F.col("passes"))
+    last_lots = F.collect_list(F.when(ends_size, F.struct("last_of", "lot")))
     open_lot = F.when(F.col("is_open"), F.col("lot"))
     return verdicts.groupBy("sources", "n_rows", "passes").agg(
         F.min(open_lot).alias("first_open"),
-        F.collect_list(F.when(F.col("copies") > F.col("passes"), open_lot)).alias("fill"),
+        F.collect_list(F.when(is_listed, F.col("lot"))).alias("fill"),
+        F.map_from_entries(last_lots).alias("last_lots"),
     )
 
 
@@ -159,7 +172,8 @@ def _select(docs: DataFrame, recipe: Recipe, key: str, text: str, source: str) -
     planned = join_groups(checkpoint(ordered), _plan_patterns(sized, recipe), ["sources"], "n_rows")
 
     # Documents in seeded order fill the last, partial pass. Those around its end are taken or left,
-    # largest first, so as to fill it as exactly as whole documents can.
+    # largest first, so as to fill it as exactly as whole documents can. Any gap that they leave is
+    # offered to all the remaining documents.
     remainder = F.zeroifnull(F.try_mod("flow", "capacity"))
     end = F.col("running_size")
     room = remainder - (end - F.col("size"))
@@ -175,17 +189,89 @@ def _select(docs: DataFrame, recipe: Recipe, key: str, text: str, source: str) -
             F.max(room).alias("room"),
         )
         .select("sources", "n_members", F.col("border.serial").alias("open"), _best_fill())
+        .select("sources", "n_members", "open", "best.*")
     )
-    is_extra = F.when(
-        F.array_contains("open", F.col("serial")), F.array_contains("fill", F.col("serial"))
-    ).otherwise(end <= remainder)
+    borders = _with_top_up(planned, checkpoint(borders), end <= remainder)
+    is_topping = is_true(F.struct("lot", "serial") <= F.try_element_at("top_up", F.col("size")))
+    is_extra = _is_taken("fill", end <= remainder) | is_topping
     copies = F.when(F.col("size") > 0, F.expr("flow div capacity") + is_extra.cast("int"))
-    decided = join_groups(planned, checkpoint(borders), ["sources"], "n_members", "left")
+    decided = join_groups(planned, borders, ["sources"], "n_members", "left")
     return decided.withColumn("copies", F.zeroifnull(copies).cast("int"))
 
 
+def _is_taken(chosen: str, is_before_cut: Column) -> Column:
+    is_open = F.array_contains("open", F.col("serial"))
+    return F.when(is_open, F.array_contains(chosen, F.col("serial"))).otherwise(is_before_cut)
+
+
+def _with_top_up(planned: DataFrame, borders: DataFrame, is_before_cut: Column) -> DataFrame:
+    """Close each border's gap from all documents not yet taken, where that comes closer.
+
+    ``top_up`` maps a size to the lot and serial up to which the documents of that size are taken.
+    """
+    spare = (
+        join_groups(planned, borders.where("miss > 0"), ["sources"], "n_members")
+        .where(F.col("size").between(1, 2 * F.col("gap")) & ~_is_taken("fitting", is_before_cut))
+        .select("sources", "gap", "miss", "size", "lot", "serial", "places")
+    )
+    quotas = checkpoint(
+        spare.groupBy("sources", "gap", "miss", "size")
+        .agg(F.count("*").alias("n"))
+        .groupBy("sources", "gap", "miss")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "n")), False).alias("stock"))
+        .select("sources", F.inline(_draw_from_stock()))
+        .groupBy("sources", "size", "n")
+        .agg(F.sum("quota").alias("quota"))
+    )
+    kept = "sources", "n_members", "open"
+    if quotas.isEmpty():
+        nothing = F.lit(None).cast("map<long, struct<lot: long, serial: long>>")
+        return borders.select(*kept, "fill", nothing.alias("top_up"))
+
+    wanted = join_groups(spare, quotas, ["sources", "size"], "n")
+    last = F.struct("size", F.struct("lot", "serial"))
+    top_ups = (
+        with_running_totals(wanted, ["sources", "size"], ["lot", "serial"], ["places"])
+        .where("running_places = quota")
+        .groupBy("sources")
+        .agg(F.map_from_entries(F.collect_list(last)).alias("top_up"))
+    )
+    fill = F.when(F.col("top_up").isNull(), F.col("fill")).otherwise(F.col("fitting")).alias("fill")
+    return checkpoint(borders.join(top_ups, "sources", "left").select(*kept, fill, "top_up"))
+
+
+def _draw_from_stock() -> Column:
+    """Quotas of the sizes in ``stock`` that fill the ``gap``; none unless they beat the ``miss``."""
+
+    def state(room: Column, drawn: Column, smallest_left: Column) -> Column:
+        return F.struct(room.alias("room"), drawn.alias("drawn"), smallest_left.alias("left"))
+
+    def draw(so_far: Column, kind: Column, quota: Column) -> Column:
+        entry = F.struct(kind["size"].alias("size"), kind["n"].alias("n"), quota.alias("quota"))
+        return state(
+            so_far["room"] - F.zeroifnull(quota * kind["size"]),
+            F.when(quota > 0, F.array_append(so_far["drawn"], entry)).otherwise(so_far["drawn"]),
+            F.when(quota < kind["n"], kind).otherwise(so_far["left"]),
+        )
+
+    def offer(so_far: Column, kind: Column) -> Column:
+        return draw(so_far, kind, F.least(kind["n"], F.floor(so_far["room"] / kind["size"])))
+
+    def round_off(filled: Column) -> Column:
+        is_closer = is_true(filled["left"]["size"] <= 2 * filled["room"])
+        final = draw(filled, filled["left"], is_closer.cast("long"))
+        return F.when(F.abs(final["room"]) < F.col("miss"), final["drawn"])
+
+    none_drawn = F.array().cast("array<struct<size: long, n: long, quota: long>>")
+    empty = state(F.col("gap"), none_drawn, F.lit(None).cast("struct<size: long, n: long>"))
+    return F.aggregate("stock", empty, offer, round_off)
+
+
 def _best_fill() -> Column:
-    """The ``border`` documents that fit the ``room`` in turn, and one more if that comes closer."""
+    """The ``border`` documents ``fitting`` the ``room`` in turn, and the ``gap`` that they leave.
+
+    ``fill`` has one more document if that comes closer, and is off by ``miss``.
+    """
 
     def state(room: Column, taken: Column) -> Column:
         return F.struct(room.alias("room"), taken.alias("taken"))
@@ -197,10 +283,16 @@ def _best_fill() -> Column:
 
     def round_off(filled: Column) -> Column:
         left = F.filter("border", lambda d: ~F.array_contains(filled["taken"], d["serial"]))
-        return offer(filled, F.try_element_at(left, F.lit(-1)), slack=2)["taken"]
+        rounded = offer(filled, F.try_element_at(left, F.lit(-1)), slack=2)
+        return F.struct(
+            filled["taken"].alias("fitting"),
+            filled["room"].alias("gap"),
+            rounded["taken"].alias("fill"),
+            F.abs(rounded["room"]).alias("miss"),
+        )
 
     empty = state(F.col("room"), F.array().cast("array<long>"))
-    return F.aggregate("border", empty, lambda so_far, d: offer(so_far, d), round_off).alias("fill")
+    return F.aggregate("border", empty, lambda so_far, d: offer(so_far, d), round_off).alias("best")
 
 
 def _plan_patterns(sized: DataFrame, recipe: Recipe) -> DataFrame:

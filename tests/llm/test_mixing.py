@@ -86,6 +86,16 @@ def test_the_texts_are_not_shuffled_even_if_no_list_of_them_fits_a_broadcast(spa
     assert words == {"a": 399, "b": 798}
 
 
+def test_short_documents_fill_the_room_that_a_very_long_one_cannot(spark):
+    rows = [(n, "word " * (n % 3 + 1 if n else 20_000), "a") for n in range(1_000)]
+    docs, total = frame(spark, SOURCED_DDL, rows), sum(len(row[1].split()) for row in rows)
+    recipe = Recipe(share=1_900 / total)
+    plan = plan_mix(docs, recipe).collect()
+    assert sum(row.size * row.copies for row in plan) == 1_900
+    mixed = Counter(row.doc_id for row in mix(docs.repartition(3), recipe).collect())
+    assert mixed == Counter({row.doc_id: row.copies for row in plan})
+
+
 def test_odd_rows(spark):
     rows = [(1, None, "a"), (2, " \t\x0b", "a"), (3, "x\xa0y z", "Z"), (None, "no id", None)]
     rows += [(4, "same", "é"), (4, "same", "é"), (5, "w " * 500_000, "b")]
