@@ -167,6 +167,47 @@ def test_the_bounds_reject_no_match(monkeypatch, length):
         assert dict(enumerate(roots.tolist())) == least_connected(range(120), pairs)
 
 
+def made_up_prose(dice: random.Random, syllables: str, length: int) -> str:
+    """Words of a few syllables, so that unrelated lines share many n-grams."""
+    words = ("".join(dice.choices(syllables.split(), k=3)) for _ in range(length // 3))
+    return " ".join(words)[:length]
+
+
+def test_unrelated_long_lines_are_told_apart_without_their_edit_tables(monkeypatch):
+    dice, n_tables, least_edits = random.Random(5), [], edit_bounds._least_edits
+
+    def counted(*arguments: np.ndarray) -> np.ndarray:
+        n_tables.append(len(arguments[-1]))
+        return least_edits(*arguments)
+
+    monkeypatch.setattr(edit_bounds, "_least_edits", counted)
+    syllables = "th he in er an re on at en nd ti es or te"
+    texts = [made_up_prose(dice, syllables, 700) for _ in range(200)]
+    texts += [with_typos(dice, text, 125) for text in texts[:20]]
+    roots = edit_bounds.connect(texts, len(texts), Fraction(1, 5))
+    assert roots.tolist() == [*range(200), *range(20)] and sum(n_tables) < 1000
+
+
+@pytest.mark.parametrize("n_left", [700, 1500])
+def test_lines_of_other_letters_are_ruled_out_together_and_no_match_is_lost(monkeypatch, n_left):
+    dice, n_pairs, set_bits = random.Random(6), [], edit_bounds._set_bits
+
+    def counted(passing: np.ndarray, n_partners: int) -> tuple:
+        n_pairs.append(len(passing) * n_partners)
+        return set_bits(passing, n_partners)
+
+    monkeypatch.setattr(edit_bounds, "_set_bits", counted)
+    monkeypatch.setattr(edit_bounds, "_SLAB_TEXTS", 1024)
+    languages = ["th he in er an", "ou ç ub vu ql", "ks zy wm gd fp"] * 250
+    texts = [made_up_prose(dice, syllables, dice.randint(40, 44)) for syllables in languages]
+    texts += [with_typos(dice, text, dice.randint(7, 9)) for text in texts]
+    dice.shuffle(texts)
+    pairs = [(a, b) for a, b in matching_pairs(texts) if a < n_left <= b or n_left == len(texts)]
+    roots = edit_bounds.connect(texts, n_left, Fraction(1, 5))
+    assert dict(enumerate(roots.tolist())) == least_connected(range(len(texts)), pairs)
+    assert sum(n_pairs) < 0.7 * (n_left * (len(texts) - n_left) or n_left**2 / 2)
+
+
 def test_short_blocks_find_every_pair_that_the_edit_test_accepts(spark):
     dice = random.Random(2)
     originals = [made_up_words(dice, 12) for _ in range(10)]
