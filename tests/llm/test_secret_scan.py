@@ -98,8 +98,11 @@ def test_lookalikes_that_do_not_parse_are_not_reported(spark):
 def test_plain_patterns_match_leftmost_and_then_drop_short_matches(spark):
     digits, access = "0123456789abcdef01234567", "AKIA" + "Z" * 16
     cases = {
-        f'API_KEY" : \'{digits}\'': [("assign", digits), ("hex", digits)],
-        f"passwd={access} {access[:-1]} {digits[1:]}": [("assign", access), ("access", access)],
+        f'API_KEY" : \'{digits}\'': [("assign", f"API_KEY\" : '{digits}"), ("hex", digits)],
+        f"passwd={access} {access[:-1]} {digits[1:]}": [
+            ("assign", f"passwd={access}"),
+            ("access", access),
+        ],
         "token: token: swallowed": [],
         "secret=short paſſword=lookalike": [],
     }
@@ -121,7 +124,7 @@ def test_the_given_documents_equal_plain_pattern_matching(spark, large_dir):
     found = {row.doc_id: row for row in queries.scan_secrets(spark, large_dir).collect()}
     for doc in records_of(large_dir, "documents")[:1_500]:
         spans = sorted(
-            (match.start(1), order, kind, match.end(1))
+            (match.start(), order, kind, match.end())
             for order, (kind, pattern, length) in enumerate(PLAIN_RULES)
             for match in re.finditer(pattern, doc["text"], re.ASCII)
             if len(match[1]) >= length
@@ -132,9 +135,18 @@ def test_the_given_documents_equal_plain_pattern_matching(spark, large_dir):
     assert any(row.spans for row in found.values())
 
 
+def test_an_assignment_is_listed_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    text = '\U0001f511 my_Token = "0123456789abcdef01234567" secret:short'
+    rows = documents(spark, [text]).selectExpr("doc_id", "text", "'' lang", "'' source", "0 n_chars")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    listed = "assign:5:38,hex:14:38"
+    (found,) = queries.scan_secrets(spark, str(tmp_path)).collect()
+    assert found[1:] == (1, 0, 1, sha256(listed.encode()).hexdigest(), listed)
+
+
 def test_odd_rows(spark):
     rows = [(1, None), (2, ""), *[(None, "token=abcdef")] * 2, (3, "é " * 10**6 + "token=abcdef")]
     scanned = scan_secrets(with_clashing_columns(frame(spark, DOCUMENT_DDL, rows)))
     starts = [[span.start for span in row.spans] for row in scanned.orderBy("doc_id").collect()]
-    assert starts == [[6], [6], [], [], [2_000_006]]
+    assert starts == [[0], [0], [], [], [2_000_000]]
     assert scan_secrets(documents(spark, [])).collect() == []
