@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from redress.functions.core import call_once
 from redress.kernels.linear import SparseRows, softmax
+from redress.kernels.memory import in_portions
 from redress.models.tfidf import Vocabulary
 
 # Scores that agree to this many decimals tie, and the earlier label wins.
@@ -71,6 +72,7 @@ def decide(classifiers: Sequence[Classifier], text: Column | str) -> Column:
     @F.arrow_udf(
         ", ".join(f"`{name}` struct<label: string, probability: double>" for name in names)
     )
+    @in_portions
     def decide_all(texts: pa.Array) -> pa.Array:
         features = {number: featurize(texts) for number, featurize in featurizers.items()}
         choices = [choose(features[number], score, labels) for number, score, labels in steps]

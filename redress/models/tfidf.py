@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from redress.functions.core import call_once
 from redress.kernels.linear import SparseRows
+from redress.kernels.memory import in_portions, portioned
 from redress.kernels.tokens import Tokens
 from redress.operators.lexicon import WordList
 from redress.operators.sequences import token_counts
@@ -86,6 +87,7 @@ class Vocabulary:
         features_of, width = self.featurizer(), self.width
 
         @F.arrow_udf(VectorUDT())
+        @in_portions
         def featurize(texts: pa.Array) -> pa.Array:
             return features_of(texts).to_vectors(width)
 
@@ -97,7 +99,7 @@ class Vocabulary:
         schema = extended(rows.select(key).schema, term=STRING, term_count=LONG, weight=DOUBLE)
 
         def list_weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in portioned(batches, text):
                 counts = count_terms(batch[text])
                 named = [batch[key].take(counts.rows), terms.take(counts.columns)]
                 numbers = [counts.values, counts.weighted(idf).values]

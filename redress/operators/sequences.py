@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from redress.kernels.matrices import to_lists, true_columns
+from redress.kernels.memory import portioned
 from redress.kernels.tokens import Tokens
 from redress.operators.numbering import with_position
 from redress.operators.partitioning import fits_broadcast, join_groups
@@ -26,7 +27,7 @@ def token_counts(
     """Every ``token`` of the whole texts with ``n_occurrences`` and ``n_documents``."""
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in portioned(batches, text):
             yield Tokens.of(batch[text], lowercase, min_length).totals()
 
     return (
