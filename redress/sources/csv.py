@@ -3,12 +3,18 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from redress.sources.files import claim
 
 # A file with line breaks inside values cannot be split, so its size bounds a reading task.
 ROWS_PER_FILE = 200_000
+BYTES_PER_FILE = 32 << 20
+
+_ROWS_PER_STRETCH = 256
+# Two quotes and a separator.
+_BYTES_PER_FIELD = 3
 
 _DIALECT = {
     "header": True,
@@ -20,9 +26,28 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write or replace an export. Null is an empty field, and the empty string is ``""``."""
-    writer = rows.write.mode("overwrite").options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT)
-    writer.csv(claim(rows.sparkSession, path), lineSep="\n")
+    """Write or replace an export. Null is an empty field, and the empty string is ``""``.
+
+    ``rows`` are read twice: first to measure how many of them fit a file of ``BYTES_PER_FILE``.
+    """
+    writer = rows.write.options(maxRecordsPerFile=_rows_per_file(rows), **_DIALECT)
+    writer.mode("overwrite").csv(claim(rows.sparkSession, path), lineSep="\n")
+
+
+def _rows_per_file(rows: DataFrame) -> int:
+    """Judged by the heaviest stretch of rows, since long rows may lie together."""
+    fields = rows.toDF(*(f"field_{number}" for number in range(len(rows.columns))))
+    line = F.concat_ws("", *(fields[name].cast("string") for name in fields.columns))
+    sizes = fields.select(
+        (F.octet_length(line) + _BYTES_PER_FIELD * len(rows.columns)).alias("size"),
+        F.expr(f"monotonically_increasing_id() DIV {_ROWS_PER_STRETCH}").alias("stretch"),
+    )
+    stretches = sizes.groupBy("stretch").agg(F.max("size").alias("one"), F.sum("size").alias("all"))
+    longest, heaviest = stretches.agg(F.max("one"), F.max("all")).first()
+    if longest is None:
+        return ROWS_PER_FILE
+    fitting = max(BYTES_PER_FILE // longest, BYTES_PER_FILE // heaviest * _ROWS_PER_STRETCH, 1)
+    return min(fitting, ROWS_PER_FILE)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

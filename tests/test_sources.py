@@ -7,7 +7,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 
-from redress.sources import files, schemas, workspace
+from redress.sources import csv, files, schemas, workspace
 from redress.sources.csv import read_csv, write_csv
 from redress.sources.parquet import read_parquet, write_parquet
 from redress.sources.schemas import LONG, STRING, SchemaMismatch, schema_of
@@ -43,6 +43,16 @@ def test_csv_keeps_every_value(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path / "csv"), table.schema).collect(), rows)
 
 
+@pytest.mark.parametrize("length", [60, 900])
+def test_csv_files_stay_small_where_long_rows_lie_together(spark, tmp_path, monkeypatch, length):
+    monkeypatch.setattr(csv, "BYTES_PER_FILE", 100_000)
+    rows = [(n, "श\n" * (length if 2_000 <= n < 2_900 else 1)) for n in range(5_000)]
+    write_csv(notes(spark, *rows).coalesce(1), str(tmp_path / "csv"))
+    sizes = [file.stat().st_size for file in (tmp_path / "csv").glob("*.csv")]
+    assert 50_000 < max(sizes) <= 100_000 + len("id,note\n")
+    assert_same_rows(read_csv(spark, str(tmp_path / "csv"), NOTES).collect(), rows)
+
+
 def test_csv_with_another_header_is_refused(spark, tmp_path):
     (tmp_path / "notes.csv").write_text("id,remark\n1,a\n")
     with pytest.raises((Py4JJavaError, PySparkException), match="header"):
