@@ -4,6 +4,7 @@ Every language has its own word frequencies and the same prior, so a large one c
 small one. The model's size is bounded by the buckets, however much text it is learned from.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from redress.functions.core import call_once
+from redress.kernels.memory import in_portions, portioned
 from redress.kernels.tokens import Tokens
 from redress.sources.parquet import write_parquet
 
@@ -44,6 +46,7 @@ class LanguageDetector:
         models = [self._evidence(codes, left_out) for left_out in range(self.folds) or [-1]]
 
         @F.arrow_udf("string")
+        @in_portions
         def detect(texts: pa.Array) -> pa.Array:
             tokens = Tokens.of(texts).hashed(WORD_BUCKETS)
             words, folds = tokens.counts(), tokens.lots(len(models))
@@ -88,10 +91,14 @@ def learn_languages(
         grouped = pa.table({**columns, "n": words.values}).group_by(list(columns))
         return grouped.aggregate([("n", "sum")]).rename_columns({"n_sum": "n"}).to_batches()
 
+    def count_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in portioned(batches, "text"):
+            yield from count(portion)
+
     counts = (
         documents.dropna(subset=[text, lang])
         .select(_words_only(text).alias("text"), F.upper(lang).alias("lang"))
-        .mapInArrow(lambda batches: (part for b in batches for part in count(b)), _COUNT_SCHEMA)
+        .mapInArrow(count_portions, _COUNT_SCHEMA)
         .groupBy("lang", "fold", "bucket")
         .agg(F.sum("n").alias("n"))
         .toArrow()

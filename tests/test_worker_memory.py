@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from redress.kernels import memory
 from redress.kernels.tokens import Tokens
-from redress.models import tfidf
+from redress.models import language_id, tfidf
 from redress.models.naive_bayes import fit_naive_bayes
 from redress.operators import pii, sequences
 from tests.helpers import frame
@@ -57,3 +57,14 @@ def test_masking_training_and_classifying_work_in_portions(texts, monkeypatch):
     at_once = classified()
     allow_only_portions(monkeypatch, tfidf, sequences)
     assert classified() == at_once
+
+
+def test_learning_and_tagging_languages_work_in_portions(texts, monkeypatch):
+    def learned() -> tuple[list, list]:
+        detector, held_out = language_id.learn_languages(texts, "text", "lang")
+        counts = sorted(zip(*detector.counts.to_pydict().values()))
+        return counts, held_out.tag(texts, "text").collect()
+
+    at_once = learned()
+    allow_only_portions(monkeypatch, language_id)
+    assert learned() == at_once
