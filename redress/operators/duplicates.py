@@ -1,5 +1,7 @@
 """Finding and removing complaints that share a narrative."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,12 +32,15 @@ def rows_with_repeated_text(complaints: DataFrame) -> DataFrame:
     return rows.select(complaints.columns)
 
 
-def first_per_text(complaints: DataFrame) -> DataFrame:
-    """Lowercase ``complaint`` and keep the lowest id per product and text."""
+def first_per_text(complaints: DataFrame, keep: Callable[..., DataFrame] = keep_first) -> DataFrame:
+    """Lowercase ``complaint`` and keep the lowest id per product and text.
+
+    For a stored table, ``keep`` may be ``keep_first_of_stored``.
+    """
     lowered = complaints.withColumn("complaint", F.lower("complaint"))
     order_by = ["complaint_id", "department", "complaint_hindi"]
     keyed = lowered.withColumn("text_digest", digest(F.col("complaint")))
-    return keep_first(keyed, ["product", "text_digest"], order_by).drop("text_digest")
+    return keep(keyed, ["product", "text_digest"], order_by).drop("text_digest")
 
 
 def drop_incomplete(complaints: DataFrame) -> DataFrame:

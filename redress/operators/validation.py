@@ -1,5 +1,6 @@
 """Enforcing the id, date, length and allowed-value rules on the raw export."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,18 +12,18 @@ from redress.operators import quality
 from redress.operators.partitioning import keep_first
 
 
-def first_versions(raw: DataFrame, **totals: Column) -> DataFrame:
+def first_versions(raw: DataFrame, keep: Callable[..., DataFrame] = keep_first) -> DataFrame:
     """One row per positive ``complaint_id``, with missing tags set to ``None``.
 
     Of several versions the least in column order wins, so the choice never depends on the order
-    of delivery. ``totals`` are aggregates over each id's versions; they may use ``tags_missing``.
+    of delivery. For a stored table, ``keep`` may be ``keep_first_of_stored``.
     """
-    tagged = (
-        raw.where(F.col("complaint_id") > 0)
-        .withColumn("tags_missing", F.col("tags").isNull())
-        .fillna({"tags": "None"})
-    )
-    return keep_first(tagged, ["complaint_id"], **totals).drop("tags_missing")
+    return keep(raw.where(has_valid_id()).fillna({"tags": "None"}), ["complaint_id"])
+
+
+def has_valid_id() -> Column:
+    """Whether ``complaint_id`` is positive."""
+    return F.col("complaint_id") > 0
 
 
 def has_possible_dates(run_date: date) -> Column:

@@ -23,13 +23,19 @@ from redress.operators import (
 from redress.operators.filtering import Eligibility
 from redress.operators.language import LanguageJudge, is_supported
 from redress.operators.lexicon import Lexicon
-from redress.operators.partitioning import keep_first, spread
+from redress.operators.partitioning import (
+    broadcast_if_small,
+    keep_first,
+    keep_first_of_stored,
+    spread,
+)
 from redress.plans.stages import StagedRun
 from redress.session import run_concurrently
 from redress.sources import schemas
 from redress.sources.counters import Counters
 from redress.sources.parquet import read_parquet, read_table, table_path, write_parquet
 from redress.sources.stored import AppendOnlyTable
+from redress.sources.workspace import checkpoint
 
 RULE_TABLES = ("lexicon", "pii_rules", "label_catalog")
 
@@ -104,15 +110,10 @@ def write_validated(raw: DataFrame, path: str, run_date: date) -> dict:
     repaired = ("negative_days", "bad_sent_date", "long_text", "bad_timely", "bad_disputed")
     settled = ("bad_id", "future_receipt", "resolved_before_received", *repaired)
 
-    versions = validation.first_versions(
-        raw, n_versions=F.count("*"), n_untagged=F.count_if("tags_missing")
-    )
     dropped, kept = Counters(), Counters()
     versions = dropped.watch(
-        versions,
-        n_versions=F.zeroifnull(F.sum("n_versions")),
-        n_untagged=F.zeroifnull(F.sum("n_untagged")),
-        repeated_id=F.zeroifnull(F.sum("n_versions")) - F.count("*"),
+        validation.first_versions(raw, keep_first_of_stored),
+        n_ids=F.count("*"),
         future_receipt=F.count_if(in_future),
         resolved_before_received=F.count_if(~in_future & broken["resolved_before_received"]),
     )
@@ -123,12 +124,16 @@ def write_validated(raw: DataFrame, path: str, run_date: date) -> dict:
     )
     write_parquet(validation.repair_values(possible), path)
 
-    rows_in, drops, found = raw.count(), dropped.values(), kept.values()
-    n_versions, n_untagged = drops.pop("n_versions"), drops.pop("n_untagged")
+    has_id = validation.has_valid_id()
+    rows_in, n_versions, n_untagged = raw.agg(
+        F.count("*"), F.count_if(has_id), F.count_if(has_id & F.col("tags").isNull())
+    ).first()
+    drops, found = dropped.values(), kept.values()
+    n_repeated = n_versions - drops.pop("n_ids")
     return {
         "rows_in": rows_in,
         "rows_out": found["rows_out"],
-        "dropped": {"bad_id": rows_in - n_versions, **drops},
+        "dropped": {"bad_id": rows_in - n_versions, "repeated_id": n_repeated, **drops},
         "changed": {"missing_tags": n_untagged, **{name: found[name] for name in repaired}},
         "warnings": {name: found[name] for name in broken if name not in settled},
     }
@@ -176,7 +181,7 @@ def write_curated(
 ) -> dict:
     """Deduplicate, relabel, clean and mask the filtered complaints into the curated table."""
     # Rows are dropped before the text work, which costs far more than everything else.
-    distinct = duplicates.drop_incomplete(duplicates.first_per_text(filtered))
+    distinct = duplicates.drop_incomplete(duplicates.first_per_text(filtered, keep_first_of_stored))
     relabeled = labels.standardize(spread(distinct), catalog)
     anonymize = anonymizing.mask_clean_and_mask if mask_first else anonymizing.clean_then_mask
     curated = abuse.mask_narratives(anonymize(relabeled, rules), lexicon)
@@ -247,5 +252,16 @@ def load_features(offered: DataFrame, target: AppendOnlyTable) -> dict:
     """
     schemas.require_schema(offered.schema, target.schema, "the offered features")
     n_offered = offered.count()
-    n_added = target.append(target.missing(offered, ["entity_id"]))
+    n_added = target.append(_not_yet_stored(offered, n_offered, target))
     return {"offered": n_offered, "added": n_added, "skipped": n_offered - n_added}
+
+
+def _not_yet_stored(offered: DataFrame, n_offered: int, target: AppendOnlyTable) -> DataFrame:
+    """Ids alone meet the target; the texts meet the new ids or the known ones, whichever are fewer."""
+    ids = offered.select("entity_id")
+    new = checkpoint(target.missing(ids, ["entity_id"]).toDF("other_id"))
+    is_same = F.col("entity_id").eqNullSafe(F.col("other_id"))
+    if 2 * new.count() <= n_offered:
+        return offered.join(broadcast_if_small(new), is_same, "left_semi")
+    known = checkpoint(ids.join(new, is_same, "left_anti"))
+    return offered.join(broadcast_if_small(known), "entity_id", "left_anti")

@@ -1,6 +1,7 @@
 """From the raw export to the feature table."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,11 +98,13 @@ def load_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = read_table(spark, data_dir, "labeled_complaints")
     target = feature_table(spark, f"{folder}/features")
     target.seed(stored)
+    # Each change is read back on its own, which tells new rows from old without moving any text.
+    changes = [target.read().withColumn("is_new", F.col("entity_id").isNull())]
     offered = curation.as_features(curate_complaints(spark, data_dir))
     for attempt in ("first_load", "second_load"):
         publish_report(spark, folder, attempt, curation.load_features(offered, target))
-    earlier = stored.select("entity_id", F.lit(False).alias("is_new"))
-    return target.read().join(earlier, "entity_id", "left").fillna({"is_new": True})
+        changes.append(target.read_last().select(*stored.columns, F.lit(True).alias("is_new")))
+    return reduce(DataFrame.unionByName, changes)
 
 
 def stream_complaint_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,3 +121,21 @@ def test_a_stream_thins_out_copies_before_its_shuffle(spark, skewed, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out").collect(), keys.distinct().collect())
     dropped_after_shuffle = query.lastProgress.stateOperators[0].customMetrics
     assert dropped_after_shuffle["numDroppedDuplicateRows"] < keys.where("key = 7").count() - 1
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 0])
+def test_of_a_stored_table_only_repeated_keys_are_shuffled(spark, monkeypatch, broadcast_bytes):
+    n_shuffled, keep_first = [], partitioning.keep_first
+
+    def counted(rows, *arguments):
+        n_shuffled.append(rows.count())
+        return keep_first(rows, *arguments)
+
+    monkeypatch.setattr(partitioning, "keep_first", counted)
+    monkeypatch.setattr(partitioning, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    alone = [(f"text {key}", key) for key in range(10, 110)]
+    rivals = [(None, 1), ("b", 1), ("a", 2), ("a", 2), ("z", None), ("y", None)]
+    table = frame(spark, "name string, key int", alone + rivals)
+    kept = partitioning.keep_first_of_stored(table, ["key"])
+    assert_same_rows(kept.collect(), [*alone, ("b", 1), ("a", 2), ("y", None)])
+    assert n_shuffled == [6 if broadcast_bytes else 106]
