@@ -11,6 +11,7 @@ from redress.functions.text import digest
 from redress.operators.duplicates import copies_per_text
 from redress.operators.language import ENGLISH, HINDI
 from redress.operators.quality import resolved_before_received
+from redress.sources.counters import Counters
 from redress.sources.workspace import checkpoint
 
 CLASS_COLUMNS = ("product", "department", "issue")
@@ -135,8 +136,10 @@ def profile(complaints: DataFrame) -> DataFrame:
     """
     # The narratives are read once; all reports come from what that leaves.
     text = digest(F.col("complaint")).alias("text_digest")
-    facts = checkpoint(complaints.select("complaint_id", "date_received", *CLASS_COLUMNS, text))
-    total = F.lit(facts.count())
+    counters = Counters()
+    facts = complaints.select("complaint_id", "date_received", *CLASS_COLUMNS, text)
+    facts = checkpoint(counters.count(facts, "n_rows"))
+    total = F.lit(counters.values()["n_rows"])
     classes = _class_shares(facts, CLASS_COLUMNS, total, MINORITY_SHARE).drop("share")
     years = yearly_trends(facts).select(
         F.lit("year"), F.col("receipt_year").cast("string"), "n_rows", "is_significant"

@@ -70,10 +70,16 @@ def row_rules(run_date: date) -> dict[str, Column]:
     }
 
 
-def rule_counts(raw: DataFrame, run_date: date) -> DataFrame:
-    """``rule_name`` and ``n_violations`` for every row rule and for ``repeated_id``."""
+def rule_counts(raw: DataFrame, run_date: date, n_repeated: int | None = None) -> DataFrame:
+    """``rule_name`` and ``n_violations`` for every row rule and for ``repeated_id``.
+
+    The last takes a read and a shuffle of its own, unless it is already known as ``n_repeated``.
+    """
     rules = row_rules(run_date)
     counts = raw.agg(*(F.count_if(broken).alias(name) for name, broken in rules.items()))
+    if n_repeated is not None:
+        counts = counts.withColumn("repeated_id", F.lit(n_repeated).cast("long"))
+        return counts.unpivot([], counts.columns, "rule_name", "n_violations")
     surplus = F.count("*") - F.count_distinct("complaint_id")
     repeated = raw.where(F.col("complaint_id") > 0).agg(F.lit("repeated_id"), surplus)
     return counts.unpivot([], list(rules), "rule_name", "n_violations").union(repeated)

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +75,11 @@ def curate(
     inputs += filter(None, [settings.detector])
 
     with StagedRun(spark, output_dir, inputs, (run_date, settings)) as run:
+        checked = run.stage("validated", lambda path: write_validated(raw, path, run_date))
 
         def count_violations(path: str) -> dict:
-            return dict(write_parquet(quality.rule_counts(raw, run_date), path).collect())
+            counts = quality.rule_counts(raw, run_date, checked["dropped"]["repeated_id"])
+            return dict(write_parquet(counts, path).collect())
 
         def profile(path: str) -> dict:
             report = write_profile(filtering.conform(run.read("validated")), path)
@@ -86,13 +89,13 @@ def curate(
             judge = LanguageDetector.load(
                 spark, settings.detector
             ) if settings.detector else lexicon
-            return write_filtered(run.read("validated"), path, judge, settings.eligibility)
+            validated = run.read("validated")
+            return write_filtered(validated, path, judge, settings.eligibility, checked["rows_out"])
 
         def clean_rows(path: str) -> dict:
             filtered = run.read("filtered")
             return write_curated(filtered, path, lexicon, rules, catalog, settings.mask_first)
 
-        run.stage("validated", lambda path: write_validated(raw, path, run_date))
         run_concurrently(
             spark,
             lambda: run.stage("quality", count_violations),
@@ -110,9 +113,10 @@ def write_validated(raw: DataFrame, path: str, run_date: date) -> dict:
     repaired = ("negative_days", "bad_sent_date", "long_text", "bad_timely", "bad_disputed")
     settled = ("bad_id", "future_receipt", "resolved_before_received", *repaired)
 
-    dropped, kept = Counters(), Counters()
+    delivered, dropped, kept = Counters(), Counters(), Counters()
+    keep = partial(keep_first_of_stored, repeated_keys=_repeated_ids(raw, delivered))
     versions = dropped.watch(
-        validation.first_versions(raw, keep_first_of_stored),
+        validation.first_versions(raw, keep),
         n_ids=F.count("*"),
         future_receipt=F.count_if(in_future),
         resolved_before_received=F.count_if(~in_future & broken["resolved_before_received"]),
@@ -124,11 +128,8 @@ def write_validated(raw: DataFrame, path: str, run_date: date) -> dict:
     )
     write_parquet(validation.repair_values(possible), path)
 
-    has_id = validation.has_valid_id()
-    rows_in, n_versions, n_untagged = raw.agg(
-        F.count("*"), F.count_if(has_id), F.count_if(has_id & F.col("tags").isNull())
-    ).first()
-    drops, found = dropped.values(), kept.values()
+    given, drops, found = delivered.values(), dropped.values(), kept.values()
+    rows_in, n_versions, n_untagged = given["rows_in"], given["n_versions"], given["n_untagged"]
     n_repeated = n_versions - drops.pop("n_ids")
     return {
         "rows_in": rows_in,
@@ -139,6 +140,21 @@ def write_validated(raw: DataFrame, path: str, run_date: date) -> dict:
     }
 
 
+def _repeated_ids(raw: DataFrame, counters: Counters) -> DataFrame:
+    """The valid ids that several rows hold; the pass that finds them also totals the raw rows."""
+    has_id, n_rows = validation.has_valid_id(), F.col("n_rows")
+    per_id = raw.groupBy("complaint_id").agg(
+        F.count("*").alias("n_rows"), F.count_if(F.col("tags").isNull()).alias("n_untagged")
+    )
+    watched = counters.watch(
+        per_id,
+        rows_in=F.zeroifnull(F.sum(n_rows)),
+        n_versions=F.zeroifnull(F.sum(F.when(has_id, n_rows))),
+        n_untagged=F.zeroifnull(F.sum(F.when(has_id, F.col("n_untagged")))),
+    )
+    return watched.where(has_id & (n_rows > 1))
+
+
 def write_conformed(validated: DataFrame, path: str) -> dict:
     """Write the conformed complaints of ordinary length; report outliers and impossible dates."""
     counters = Counters()
@@ -161,14 +177,21 @@ def write_profile(conformed: DataFrame, path: str) -> DataFrame:
 
 
 def write_filtered(
-    validated: DataFrame, path: str, judge: LanguageJudge, eligibility: Eligibility = Eligibility()
+    validated: DataFrame,
+    path: str,
+    judge: LanguageJudge,
+    eligibility: Eligibility = Eligibility(),
+    rows_in: int | None = None,
 ) -> dict:
-    """Overwrite the filtered table; report the rows before and after each of the two filters."""
+    """Overwrite the filtered table; report the rows before and after each of the two filters.
+
+    ``validated`` is read once more to count it, unless its ``rows_in`` are already known.
+    """
     counters = Counters()
     eligible = counters.count(spread(validated.where(eligibility.is_met())), "rows_eligible")
     supported = filtering.keep_supported_languages(eligible, judge)
     write_parquet(counters.count(filtering.conform(supported), "rows_out"), path)
-    return {"rows_in": validated.count(), **counters.values()}
+    return {"rows_in": validated.count() if rows_in is None else rows_in, **counters.values()}
 
 
 def write_curated(

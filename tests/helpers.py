@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -49,6 +50,18 @@ def largest_partition_share(rows: DataFrame) -> float:
     return max(sizes) / sum(sizes)
 
 
+def counting_reads(rows: DataFrame, column: str) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and how many of them Spark has read, whichever columns it needed."""
+    n_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.arrow_udf("boolean")
+    def counted(values: pa.Array) -> pa.Array:
+        n_read.add(len(values))
+        return pa.repeat(True, len(values))
+
+    return rows.where(counted.asNondeterministic()(column)), n_read
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over a data folder."""
     with duckdb.connect() as database:

@@ -15,7 +15,7 @@ from redress.queries import curation_sql
 from redress.sources import schemas
 from redress.sources.parquet import read_parquet, read_table
 from redress.sources.stored import AppendOnlyTable
-from tests.helpers import assert_matches_sql, column_of, table_of
+from tests.helpers import assert_matches_sql, column_of, counting_reads, table_of
 
 TODAY = date(2025, 1, 1)
 SIX_PIECES = "one two three four  six"
@@ -55,6 +55,57 @@ def test_validation_reports_what_each_rule_did(spark, tmp_path):
     assert warned == {"non_ascii_text", "bad_zipcode"}
 
 
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, -1])
+@pytest.mark.parametrize(
+    ("ids", "n_bad", "n_repeated", "kept"),
+    [([], 0, 0, []), ([None, None, 0, 0], 4, 0, []), ([None, None, -1, 7, 7, 7, 8], 3, 2, [7, 8])],
+)
+def test_validation_accounts_for_null_and_repeated_ids_and_for_no_rows(
+    spark, tmp_path, monkeypatch, broadcast_bytes, ids, n_bad, n_repeated, kept
+):
+    monkeypatch.setattr("redress.operators.partitioning.MAX_BROADCAST_BYTES", broadcast_bytes)
+    complaints(spark, *({"complaint_id": n} for n in ids)).write.parquet(f"{tmp_path}/raw")
+    raw = spark.read.parquet(f"{tmp_path}/raw")
+    report = curation.write_validated(raw, f"{tmp_path}/validated", TODAY)
+
+    assert sorted(column_of(spark.read.parquet(f"{tmp_path}/validated"), "complaint_id")) == kept
+    assert (report["rows_in"], report["rows_out"]) == (len(ids), len(kept))
+    assert (report["dropped"]["bad_id"], report["dropped"]["repeated_id"]) == (n_bad, n_repeated)
+    assert report["changed"]["missing_tags"] == len(ids) - n_bad
+    counted = quality.rule_counts(raw, TODAY).collect()
+    assert sorted(quality.rule_counts(raw, TODAY, n_repeated).collect()) == sorted(counted)
+
+
+def test_the_daily_run_reads_no_table_just_to_count_it_again(spark, odd_dir, tmp_path, monkeypatch):
+    raw = read_table(spark, odd_dir, "complaints")
+    watched_raw, n_raw_read = counting_reads(raw, "complaint_id")
+    read_stage, n_validated_read = StagedRun.read, []
+
+    def watched_stage(run, name):
+        if name != "validated":
+            return read_stage(run, name)
+        rows, n_read = counting_reads(read_stage(run, name), "complaint_id")
+        n_validated_read.append(n_read)
+        return rows
+
+    monkeypatch.setattr(curation, "read_parquet", lambda *_: watched_raw)
+    monkeypatch.setattr(StagedRun, "read", watched_stage)
+    curation.curate(spark, f"{odd_dir}/complaints.parquet", str(tmp_path), TODAY, odd_dir)
+    reports = json.loads((tmp_path / "reports/run.json").read_text())["stages"]
+
+    n_validated = spark.read.parquet(f"{tmp_path}/validated").count()
+    assert n_raw_read.value == 4 * raw.count()
+    assert sum(n_read.value for n_read in n_validated_read) == 2 * n_validated
+    assert reports["quality"] == dict(quality.rule_counts(raw, TODAY).collect())
+    assert reports["filtered"]["rows_in"] == n_validated
+
+
+def test_an_empty_export_gives_an_empty_curated_table(spark, small_dir, tmp_path):
+    complaints(spark).write.parquet(f"{tmp_path}/export")
+    curated = curation.curate(spark, f"{tmp_path}/export", f"{tmp_path}/out", TODAY, small_dir)
+    assert curated.isEmpty() and spark.read.parquet(f"{tmp_path}/out/profile").isEmpty()
+
+
 def test_missing_tags_are_filled_before_versions_are_compared(spark):
     raw = complaints(spark, {"complaint_id": 1, "tags": "Older"}, {"complaint_id": 1})
     assert column_of(validation.validate(raw, TODAY), "tags") == ["None"]
