@@ -274,17 +274,29 @@ def load_features(offered: DataFrame, target: AppendOnlyTable) -> dict:
     Columns and types are checked first. Stored rows never change, so a second load adds nothing.
     """
     schemas.require_schema(offered.schema, target.schema, "the offered features")
-    n_offered = offered.count()
-    n_added = target.append(_not_yet_stored(offered, n_offered, target))
+    # The offered ids are read once, and their number and range are taken on the way.
+    counters = Counters()
+    totals = {"n_ids": F.count("*"), "low": F.min("entity_id"), "high": F.max("entity_id")}
+    ids = checkpoint(counters.watch(offered.select("entity_id"), **totals))
+    n_offered, low, high = (counters.values()[name] for name in totals)
+    missing = target.missing(ids, ["entity_id"], (low, high))
+    n_added = target.append(_not_yet_stored(offered, ids, n_offered, missing))
     return {"offered": n_offered, "added": n_added, "skipped": n_offered - n_added}
 
 
-def _not_yet_stored(offered: DataFrame, n_offered: int, target: AppendOnlyTable) -> DataFrame:
-    """Ids alone meet the target; the texts meet the new ids or the known ones, whichever are fewer."""
-    ids = offered.select("entity_id")
-    new = checkpoint(target.missing(ids, ["entity_id"]).toDF("other_id"))
+def _not_yet_stored(
+    offered: DataFrame, ids: DataFrame, n_offered: int, missing: DataFrame
+) -> DataFrame:
+    """The texts meet the ``missing`` ids or the known ones, whichever are fewer, if both exist."""
+    counters = Counters()
+    new = checkpoint(counters.count(missing.toDF("other_id"), "n_new"))
+    n_new = counters.values()["n_new"]
+    if n_new == 0:
+        return offered.limit(0)
+    if n_new == n_offered:
+        return offered
     is_same = F.col("entity_id").eqNullSafe(F.col("other_id"))
-    if 2 * new.count() <= n_offered:
+    if 2 * n_new <= n_offered:
         return offered.join(broadcast_if_small(new), is_same, "left_semi")
     known = checkpoint(ids.join(new, is_same, "left_anti"))
     return offered.join(broadcast_if_small(known), "entity_id", "left_anti")

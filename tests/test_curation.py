@@ -13,9 +13,10 @@ from redress.plans import curation, translation
 from redress.plans.stages import StagedRun
 from redress.queries import curation_sql
 from redress.sources import schemas
+from redress.sources.features import feature_table
 from redress.sources.parquet import read_parquet, read_table
 from redress.sources.stored import AppendOnlyTable
-from tests.helpers import assert_matches_sql, column_of, counting_reads, table_of
+from tests.helpers import assert_matches_sql, assert_same_rows, column_of, counting_reads, table_of
 
 TODAY = date(2025, 1, 1)
 SIX_PIECES = "one two three four  six"
@@ -248,6 +249,34 @@ def test_loading_features_adds_only_unknown_ids(spark, small_dir, tmp_path):
         curation.load_features(offered.withColumn("product", offered.entity_id), target)
 
 
+@pytest.mark.parametrize(
+    ("ids", "added", "n_reads"),
+    [
+        ([], [], 0),
+        ([1, 2, 2], [], 1),
+        ([None, None], [None, None], 2),
+        ([7, 7, 8], [7, 7, 8], 2),
+        ([1, 1, 2, 3, None, 7], [None, 7], 2),
+        ([3, 3, None, 0, 7, 7], [None, 0, 7, 7], 2),
+    ],
+)
+def test_loading_features_reads_the_offer_once_for_ids_and_once_for_new_rows(
+    spark, tmp_path, many_partitions, ids, added, n_reads
+):
+    def features(entity_ids):
+        return table_of(spark, "labeled_complaints", ({"entity_id": n} for n in entity_ids))
+
+    target = feature_table(spark, str(tmp_path))
+    target.seed(features([1, 2, 3, None]))
+    offered, n_read = counting_reads(features(ids), "entity_id")
+    report = curation.load_features(offered, target)
+
+    assert report == {"offered": len(ids), "added": len(added), "skipped": len(ids) - len(added)}
+    assert_same_rows(target.read_last().select("entity_id").collect(), [(n,) for n in added])
+    assert target.read().count() == 4 + len(added)
+    assert n_read.value == n_reads * len(ids)
+
+
 def test_a_restarted_backfill_translates_each_text_once(spark, tmp_path):
     texts = [f"text {n}" for n in range(12)]
     rows = complaints(spark, *({"complaint": text} for text in texts * 3 + ["text\t 0"]))
