Clean texts in two passes instead of four in anonymize_bilingual

Symptom: anonymize_bilingual spent about half of its CPU in the JVM, most of that in clean_redactions.
Evidence: On 250,000 complaints two runs took 623 and 672 JVM CPU s/GB. Timed alone, the four regexp_replace passes cost about the same each, since every one decodes, scans and copies the whole text.
Fix: One pass deletes slashes and redacted words, and one turns each run of punctuation, marks and white space into a space. Tags that cleaning itself could alter keep the four single steps, so results are the same for any rules.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1227 -> 787 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 136 -> 83 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6400 -> 4152 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.75 -> 2.75 GB, longest task 264 -> 185 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1170 -> 816 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.46 GB, longest task 134 -> 83 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -22,6 +22,8 @@ WORD_EDGE = (
 
 # ASCII punctuation, except the $ < > { } that amounts and placeholders are written with.
 _PUNCTUATION = r"""[!"#%&'()*+,\-./:;=?@\[\\\]^_`|~]"""
+# These vanish in cleaning, and so join their neighbours.
+_JOINER = r"[/\\\n\t]"
 
 
 def is_blank(text: Column) -> Column:
@@ -100,16 +102,40 @@ def clean_redactions(text: Column, keep_tags: Collection[str] = ()) -> Column:
     with a mark goes entirely; a mark inside a word becomes a space. A ``<tag>`` placeholder of
     ``keep_tags`` stays intact.
     """
-    for pattern, replacement in (
-        (r"[/\\\n\t]", ""),
-        (f"[xX][xX](?<!{_PRECEDING_WORD_CHAR}..){WORD_CHAR}*", ""),
-        (f"{_PUNCTUATION}|[xX][xX]+", " "),
-        (f"{SPACE}(?:{SPACE}+|(?<! ))", " "),
-    ):
-        text = F.regexp_replace(text, _outside_tags(pattern, keep_tags), replacement)
+    are_plain = all(re.fullmatch(r"\w+", tag) and "xx" not in tag.lower() for tag in keep_tags)
+    for pattern, replacement in (_paired_steps if are_plain else _single_steps)(keep_tags):
+        text = F.regexp_replace(text, pattern, replacement)
     return F.trim(text)
 
 
+def _single_steps(tags: Collection[str]) -> list[tuple[str, str]]:
+    """The patterns and replacements of cleaning; each step looks for the placeholders anew."""
+    return [
+        (_outside_tags(_JOINER, tags), ""),
+        (_outside_tags(f"[xX][xX](?<!{_PRECEDING_WORD_CHAR}..){WORD_CHAR}*", tags), ""),
+        (_outside_tags(f"{_PUNCTUATION}|[xX][xX]+", tags), " "),
+        (_outside_tags(f"{SPACE}(?:{SPACE}+|(?<! ))", tags), " "),
+    ]
+
+
+def _paired_steps(tags: Collection[str]) -> list[tuple[str, str]]:
+    """``_single_steps`` in two passes, for tags that hold nothing to delete and no white space.
+
+    Each pass decodes and copies the whole text. Both patterns start with one character class,
+    which lets Java skip all other characters quickly, and then look back at what they found.
+    """
+    joiner, word_char = _JOINER[1:-1], _PRECEDING_WORD_CHAR[1:-1]
+    starts_word = f"(?<![{word_char}{joiner}][xX{joiner}])"
+    two_xs = f"(?:(?<=[xX])|(?<![xX]){_JOINER}*+[xX]){_JOINER}*+[xX]"
+    deleted = f"[xX{joiner}](?:{starts_word}{two_xs}[{word_char}{joiner}]*+|(?<![xX]))"
+
+    blank = _PUNCTUATION[1:-1] + SPACE
+    more = f"(?:[{blank}]++|[xX][xX]++)"
+    no_lone_space, no_lone_x = f"(?:(?<! )|(?={more}))", "(?:(?<![xX])|[xX]++)"
+    gap = f"[xX{blank}]{no_lone_space}" + _outside_tags(f"{no_lone_x}{more}*+", tags)
+    return [(deleted, ""), (gap, " ")]
+
+
 def _outside_tags(pattern: str, tags: Collection[str]) -> str:
     """The pattern, except where its match ends within a ``<tag>`` placeholder."""
     if not tags:

@@ -1,11 +1,12 @@
 """Text and parsing functions."""
 
+import random
 from datetime import date
 
 import pytest
 
 from redress.functions import parsing, text
-from tests.helpers import apply_to
+from tests.helpers import apply_to, frame
 
 WIDE_GAP = "a" + " " * 50_000 + "b"
 
@@ -42,6 +43,22 @@ def test_cleaning_spares_only_exact_placeholders(spark):
     assert cleaned == expected
 
 
+@pytest.mark.parametrize("tags", [[], ["ssn_tin", "x_x"]])
+def test_cleaning_takes_two_passes_and_equals_the_single_steps(spark, tags):
+    # The jumbled texts are made up for the test.
+    fragments = [*"xxXX/\\\n\t  _,.a7कि<>$\xa0\r\U0001d400\U0001f620"]
+    fragments += ["<ssn_tin>", "<x_x>", "<ssn_"]
+    dice = random.Random(0)
+    texts = ["".join(dice.choices(fragments, k=dice.randint(0, 10))) for _ in range(20_000)]
+    texts += [None, "<ssn_/tin>", "<x/_x>", "/" * 50_000 + "xx", ", xxx" * 50_000, WIDE_GAP]
+    rows = frame(spark, "text string", [(value,) for value in texts])
+
+    cleaned = rows.select("text", text.clean_redactions(rows.text, tags))
+    assert cleaned.columns[1].count("regexp_replace") == 2
+    step_by_step = apply_to(spark, lambda t: text.clean_redactions(t, [*tags, "un/used"]), texts)
+    assert dict(cleaned.collect()) == step_by_step
+
+
 def test_plain_ascii_keeps_white_space_and_chosen_placeholders(spark):
     expected = {"It's <ssn_tin>, <no>\tCafé\N{NO-BREAK SPACE}4!": "its <ssn_tin> no\tcaf\xa04"}
     assert apply_to(spark, lambda t: text.plain_ascii(t, ["ssn_tin"]), expected) == expected
